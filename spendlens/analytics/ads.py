@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from spendlens.functions import kpis
 from spendlens.functions.exact import cents, dollars, exact_sum, money_sum
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule, ratio
-from spendlens.operators.cleaning import dated
+from spendlens.operators.cleaning import dated, has_plausible_clicks
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
 from spendlens.schema import FLAG
@@ -112,9 +112,8 @@ def creative_fatigue(
 
 def ctr_test(silver: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """A two-proportion z-test of each ad's click-through rate against the rest of its ad set."""
-    usable = F.col("ad_set_id").isNotNull() & F.col("clicks").between(0, F.col("impressions"))
     ads = (
-        silver.where(usable)
+        silver.where(F.col("ad_set_id").isNotNull() & has_plausible_clicks())
         .groupBy("ad_set_id", "ad_id")
         .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
     )

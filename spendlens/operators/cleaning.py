@@ -31,6 +31,11 @@ def is_valid(spend: ColumnOrName = "spend", impressions: ColumnOrName = "impress
     return has_valid_spend(spend) & (or_zero(impressions) > 0)
 
 
+def has_plausible_clicks() -> Column:
+    """Clicks lie between zero and the impressions, as statistics on click rates assume."""
+    return F.col("clicks").between(0, F.col("impressions"))
+
+
 def would_be_flagged(version: Column, rule: WasteRule = DEFAULT_RULE) -> Column:
     """Whether cleaning would keep and flag a struct of raw figures, taken alone."""
     click_rate = kpis.ctr(or_zero(version["clicks"]), version["impressions"])
