@@ -69,8 +69,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table by name. A folder that the catalog does not know yet is registered first."""
-        if not self.is_registered(name):
+        """The table by name, as it is now, even if another session or process wrote it."""
+        if self.is_registered(name):
+            self.spark.catalog.refreshTable(self.sql_name(name))
+        else:
             self.register(name)
         return self.spark.table(self.sql_name(name))
 
@@ -101,8 +103,10 @@ class Warehouse:
         return writer.option("partitionOverwriteMode", mode)
 
     def ensure_database(self) -> None:
+        # Dropping a database deletes its folder, so that folder must not hold the tables.
+        location = sql_text(f"{self.root}/_database")
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(self.root)}",
+            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}",
             args={"name": self.database},
         )
 
