@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.exact import cents, dollars, exact_sum, or_zero
 from spendlens.functions.kpis import flagged_spend, ratio
+from spendlens.functions.votes import most_frequent
 from spendlens.operators.cleaning import dated
+from spendlens.operators.joins import join_on
+from spendlens.operators.reports import CAMPAIGN_GROUP, campaign_summary
 
 HIERARCHY = ("campaign_id", "ad_set_id", "ad_id")
 SEGMENTS = ("objective", "ad_set_name", "ad_name")
@@ -24,6 +27,27 @@ def _subtotals() -> list[Column]:
     ]
 
 
+def summary_by_id(silver: DataFrame) -> DataFrame:
+    """The campaign report with a single row per campaign id, however it was renamed or misspelt.
+
+    A campaign is shown with the name and objective that most of its rows have; rows without an id
+    form one unnamed campaign. `merged_groups` counts its rows in the standard report.
+    """
+    labels = ("campaign_name", "objective")
+    usual = F.when(F.isnotnull("campaign_id"), most_frequent(F.struct(*labels), "rows"))
+    campaigns = (
+        silver.groupBy(*CAMPAIGN_GROUP)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("campaign_id")
+        .agg(*(usual[label].alias(label) for label in labels), F.count("*").alias("merged_groups"))
+    )
+    summary = campaign_summary(silver, ["campaign_id"])
+    figures = summary.drop("campaign_id").columns
+    return join_on(summary, campaigns, ["campaign_id"]).select(
+        *CAMPAIGN_GROUP, *figures, "merged_groups"
+    )
+
+
 def weighted_kpis(silver: DataFrame) -> DataFrame:
     """Each campaign's KPIs from its totals, so that big days weigh more than small ones."""
     has_reach = F.col("reach") > 0

@@ -2,12 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.analytics import ads, budget, campaigns, estimates, history, waste
+from spendlens.analytics import (
+    ads,
+    budget,
+    campaigns,
+    cohorts,
+    cost_changes,
+    estimates,
+    history,
+    waste,
+)
 from spendlens.operators.reports import CAMPAIGN_GROUP
 from spendlens.operators.versions import current_values
 from spendlens.sources.deliveries import landed, silver
 
 
+def campaign_summary_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign report with one row per campaign, under its usual name and objective."""
+    return campaigns.summary_by_id(silver(spark, data_dir, *CAMPAIGN_GROUP))
+
+
 def campaign_weighted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's KPIs from pooled totals, with its video view rate and frequency."""
     columns = ("reach", "video_views", "ad_set_id", "campaign_id")
@@ -34,6 +48,16 @@ def campaign_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.rolling_kpis(silver(spark, data_dir, "campaign_id"))
 
 
+def cost_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly changes in cost per conversion, split into price, click rate and conversion rate."""
+    return cost_changes.cost_change_causes(silver(spark, data_dir, "campaign_id"))
+
+
+def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each launch week's ads keep running, and what they spend and waste as they age."""
+    return cohorts.launch_cohorts(silver(spark, data_dir))
+
+
 def ad_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad judged over its whole life, with its latest campaign and status."""
     return ads.lifetime_summary(silver(spark, data_dir, "campaign_id", "status"))

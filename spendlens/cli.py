@@ -1,42 +1,25 @@
 """Publish, maintain and analyse advertising performance tables."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
-from spendlens.operators.reports import CAMPAIGN_SUMMARY
+from spendlens.operators.reports import REPORTS
 from spendlens.plans import incremental, ingest, stages
 from spendlens.plans.refresh import refresh
+from spendlens.queries import ready_made_queries
+from spendlens.schema import BRONZE_SCHEMA
 from spendlens.session import build_session
 from spendlens.sources import exports
-from spendlens.sources.records import conform, read_records
+from spendlens.sources.records import read_records
 from spendlens.sources.synthetic import synthetic_ads
 from spendlens.sources.warehouse import Warehouse
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-_QUERY_PACKAGES = ("plans", "operators", "quality", "analytics", "streaming", "models")
-_TEXT_PARSERS = {"csv": exports.parse_csv, "json": exports.parse_json}
-
-
-def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's `queries` module, by name."""
-    modules = [import_module(f"spendlens.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+from spendlens.streaming import writers
 
 
 def _instant(text: str) -> datetime:
@@ -53,7 +36,7 @@ def _rule(args: argparse.Namespace) -> WasteRule:
 
 
 def _parsed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _TEXT_PARSERS[args.input_format](exports.read_lines(spark, args.input))
+    return exports.PARSERS[args.input_format](exports.read_lines(spark, args.input))
 
 
 def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,7 +53,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """replace bronze, silver and the four reports"""
     warehouse = _warehouse(spark, args)
     options = {"rule": _rule(args), "by_date": args.by_date, "resume": args.resume}
-    if args.input_format in _TEXT_PARSERS:
+    if args.input_format in exports.PARSERS:
         lines = _parsed_lines(spark, args)
         return ingest.refresh_from_lines(warehouse, lines, args.run_time, **options)
     return refresh(warehouse, _records(spark, args), args.run_time, **options)
@@ -79,7 +62,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> dict:
     """replace only the bronze table"""
     warehouse = _warehouse(spark, args)
-    if args.input_format in _TEXT_PARSERS:
+    if args.input_format in exports.PARSERS:
         return ingest.ingest_lines(warehouse, _parsed_lines(spark, args), args.run_time)
     return stages.publish_bronze(warehouse, _records(spark, args), args.run_time)
 
@@ -97,21 +80,45 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """merge a pull into silver and, if it is published, the campaign report"""
-    warehouse = _warehouse(spark, args)
-    has_report = warehouse.exists(CAMPAIGN_SUMMARY)
-    merge = incremental.merge_pull_and_campaign_summary if has_report else incremental.merge_pull
-    days = merge(warehouse, conform(_records(spark, args)), args.run_time, _rule(args))
+    """merge a pull into silver and into the reports that are published"""
+    warehouse, pull = _warehouse(spark, args), _records(spark, args)
+    names = [name for name in REPORTS if warehouse.exists(name)]
+    days = incremental.merge_pull_and_reports(warehouse, pull, args.run_time, _rule(args), names)
     return {"days_rewritten": len(days)}
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """rebuild the days of silver that occur in a pull from that pull alone"""
-    pull = conform(_records(spark, args))
-    days = incremental.backfill_days(_warehouse(spark, args), pull, args.run_time, _rule(args))
+    warehouse, pull = _warehouse(spark, args), _records(spark, args)
+    days = incremental.backfill_days(warehouse, pull, args.run_time, _rule(args))
     return {"days_rewritten": len(days)}
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """read the quarantined lines whose values are merely in another notation"""
+    return ingest.recover_quarantined(_warehouse(spark, args))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep a live table current from the Parquet files that arrive in a folder"""
+    warehouse, rule = _warehouse(spark, args), _rule(args)
+    schema = exports.LINE_SCHEMA if args.table == "bronze" else BRONZE_SCHEMA
+    rows = spark.readStream.schema(schema).parquet(args.input)
+    match args.table:
+        case "bronze":
+            writer = writers.bronze_writer(rows, warehouse, exports.PARSERS[args.line_format])
+        case "silver":
+            writer = writers.silver_writer(rows, warehouse, rule)
+        case "trend":
+            writer = writers.trend_writer(rows, warehouse)
+        case "alerts":
+            writer = writers.alerts_writer(rows, warehouse, rule)
+        case _:
+            writer = writers.monitor_writer(rows, warehouse)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query over a folder of deliveries"""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -160,14 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=500)
     generate.add_argument("--seed", type=int, default=42)
 
-    command(_refresh, source(*_TEXT_PARSERS), tables, rule, layout).add_argument(
+    command(_refresh, source(*exports.PARSERS), tables, rule, layout).add_argument(
         "--resume", action="store_true", help="skip the stages that this --run-time has finished"
     )
-    command(_bronze, source(*_TEXT_PARSERS), tables)
+    command(_bronze, source(*exports.PARSERS), tables)
     command(_silver, tables, rule, layout)
     command(_gold, tables)
     command(_merge, source(), tables, rule)
     command(_backfill, source(), tables, rule)
+    command(_recover, tables)
+
+    stream = command(_stream, tables, rule)
+    stream.add_argument("table", choices=["bronze", "silver", "trend", "alerts", "monitor"])
+    stream.add_argument("--input", required=True, help="export lines for bronze, else bronze rows")
+    stream.add_argument("--line-format", default="json", choices=exports.PARSERS)
+    stream.add_argument("--every", help='such as "10 minutes"; default: catch up once and stop')
 
     query = command(_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")

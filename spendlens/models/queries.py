@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.models import conversions, flag_risk, forecast, recommendations, segments, smoothing
 from spendlens.models.creative_lift import creative_lifts
 from spendlens.models.response_curves import spend_elasticity
+from spendlens.models.survival import first_flag_survival
 from spendlens.sources.deliveries import landed, silver
 
 # Default splits between what the predictive models learn from and what they are tested on.
@@ -24,6 +25,11 @@ def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_elasticity(silver(spark, data_dir, "campaign_id"))
 
 
+def time_to_first_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each objective's ads still unflagged at every age, to time their checks."""
+    return first_flag_survival(silver(spark, data_dir, "objective"))
+
+
 def ad_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of ads with similar spend, click-through rate and waste."""
     return segments.ad_segments(silver(spark, data_dir))

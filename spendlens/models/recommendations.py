@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.exact import exact_sum, or_zero, round_half_up
 from spendlens.functions.kpis import ratio
+from spendlens.functions.votes import most_frequent
 from spendlens.operators.cleaning import has_plausible_clicks
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
@@ -40,12 +41,16 @@ def _trials(silver: DataFrame) -> DataFrame:
 
     An ad counts under the labels it has on most days, which irons out stray spellings.
     """
-    usual = {"ad_name": "ad_name", "audience": "ad_set_name", "objective": "objective"}
+    labels = ("ad_name", *CIRCLES)
     totals = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
+    usual = most_frequent(F.struct(*labels), "days")
     ads = (
         silver.where(F.col("ad_set_id").isNotNull() & has_plausible_clicks())
+        .withColumnRenamed("ad_set_name", "audience")
+        .groupBy("ad_set_id", "ad_id", *labels)
+        .agg(*totals, F.count("*").alias("days"))
         .groupBy("ad_set_id", "ad_id")
-        .agg(*totals, *(F.mode(label, True).alias(name) for name, label in usual.items()))
+        .agg(*totals, *(usual[label].alias(label) for label in labels))
     )
     return ads.groupBy("ad_set_id", "ad_name").agg(
         *totals, *(F.mode(circle, True).alias(circle) for circle in CIRCLES)

@@ -1,4 +1,4 @@
-"""What a new pull does to silver: the merged rows, the changes and the campaigns affected.
+"""What a new pull does to silver: the merged rows, the changes, and what it leaves out.
 
 A pull overrides silver for the ad-days it mentions. A valid version replaces or adds a row; an
 invalid one, such as a refund, deletes it. Ad-days that the pull leaves out stay as they are.
@@ -38,6 +38,13 @@ def touched_campaign_groups(silver: DataFrame, pull: DataFrame) -> DataFrame:
     return before.select(*CAMPAIGN_GROUP).union(after.select(*CAMPAIGN_GROUP)).distinct()
 
 
+def omissions(silver: DataFrame, pull: DataFrame) -> DataFrame:
+    """The silver rows that the pull does not mention, and whether it lacks their ad altogether."""
+    pulled_ads = pull.groupBy("ad_id").agg(F.lit(False).alias("whole_ad_missing"))
+    left_out = join_on(silver, _ad_days(pull), AD_DAY, "left_anti")
+    return left_out.join(pulled_ads, "ad_id", "left").fillna(True, ["whole_ad_missing"])
+
+
 def change_feed(silver: DataFrame, pull: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
     """One row per ad-day that the pull inserts, updates or deletes, with both sides' verdicts."""
     incoming = cleaning.fill_counters(current_versions(pull)).select(

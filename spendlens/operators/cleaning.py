@@ -1,6 +1,8 @@
 """From bronze to silver: one valid row per ad and day, with KPIs and the non-performing flag."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import kpis
 from spendlens.functions.exact import ColumnOrName, as_column, is_finite, or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
+from spendlens.operators.joins import join_on
 from spendlens.operators.versions import (
     FIGURES,
     current_values,
@@ -15,7 +18,7 @@ from spendlens.operators.versions import (
     mark_current,
     version_figures,
 )
-from spendlens.schema import FLAG
+from spendlens.schema import AD_DAY, FLAG
 
 # Counters that a delivery may leave out when nothing happened.
 OPTIONAL_COUNTERS = ("clicks", "conversions", "reach", "video_views")
@@ -59,17 +62,21 @@ def fill_counters(records: DataFrame) -> DataFrame:
     return records.fillna(0, [name for name in OPTIONAL_COUNTERS if name in records.columns])
 
 
+@cache
+def _kpi_columns() -> dict[str, Column]:
+    """Built once, as that takes hundreds of calls to the JVM and a stream needs it per batch."""
+    return {
+        "ctr": kpis.ctr("clicks", "impressions"),
+        "cpc": kpis.cpc("spend", "clicks"),
+        "cpm": kpis.cpm("spend", "impressions"),
+        "conversion_rate": kpis.conversion_rate("conversions", "clicks"),
+        "cost_per_conversion": kpis.cost_per_conversion("spend", "conversions"),
+    }
+
+
 def add_kpis(records: DataFrame) -> DataFrame:
     """Append the five KPIs."""
-    return records.withColumns(
-        {
-            "ctr": kpis.ctr("clicks", "impressions"),
-            "cpc": kpis.cpc("spend", "clicks"),
-            "cpm": kpis.cpm("spend", "impressions"),
-            "conversion_rate": kpis.conversion_rate("conversions", "clicks"),
-            "cost_per_conversion": kpis.cost_per_conversion("spend", "conversions"),
-        }
-    )
+    return records.withColumns(_kpi_columns())
 
 
 def add_flag(records: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
@@ -104,6 +111,23 @@ def narrow_silver(bronze: DataFrame, *columns: str, rule: WasteRule = DEFAULT_RU
     return clean(current_values(bronze, [*FIGURES, *columns]), rule)
 
 
+def first_silver_rows(
+    bronze: DataFrame,
+    order: Sequence[Column | str],
+    count: int,
+    among: Column | str = "true",
+    rule: WasteRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Silver's first `count` rows by `order`, `among` those that meet a condition; unordered.
+
+    Both may use the columns of `narrow_silver`, on which the rows are chosen. Only the keys of
+    those `count` rows are then broadcast to fetch their labels, so no other label is shuffled.
+    """
+    chosen = narrow_silver(bronze, rule=rule).where(among).orderBy(*order).limit(count)
+    their_versions = join_on(bronze, F.broadcast(chosen.select(*AD_DAY)), AD_DAY, "left_semi")
+    return clean(current_versions(their_versions), rule)
+
+
 def rejects(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not reach silver, unchanged, with the `reason`."""
     reason = (

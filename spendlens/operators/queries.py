@@ -3,28 +3,36 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.operators import changes, cleaning, reports
+from spendlens.schema import AD_DAY, FLAG
 from spendlens.sources import deliveries
 from spendlens.sources.deliveries import RUN_TIME
 from spendlens.sources.partitioned import in_partitions, partition_values
 
 
+def _landed_for_days_of(pull: DataFrame, data_dir: str) -> DataFrame:
+    landed = deliveries.landed(pull.sparkSession, data_dir)
+    return landed.where(in_partitions(partition_values(pull)))
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a run reads, keeps after each cleaning step, and flags."""
     return cleaning.step_counts(deliveries.landed(spark, data_dir))
 
 
-def kpi_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """A repeatable ten-row look at silver's KPI columns."""
-    silver = deliveries.silver(spark, data_dir, "campaign_name")
-    return reports.kpi_view(reports.preview(silver, ["ad_id", F.asc_nulls_last("date")], 10))
+    order = reports.by_ad_day()
+    silver = cleaning.first_silver_rows(deliveries.landed(spark, data_dir), order, count)
+    return reports.kpi_view(reports.preview(silver, order, count))
 
 
-def top_non_performing(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_non_performing(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The ten costliest non-performing ad-days."""
-    return reports.top_non_performing(cleaning.build_silver(deliveries.landed(spark, data_dir)))
+    landed = deliveries.landed(spark, data_dir)
+    silver = cleaning.first_silver_rows(landed, reports.by_cost(), count, among=FLAG)
+    return reports.top_non_performing(silver, count)
 
 
 def latest_days(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -36,5 +44,11 @@ def latest_days(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad-days that the newest pull adds, restates or removes, and whose flag flips."""
     pull = deliveries.pull(spark, data_dir)
-    same_days = deliveries.landed(spark, data_dir).where(in_partitions(partition_values(pull)))
-    return changes.change_feed(cleaning.build_silver(same_days), pull)
+    return changes.change_feed(cleaning.build_silver(_landed_for_days_of(pull, data_dir)), pull)
+
+
+def pull_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known ad-days that the newest pull leaves out, which a backfill from it would lose."""
+    pull = deliveries.pull(spark, data_dir)
+    silver = cleaning.narrow_silver(_landed_for_days_of(pull, data_dir), "campaign_id")
+    return changes.omissions(silver.select(*AD_DAY, "campaign_id", "spend", FLAG), pull)

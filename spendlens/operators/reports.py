@@ -48,9 +48,9 @@ def _means(prefix: str, *names: str) -> list[Column]:
     return [kpi_mean(kpi, places.get(kpi, COST_PLACES)).alias(f"{prefix}_{kpi}") for kpi in names]
 
 
-def campaign_summary(silver: DataFrame) -> DataFrame:
-    """Totals, mean KPIs and estimated waste per campaign id, name and objective."""
-    summary = silver.groupBy(*CAMPAIGN_GROUP).agg(
+def campaign_summary(silver: DataFrame, group: Sequence[str] = CAMPAIGN_GROUP) -> DataFrame:
+    """Totals, mean KPIs and estimated waste, by default per campaign id, name and objective."""
+    summary = silver.groupBy(*group).agg(
         *_totals("total"),
         *_means("avg", "ctr", "cpc", "cpm", "conversion_rate"),
         F.count("*").alias("total_ads"),
@@ -104,11 +104,23 @@ def build_report(name: str, silver: DataFrame, run_time: datetime | None = None)
     return stamp(summarize(silver), "updated_at", run_time)
 
 
+def by_ad_day() -> list[Column]:
+    """The order that tells any two silver rows apart: by ad, then by date with null last."""
+    return [F.asc("ad_id"), F.asc_nulls_last("date")]
+
+
+def by_cost() -> list[Column]:
+    """The order of the non-performing list: highest spend first."""
+    return [F.desc("spend"), *by_ad_day()]
+
+
 def costliest_first(ad_days: DataFrame) -> DataFrame:
-    return ad_days.orderBy(F.desc("spend"), "ad_id", F.asc_nulls_last("date"))
+    """Ad-days in the order `by_cost`."""
+    return ad_days.orderBy(*by_cost())
 
 
 def oldest_first(days: DataFrame) -> DataFrame:
+    """Days in date order, starting with the row for records without a date."""
     return days.orderBy(F.asc_nulls_first("date"))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from spendlens.functions.exact import or_zero
 from spendlens.operators.joins import join_on
@@ -30,23 +31,26 @@ def running_totals(
     )
     slice_key = [*group, "_slice"]
 
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(rows_of: WindowSpec, name: str) -> Column:
+        return or_zero(F.sum(name).over(rows_of.rowsBetween(Window.unboundedPreceding, -1)))
+
+    slices = Window.partitionBy(*group)
     offsets = (
         sliced.groupBy(*slice_key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *slice_key,
-            *(or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts),
+            *(earlier(slices.orderBy("_slice"), name).alias(f"_{name}") for name in amounts),
+            *(F.sum(name).over(slices).alias(f"{name}_total") for name in amounts),
         )
     )
 
-    earlier_rows = (
-        Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    accumulated = sliced.withColumns({f"{name}_before": earlier(in_slice, name) for name in amounts})
+    # Every slice has its offset. A left join only ensures that the rows stay where they are,
+    # instead of being sent to the one task that holds a group's offsets.
+    return (
+        join_on(accumulated, offsets, slice_key, "left")
+        .withColumns({f"{a}_before": F.col(f"_{a}") + F.col(f"{a}_before") for a in amounts})
+        .drop("_slice", *(f"_{name}" for name in amounts))
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows))
-        for name in amounts
-    }
-    return join_on(sliced, offsets, slice_key).withColumns(before).drop("_slice")

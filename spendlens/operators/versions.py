@@ -10,7 +10,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import join_on
 from spendlens.schema import AD_DAY, COUNTERS, LABELS
 
 PRECEDENCE = ("ingested_at", "spend", *COUNTERS, *LABELS)
@@ -18,16 +17,23 @@ PRECEDENCE = ("ingested_at", "spend", *COUNTERS, *LABELS)
 # What decides validity, the KPIs and the flag; these follow ingested_at in PRECEDENCE.
 FIGURES = ("spend", "impressions", "clicks", "conversions")
 
+# Stands for a null date among day numbers, which have only 32 bits.
+_NO_DAY = 2**32
 
-def _rank(columns: Sequence[str], *also_by: Column | str) -> Column:
+
+def _rank(columns: Sequence[str], *also_by: str, day: str = "date") -> Column:
     """Number each ad-day's rows from its current version downwards."""
     order = [
         F.asc_nulls_last(name) if name in LABELS else F.desc_nulls_last(name)
         for name in PRECEDENCE
         if name in columns
     ]
-    # The date leads because ids share long prefixes and so are slow to tell apart in a sort.
-    return F.row_number().over(Window.partitionBy("date", "ad_id", *also_by).orderBy(*order))
+    # The day leads because ids share long prefixes and so are slow to tell apart in a sort.
+    return F.row_number().over(Window.partitionBy(day, "ad_id", *also_by).orderBy(*order))
+
+
+def _keep_first(records: DataFrame, rank: Column) -> DataFrame:
+    return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_versions(records: DataFrame) -> DataFrame:
@@ -37,8 +43,7 @@ def current_versions(records: DataFrame) -> DataFrame:
     the best row of each ad-day in each input task before it shuffles, so an ad-day that was
     delivered a billion times costs no more to shuffle than any other.
     """
-    ranked = records.withColumn("_rank", _rank(records.columns))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return _keep_first(records, _rank(records.columns))
 
 
 def current_values(bronze: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -71,6 +76,12 @@ def mark_current(bronze: DataFrame) -> DataFrame:
 
 
 def compact(bronze: DataFrame) -> DataFrame:
-    """The current version of each ad-day, uncleaned, with the number of rows it stands for."""
-    counts = bronze.groupBy(*AD_DAY).agg(F.count("*").alias("versions"))
-    return join_on(current_versions(bronze), counts, AD_DAY)
+    """The current version of each ad-day, uncleaned, with the number of rows it stands for.
+
+    Ranking, counting and joining all use a day number that is never null. The join then finds
+    both sides partitioned as it needs them, so the wide rows are shuffled only once.
+    """
+    numbered = bronze.withColumn("_day", F.coalesce(F.unix_date("date"), F.lit(_NO_DAY)))
+    counts = numbered.groupBy("_day", "ad_id").agg(F.count("*").alias("versions"))
+    current = _keep_first(numbered, _rank(bronze.columns, day="_day"))
+    return current.join(counts.hint("merge"), ["_day", "ad_id"]).select(*bronze.columns, "versions")

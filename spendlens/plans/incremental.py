@@ -4,6 +4,7 @@ These jobs need silver stored by date (`publish_silver(..., by_date=True)`). The
 days that occur in the pull, and running one again with the same pull changes nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,23 @@ from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.changes import apply_pull, touched_campaign_groups
 from spendlens.operators.cleaning import build_silver, stamp
 from spendlens.operators.joins import join_on
-from spendlens.operators.reports import CAMPAIGN_GROUP, CAMPAIGN_SUMMARY, campaign_summary
-from spendlens.plans.stages import SILVER
+from spendlens.operators.reports import (
+    CAMPAIGN_GROUP,
+    CAMPAIGN_SUMMARY,
+    KPI_SUMMARY,
+    REPORTS,
+    build_report,
+    campaign_summary,
+)
+from spendlens.plans.stages import SILVER, publish_side_by_side
 from spendlens.session import checkpoint
 from spendlens.sources.partitioned import (
     PartitionedTable,
     clustered,
-    in_partitions,
+    outside_partitions,
     partition_values,
 )
+from spendlens.sources.records import conform
 from spendlens.sources.warehouse import Warehouse
 
 # One 8-byte hash is broadcast per touched group, up to this many.
@@ -32,6 +41,7 @@ def merge_pull(
     warehouse: Warehouse, pull: DataFrame, merge_time: datetime, rule: WasteRule = DEFAULT_RULE
 ) -> list[date | None]:
     """Apply a pull's inserts, updates and deletes to stored silver; returns the days rewritten."""
+    pull = conform(pull)
     silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
     silver.replace(days, clustered(apply_pull(silver.read(days), pull, merge_time, rule)))
     return days
@@ -41,6 +51,7 @@ def backfill_days(
     warehouse: Warehouse, pull: DataFrame, run_time: datetime, rule: WasteRule = DEFAULT_RULE
 ) -> list[date | None]:
     """Rebuild every day that occurs in the pull from the pull alone; returns those days."""
+    pull = conform(pull)
     days = partition_values(pull)
     PartitionedTable(warehouse, SILVER).replace(days, clustered(build_silver(pull, run_time, rule)))
     return days
@@ -59,27 +70,39 @@ def _summarize_groups(silver: DataFrame, groups: DataFrame, broadcast_limit: int
     return join_on(campaign_summary(silver), groups, CAMPAIGN_GROUP)
 
 
-def merge_pull_and_campaign_summary(
+def merge_pull_and_reports(
     warehouse: Warehouse,
     pull: DataFrame,
     merge_time: datetime,
     rule: WasteRule = DEFAULT_RULE,
+    names: Sequence[str] = REPORTS,
     broadcast_limit: int = MAX_BROADCAST_GROUPS,
 ) -> list[date | None]:
-    """`merge_pull`, also refreshing the groups of the campaign report that the pull touches.
+    """`merge_pull`, also refreshing the parts of the stored reports that the pull touches.
+
+    Those are its campaign groups, its days, and the one overall row. All other report rows are
+    carried over with their old stamp.
 
-    The report is written first. Only unmerged silver shows which groups lose a row, so with the
-    other order a rerun after a crash between the two writes would leave those groups stale.
+    The reports are written first. Only unmerged silver shows which groups lose a row, so with the
+    other order a rerun after a crash between the writes would leave those groups stale.
     """
+    pull = conform(pull)
     silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
-    merged_days = checkpoint(clustered(apply_pull(silver.read(days), pull, merge_time, rule)))
-    touched = checkpoint(touched_campaign_groups(silver.read(days), pull))
-
-    other_days = silver.read().where(~in_partitions(days).eqNullSafe(True))
-    refreshed = _summarize_groups(other_days.unionByName(merged_days), touched, broadcast_limit)
-    carried_over = join_on(warehouse.read(CAMPAIGN_SUMMARY), touched, CAMPAIGN_GROUP, "left_anti")
-    report = carried_over.unionByName(stamp(refreshed, "updated_at", merge_time))
-
-    warehouse.publish(CAMPAIGN_SUMMARY, report)
+    stored_days = silver.read(days)
+    merged_days = checkpoint(clustered(apply_pull(stored_days, pull, merge_time, rule)))
+    merged = silver.read().where(outside_partitions(days)).unionByName(merged_days)
+
+    def updated(name: str) -> DataFrame:
+        if name == KPI_SUMMARY:
+            return build_report(name, merged, merge_time)
+        if name == CAMPAIGN_SUMMARY:
+            touched = checkpoint(touched_campaign_groups(stored_days, pull))
+            refreshed = _summarize_groups(merged, touched, broadcast_limit)
+            carried_over = join_on(warehouse.read(name), touched, CAMPAIGN_GROUP, "left_anti")
+            return carried_over.unionByName(stamp(refreshed, "updated_at", merge_time))
+        carried_over = warehouse.read(name).where(outside_partitions(days))
+        return carried_over.unionByName(build_report(name, merged_days, merge_time))
+
+    publish_side_by_side(warehouse, names, updated)
     silver.replace(days, merged_days)
     return days

@@ -1,12 +1,13 @@
 """Loading parsed export lines, setting the bad ones aside.
 
-Each job writes two results from the same lines, so it keeps them cached to parse only once. A
-cached block that is lost with its executor is simply parsed again.
+A job that writes two results from the same lines keeps them cached, to parse only once. A cached
+block that is lost with its executor is simply parsed again.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,12 @@ from spendlens.operators.joins import join_on
 from spendlens.plans.refresh import refresh
 from spendlens.plans.stages import BRONZE, Counts, publish_bronze, reported
 from spendlens.sources import exports
-from spendlens.sources.exports import EXPORT_FILE
+from spendlens.sources.exports import EXPORT_FILE, Repairs
+from spendlens.sources.repairs import STANDARD_REPAIRS
 from spendlens.sources.warehouse import Warehouse
 
 QUARANTINE = "export_quarantine"
+RECOVERED = "recovered_ads"
 FILE_VERDICTS = "export_files"
 
 
@@ -40,6 +43,22 @@ def publish_quarantine(warehouse: Warehouse, parsed: DataFrame) -> Counts:
     return reported("quarantine", rejected_lines=written["rows"])
 
 
+def recover_quarantined(warehouse: Warehouse, repairs: Repairs = STANDARD_REPAIRS) -> Counts:
+    """Parse the quarantined lines with bad values again, this time with `repairs`.
+
+    The lines that now pass replace the table `recovered_ads`. They are bronze rows, landed when
+    their file was first received, so they can be added to any refresh without overruling a later
+    restatement. The quarantine stays as it is, as the record of what was delivered.
+    """
+    lines = warehouse.read(QUARANTINE).where(F.col("reason") == exports.BAD_VALUE)
+    parsed = [
+        parse(lines.where(F.col("source_format") == source_format), repairs)
+        for source_format, parse in exports.PARSERS.items()
+    ]
+    records = exports.accepted_records(reduce(DataFrame.union, parsed), "source_format", "line_id")
+    return reported("recovery", recovered_lines=warehouse.publish(RECOVERED, records)["rows"])
+
+
 def ingest_lines(warehouse: Warehouse, parsed: DataFrame, run_time: datetime) -> Counts:
     """Publish the accepted lines as bronze, landed at `run_time`, and quarantine the rejected."""
     with cached_lines(parsed) as lines:

@@ -87,7 +87,15 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every export line that cannot be loaded, with origin and reason, for repair."""
     warehouse = Warehouse.scratch(spark)
     ingest.publish_quarantine(warehouse, deliveries.parsed_exports(spark, data_dir))
-    return warehouse.read(ingest.QUARANTINE)
+    return warehouse.read(ingest.QUARANTINE).drop("received_at")
+
+
+def export_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the quarantined lines whose only fault is a notation such as "$1,204.10"."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.publish_quarantine(warehouse, deliveries.parsed_exports(spark, data_dir))
+    ingest.recover_quarantined(warehouse)
+    return warehouse.read(ingest.RECOVERED)
 
 
 def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,10 +219,23 @@ def campaign_summary_incremental(
     warehouse = _with_silver(spark, data_dir, run_time, by_date=True)
     stages.publish_reports(warehouse, run_time, [CAMPAIGN_SUMMARY])
     pull = deliveries.pull(spark, data_dir)
-    incremental.merge_pull_and_campaign_summary(warehouse, pull, merge_time)
+    incremental.merge_pull_and_reports(warehouse, pull, merge_time, names=[CAMPAIGN_SUMMARY])
     return warehouse.read(CAMPAIGN_SUMMARY)
 
 
+def reports_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    merge_time: datetime = MERGE_TIME,
+) -> DataFrame:
+    """Merge the newest pull into silver and all four reports; returns their control totals."""
+    warehouse = _with_silver(spark, data_dir, run_time, by_date=True)
+    stages.publish_reports(warehouse, run_time)
+    incremental.merge_pull_and_reports(warehouse, deliveries.pull(spark, data_dir), merge_time)
+    return stages.control_totals(warehouse, REPORTS)
+
+
 def date_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Reload the pull's days of stored silver whole; returns control totals for every day."""
     warehouse = _with_silver(spark, data_dir, run_time, by_date=True)

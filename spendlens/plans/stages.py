@@ -1,7 +1,7 @@
 """The three stages of a refresh. Each can run alone, be repeated, and reports its row counts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def reported(stage: str, **counts: int) -> Counts:
+    """Log a finished stage's row counts and return them."""
     log.info("%s finished: %s", stage, counts)
     return counts
 
@@ -64,21 +65,30 @@ def publish_silver(
     )
 
 
-def publish_reports(
-    warehouse: Warehouse, run_time: datetime, names: Sequence[str] = REPORTS
+def publish_side_by_side(
+    warehouse: Warehouse, names: Sequence[str], build: Callable[[str], DataFrame]
 ) -> Counts:
-    """Publish gold reports side by side, all from the same stored silver snapshot."""
-    silver = warehouse.read(SILVER)
+    """Publish independent tables at once, so that one job's last tasks leave no cores idle."""
 
-    @inheritable_thread_target(warehouse.spark)
     def publish(name: str) -> int:
-        return warehouse.publish(name, build_report(name, silver, run_time))["rows"]
+        return warehouse.publish(name, build(name))["rows"]
+
+    # Each job gets its own copy of the caller's job group and other thread-local properties.
+    with ThreadPoolExecutor() as pool:
+        jobs = {
+            name: pool.submit(inheritable_thread_target(warehouse.spark)(publish), name)
+            for name in names
+        }
+        return {f"{name}_rows": job.result() for name, job in jobs.items()}
+
 
-    with ThreadPoolExecutor(len(names)) as pool:
-        jobs = {name: pool.submit(publish, name) for name in names}
-        silver_rows = silver.count()
-        report_rows = {f"{name}_rows": job.result() for name, job in jobs.items()}
-    return reported("gold", silver_rows=silver_rows, **report_rows)
+def publish_reports(
+    warehouse: Warehouse, run_time: datetime, names: Sequence[str] = REPORTS
+) -> Counts:
+    """Publish gold reports, all from the same stored silver snapshot."""
+    silver = warehouse.read(SILVER)
+    counts = publish_side_by_side(warehouse, names, lambda n: build_report(n, silver, run_time))
+    return reported("gold", silver_rows=silver.count(), **counts)
 
 
 def control_totals(
@@ -88,8 +98,8 @@ def control_totals(
 
     def measure(name: str) -> DataFrame:
         table = warehouse.read(name)
-        plain = table.toDF(*(c.removeprefix("total_").removeprefix("daily_") for c in table.columns))
-        return plain.agg(
+        plain_names = [c.removeprefix("total_").removeprefix("daily_") for c in table.columns]
+        return table.toDF(*plain_names).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             money_sum(finite_or_null("spend")).alias("spend"),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import dollars, exact_sum
+from spendlens.functions.exact import money_sum
+from spendlens.functions.votes import most_frequent
 from spendlens.operators.cleaning import OPTIONAL_COUNTERS
 from spendlens.operators.joins import join_on
 
@@ -42,7 +43,7 @@ def funnel_violations(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("violating_rows"),
             F.count_distinct("ad_id").alias("ads"),
-            dollars(exact_sum("spend")).alias("spend"),
+            money_sum("spend").alias("spend"),
         )
     )
     sizes = silver.groupBy("campaign_id").agg(F.count("*").alias("campaign_rows"))
@@ -72,7 +73,7 @@ def hierarchy_conflicts(versions: DataFrame) -> DataFrame:
     )
     owners = votes.groupBy("attribute", "owner_id").agg(
         F.count("*").alias("distinct_values"),
-        F.min(F.struct(-F.col("rows"), "value"))["value"].alias("top_value"),
+        most_frequent("value", "rows").alias("top_value"),
         F.max("rows").alias("top_rows"),
         (F.sum("rows") - F.max("rows")).alias("other_rows"),
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.versions import current_values
-from spendlens.quality import audit, consistency, profile, timeliness
-from spendlens.sources import deliveries
+from spendlens.quality import audit, consistency, profile, reconciliation, spellings, timeliness
+from spendlens.sources import deliveries, exports
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,27 @@ def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.hierarchy_conflicts(versions)
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, objectives and statuses written in several ways, each with its usual spelling."""
+    return spellings.stray_spellings(deliveries.landed(spark, data_dir))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad-days on which the export files and the landed records disagree."""
+    exported = exports.accepted_records(deliveries.parsed_exports(spark, data_dir))
+    return reconciliation.disagreements(exported, deliveries.landed(spark, data_dir))
+
+
+def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that were sent again under another name, each with its original."""
+    return reconciliation.resent_files(deliveries.export_lines(spark, data_dir))
+
+
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's load against the week before, to show loads that failed or ran twice."""
+    return timeliness.load_volume(deliveries.landed(spark, data_dir))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from each ad's reporting, so that they can be pulled again."""
     return timeliness.reporting_gaps(deliveries.landed(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Days that never arrived, and how long the ones that did take to settle."""
+"""Days and loads that never arrived, and how long the records that did take to settle."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,32 @@ def reporting_gaps(bronze: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_days") > 0)
 
 
+def load_volume(bronze: DataFrame, look_back_days: int = 7, factor: float = 1.5) -> DataFrame:
+    """The rows landed on every UTC day since the first load, against the median of the days before.
+
+    The `verdict` is `missing` without any row, `low` or `high` when the count is off by more than
+    `factor`, and otherwise `normal`.
+    """
+    loads = bronze.groupBy(utc_day("ingested_at").alias("day")).agg(F.count("*").alias("rows"))
+    # One row per calendar day is left, so these windows need no partitions.
+    next_load = F.lead("day").over(Window.orderBy("day"))
+    look_back = Window.orderBy("load_day").rowsBetween(-look_back_days, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        loads.withColumn("until", F.coalesce(F.date_sub(next_load, 1), "day"))
+        .withColumn("load_day", F.explode(F.sequence("day", "until")))
+        .withColumn("row_count", or_zero(F.when(F.col("load_day") == F.col("day"), F.col("rows"))))
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(look_back))
+        .select("load_day", "row_count", "usual_rows", verdict.alias("verdict"))
+    )
+
+
 def restatement_by_lag(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
     """How first reports differ from current versions, by the days the latter took to land."""
     earliest_first = F.struct((-F.unix_micros("ingested_at")).alias("earliness"), *FIGURES)

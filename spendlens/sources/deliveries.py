@@ -13,6 +13,7 @@ Each is a Parquet file or folder named `<table>.parquet`.
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import narrow_silver
 from spendlens.sources import exports
@@ -24,21 +25,32 @@ MERGE_TIME = datetime(2025, 4, 2, 6, 30, tzinfo=UTC)
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record landed so far, with all its versions."""
     return read_records(spark, f"{data_dir}/ad_days.parquet")
 
 
 def pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest pull, which has no landing time yet."""
     return read_records(spark, f"{data_dir}/ad_pull.parquet")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV exports."""
     return spark.read.parquet(f"{data_dir}/ad_csv_lines.parquet")
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the JSON exports."""
     return spark.read.parquet(f"{data_dir}/ad_json_lines.parquet")
 
 
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of both export formats, unparsed, with their `source_format`."""
+    from_csv = csv_lines(spark, data_dir).withColumn("source_format", F.lit("csv"))
+    from_json = json_lines(spark, data_dir).withColumn("source_format", F.lit("json"))
+    return from_csv.unionByName(from_json)
+
+
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both export formats, parsed and judged."""
     from_csv = exports.parse_csv(csv_lines(spark, data_dir))

@@ -8,13 +8,13 @@ of these that applies:
 - `malformed`: not exactly one well-formed record.
 - `bad_value`: a value does not fit its column's type.
 - `missing_id`: no `ad_id`.
-- `accepted`.
+- `accepted`. Only such a line's typed record means anything.
 
-Spark's CSV and JSON readers are too forgiving for this. They repair broken quotes, ignore text
-after an object, take numbers for texts, and do not say why a line failed.
+Spark's CSV and JSON readers are too forgiving for this. They repair broken quotes, drop control
+characters, ignore text after an object, take numbers for texts, and do not say why a line failed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,15 @@ from spendlens.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
+BAD_VALUE = "bad_value"
+LINE_SCHEMA = "line_id bigint, file_name string, received_at timestamp, raw_line string"
 LINE_COLUMNS = ("line_id", "file_name", "received_at", "raw_line")
 EXPORT_FILE = ("source_format", "file_name")
 
+# Per column, a rewriting of its text into the declared form, applied before it is judged.
+Repairs = Mapping[str, Callable[[Column], Column]]
+NO_REPAIRS: Repairs = {}
+
 _TYPES = {field.name: field.dataType.simpleString() for field in RECORD_SCHEMA}
 
 # How a value of each type must be written as text.
@@ -56,52 +62,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _once(costly: Column) -> Column:
-    """The same value, behind a generator, so that later filters do not compute it again."""
-    return F.explode(F.array(costly))
-
-
-def _from_text(text: Column, type_name: str) -> Column:
-    """The typed value, or null if the text does not fit."""
-    if type_name == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_TEXT_FORMS[type_name]}\z"), text.try_cast(type_name))
-
-
-def _from_json_value(value: Column, type_name: str) -> Column:
-    """The typed value, or null if the JSON value is of another kind or does not fit."""
-    kind = F.schema_of_variant(value)
-    if type_name == "int":
-        return F.when(kind == "BIGINT", value.try_cast("int"))
-    if type_name == "double":
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(is_number, value.try_cast("double"))
-    return F.when(kind == "STRING", _from_text(value.try_cast("string"), type_name))
+def _has_form(text: Column, name: str) -> Column:
+    return text.rlike(rf"\A{_TEXT_FORMS[_TYPES[name]]}\z")
 
 
 def _judge(
-    lines: DataFrame,
+    records: DataFrame,
     source_format: str,
     is_skipped: Column,
     is_well_formed: Column,
-    given: Mapping[str, Column],
-    typed: Mapping[str, Column],
+    misfits: list[Column],
 ) -> DataFrame:
-    """Add the typed record and the verdict. A value is bad if it was given but has no type."""
-    records = lines.withColumns(dict(typed))
-    has_bad_value = F.greatest(*(given[name] & F.col(name).isNull() for name in RECORD_COLUMNS))
+    """Add the verdict to typed lines. Each of `misfits` is true if one given value is bad."""
+    # A lambda keeps the checks out of the stage's one generated method, which would otherwise
+    # grow past the size up to which the JVM compiles it.
+    has_bad_value = F.exists(F.array(*misfits), lambda misfit: misfit)
     verdict = (
-        F.when(F.col("raw_line").isNull() | is_skipped, SKIPPED)
+        F.when(F.isnull("raw_line") | is_skipped, SKIPPED)
         .when(~is_well_formed.eqNullSafe(True), "malformed")
-        .when(has_bad_value, "bad_value")
-        .when(F.col("ad_id").isNull(), "missing_id")
+        .when(has_bad_value, BAD_VALUE)
+        .when(F.isnull("ad_id"), "missing_id")
         .otherwise(ACCEPTED)
     )
     return records.select(
         F.lit(source_format).alias("source_format"),
         *LINE_COLUMNS,
         *RECORD_COLUMNS,
-        verdict.alias("verdict"),
+        # Filters on a generated column stay above it, instead of each parsing the line again.
+        F.explode(F.array(verdict)).alias("verdict"),
     )
 
 
@@ -110,65 +98,96 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_csv(lines: DataFrame) -> DataFrame:
+def parse_csv(lines: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     """Parse lines of 15 comma-separated fields.
 
     Fields may be double-quoted, with inner quotes doubled; backslashes mean nothing. Nothing is
     trimmed, and an empty field is null even if it is quoted.
     """
     line, fields = F.col("raw_line"), F.col("_fields")
-    split = lines.withColumn(
-        "_fields", _once(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)))
-    )
     texts = {name: F.col(f"_{name}") for name in RECORD_COLUMNS}
-    unquoted = split.withColumns(
-        {f"_{name}": _unquoted(F.get(fields, place)) for place, name in enumerate(RECORD_COLUMNS)}
+    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    records = (
+        lines.withColumn("_fields", split)
+        .withColumns({f"_{name}": _unquoted(F.get(fields, at)) for at, name in enumerate(texts)})
+        .withColumns({f"_{name}": repair(texts[name]) for name, repair in repairs.items()})
+        .withColumns({name: text.try_cast(_TYPES[name]) for name, text in texts.items()})
     )
     # Splitting stops at the first broken quote, so the fields then fall short of the line.
     is_whole = F.concat_ws(",", fields) == line
     return _judge(
-        unquoted,
+        records,
         "csv",
         is_skipped=(line == "") | line.startswith(_CSV_HEADER_START),
         is_well_formed=(F.array_size(fields) == len(RECORD_COLUMNS)) & is_whole,
-        given={name: text.isNotNull() for name, text in texts.items()},
-        typed={name: _from_text(text, _TYPES[name]) for name, text in texts.items()},
+        misfits=[
+            text.isNotNull() & (F.isnull(name) | ~_has_form(text, name))
+            for name, text in texts.items()
+            if _TYPES[name] != "string"
+        ],
     )
 
 
-def parse_json(lines: DataFrame) -> DataFrame:
+def _json_value(value: Column, name: str, repairs: Repairs) -> tuple[Column, Column]:
+    """A JSON value under the column's type, and whether it is of a kind that may be read so."""
+    kind, text, type_name = F.schema_of_variant(value), value.try_cast("string"), _TYPES[name]
+    typed = value.try_cast(type_name)
+    match type_name:
+        case "int":
+            is_allowed = kind == "BIGINT"
+        case "double":
+            is_allowed = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        case "date":
+            is_allowed = (kind == "STRING") & _has_form(text, name)
+        case _:
+            is_allowed = kind == "STRING"
+    if name not in repairs:
+        return typed, is_allowed
+    repaired = repairs[name](text)
+    return (
+        F.when(is_allowed, typed).otherwise(repaired.try_cast(type_name)),
+        is_allowed | _has_form(repaired, name),
+    )
+
+
+def parse_json(lines: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     """Parse lines of one JSON object each, keyed by the column names.
 
     Absent keys are null, unknown keys are ignored, and of a repeated key the last value counts.
     """
-    line = F.col("raw_line")
+    line, record = F.col("raw_line"), F.col("_envelope.record")
+    typed, misfits = {}, []
+    for name in RECORD_COLUMNS:
+        value = record[name]
+        typed[name], is_allowed = _json_value(value, name, repairs)
+        is_given = value.isNotNull() & ~F.is_variant_null(value)
+        misfits.append(F.when(F.isnull(name), is_given).otherwise(~is_allowed))
+
     # Only a single value, with nothing after it, reads both as the member of an object and as
     # the one element of an array.
     as_member = F.concat(F.lit('{"record":'), line, F.lit("}"))
     as_array = F.concat(F.lit("["), line, F.lit("]"))
-    parsed = lines.withColumn(
-        "_envelope", _once(F.from_json(as_member, _JSON_ENVELOPE, _STRICT_JSON))
-    )
-    record = F.col("_envelope.record")
-    is_object = record.isNotNull() & F.col("_envelope._corrupt_record").isNull()
+    envelope = F.from_json(as_member, _JSON_ENVELOPE, _STRICT_JSON)
+    is_object = record.isNotNull() & F.isnull("_envelope._corrupt_record")
     return _judge(
-        parsed,
+        lines.withColumn("_envelope", envelope).withColumns(typed),
         "json",
         is_skipped=line == "",
         is_well_formed=is_object & (F.json_array_length(as_array) == 1),
-        given={
-            name: record[name].isNotNull() & ~F.is_variant_null(record[name])
-            for name in RECORD_COLUMNS
-        },
-        typed={name: _from_json_value(record[name], _TYPES[name]) for name in RECORD_COLUMNS},
+        misfits=misfits,
     )
 
 
+PARSERS = {"csv": parse_csv, "json": parse_json}
+
+
 def is_accepted() -> Column:
+    """The parsed line holds a record that can be loaded."""
     return F.col("verdict") == ACCEPTED
 
 
 def is_rejected() -> Column:
+    """The parsed line should have held a record, but cannot be loaded."""
     return ~F.col("verdict").isin(ACCEPTED, SKIPPED)
 
 
@@ -180,8 +199,9 @@ def accepted_records(parsed: DataFrame, *origin: str) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with their origin and reason, for repair and replay."""
+    reason = F.col("verdict").alias("reason")
     return parsed.where(is_rejected()).select(
-        "source_format", "line_id", "file_name", F.col("verdict").alias("reason"), "raw_line"
+        "source_format", "line_id", "file_name", reason, "raw_line", "received_at"
     )
 
 

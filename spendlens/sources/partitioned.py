@@ -22,6 +22,11 @@ def in_partitions(values: Collection[Any], column: str = "date") -> Column:
     return matches | F.col(column).isNull() if None in values else matches
 
 
+def outside_partitions(values: Collection[Any], column: str = "date") -> Column:
+    """The rows that `in_partitions` leaves out, null ones included."""
+    return ~in_partitions(values, column).eqNullSafe(True)
+
+
 def clustered(rows: DataFrame, column: str = "date") -> DataFrame:
     """Bring each partition's rows together so that it is written as few, well-sized files.
 

@@ -3,10 +3,12 @@
 A plain Spark overwrite deletes the old files before it computes the new ones, so a failed job
 leaves nothing behind. A dynamic partition overwrite writes to a staging folder and swaps it in
 only when the job has succeeded. All writes here use the second kind. For that purpose a whole
-table is written as the partition `table=<name>` of the root folder.
+table is written as the partition `table=<name>` of the root folder, which leaves everything
+else under the root alone.
 """
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +20,9 @@ from spendlens.session import new_scratch_folder
 
 _TABLE_LEVEL = "table"
 
+# The table property that tells whether a catalog entry still describes what was published.
+_DEFINITION = "spendlens.definition"
+
 
 def sql_text(value: object) -> str:
     """A value as a SQL string literal, for the statements that take no parameters."""
@@ -33,6 +38,7 @@ def observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the given columns."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
@@ -55,9 +61,11 @@ class Warehouse:
         return cls(spark, root, database=root.rpartition("/")[2])
 
     def folder(self, name: str) -> str:
+        """The folder that holds a table's files."""
         return f"{self.root}/{_TABLE_LEVEL}={name}"
 
     def sql_name(self, name: str) -> str:
+        """A table's quoted name for SQL statements, with its database."""
         return ".".join(f"`{part.replace('`', '``')}`" for part in (self.database, name))
 
     def exists(self, name: str) -> bool:
@@ -66,6 +74,7 @@ class Warehouse:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def is_registered(self, name: str) -> bool:
+        """Whether this session's catalog knows the table."""
         return self.spark.catalog.tableExists(self.sql_name(name))
 
     def read(self, name: str) -> DataFrame:
@@ -99,10 +108,12 @@ class Warehouse:
         return observation.get
 
     def overwriter(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
+        """A writer in this warehouse's format, with the given partition overwrite `mode`."""
         writer = rows.write.format(self.table_format).mode("overwrite")
         return writer.option("partitionOverwriteMode", mode)
 
     def ensure_database(self) -> None:
+        """Create the database unless it exists."""
         # Dropping a database deletes its folder, so that folder must not hold the tables.
         location = sql_text(f"{self.root}/_database")
         self.spark.sql(
@@ -111,29 +122,42 @@ class Warehouse:
         )
 
     def register(
-        self, name: str, schema: StructType | None = None, partition_by: Collection[str] = ()
+        self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Name a table's folder in the catalog, anew if it is already there. No file is touched.
+        """Name a table's folder in the catalog. No file is touched.
 
-        Without a `schema`, columns and partitions are taken from the folder.
+        An unpartitioned table whose columns, format and folder are unchanged keeps its entry, and
+        with it any comments and grants. Without a `schema`, columns and partitions are taken from
+        the folder.
         """
         table, catalog = self.sql_name(name), self.spark.catalog
-        self.ensure_database()
-        if self.is_registered(name):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table and cannot be replaced")
-            self.spark.sql(f"DROP TABLE {table}")
         columns = f"({schema.toNullable().toDDL()})" if schema else ""
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {table} {columns} USING {self.table_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitions} "
-            f"LOCATION {sql_text(self.folder(name))}"
+        definition = (
+            f"{columns} USING {self.table_format} OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{partitions} LOCATION {sql_text(self.folder(name))}"
         )
+        if self.is_registered(name):
+            entry = self._catalog_entry(name)
+            if entry["type"] != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table and cannot be replaced")
+            is_unchanged = entry.get("table_properties", {}).get(_DEFINITION) == definition
+            if schema and not partition_by and is_unchanged:
+                catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        else:
+            self.ensure_database()
+        properties = f"TBLPROPERTIES ('{_DEFINITION}' = {sql_text(definition)})"
+        self.spark.sql(f"CREATE TABLE {table} {definition} {properties}")
         is_partitioned = partition_by if schema else self.partition_columns(name)
         if is_partitioned and self.table_format != "delta" and self.exists(name):
             catalog.recoverPartitions(table)
 
     def partition_columns(self, name: str) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.sql_name(name))
-        return [column.name for column in columns if column.isPartition]
+        """The columns by which a registered table is partitioned."""
+        return self._catalog_entry(name).get("partition_columns", [])
+
+    def _catalog_entry(self, name: str) -> dict[str, Any]:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} AS JSON").first()
+        return json.loads(description.json_metadata)

@@ -4,18 +4,25 @@ Each replays a table through its stream in several batches, with restarts in bet
 the table that the stream has maintained in a scratch warehouse.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.schema import AD_DAY, CLEAN_COLUMNS
+from spendlens.operators.versions import FIGURES
+from spendlens.schema import AD_DAY, BRONZE_COLUMNS, CLEAN_COLUMNS
 from spendlens.sources import deliveries
 from spendlens.sources.warehouse import Warehouse
 from spendlens.streaming import writers
 from spendlens.streaming.replay import StreamJob, replay
 
+_UNLABELLED_COLUMNS = (*AD_DAY, "ingested_at", *FIGURES)
+
 
-def _replay_landed(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+def _replay_landed(
+    spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str] = _UNLABELLED_COLUMNS
+) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay(job, warehouse, deliveries.landed(spark, data_dir), "ingested_at")
+    replay(job, warehouse, deliveries.landed(spark, data_dir).select(*columns), "ingested_at")
     return warehouse
 
 
@@ -28,7 +35,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current through restatements, refunds and late arrivals."""
-    warehouse = _replay_landed(spark, data_dir, writers.silver_writer)
+    warehouse = _replay_landed(spark, data_dir, writers.silver_writer, BRONZE_COLUMNS)
     return warehouse.read(writers.LIVE_SILVER).select(*CLEAN_COLUMNS)
 
 

@@ -22,7 +22,7 @@ def split_by_time(rows: DataFrame, time_column: str, parts: int) -> list[DataFra
 
 
 def deliver(job: StreamJob, warehouse: Warehouse, rows: DataFrame, landing_folder: str) -> None:
-    """Land `rows` as new files, then run the stream from its saved progress until it is caught up."""
+    """Land `rows` as new files, then resume the stream and let it catch up."""
     rows.write.mode("append").parquet(landing_folder)
     stream = warehouse.spark.readStream.schema(rows.schema).parquet(landing_folder)
     job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()

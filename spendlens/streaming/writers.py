@@ -27,7 +27,7 @@ from spendlens.sources import exports
 from spendlens.sources.partitioned import (
     PartitionedTable,
     clustered,
-    in_partitions,
+    outside_partitions,
     partition_values,
 )
 from spendlens.sources.records import conform
@@ -109,8 +109,7 @@ def trend_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         days, versions = _fold_into_state(warehouse, LIVE_TREND, batch, current_versions)
         trend = daily_totals(clean(versions))
         if warehouse.exists(LIVE_TREND):
-            other_days = warehouse.read(LIVE_TREND).where(~in_partitions(days).eqNullSafe(True))
-            trend = trend.unionByName(other_days)
+            trend = trend.unionByName(warehouse.read(LIVE_TREND).where(outside_partitions(days)))
         warehouse.publish(LIVE_TREND, trend)
 
     return _writer(bronze.select(*AD_DAY, "ingested_at", *FIGURES), warehouse, LIVE_TREND, apply)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendlens.equivalent_sql import equivalent_sql
+from spendlens.operators.cleaning import build_silver
 from spendlens.schema import BRONZE_SCHEMA, CLEAN_COLUMNS, RECORD_SCHEMA
 
 NOON = datetime(2025, 1, 2, 12, tzinfo=UTC)
@@ -82,6 +83,10 @@ def bronze_frame(spark, records):
     return _frame(spark, records, "ad_days")
 
 
+def silver_frame(spark, records):
+    return build_silver(bronze_frame(spark, records))
+
+
 def pull_frame(spark, records):
     return _frame(spark, records, "ad_pull")
 

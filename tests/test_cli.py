@@ -5,6 +5,9 @@ import pytest
 from spendlens import cli
 from spendlens.operators.reports import CAMPAIGN_SUMMARY, KPI_SUMMARY
 from spendlens.plans.stages import SILVER
+from spendlens.queries import ready_made_queries
+from spendlens.streaming.writers import WASTE_ALERTS
+from tests.support import bronze_frame, later, record, values, wasteful
 
 
 @pytest.fixture
@@ -26,20 +29,31 @@ def test_from_demo_data_to_merged_reports(run, warehouse, tmp_path):
     assert counts["bronze_rows"] == counts["silver_rows"] == 20
     run("merge", "--input", tmp_path / "pull")
     assert sum(row.total_ads for row in warehouse.read(CAMPAIGN_SUMMARY).collect()) == 25
+    assert warehouse.read(KPI_SUMMARY).first().total_ads == 25
     run("backfill", "--input", tmp_path / "pull")
     assert warehouse.read(SILVER).count() == 25
 
 
 def test_each_stage_can_run_alone(run, warehouse, tmp_path):
-    # The second line is made up to be broken.
-    (tmp_path / "export.json").write_text('{"ad_id":"a","spend":20,"impressions":900}\ncut off\n')
-    assert json.loads(run("bronze", "--input", tmp_path, "--input-format", "json"))["rejected_lines"]
+    # The last two lines are made up to be rejected.
+    lines = ['{"ad_id":"a","spend":20,"impressions":900}', "cut off", '{"ad_id":"b","spend":"$5"}']
+    (tmp_path / "export.json").write_text("\n".join(lines))
+    counts = json.loads(run("bronze", "--input", tmp_path, "--input-format", "json"))
+    assert counts["rejected_lines"] == 2
+    assert json.loads(run("recover")) == {"recovered_lines": 1}
     assert json.loads(run("silver", "--spend-above", 10))["flagged_rows"] == 1
     run("gold", "--run-time", "1970-01-01T00:01:00")
     summary = warehouse.read(KPI_SUMMARY).first()
     assert (summary.total_wasted_spend, summary.updated_at.timestamp()) == (20.0, 60)
 
 
+def test_a_stream_catches_up_each_time_it_is_run(spark, run, warehouse, tmp_path):
+    for landed, state in ((wasteful(), "open"), (record(ingested_at=later(1)), "withdrawn")):
+        bronze_frame(spark, [landed]).write.mode("append").parquet(str(tmp_path))
+        run("stream", "alerts", "--input", tmp_path)
+        assert values(warehouse.read(WASTE_ALERTS), "alert_state") == [(state,)]
+
+
 def test_a_query_is_shown_or_written(spark, run, awkward_data, tmp_path):
     assert "flagged_rows" in run("query", "run_counts", "--data", awkward_data)
     run("query", "latest_days", "--data", awkward_data, "--output", tmp_path / "days")
@@ -47,4 +61,4 @@ def test_a_query_is_shown_or_written(spark, run, awkward_data, tmp_path):
 
 
 def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in cli.ready_made_queries().values())
+    assert all(query.__doc__ for query in ready_made_queries().values())

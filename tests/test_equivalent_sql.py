@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from spendlens.cli import ready_made_queries
 from spendlens.equivalent_sql import equivalent_sql, has_equivalent_sql
+from spendlens.queries import ready_made_queries
 from tests.support import assert_same_rows, duckdb_over
 
 QUERIES = ready_made_queries()

@@ -13,6 +13,7 @@ from spendlens.plans import ingest
 from spendlens.plans.stages import BRONZE
 from spendlens.schema import COUNTERS, LABELS, RECORD_COLUMNS
 from spendlens.sources import exports
+from spendlens.sources.repairs import STANDARD_REPAIRS
 from tests.support import NOON, assert_same_rows, export_lines, lines_frame, values
 
 FEW_RUNS = settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -105,6 +106,7 @@ JSON_VERDICTS = {
         *(f'{{"ad_id":{value}}}' for value in ("5", "true", "{}", '["a"]')),
         *(f'{{"spend":{value}}}' for value in ('"1.5"', '"NaN"', '""', "true")),
         *(f'{{"clicks":{value}}}' for value in ("1.0", "1e2", '"1"', "2147483648", "1" + "0" * 40)),
+        *(f'{{"reach":{value}}}' for value in ("true", "[1]", '{"a":1}')),
         *(f'{{"date":{value}}}' for value in ('"2025-02-30"', '"2025-1-1"', '""', "20250101")),
     ],
     "missing_id": ["{}", '{"AD_ID":"a"}', '{"ad_id":"a","ad_id":null}', '{"error":{"ad_id":"a"}}'],
@@ -122,6 +124,16 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, parse, verdicts):
     assert dict(values(parsed, "raw_line", "verdict")) == expected
 
 
+@pytest.mark.parametrize(
+    ("parse", "verdicts"),
+    [(exports.parse_csv, CSV_VERDICTS), (exports.parse_json, JSON_VERDICTS)],
+    ids=["csv", "json"],
+)
+def test_repairs_leave_good_lines_as_they_are(spark, parse, verdicts):
+    lines = lines_frame(spark, export_lines(verdicts["accepted"]))
+    assert_same_rows(parse(lines, STANDARD_REPAIRS).collect(), parse(lines).collect())
+
+
 def assert_round_trip(spark, parse, texts, records):
     parsed = parse(lines_frame(spark, export_lines(texts)))
     expected = [tuple(record[name] for name in RECORD_COLUMNS) for record in records]

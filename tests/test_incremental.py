@@ -1,8 +1,8 @@
 import pytest
 
-from spendlens.operators.changes import change_feed
+from spendlens.operators.changes import change_feed, omissions
 from spendlens.operators.cleaning import build_silver
-from spendlens.operators.reports import CAMPAIGN_SUMMARY
+from spendlens.operators.reports import CAMPAIGN_SUMMARY, DAILY_TREND, REPORTS, build_report
 from spendlens.plans import incremental, stages
 from spendlens.plans.stages import SILVER
 from spendlens.sources.partitioned import PartitionedTable
@@ -87,22 +87,41 @@ def test_a_pull_can_be_applied_twice_and_leaves_other_days_unwritten(stored, pul
 def test_only_touched_campaigns_are_refreshed(stored, pull, broadcast_limit):
     stages.publish_reports(stored, NOON, [CAMPAIGN_SUMMARY])
     for _ in range(2):
-        incremental.merge_pull_and_campaign_summary(
-            stored, pull, MERGED_AT, broadcast_limit=broadcast_limit
+        incremental.merge_pull_and_reports(
+            stored, pull, MERGED_AT, names=[CAMPAIGN_SUMMARY], broadcast_limit=broadcast_limit
         )
         assert_same_rows(report_rows(stored), REPORT)
     assert_same_rows(silver_rows(stored), MERGED)
 
 
-def test_a_merge_cut_off_between_its_two_writes_can_be_rerun(stored, pull, monkeypatch):
+def test_merged_reports_equal_rebuilt_ones_but_keep_the_stamps_of_other_days(stored, pull):
+    stages.publish_reports(stored, NOON)
+    incremental.merge_pull_and_reports(stored, pull, MERGED_AT)
+    for name in REPORTS:
+        merged, rebuilt = stored.read(name), build_report(name, stored.read(SILVER))
+        assert_same_rows(merged.drop("updated_at").collect(), rebuilt.drop("updated_at").collect())
+    assert_same_rows(
+        values(stored.read(DAILY_TREND), "date", "updated_at"),
+        [(day(1), NOON), (day(2), MERGED_AT), (day(4), MERGED_AT), (None, MERGED_AT)],
+    )
+
+
+def test_a_pull_with_a_null_id_changes_nothing(spark, stored):
+    before = data_files(stored.folder(SILVER))
+    with pytest.raises(Exception, match="a record has no ad_id"):
+        incremental.merge_pull(stored, pull_frame(spark, [*PULL, record(None)]), MERGED_AT)
+    assert data_files(stored.folder(SILVER)) == before
+
+
+def test_a_merge_cut_off_between_its_writes_can_be_rerun(stored, pull, monkeypatch):
     def crash(*_):
         raise OSError("storage is gone")
 
-    stages.publish_reports(stored, NOON, [CAMPAIGN_SUMMARY])
+    stages.publish_reports(stored, NOON)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(PartitionedTable, "replace", crash)
-        incremental.merge_pull_and_campaign_summary(stored, pull, MERGED_AT)
-    incremental.merge_pull_and_campaign_summary(stored, pull, MERGED_AT)
+        incremental.merge_pull_and_reports(stored, pull, MERGED_AT)
+    incremental.merge_pull_and_reports(stored, pull, MERGED_AT)
     assert_same_rows(report_rows(stored), REPORT)
     assert_same_rows(silver_rows(stored), MERGED)
 
@@ -117,3 +136,11 @@ def test_the_change_feed_lists_only_what_differs(spark, pull):
             ("added", day(4), "insert", None, None, 100.0, None, False),
         ],
     )
+
+
+def test_omissions_tell_a_missing_day_from_a_missing_ad(spark, pull):
+    silver = build_silver(pull_frame(spark, [*STORED[1:], record("added", date=None)]))
+    assert_same_rows(
+        values(omissions(silver, pull), "ad_id", "date", "whole_ad_missing"),
+        [("not pulled", day(2), True), ("added", None, False)],
+    )

@@ -24,6 +24,7 @@ from tests.support import (
     bronze_frame,
     day,
     record,
+    silver_frame,
     silver_records,
     values,
     wasteful,
@@ -44,10 +45,6 @@ def awkward_silver(spark, awkward_data):
     return build_silver(deliveries.landed(spark, awkward_data)).checkpoint()
 
 
-def silver_of(spark, records):
-    return build_silver(bronze_frame(spark, records))
-
-
 def changed_from(silver, first_day, **replacements):
     """Silver with other figures from `first_day` on, and split differently."""
     is_late = F.col("date") >= first_day
@@ -89,12 +86,12 @@ def test_segments_do_not_depend_on_the_split(awkward_silver):
 
 def test_all_segments_are_used_even_if_an_outlier_dwarfs_the_other_differences(spark):
     spends = [10.0, 10.0, 10.01, 10.02, 10.03, 1e6]
-    segments = ad_segments(silver_of(spark, [record(str(n), spend=s) for n, s in enumerate(spends)]))
+    segments = ad_segments(silver_frame(spark, [record(str(n), spend=s) for n, s in enumerate(spends)]))
     assert [row.segment for row in segments.orderBy("ad_id").collect()] == [0, 0, 1, 2, 3, 4]
 
 
 def test_identical_ads_share_one_segment(spark):
-    assert values(ad_segments(silver_of(spark, map(record, "abc"))), "segment") == [(0,)] * 3
+    assert values(ad_segments(silver_frame(spark, map(record, "abc"))), "segment") == [(0,)] * 3
 
 
 def test_flag_risk_on_held_out_days(spark, typical_data):
@@ -126,8 +123,8 @@ def test_flag_risk_ignores_the_day_it_predicts(awkward_silver):
 def test_flag_risk_with_one_class_or_perfectly_separate_classes(spark):
     fine = [record("fine", date=day(n)) for n in range(1, 6)]
     bad = [wasteful("bad", date=day(n)) for n in range(1, 6)]
-    assert values(flag_risk(silver_of(spark, fine), day(5)), "risk") == [(0.2,)]
-    risks = dict(values(flag_risk(silver_of(spark, fine + bad), day(5)), "ad_id", "risk"))
+    assert values(flag_risk(silver_frame(spark, fine), day(5)), "risk") == [(0.2,)]
+    risks = dict(values(flag_risk(silver_frame(spark, fine + bad), day(5)), "ad_id", "risk"))
     assert 0 < risks["fine"] < 0.5 < risks["bad"] < 1
 
 
@@ -156,7 +153,7 @@ def test_expected_conversions_ignore_later_conversions(awkward_silver):
 
 def test_an_ad_like_no_other_gets_the_overall_conversion_rate(spark):
     unseen = record("new", date=day(2), campaign_id=None, objective="OTHER", clicks=40)
-    found = expected_conversions(silver_of(spark, [record(), unseen]), day(2))
+    found = expected_conversions(silver_frame(spark, [record(), unseen]), day(2))
     assert values(found, "ad_id", "expected_conversions") == [("new", 2.0)]
 
 
@@ -186,7 +183,7 @@ def test_the_forecast_ignores_the_week_it_predicts(awkward_silver):
 
 def test_without_history_running_ads_are_expected_to_go_on(spark):
     rows = [record("running", date=day(n), spend=s) for n, s in ((5, 10.0), (6, 900.0), (7, 12.0))]
-    forecast = spend_forecast(silver_of(spark, [*rows, record("stopped", date=day(2))]), day(7))
+    forecast = spend_forecast(silver_frame(spark, [*rows, record("stopped", date=day(2))]), day(7))
     assert sorted(values(forecast, "date", "forecast_spend")) == [(day(n), 12.0) for n in range(8, 15)]
 
 
@@ -238,7 +235,7 @@ def test_priors_for_extreme_and_for_very_large_ads(spark):
         for name, ads in objectives.items()
         for n, (c, k) in enumerate(ads)
     ]
-    found = smoothed_conversion_rates(silver_of(spark, rows)).toPandas()
+    found = smoothed_conversion_rates(silver_frame(spark, rows)).toPandas()
     assert len(found) == len(rows)
     for _, ads in found.groupby("objective"):
         assert_best_prior(ads, ads.prior_alpha.iloc[0], ads.prior_beta.iloc[0])
@@ -286,13 +283,16 @@ def test_suggestions_are_the_head_of_the_full_list(spark, awkward_data, awkward_
 
 
 def test_suggested_creatives_do_better_once_they_are_tried(spark, large_data):
-    known = deliveries.landed(spark, large_data).where(F.col("date") < day(55))
-    suggestions = recommend_creatives(build_silver(known), known, count=10)
-    suggested = set(values(suggestions, "ad_set_id", "ad_name"))
     rows = pd.DataFrame(silver_records(large_data, "ad_set_id", "ad_name", "impressions", "clicks"))
     trials = rows[rows.clicks.between(0, rows.impressions)].groupby(["ad_set_id", "ad_name"]).sum()
     rest = trials.groupby("ad_set_id").transform("sum") - trials
     lift = (trials.clicks / trials.impressions / (rest.clicks / rest.impressions)).dropna()
-    followed = lift[lift.index.isin(suggested)]
-    assert len(followed) >= 50
-    assert followed.median() > 1.25 * lift.median()
+    # Few suggestions happen to be tried later, so they are made at two points in time.
+    cases = set()
+    for today in (day(30), day(55)):
+        known = deliveries.landed(spark, large_data).where(F.col("date") < today)
+        suggestions = recommend_creatives(build_silver(known), known, count=10)
+        followed = lift[lift.index.isin(values(suggestions, "ad_set_id", "ad_name"))]
+        assert followed.median() > 1.25 * lift.median()
+        cases.update(followed.index)
+    assert len(cases) >= 50

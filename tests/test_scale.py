@@ -83,7 +83,7 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    with settings(spark, small_limits):
+    with settings(spark, UNMERGED_PARTITIONS | small_limits):
         assert largest_task_share(join_on(rows, totals, ["key"])) < 0.25
 
 
