@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spendlens.functions import kpis
-from spendlens.functions.exact import cents, dollars, exact_sum, money_sum
+from spendlens.functions.exact import cents, dollars, exact_sum, money_sum, or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule, ratio
 from spendlens.operators.cleaning import dated, has_plausible_clicks
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
-from spendlens.schema import FLAG
 from spendlens.session import checkpoint
 
 # One day's spend, with room to add and multiply without losing a digit.
@@ -127,7 +126,8 @@ def ctr_test(silver: DataFrame, critical_z: float = 1.96) -> DataFrame:
         }
     )
     pooled = F.col("set_clicks") / F.col("set_impressions")
-    variance = pooled * (1 - pooled) * (1 / F.col("impressions") + ratio(F.lit(1), "rest_impressions"))
+    inverse_sizes = 1 / F.col("impressions") + ratio(F.lit(1), "rest_impressions")
+    variance = pooled * (1 - pooled) * inverse_sizes
     lead = ratio("clicks", "impressions") - ratio("rest_clicks", "rest_impressions")
     verdict = (
         F.when(F.col("z_score") > critical_z, "better")
@@ -163,6 +163,6 @@ def cost_ranking(silver: DataFrame) -> DataFrame:
     ranks = levels.select(
         *level,
         (F.col("ads_before") + 1).alias("cost_rank"),
-        F.coalesce(ratio("ads_before", F.col("ads_total") - 1), F.lit(0.0)).alias("cost_percentile"),
+        or_zero(ratio("ads_before", F.col("ads_total") - 1)).alias("cost_percentile"),
     )
     return join_on(ads, ranks, level)

@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
-from spendlens.operators.reports import REPORTS
 from spendlens.plans import incremental, ingest, stages
 from spendlens.plans.refresh import refresh
 from spendlens.queries import ready_made_queries
@@ -80,10 +79,9 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """merge a pull into silver and into the reports that are published"""
+    """merge a pull into silver and the four reports"""
     warehouse, pull = _warehouse(spark, args), _records(spark, args)
-    names = [name for name in REPORTS if warehouse.exists(name)]
-    days = incremental.merge_pull_and_reports(warehouse, pull, args.run_time, _rule(args), names)
+    days = incremental.merge_pull_and_reports(warehouse, pull, args.run_time, _rule(args))
     return {"days_rewritten": len(days)}
 
 

@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_equivalent_sql(name: str) -> bool:
+    """Whether the query's result is stated in SQL; that of an estimate or a model is not."""
     return name in _FILES
 
 

@@ -21,6 +21,7 @@ _PLAIN_UNITS_BELOW = 1e9
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -30,6 +31,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def finite_or_null(value: ColumnOrName) -> Column:
+    """The value with NaN and infinities as null, so that aggregates skip them."""
     return F.when(is_finite(value), as_column(value))
 
 
@@ -79,4 +81,5 @@ def kpi_mean(kpi: ColumnOrName, places: int) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value with null as 0."""
     return F.coalesce(value, F.lit(0))

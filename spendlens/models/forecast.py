@@ -8,7 +8,7 @@ day ahead, which covers the weekly rhythm, and for each number of days an ad has
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import exact_sum, money_sum, or_zero, round_half_up
@@ -43,35 +43,33 @@ def _ad_weeks(silver: DataFrame, last_known: date) -> DataFrame:
 
 
 def _carry_over_shares(weeks: DataFrame) -> DataFrame:
-    """For each number of silent days, the share of its level an ad spends on the next seven."""
+    """Per number of silent days and day of the next week, the share of its level an ad spends."""
     in_order = Window.partitionBy("campaign_id", "ad_id").orderBy("week")
     ran_next_week = F.lead("week").over(in_order) == F.col("week") + 1
-    outcomes = (
+    spike_limit = round_half_up(F.col("level") * SPIKE_FACTOR, 2)
+    spent = exact_sum(F.least(or_zero(F.get("next", "day")), spike_limit))
+    return (
         weeks.where(F.col("week") < 0)
         .withColumn("next", F.when(ran_next_week, F.lead("spends").over(in_order)))
         .where(F.col("week") < -1)
+        .withColumn("day", F.explode(F.lit(list(_WEEKDAYS))))
+        .groupBy("silent_days", "day")
+        .agg(ratio(spent.cast("double"), exact_sum("level").cast("double")).alias("share"))
     )
 
-    def share(day: int) -> Column:
-        spike_limit = round_half_up(F.col("level") * SPIKE_FACTOR, 2)
-        spent = exact_sum(F.least(or_zero(F.col("next")[day]), spike_limit))
-        return ratio(spent.cast("double"), exact_sum("level").cast("double"))
-
-    return outcomes.groupBy("silent_days").agg(F.array(*map(share, _WEEKDAYS)).alias("shares"))
-
 
 def spend_forecast(silver: DataFrame, last_known: date) -> DataFrame:
     """The week after `last_known`, forecast and actual, for campaigns that ran the week before."""
     weeks = checkpoint(_ad_weeks(silver, last_known))
-    # At most seven rows, one for each number of silent days.
+    # At most 49 rows: seven numbers of silent days for each of seven days ahead.
     shares = F.broadcast(_carry_over_shares(weeks))
     is_last_known = F.col("week") == -1
     # Without any history to learn from, ads that are still running simply go on.
-    share = F.coalesce(F.get("shares", "day"), (F.col("silent_days") == 0).cast("double"))
+    share = F.coalesce("share", (F.col("silent_days") == 0).cast("double"))
     ad_days = (
         weeks.where(F.col("week") >= -1)
-        .join(shares, "silent_days", "left")
         .select("*", F.posexplode("spends").alias("day", "spend"))
+        .join(shares, ["silent_days", "day"], "left")
         .withColumn("forecast", F.when(is_last_known, round_half_up(F.col("level") * share, 2)))
     )
     campaigns = ad_days.groupBy(

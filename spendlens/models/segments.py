@@ -40,13 +40,12 @@ def ad_features(silver: DataFrame) -> DataFrame:
 
 def _nearest(centres: Sequence[Point], scales: Point) -> Column:
     """The position in `centres` of the one nearest to the ad."""
-    distances = F.array(
-        *(
-            sum(((F.col(name) - at) * scale) ** 2 for name, at, scale in zip(FEATURES, c, scales))
-            for c in centres
-        )
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def distance(centre: Point) -> Column:
+        return sum(((F.col(f) - at) * scale) ** 2 for f, at, scale in zip(FEATURES, centre, scales))
+
+    candidates = [F.struct(distance(c), F.lit(k).alias("position")) for k, c in enumerate(centres)]
+    return F.array_min(F.array(*candidates))["position"]
 
 
 def _seed_centres(cells: np.ndarray, ads: np.ndarray, scales: Point, count: int) -> list[Point]:

@@ -47,27 +47,23 @@ def omissions(silver: DataFrame, pull: DataFrame) -> DataFrame:
 
 def change_feed(silver: DataFrame, pull: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
     """One row per ad-day that the pull inserts, updates or deletes, with both sides' verdicts."""
-    incoming = cleaning.fill_counters(current_versions(pull)).select(
-        *AD_DAY, F.when(cleaning.is_valid(), F.struct(*_COMPARED)).alias("new")
+    record, old, new = F.struct(*_COMPARED), F.col("old"), F.col("new")
+    stored = silver.select(*AD_DAY, record.alias("old"), F.col(FLAG).alias("old_flag"))
+    incoming = (
+        cleaning.fill_counters(current_versions(pull))
+        .select(*AD_DAY, F.when(cleaning.is_valid(), record).alias("new"))
+        .withColumn("new_flag", F.when(new.isNotNull(), cleaning.would_be_flagged(new, rule)))
     )
-    stored = silver.select(*AD_DAY, F.struct(*_COMPARED, FLAG).alias("old"))
+    changed = join_on(incoming, stored, AD_DAY, "left").where(~old.eqNullSafe(new))
 
-    old, new = F.col("old"), F.col("new")
+    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in _COMPARED]
-    compared = join_on(incoming, stored, AD_DAY, "left").withColumn(
-        "changed_columns", F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *differing))
-    )
-    change_type = (
-        F.when(old.isNull() & new.isNotNull(), "insert")
-        .when(old.isNotNull() & new.isNull(), "delete")
-        .when(F.col("changed_columns") != "", "update")
-    )
-    return compared.where(change_type.isNotNull()).select(
+    return changed.select(
         *AD_DAY,
         change_type.alias("change_type"),
-        "changed_columns",
+        F.when(change_type == "update", F.concat_ws(",", *differing)).alias("changed_columns"),
         old["spend"].alias("old_spend"),
         new["spend"].alias("new_spend"),
-        old[FLAG].alias("old_flag"),
-        F.when(new.isNotNull(), cleaning.would_be_flagged(new, rule)).alias("new_flag"),
+        "old_flag",
+        "new_flag",
     )

@@ -46,11 +46,12 @@ def running_totals(
     )
 
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
-    accumulated = sliced.withColumns({f"{name}_before": earlier(in_slice, name) for name in amounts})
+    within_slice = {f"{name}_before": earlier(in_slice, name) for name in amounts}
+    overall = {f"{name}_before": F.col(f"_{name}") + F.col(f"{name}_before") for name in amounts}
     # Every slice has its offset. A left join only ensures that the rows stay where they are,
     # instead of being sent to the one task that holds a group's offsets.
     return (
-        join_on(accumulated, offsets, slice_key, "left")
-        .withColumns({f"{a}_before": F.col(f"_{a}") + F.col(f"{a}_before") for a in amounts})
+        join_on(sliced.withColumns(within_slice), offsets, slice_key, "left")
+        .withColumns(overall)
         .drop("_slice", *(f"_{name}" for name in amounts))
     )

@@ -1,7 +1,8 @@
 """Keeping stored tables current between full refreshes.
 
 These jobs need silver stored by date (`publish_silver(..., by_date=True)`). They rewrite only the
-days that occur in the pull, and running one again with the same pull changes nothing.
+days that occur in the pull. A job that was cut off at any point is finished by running it again,
+and running a finished one again changes nothing.
 """
 
 from collections.abc import Sequence
@@ -42,8 +43,8 @@ def merge_pull(
 ) -> list[date | None]:
     """Apply a pull's inserts, updates and deletes to stored silver; returns the days rewritten."""
     pull = conform(pull)
-    silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
-    silver.replace(days, clustered(apply_pull(silver.read(days), pull, merge_time, rule)))
+    silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
+    silver.rewrite(days, apply_pull(silver.read(days), pull, merge_time, rule))
     return days
 
 
@@ -52,8 +53,8 @@ def backfill_days(
 ) -> list[date | None]:
     """Rebuild every day that occurs in the pull from the pull alone; returns those days."""
     pull = conform(pull)
-    days = partition_values(pull)
-    PartitionedTable(warehouse, SILVER).replace(days, clustered(build_silver(pull, run_time, rule)))
+    silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
+    silver.replace(days, clustered(build_silver(pull, run_time, rule)))
     return days
 
 
@@ -81,19 +82,19 @@ def merge_pull_and_reports(
     """`merge_pull`, also refreshing the parts of the stored reports that the pull touches.
 
     Those are its campaign groups, its days, and the one overall row. All other report rows are
-    carried over with their old stamp.
+    carried over with their old stamp. A report that is missing is built whole.
 
     The reports are written first. Only unmerged silver shows which groups lose a row, so with the
     other order a rerun after a crash between the writes would leave those groups stale.
     """
     pull = conform(pull)
-    silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
+    silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
     stored_days = silver.read(days)
-    merged_days = checkpoint(clustered(apply_pull(stored_days, pull, merge_time, rule)))
+    merged_days = checkpoint(apply_pull(stored_days, pull, merge_time, rule))
     merged = silver.read().where(outside_partitions(days)).unionByName(merged_days)
 
     def updated(name: str) -> DataFrame:
-        if name == KPI_SUMMARY:
+        if name == KPI_SUMMARY or not warehouse.exists(name):
             return build_report(name, merged, merge_time)
         if name == CAMPAIGN_SUMMARY:
             touched = checkpoint(touched_campaign_groups(stored_days, pull))
@@ -104,5 +105,5 @@ def merge_pull_and_reports(
         return carried_over.unionByName(build_report(name, merged_days, merge_time))
 
     publish_side_by_side(warehouse, names, updated)
-    silver.replace(days, merged_days)
+    silver.rewrite(days, merged_days)
     return days

@@ -42,9 +42,12 @@ def disagreements(exported: DataFrame, landed: DataFrame) -> DataFrame:
         )
     )
     # An ad has one row per day by now, so a window over it is small.
-    is_exported = ~F.col("finding").eqNullSafe("not_exported")
-    covered = ad_days.withColumn("covered", F.bool_or(is_exported).over(Window.partitionBy("ad_id")))
-    return covered.where(F.col("covered") & F.isnotnull("finding")).drop("covered")
+    has_exports = F.bool_or(~F.col("finding").eqNullSafe("not_exported"))
+    return (
+        ad_days.withColumn("has_exports", has_exports.over(Window.partitionBy("ad_id")))
+        .where(F.col("has_exports") & F.isnotnull("finding"))
+        .drop("has_exports")
+    )
 
 
 def _line_hash_sum(salt: int) -> Column:

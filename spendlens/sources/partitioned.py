@@ -60,44 +60,89 @@ class PartitionedTable:
         Only a change of columns or layout clears the folder before the new rows are computed.
         """
         rows = clustered(rows, self.column)
-        if self.warehouse.exists(self.name):
-            stored = self.read()
-            if self._has_layout() and dict(stored.dtypes) == dict(rows.dtypes):
-                return self.replace(partition_values(stored, self.column), rows, **measures)
-        counted, observation = observed(rows, measures)
-        writer = self.warehouse.overwriter(counted).option("overwriteSchema", True)
-        writer.partitionBy(self.column).save(self.warehouse.folder(self.name))
-        self.warehouse.register(self.name, rows.schema, [self.column])
-        return observation.get
+        if self._can_hold(rows):
+            measured = self.replace(partition_values(self.read(), self.column), rows, **measures)
+        else:
+            counted, observation = observed(rows, measures)
+            writer = self.warehouse.overwriter(counted).option("overwriteSchema", True)
+            writer.partitionBy(self.column).save(self.warehouse.folder(self.name))
+            self.warehouse.register(self.name, rows.schema, [self.column])
+            measured = observation.get
+        if self.warehouse.exists(self._pending):
+            self.warehouse.truncate(self._pending, rows.schema)
+        return measured
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to their partitions as new files."""
+        self._aligned(clustered(rows, self.column)).write.insertInto(self._sql_name)
 
     def replace(
         self, values: Collection[Any], rows: DataFrame, **measures: Column
     ) -> dict[str, Any]:
         """Make `rows` the content of the partitions named; the files of all others stay.
 
-        `rows` may be derived from those partitions, which are swapped only once the job has
-        succeeded. A partition that is named but gets no rows is emptied.
+        The partitions are swapped only once the job has succeeded. One that is named but gets no
+        rows is emptied. Use `rewrite` for rows that are derived from those partitions.
         """
-        columns = self.read().columns
-        if not self._has_layout():
-            raise ValueError(f"{self.name} is not partitioned by {self.column}")
         written = F.collect_set(F.struct(self.column))
-        counted, observation = observed(rows.select(*columns), {**measures, "written": written})
-        counted.write.insertInto(self.warehouse.sql_name(self.name), overwrite=True)
+        counted, observation = observed(self._aligned(rows), {**measures, "written": written})
+        counted.write.insertInto(self._sql_name, overwrite=True)
         measured = dict(observation.get)
         for value in set(values) - {row[0] for row in measured.pop("written")}:
             self._empty(value, counted.drop(self.column).schema)
-        self.warehouse.spark.catalog.refreshTable(self.warehouse.sql_name(self.name))
+        self.warehouse.spark.catalog.refreshTable(self._sql_name)
         return measured
 
+    def rewrite(self, values: Collection[Any], rows: DataFrame) -> None:
+        """`replace`, for rows that could not be computed again if those partitions were lost.
+
+        Spark swaps a partition by deleting its folder and then renaming the new one. The rows are
+        therefore saved in a table of their own first, from which `recover` can finish the work.
+        """
+        self.warehouse.publish(self._pending, self._aligned(clustered(rows, self.column)))
+        self._swap_in_pending(values)
+
+    def recover(self) -> "PartitionedTable":
+        """Finish a `rewrite` that was cut off. Call this before reading the rows for another."""
+        if self.warehouse.exists(self._pending) and self.warehouse.read(self._pending).count():
+            self._swap_in_pending(())
+        return self
+
+    @property
+    def _sql_name(self) -> str:
+        return self.warehouse.sql_name(self.name)
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}_pending"
+
+    def _swap_in_pending(self, values: Collection[Any]) -> None:
+        pending = self.warehouse.read(self._pending)
+        self.replace(values, pending)
+        self.warehouse.truncate(self._pending, pending.schema)
+
     def _has_layout(self) -> bool:
         return self.warehouse.partition_columns(self.name) == [self.column]
 
+    def _can_hold(self, rows: DataFrame) -> bool:
+        return (
+            self.warehouse.exists(self.name)
+            and dict(self.read().dtypes) == dict(rows.dtypes)
+            and self._has_layout()
+        )
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order, by which an insert matches them."""
+        columns = self.read().columns
+        if not self._has_layout():
+            raise ValueError(f"{self.name} is not partitioned by {self.column}")
+        return rows.select(*columns)
+
     def _empty(self, value: Any, schema: StructType) -> None:
         spark = self.warehouse.spark
         literal = "NULL" if value is None else sql_text(value)
         spark.sql(
-            f"INSERT OVERWRITE {self.warehouse.sql_name(self.name)} "
+            f"INSERT OVERWRITE {self._sql_name} "
             f"PARTITION ({self.column} = {literal}) SELECT * FROM {{nothing}}",
             nothing=no_rows(spark, schema),
         )

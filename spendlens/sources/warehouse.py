@@ -2,8 +2,8 @@
 
 A plain Spark overwrite deletes the old files before it computes the new ones, so a failed job
 leaves nothing behind. A dynamic partition overwrite writes to a staging folder and swaps it in
-only when the job has succeeded. All writes here use the second kind. For that purpose a whole
-table is written as the partition `table=<name>` of the root folder, which leaves everything
+only when the job has succeeded. Rows are always written in the second way. For that purpose a
+whole table is written as the partition `table=<name>` of the root folder, which leaves everything
 else under the root alone.
 """
 
@@ -103,10 +103,15 @@ class Warehouse:
             self.overwriter(labelled, "dynamic").partitionBy(_TABLE_LEVEL).save(self.root)
             if observation.get["rows"] == 0:
                 # Without rows there was no partition to swap in.
-                self.overwriter(no_rows(self.spark, rows.schema)).save(self.folder(name))
+                self.truncate(name, rows.schema)
         self.register(name, rows.schema)
         return observation.get
 
+    def truncate(self, name: str, schema: StructType) -> None:
+        """Replace a table by an empty one with the given columns."""
+        self.overwriter(no_rows(self.spark, schema)).save(self.folder(name))
+        self.register(name, schema)
+
     def overwriter(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
         """A writer in this warehouse's format, with the given partition overwrite `mode`."""
         writer = rows.write.format(self.table_format).mode("overwrite")

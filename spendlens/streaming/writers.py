@@ -5,12 +5,12 @@ trigger and call `start()`. Applying a batch twice changes nothing, so a stream
 lost at any point and started again.
 
 An ad-day can be restated weeks later, so no watermark may drop a row and no key may be forgotten.
-That much state does not belong in executor memory. It is kept in tables partitioned by reporting
-day, and a batch reads and rewrites only the days it has rows for.
+That much state does not belong in executor memory. Each batch adds its best version of every
+ad-day to a table partitioned by reporting day, and the results for the days it has rows for are
+then worked out anew. That table is never rewritten, so no crash can damage it.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +48,11 @@ def _writer(
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply)
 
 
-def _fold_into_state(
-    warehouse: Warehouse, name: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> tuple[list[date | None], DataFrame]:
-    """Merge a batch into a stream's state; returns the days touched and their new state.
-
-    `combine` reduces rows to one per ad-day. It must not care about order or repeats.
-    """
-    state = PartitionedTable(warehouse, f"{name}_state").declare(batch.schema)
-    days = partition_values(batch)
-    state.replace(days, clustered(combine(state.read(days).unionByName(batch))))
-    return days, state.read(days)
+def _add_to_state(warehouse: Warehouse, name: str, ad_days: DataFrame) -> PartitionedTable:
+    """Add one batch's ad-days to a stream's state. A repeated batch only adds harmless repeats."""
+    state = PartitionedTable(warehouse, f"{name}_state").declare(ad_days.schema)
+    state.append(ad_days)
+    return state
 
 
 def bronze_writer(
@@ -95,8 +89,9 @@ def silver_writer(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        days, versions = _fold_into_state(warehouse, LIVE_SILVER, batch, current_versions)
-        rows = clean(versions, rule)
+        days = partition_values(batch)
+        state = _add_to_state(warehouse, LIVE_SILVER, current_versions(batch))
+        rows = clean(clustered(current_versions(state.read(days))), rule)
         PartitionedTable(warehouse, LIVE_SILVER).declare(rows.schema).replace(days, rows)
 
     return _writer(conform(bronze, BRONZE_SCHEMA), warehouse, LIVE_SILVER, apply)
@@ -105,12 +100,17 @@ def silver_writer(
 def trend_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the daily trend current; a touched day is summed anew, so old figures leave no trace."""
 
+    def totals(versions: DataFrame) -> DataFrame:
+        return daily_totals(clean(current_versions(versions)))
+
     def apply(batch: DataFrame, _: int) -> None:
-        days, versions = _fold_into_state(warehouse, LIVE_TREND, batch, current_versions)
-        trend = daily_totals(clean(versions))
+        state = _add_to_state(warehouse, LIVE_TREND, current_versions(batch))
         if warehouse.exists(LIVE_TREND):
-            trend = trend.unionByName(warehouse.read(LIVE_TREND).where(outside_partitions(days)))
-        warehouse.publish(LIVE_TREND, trend)
+            days = partition_values(batch)
+            other_days = warehouse.read(LIVE_TREND).where(outside_partitions(days))
+            warehouse.publish(LIVE_TREND, totals(state.read(days)).unionByName(other_days))
+        else:
+            warehouse.publish(LIVE_TREND, totals(state.read()))
 
     return _writer(bronze.select(*AD_DAY, "ingested_at", *FIGURES), warehouse, LIVE_TREND, apply)
 
@@ -137,8 +137,10 @@ def alerts_writer(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        days, ad_days = _fold_into_state(warehouse, WASTE_ALERTS, batch, _combine_sightings)
-        alerts = ad_days.where(F.col("raised_at").isNotNull()).select(
+        days = partition_values(batch)
+        state = _add_to_state(warehouse, WASTE_ALERTS, _combine_sightings(batch))
+        ever_flagged = _combine_sightings(state.read(days)).where(F.isnotnull("raised_at"))
+        alerts = clustered(ever_flagged).select(
             *AD_DAY,
             "raised_at",
             current["ingested_at"].alias("last_seen_at"),

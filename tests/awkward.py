@@ -15,6 +15,7 @@ from tests.support import day, export_lines, record
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 NAMES = [None, "", "sale", "Sale", "sale ", "café", "café", 'a,"b"\\', "ｚ", "\U0001f331"]
+NOT_FINITE = [math.nan, math.inf, -math.inf]
 
 ODD_VALUES = {
     "ad_set_id": [None, "", "s0", "s9"],
@@ -24,7 +25,7 @@ ODD_VALUES = {
     "ad_name": NAMES,
     "objective": [None, "", "purchases"],
     "status": [None, "PAUSED", "paused"],
-    "spend": [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 0.004, 1.005, 50.0, 50.005, 4e7],
+    "spend": [None, *NOT_FINITE, 0.0, -0.0, -3.5, 0.004, 1.005, 50.0, 50.005, 4e7],
     "impressions": [None, 0, -1, 1, 100_001, 2**31 - 1],
     "clicks": [None, 0, -7, 50, 500, 2**31 - 1],
     "conversions": [None, 0, -2, 3, 2**31 - 1, -(2**31)],

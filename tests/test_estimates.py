@@ -30,7 +30,8 @@ def test_active_ads_are_within_five_percent(spark, request, data):
         if row["date"]:
             days.setdefault((row["objective"], row["date"]), []).append(row)
     found = queries.approx_active_ads(spark, data_dir).collect()
-    assert {(r.objective, r.date): r.row_count for r in found} == {k: len(v) for k, v in days.items()}
+    row_counts = {(result.objective, result.date): result.row_count for result in found}
+    assert row_counts == {key: len(rows) for key, rows in days.items()}
     for result in found:
         for column, period in (("ads_7d", 7), ("ads_28d", 28), ("flagged_ads_28d", 28)):
             dates = [result.date - timedelta(back) for back in range(period)]
@@ -78,7 +79,8 @@ def test_sampled_totals_are_within_six_standard_errors(spark, request, data):
 
 def test_sampling_takes_a_tenth_of_the_ads_with_all_their_versions(spark):
     rows = [record(f"ad {n}", spend=spend) for n in range(4000) for spend in (2.0, 3.0)]
-    found = {row.metric: row for row in estimates.sampled_totals(bronze_frame(spark, rows)).collect()}
+    totals = estimates.sampled_totals(bronze_frame(spark, rows))
+    found = {row.metric: row for row in totals.collect()}
     drawn = found["total_ads"].estimate / 10
     assert drawn == pytest.approx(400, abs=60)
     assert found["total_spend"].estimate == 10 * 3 * drawn

@@ -12,7 +12,7 @@ from tests.support import values
 FEW_RUNS = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 TIES = st.integers(-(10**11), 10**11).map(lambda n: (10 * n + 5) / 1000)
-NEAR_TIES = st.tuples(TIES, st.sampled_from([-math.inf, math.inf])).map(lambda t: math.nextafter(*t))
+NEAR_TIES = st.builds(math.nextafter, TIES, st.sampled_from([-math.inf, math.inf]))
 CENTS = st.integers(-(10**13), 10**13).map(lambda n: n / 100)
 AMOUNTS = st.lists(
     st.one_of(TIES, NEAR_TIES, CENTS, st.floats(0.01, 1e12)), min_size=100, max_size=200
@@ -59,7 +59,7 @@ def test_fractions_of_a_cent_add_up_before_rounding(spark):
 
 
 def test_sums_and_means_of_nothing_are_null(spark):
-    assert tuple(numbers(spark, [None]).agg(exact_sum("x"), kpi_mean("x", 2)).first()) == (None, None)
+    assert values(numbers(spark, [None]), exact_sum("x"), kpi_mean("x", 2)) == [(None, None)]
 
 
 def test_only_real_numbers_are_finite(spark):

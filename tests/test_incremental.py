@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from spendlens.operators.changes import change_feed, omissions
@@ -126,6 +128,31 @@ def test_a_merge_cut_off_between_its_writes_can_be_rerun(stored, pull, monkeypat
     assert_same_rows(silver_rows(stored), MERGED)
 
 
+def lose_a_day_while_merging(warehouse, pull, monkeypatch):
+    """Stop a merge after a day's old folder is gone and before its new one is in place."""
+
+    def half_a_swap(*_):
+        shutil.rmtree(f"{warehouse.folder(SILVER)}/date={day(2)}")
+        raise OSError("lost in the middle of the swap")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="middle of the swap"):
+        patch.setattr(PartitionedTable, "replace", half_a_swap)
+        incremental.merge_pull(warehouse, pull, MERGED_AT)
+
+
+def test_a_merge_cut_off_in_the_middle_of_its_swap_loses_no_row(stored, pull, monkeypatch):
+    lose_a_day_while_merging(stored, pull, monkeypatch)
+    incremental.merge_pull(stored, pull, MERGED_AT)
+    assert_same_rows(silver_rows(stored), MERGED)
+
+
+def test_a_rebuild_supersedes_an_unfinished_merge(spark, stored, pull, monkeypatch):
+    lose_a_day_while_merging(stored, pull, monkeypatch)
+    stages.publish_silver(stored, pull_frame(spark, [record("rebuilt")]), NOON, by_date=True)
+    incremental.merge_pull(stored, pull_frame(spark, [record("next")]), MERGED_AT)
+    assert_same_rows(silver_rows(stored), [("rebuilt", 100.0, NOON), ("next", 100.0, MERGED_AT)])
+
+
 def test_the_change_feed_lists_only_what_differs(spark, pull):
     assert_same_rows(
         change_feed(build_silver(pull_frame(spark, STORED)), pull).collect(),

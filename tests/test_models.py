@@ -86,7 +86,8 @@ def test_segments_do_not_depend_on_the_split(awkward_silver):
 
 def test_all_segments_are_used_even_if_an_outlier_dwarfs_the_other_differences(spark):
     spends = [10.0, 10.0, 10.01, 10.02, 10.03, 1e6]
-    segments = ad_segments(silver_frame(spark, [record(str(n), spend=s) for n, s in enumerate(spends)]))
+    rows = [record(str(number), spend=spend) for number, spend in enumerate(spends)]
+    segments = ad_segments(silver_frame(spark, rows))
     assert [row.segment for row in segments.orderBy("ad_id").collect()] == [0, 0, 1, 2, 3, 4]
 
 
@@ -96,7 +97,9 @@ def test_identical_ads_share_one_segment(spark):
 
 def test_flag_risk_on_held_out_days(spark, typical_data):
     labels = {(r["ad_id"], r["date"]): r[FLAG] for r in silver_records(typical_data) if r["date"]}
-    examples = {(ad, d): flag for (ad, d), flag in labels.items() if (ad, d - timedelta(1)) in labels}
+    examples = {
+        (ad, d): flag for (ad, d), flag in labels.items() if (ad, d - timedelta(1)) in labels
+    }
     known_share = np.mean([flag for (_, d), flag in examples.items() if d < FIRST_TEST_DAY])
     found = queries.flag_risk_model(spark, typical_data).toPandas()
     assert dict(zip(zip(found.ad_id, found.date), found[FLAG])) == {
@@ -111,7 +114,9 @@ def test_flag_risk_on_held_out_days(spark, typical_data):
 
 def test_flag_risk_ignores_the_day_it_predicts(awkward_silver):
     today = FIRST_TEST_DAY + timedelta(3)
-    changed = changed_from(awkward_silver, today, spend=999.0, clicks=0, conversions=0, **{FLAG: True})
+    changed = changed_from(
+        awkward_silver, today, spend=999.0, clicks=0, conversions=0, is_non_performing=True
+    )
     before, after = (
         values(flag_risk(silver, FIRST_TEST_DAY).where(F.col("date") <= today), *AD_DAY, "risk")
         for silver in (awkward_silver, changed)
@@ -142,7 +147,8 @@ def test_expected_conversions_on_held_out_days(spark, typical_data):
 
 
 def test_expected_conversions_ignore_later_conversions(awkward_silver):
-    changed = changed_from(awkward_silver, FIRST_TEST_DAY, conversions=F.least("conversions", F.lit(1)))
+    at_most_one = F.least("conversions", F.lit(1))
+    changed = changed_from(awkward_silver, FIRST_TEST_DAY, conversions=at_most_one)
     before, after = (
         values(expected_conversions(silver, FIRST_TEST_DAY), *AD_DAY, "expected_conversions")
         for silver in (awkward_silver, changed)
@@ -165,7 +171,8 @@ def test_the_forecast_beats_repeating_last_week(spark, request, data):
     running = {c for c, d in spend if 0 <= (LAST_KNOWN_DAY - d).days < 7}
     found = queries.campaign_spend_forecast(spark, data_dir).collect()
     week = [(c, LAST_KNOWN_DAY + timedelta(ahead)) for c in running for ahead in range(1, 8)]
-    assert_same_rows([r[:3] for r in found], [(*key, round(spend.get(key, 0.0), 2)) for key in week])
+    actual_days = [(*key, round(spend.get(key, 0.0), 2)) for key in week]
+    assert_same_rows([row[:3] for row in found], actual_days)
     error = sum(abs(row.forecast_spend - row.actual_spend) for row in found)
     naive = sum(abs(spend.get((c, d - timedelta(7)), 0) - actual) for c, d, actual, _ in found)
     assert error <= 0.95 * naive
@@ -184,7 +191,8 @@ def test_the_forecast_ignores_the_week_it_predicts(awkward_silver):
 def test_without_history_running_ads_are_expected_to_go_on(spark):
     rows = [record("running", date=day(n), spend=s) for n, s in ((5, 10.0), (6, 900.0), (7, 12.0))]
     forecast = spend_forecast(silver_frame(spark, [*rows, record("stopped", date=day(2))]), day(7))
-    assert sorted(values(forecast, "date", "forecast_spend")) == [(day(n), 12.0) for n in range(8, 15)]
+    next_week = [(day(n), 12.0) for n in range(8, 15)]
+    assert sorted(values(forecast, "date", "forecast_spend")) == next_week
 
 
 def mean_log_likelihood(ads, alphas, betas):
@@ -243,11 +251,15 @@ def test_priors_for_extreme_and_for_very_large_ads(spark):
 
 
 def creative(ad_set, audience, name, clicks):
-    return record(f"{ad_set} {name}", ad_set_id=ad_set, ad_set_name=audience, ad_name=name, clicks=clicks)
+    labels = {"ad_set_id": ad_set, "ad_set_name": audience, "ad_name": name}
+    return record(f"{ad_set} {name}", clicks=clicks, **labels)
 
 
 def test_suggestions_follow_the_audience_and_skip_what_was_tried(spark):
-    tastes = {"cooks": {"recipe": 600, "pans": 500, "lawn": 20}, "gardeners": {"recipe": 20, "lawn": 900}}
+    tastes = {
+        "cooks": {"recipe": 600, "pans": 500, "lawn": 20},
+        "gardeners": {"recipe": 20, "lawn": 900},
+    }
     rows = [
         creative(f"{audience} {n}", audience, name, clicks)
         for audience, taste in tastes.items()
@@ -275,7 +287,8 @@ def test_suggestions_are_the_head_of_the_full_list(spark, awkward_data, awkward_
     landed = deliveries.landed(spark, awkward_data)
     everything = recommend_creatives(awkward_silver.repartition(5), landed, count=100).collect()
     assert everything
-    assert not {(r.ad_set_id, r.ad_name) for r in everything} & set(values(landed, "ad_set_id", "ad_name"))
+    tried = set(values(landed, "ad_set_id", "ad_name"))
+    assert not tried & {(row.ad_set_id, row.ad_name) for row in everything}
     assert_same_rows(
         recommend_creatives(awkward_silver, landed, count=1).collect(),
         [row for row in everything if row.suggestion_rank == 1],

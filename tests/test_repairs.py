@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import re
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -76,7 +76,7 @@ def read_by_hand(source_format, raw_line):
 
     readers = {
         "spend": lambda text: float(text.replace("$", "").replace(",", "")),
-        "date": lambda text: datetime.strptime(text, "%d/%m/%Y" if "/" in text else "%Y-%m-%d").date(),
+        "date": lambda text: date.fromisoformat("-".join(reversed(text.split("/")))),
         **dict.fromkeys(COUNTERS, counter),
     }
     return [
@@ -87,8 +87,9 @@ def read_by_hand(source_format, raw_line):
 
 def test_recovered_records_are_those_a_person_would_read(spark, large_data):
     with duckdb_over(large_data) as connection:
-        lines = connection.sql(equivalent_sql("parsed_export_lines")).filter("verdict = 'bad_value'")
-        rejected = lines.select("source_format, line_id, raw_line, received_at").fetchall()
+        lines = connection.sql(equivalent_sql("parsed_export_lines"))
+        bad_lines = lines.filter("verdict = 'bad_value'")
+        rejected = bad_lines.select("source_format, line_id, raw_line, received_at").fetchall()
     expected = []
     for source_format, line_id, raw_line, received_at in rejected:
         try:

@@ -12,9 +12,9 @@ from spendlens.operators import queries as views
 from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
-from spendlens.operators.versions import mark_current
+from spendlens.operators.versions import compact, mark_current
 from spendlens.quality import queries as quality
-from spendlens.sources import deliveries
+from spendlens.sources import deliveries, exports
 from spendlens.sources.synthetic import synthetic_ads
 from tests.support import assert_same_rows, day, settings
 
@@ -45,13 +45,19 @@ def test_silver_takes_one_shuffle_with_repeats_dropped_before_it(spark, typical_
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_compaction_joins_its_counts_without_another_shuffle(spark, typical_data, plan):
+    steps = operators(plan(compact(deliveries.landed(spark, typical_data))))
+    assert steps.count("Exchange") == 2 and "BroadcastExchange" not in steps
+
+
 def test_queries_on_figures_do_not_read_the_labels(spark, typical_data, plan):
     [columns] = re.findall(r"ReadSchema: (.*)", plan(views.latest_days(spark, typical_data)))
     assert columns.count(":string") == 1
 
 
 def test_the_change_feed_reads_only_the_days_of_the_pull(spark, typical_data, plan):
-    assert re.search(r"PushedFilters: .*In\(date", plan(views.silver_change_feed(spark, typical_data)))
+    text = plan(views.silver_change_feed(spark, typical_data))
+    assert re.search(r"PushedFilters: .*In\(date", text)
 
 
 @pytest.mark.parametrize("query", [views.top_non_performing, views.latest_days, views.kpi_preview])
@@ -65,6 +71,13 @@ def test_a_campaigns_top_rows_are_cut_before_the_shuffle(spark, typical_data, pl
     assert re.search(r"Arguments: \[campaign_id.*Partial", plan(query(spark, typical_data)))
 
 
+@pytest.mark.parametrize("parse", exports.PARSERS.values(), ids=exports.PARSERS)
+def test_the_parsers_stay_small_enough_for_the_jvm_to_compile(spark, typical_data, capsys, parse):
+    exports.accepted_records(parse(deliveries.csv_lines(spark, typical_data))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
 def test_the_copies_of_a_hot_ad_day_stay_spread_out(spark):
     is_hot = F.col("impressions") % 2 == 0
     bronze = synthetic_ads(spark, 6000).repartition(32).withColumns(
@@ -75,7 +88,8 @@ def test_the_copies_of_a_hot_ad_day_stay_spread_out(spark):
 
 
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
-    rows = spark.range(0, 60_000, 1, 16).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
+    null_for_half = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(0, 60_000, 1, 16).withColumn("key", null_for_half)
     totals = rows.groupBy("key").agg(F.count("*").alias("rows"))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -94,7 +108,8 @@ def test_running_totals_match_a_plain_loop_without_gathering_a_group(spark, grou
     rows = [(draw.choice(teams), draw.randint(-3, 3), n) for n in range(3000)]
     expected = []
     for team in set(teams) if group else ["everyone"]:
-        members = sorted((r for r in rows if not group or r[0] == team), key=lambda r: (-r[1], r[2]))
+        members = [row for row in rows if not group or row[0] == team]
+        members.sort(key=lambda row: (-row[1], row[2]))
         sums = list(accumulate((score for _, score, _ in members), initial=0))
         expected += [(*member, before, sums[-1]) for member, before in zip(members, sums)]
 

@@ -19,7 +19,8 @@ def test_conform_orders_columns_and_leaves_values_alone(spark):
 
 def test_conform_names_every_wrong_column(spark):
     wrong = pull_frame(spark, []).withColumn("spend", F.lit("1.5")).drop("reach")
-    with pytest.raises(SchemaMismatch, match="spend must be double but is string; reach .* missing"):
+    both_faults = "spend must be double but is string; reach .* missing"
+    with pytest.raises(SchemaMismatch, match=both_faults):
         conform(wrong)
 
 
