@@ -43,11 +43,13 @@ def expected_conversions(silver: DataFrame, cutoff: date) -> DataFrame:
     ads and campaigns simply keep the rate of the group above them.
     """
     usable = has_plausible_clicks() & (F.col("clicks") > 0) & (F.col("conversions") >= 0)
-    is_known = F.col("date") < cutoff
+    # The days before the cut-off matter only as totals, so they are added up under a null date.
+    upcoming_date, is_known = F.when(F.col("date") >= cutoff, F.col("date")), F.isnull("date")
     days = checkpoint(
         dated(silver)
         .where(usable)
-        .select("ad_id", "date", "objective", "campaign_id", "clicks", "conversions")
+        .groupBy("ad_id", upcoming_date.alias("date"), "objective", "campaign_id")
+        .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"))
     ).withColumns(
         {
             "known_clicks": F.when(is_known, F.col("clicks")).otherwise(0),
@@ -59,7 +61,7 @@ def expected_conversions(silver: DataFrame, cutoff: date) -> DataFrame:
     return join_on(upcoming, _campaign_rates(days), ["objective", "campaign_id"]).select(
         "ad_id",
         "date",
-        "clicks",
-        "conversions",
+        F.col("clicks").cast("int"),
+        F.col("conversions").cast("int"),
         (F.col("clicks") * _updated_rate()).alias("expected_conversions"),
     )

@@ -122,7 +122,9 @@ class PartitionedTable:
         self.warehouse.truncate(self._pending, pending.schema)
 
     def _has_layout(self) -> bool:
-        return self.warehouse.partition_columns(self.name) == [self.column]
+        # Under an entry made by someone else, an insert could overwrite all partitions.
+        is_partitioned = self.warehouse.partition_columns(self.name) == [self.column]
+        return is_partitioned and self.warehouse.owns(self.name)
 
     def _can_hold(self, rows: DataFrame) -> bool:
         return (
@@ -135,7 +137,7 @@ class PartitionedTable:
         """The rows in the table's column order, by which an insert matches them."""
         columns = self.read().columns
         if not self._has_layout():
-            raise ValueError(f"{self.name} is not partitioned by {self.column}")
+            raise ValueError(f"{self.name} is not partitioned by {self.column} in this warehouse")
         return rows.select(*columns)
 
     def _empty(self, value: Any, schema: StructType) -> None:

@@ -62,7 +62,7 @@ class Warehouse:
 
     def folder(self, name: str) -> str:
         """The folder that holds a table's files."""
-        return f"{self.root}/{_TABLE_LEVEL}={name}"
+        return f"{self.root.rstrip('/')}/{_TABLE_LEVEL}={name}"
 
     def sql_name(self, name: str) -> str:
         """A table's quoted name for SQL statements, with its database."""
@@ -77,6 +77,11 @@ class Warehouse:
         """Whether this session's catalog knows the table."""
         return self.spark.catalog.tableExists(self.sql_name(name))
 
+    def owns(self, name: str) -> bool:
+        """Whether a registered table's entry was made by `register`, for this root folder."""
+        definition = self._catalog_entry(name).get("table_properties", {}).get(_DEFINITION, "")
+        return definition.endswith(sql_text(self.folder(name)))
+
     def read(self, name: str) -> DataFrame:
         """The table by name, as it is now, even if another session or process wrote it."""
         if self.is_registered(name):

@@ -4,10 +4,8 @@ Each function returns a `DataStreamWriter` that saves its progress in the wareho
 trigger and call `start()`. Applying a batch twice changes nothing, so a stream can be stopped or
 lost at any point and started again.
 
-An ad-day can be restated weeks later, so no watermark may drop a row and no key may be forgotten.
-That much state does not belong in executor memory. Each batch adds its best version of every
-ad-day to a table partitioned by reporting day, and the results for the days it has rows for are
-then worked out anew. That table is never rewritten, so no crash can damage it.
+Silver, the trend and the alerts work alike: a batch is added to the stream's `AdDayState`, and
+the results for the days it touches are worked out anew from there.
 """
 
 from collections.abc import Callable
@@ -24,14 +22,10 @@ from spendlens.operators.versions import FIGURES, current_versions, version_figu
 from spendlens.plans.ingest import cached_lines
 from spendlens.schema import AD_DAY, BRONZE_SCHEMA
 from spendlens.sources import exports
-from spendlens.sources.partitioned import (
-    PartitionedTable,
-    clustered,
-    outside_partitions,
-    partition_values,
-)
+from spendlens.sources.partitioned import PartitionedTable, clustered, outside_partitions
 from spendlens.sources.records import conform
 from spendlens.sources.warehouse import Warehouse
+from spendlens.streaming.state import AdDayState
 
 LIVE_BRONZE = "live_bronze_ads"
 LIVE_QUARANTINE = "live_export_quarantine"
@@ -48,11 +42,10 @@ def _writer(
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply)
 
 
-def _add_to_state(warehouse: Warehouse, name: str, ad_days: DataFrame) -> PartitionedTable:
-    """Add one batch's ad-days to a stream's state. A repeated batch only adds harmless repeats."""
-    state = PartitionedTable(warehouse, f"{name}_state").declare(ad_days.schema)
-    state.append(ad_days)
-    return state
+def _state(
+    warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame]
+) -> AdDayState:
+    return AdDayState(PartitionedTable(warehouse, f"{name}_state"), combine)
 
 
 def bronze_writer(
@@ -87,11 +80,11 @@ def silver_writer(
     The state also remembers invalid current versions, so that an older valid version arriving
     after a refund does not bring its ad-day back.
     """
+    state = _state(warehouse, LIVE_SILVER, current_versions)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        days = partition_values(batch)
-        state = _add_to_state(warehouse, LIVE_SILVER, current_versions(batch))
-        rows = clean(clustered(current_versions(state.read(days))), rule)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = state.add(batch, batch_id)
+        rows = clean(clustered(state.read(days)), rule)
         PartitionedTable(warehouse, LIVE_SILVER).declare(rows.schema).replace(days, rows)
 
     return _writer(conform(bronze, BRONZE_SCHEMA), warehouse, LIVE_SILVER, apply)
@@ -99,18 +92,16 @@ def silver_writer(
 
 def trend_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the daily trend current; a touched day is summed anew, so old figures leave no trace."""
+    state = _state(warehouse, LIVE_TREND, current_versions)
 
-    def totals(versions: DataFrame) -> DataFrame:
-        return daily_totals(clean(current_versions(versions)))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        state = _add_to_state(warehouse, LIVE_TREND, current_versions(batch))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = state.add(batch, batch_id)
         if warehouse.exists(LIVE_TREND):
-            days = partition_values(batch)
             other_days = warehouse.read(LIVE_TREND).where(outside_partitions(days))
-            warehouse.publish(LIVE_TREND, totals(state.read(days)).unionByName(other_days))
+            trend = daily_totals(clean(state.read(days))).unionByName(other_days)
         else:
-            warehouse.publish(LIVE_TREND, totals(state.read()))
+            trend = daily_totals(clean(state.read()))
+        warehouse.publish(LIVE_TREND, trend)
 
     return _writer(bronze.select(*AD_DAY, "ingested_at", *FIGURES), warehouse, LIVE_TREND, apply)
 
@@ -135,12 +126,11 @@ def alerts_writer(
             "peak_spend": F.when(is_flagged, current["spend"]),
         }
     )
+    state = _state(warehouse, WASTE_ALERTS, _combine_sightings)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        days = partition_values(batch)
-        state = _add_to_state(warehouse, WASTE_ALERTS, _combine_sightings(batch))
-        ever_flagged = _combine_sightings(state.read(days)).where(F.isnotnull("raised_at"))
-        alerts = clustered(ever_flagged).select(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = state.add(batch, batch_id)
+        alerts = clustered(state.read(days).where(F.isnotnull("raised_at"))).select(
             *AD_DAY,
             "raised_at",
             current["ingested_at"].alias("last_seen_at"),
