@@ -1,14 +1,15 @@
 """Each campaign's daily spend one week ahead.
 
 A campaign's spend jumps whenever one of its ads starts or stops, while a single ad is steady. So
-the forecast is made per ad: its median spend of the last week, times the share of that level
-which ads like it went on to spend. Those shares are learned from all earlier weeks, for each
-day ahead, which covers the weekly rhythm, and for each number of days an ad has been silent.
+the forecast is made per ad, from its level: its median spend of the last week. That level is
+multiplied by the sum of two shares, for what the ad itself will still spend and for the new ads
+that its campaign will launch. Both are learned from all earlier weeks, for each day ahead, which
+covers the weekly rhythm.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import exact_sum, money_sum, or_zero, round_half_up
@@ -18,6 +19,7 @@ from spendlens.session import checkpoint
 
 _WEEK = 7
 _WEEKDAYS = range(_WEEK)
+_AD = ("campaign_id", "ad_id")
 
 # When shares are learned, a day counts with at most this multiple of its ad's level.
 SPIKE_FACTOR = 3
@@ -35,41 +37,67 @@ def _ad_weeks(silver: DataFrame, last_known: date) -> DataFrame:
         .withColumns({"week": F.floor(days_ahead / _WEEK), "day": F.pmod(days_ahead, _WEEK)})
     )
     by_day = [F.max(F.when(F.col("day") == day, F.col("spend"))) for day in _WEEKDAYS]
-    weeks = days.groupBy("campaign_id", "ad_id", "week").agg(
+    weeks = days.groupBy(*_AD, "week").agg(
         F.array(*by_day).alias("spends"), (_WEEK - 1 - F.max("day")).alias("silent_days")
     )
     ordered = F.sort_array(F.array_compact("spends"))
     return weeks.withColumn("level", F.get(ordered, F.shiftright(F.size(ordered) - 1, 1)))
 
 
-def _carry_over_shares(weeks: DataFrame) -> DataFrame:
+def _weeks_later(name: str, weeks: int, *series: str) -> Column:
+    """A column's value in a neighbouring week of the same `series`, null if that has no row."""
+    in_order = Window.partitionBy(*series).orderBy("week")
+    has_row = F.lead("week", weeks).over(in_order) == F.col("week") + weeks
+    return F.when(has_row, F.lead(name, weeks).over(in_order))
+
+
+def _without_spike(spend: Column) -> Column:
+    return F.least(or_zero(spend), round_half_up(F.col("level") * SPIKE_FACTOR, 2))
+
+
+def _carry_over_shares(history: DataFrame) -> DataFrame:
     """Per number of silent days and day of the next week, the share of its level an ad spends."""
-    in_order = Window.partitionBy("campaign_id", "ad_id").orderBy("week")
-    ran_next_week = F.lead("week").over(in_order) == F.col("week") + 1
-    spike_limit = round_half_up(F.col("level") * SPIKE_FACTOR, 2)
-    spent = exact_sum(F.least(or_zero(F.get("next", "day")), spike_limit))
+    spent, levels = exact_sum(_without_spike(F.get("next", "day"))), exact_sum("level")
     return (
-        weeks.where(F.col("week") < 0)
-        .withColumn("next", F.when(ran_next_week, F.lead("spends").over(in_order)))
+        history.withColumn("next", _weeks_later("spends", 1, *_AD))
         .where(F.col("week") < -1)
         .withColumn("day", F.explode(F.lit(list(_WEEKDAYS))))
         .groupBy("silent_days", "day")
-        .agg(ratio(spent.cast("double"), exact_sum("level").cast("double")).alias("share"))
+        .agg(ratio(spent.cast("double"), levels.cast("double")).alias("carry_over_share"))
+    )
+
+
+def _launch_shares(history: DataFrame) -> DataFrame:
+    """Per day of the next week, what a campaign's new ads spend as a share of its ads' levels."""
+    launch_spend = _without_spike(F.when(F.col("is_new"), F.col("spend")))
+    campaign_days = (
+        history.withColumn("is_new", _weeks_later("level", -1, *_AD).isNull())
+        .select("*", F.posexplode("spends").alias("day", "spend"))
+        .groupBy("campaign_id", "week", "day")
+        .agg(exact_sum("level").alias("levels"), exact_sum(launch_spend).alias("launches"))
+    )
+    spent, levels = F.sum("next"), F.sum("levels")
+    return (
+        campaign_days.withColumn("next", _weeks_later("launches", 1, "campaign_id", "day"))
+        .where(F.col("week") < -1)
+        .groupBy("day")
+        .agg(ratio(spent.cast("double"), levels.cast("double")).alias("launch_share"))
     )
 
 
 def spend_forecast(silver: DataFrame, last_known: date) -> DataFrame:
     """The week after `last_known`, forecast and actual, for campaigns that ran the week before."""
     weeks = checkpoint(_ad_weeks(silver, last_known))
-    # At most 49 rows: seven numbers of silent days for each of seven days ahead.
-    shares = F.broadcast(_carry_over_shares(weeks))
-    is_last_known = F.col("week") == -1
+    history, is_last_known = weeks.where(F.col("week") < 0), F.col("week") == -1
     # Without any history to learn from, ads that are still running simply go on.
-    share = F.coalesce("share", (F.col("silent_days") == 0).cast("double"))
+    is_running = (F.col("silent_days") == 0).cast("double")
+    share = F.coalesce("carry_over_share", is_running) + or_zero("launch_share")
     ad_days = (
         weeks.where(F.col("week") >= -1)
         .select("*", F.posexplode("spends").alias("day", "spend"))
-        .join(shares, ["silent_days", "day"], "left")
+        # These two have at most 49 and 7 rows.
+        .join(F.broadcast(_carry_over_shares(history)), ["silent_days", "day"], "left")
+        .join(F.broadcast(_launch_shares(history)), "day", "left")
         .withColumn("forecast", F.when(is_last_known, round_half_up(F.col("level") * share, 2)))
     )
     campaigns = ad_days.groupBy(

@@ -195,6 +195,12 @@ def test_without_history_running_ads_are_expected_to_go_on(spark):
     assert sorted(values(forecast, "date", "forecast_spend")) == next_week
 
 
+def test_a_campaign_that_replaces_its_ads_every_week_is_expected_to_keep_spending(spark):
+    rows = [record(f"ad of week {n // 7}", date=day(n + 1), spend=20.0) for n in range(21)]
+    forecast = spend_forecast(silver_frame(spark, rows), day(21))
+    assert values(forecast, "forecast_spend") == [(20.0,)] * 7
+
+
 def mean_log_likelihood(ads, alphas, betas):
     """The beta-binomial log-likelihood per ad, up to a constant, for each alpha and beta."""
     log_gamma = np.vectorize(math.lgamma)
