@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,14 @@ def partition_values(rows: DataFrame, column: str = "date") -> list[Any]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _literal(value: Any) -> Column:
+    # `F.lit` fails on dates before the year 1000, such as the placeholder 0001-01-01.
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
+
+
 def in_partitions(values: Collection[Any], column: str = "date") -> Column:
     """A filter on literal values, which Spark uses to skip folders and row groups."""
-    matches = F.col(column).isin([value for value in values if value is not None])
+    matches = F.col(column).isin([_literal(value) for value in values if value is not None])
     return matches | F.col(column).isNull() if None in values else matches
 
 
@@ -84,11 +90,13 @@ class PartitionedTable:
         The partitions are swapped only once the job has succeeded. One that is named but gets no
         rows is emptied. Use `rewrite` for rows that are derived from those partitions.
         """
-        written = F.collect_set(F.struct(self.column))
+        # As text, because an observed date is converted to another calendar on its way here.
+        written = F.collect_set(F.struct(F.col(self.column).cast("string")))
         counted, observation = observed(self._aligned(rows), {**measures, "written": written})
         counted.write.insertInto(self._sql_name, overwrite=True)
         measured = dict(observation.get)
-        for value in set(values) - {row[0] for row in measured.pop("written")}:
+        named = {None if value is None else str(value) for value in values}
+        for value in named - {row[0] for row in measured.pop("written")}:
             self._empty(value, counted.drop(self.column).schema)
         self.warehouse.spark.catalog.refreshTable(self._sql_name)
         return measured
@@ -140,7 +148,7 @@ class PartitionedTable:
             raise ValueError(f"{self.name} is not partitioned by {self.column} in this warehouse")
         return rows.select(*columns)
 
-    def _empty(self, value: Any, schema: StructType) -> None:
+    def _empty(self, value: str | None, schema: StructType) -> None:
         spark = self.warehouse.spark
         literal = "NULL" if value is None else sql_text(value)
         spark.sql(

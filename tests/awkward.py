@@ -8,7 +8,7 @@ import io
 import json
 import math
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from spendlens.schema import RECORD_COLUMNS
 from tests.support import day, export_lines, record
@@ -102,6 +102,7 @@ def awkward_tables(seed):
     recent = [row for row in ad_days if row["date"] >= day(85)]
     pull = [_spoil(row, 0.1, draw) for row in draw.choices(recent, k=70)]
     pull += [record("new", date=day(91), campaign_id="c7"), record("A", date=None)]
+    pull += [record("placeholder", date=d) for d in (date.min, date(1582, 10, 10), date.max)]
     # A whole day is refunded, and so must vanish from tables stored by date.
     pull += [row | {"spend": 0.0} for row in ad_days if row["date"] == day(2)]
     return {
