@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +43,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Where tables are published.
 
@@ -54,6 +55,12 @@ class Warehouse:
     database: str
     table_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        # Writers resolve a relative path from the working folder, the catalog from its own.
+        path, file_system = self._locate(self.root)
+        absolute = path if path.isAbsolute() else file_system.makeQualified(path)
+        self.root = absolute.toString().rstrip("/")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
@@ -62,7 +69,7 @@ class Warehouse:
 
     def folder(self, name: str) -> str:
         """The folder that holds a table's files."""
-        return f"{self.root.rstrip('/')}/{_TABLE_LEVEL}={name}"
+        return f"{self.root}/{_TABLE_LEVEL}={name}"
 
     def sql_name(self, name: str) -> str:
         """A table's quoted name for SQL statements, with its database."""
@@ -70,8 +77,8 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written, by this process or an earlier one."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        path, file_system = self._locate(self.folder(name))
+        return file_system.exists(path)
 
     def is_registered(self, name: str) -> bool:
         """Whether this session's catalog knows the table."""
@@ -168,6 +175,11 @@ class Warehouse:
         """The columns by which a registered table is partitioned."""
         return self._catalog_entry(name).get("partition_columns", [])
 
+    def _locate(self, folder: str) -> tuple[JavaObject, JavaObject]:
+        """A folder as a Hadoop path, and the file system that holds it."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _catalog_entry(self, name: str) -> dict[str, Any]:
         description = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} AS JSON").first()
         return json.loads(description.json_metadata)
