@@ -15,7 +15,7 @@ from spendlens.queries import ready_made_queries
 from spendlens.schema import BRONZE_SCHEMA
 from spendlens.session import build_session
 from spendlens.sources import exports
-from spendlens.sources.records import read_records
+from spendlens.sources.records import combine_into_bronze, read_records
 from spendlens.sources.synthetic import synthetic_ads
 from spendlens.sources.warehouse import Warehouse
 from spendlens.streaming import writers
@@ -35,11 +35,12 @@ def _rule(args: argparse.Namespace) -> WasteRule:
 
 
 def _parsed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return exports.PARSERS[args.input_format](exports.read_lines(spark, args.input))
+    return exports.PARSERS[args.input_format](exports.read_lines(spark, *args.input))
 
 
 def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_records(spark, args.input, args.input_format)
+    deliveries = [read_records(spark, path, args.input_format) for path in args.input]
+    return combine_into_bronze(deliveries, args.run_time)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -146,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def source(*text_formats: str) -> argparse.ArgumentParser:
         options = argparse.ArgumentParser(add_help=False)
-        options.add_argument("--input", required=True, help="file or folder of records")
+        options.add_argument("--input", required=True, nargs="+", help="files or folders")
         options.add_argument(
             "--input-format", default="parquet", choices=["parquet", "orc", *text_formats]
         )

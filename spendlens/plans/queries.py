@@ -27,7 +27,7 @@ from spendlens.schema import FLAG, SILVER_COLUMNS
 from spendlens.sources import deliveries, exports
 from spendlens.sources.deliveries import MERGE_TIME, RUN_TIME
 from spendlens.sources.partitioned import in_partitions
-from spendlens.sources.records import build_bronze
+from spendlens.sources.records import combine_into_bronze
 from spendlens.sources.warehouse import Warehouse
 
 
@@ -52,8 +52,8 @@ def _report(spark: SparkSession, data_dir: str, run_time: datetime, name: str) -
 
 
 def _history_and_pull(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    history = build_bronze(deliveries.landed(spark, data_dir))
-    return history.unionByName(build_bronze(deliveries.pull(spark, data_dir), run_time))
+    history, pull = deliveries.landed(spark, data_dir), deliveries.pull(spark, data_dir)
+    return combine_into_bronze([history, pull], run_time)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

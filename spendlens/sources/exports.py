@@ -52,9 +52,9 @@ _JSON_ENVELOPE = (
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Export files as a table of lines; a file counts as received when it was last modified."""
-    return spark.read.text(path).select(
+    return spark.read.text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -1,6 +1,8 @@
 """Binding typed records to the declared schema."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,11 @@ def build_bronze(records: DataFrame, run_time: datetime | None = None) -> DataFr
     return conform(records, BRONZE_SCHEMA)
 
 
+def combine_into_bronze(deliveries: Iterable[DataFrame], run_time: datetime) -> DataFrame:
+    """`build_bronze` over several deliveries, such as the landed history and the newest pull."""
+    return reduce(DataFrame.union, (build_bronze(records, run_time) for records in deliveries))
+
+
 def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Records from files that carry their own types. `spendlens.sources.exports` reads text."""
     return spark.read.format(file_format).load(path)

@@ -4,10 +4,19 @@ import pytest
 
 from spendlens import cli
 from spendlens.operators.reports import CAMPAIGN_SUMMARY, KPI_SUMMARY
-from spendlens.plans.stages import SILVER
+from spendlens.plans.stages import BRONZE, SILVER
 from spendlens.queries import ready_made_queries
 from spendlens.streaming.writers import WASTE_ALERTS
-from tests.support import bronze_frame, later, record, values, wasteful
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    bronze_frame,
+    later,
+    record,
+    values,
+    wasteful,
+    write_deliveries,
+)
 
 
 @pytest.fixture
@@ -34,6 +43,14 @@ def test_from_demo_data_to_merged_reports(run, warehouse, tmp_path):
     assert warehouse.read(SILVER).count() == 25
 
 
+def test_history_keeps_its_landing_time_beside_a_new_pull(run, warehouse, tmp_path):
+    write_deliveries(tmp_path, ad_days=[record("old")], ad_pull=[record("new")])
+    inputs = [tmp_path / "ad_days.parquet", tmp_path / "ad_pull.parquet"]
+    run("bronze", "--input", *inputs, "--run-time", later(24).isoformat())
+    landed = values(warehouse.read(BRONZE), "ad_id", "ingested_at")
+    assert_same_rows(landed, [("old", NOON), ("new", later(24))])
+
+
 def test_each_stage_can_run_alone(run, warehouse, tmp_path):
     # The last two lines are made up to be rejected.
     lines = ['{"ad_id":"a","spend":20,"impressions":900}', "cut off", '{"ad_id":"b","spend":"$5"}']
