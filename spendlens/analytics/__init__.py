@@ -1,5 +1,6 @@
 """Analyses beyond the standard reports: campaigns, single ads, waste, history and estimates.
 
-Windows here run over one ad's silver rows or over totals per day or month. Both have at most one
-row per calendar day, however many records an ad or a campaign has.
+A window here either keeps only a group's top rows, which Spark picks before the shuffle, or runs
+over one ad's silver rows or over totals per period. Those have at most one row per calendar day,
+however many records an ad or a campaign has.
 """

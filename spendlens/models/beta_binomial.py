@@ -6,13 +6,16 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
+TALLIES = ("hits", "misses", "trials")
+
+# The range in which alpha and beta are sought.
 LOWEST, HIGHEST = 0.01, 10_000.0
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, taken six steps up, where it is accurate for every positive `x`."""
     y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y**3)
+    series = (y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y)
     return series + math.log(math.tau) / 2 - np.log(math.prod(x + step for step in range(6)))
 
 
@@ -37,17 +40,15 @@ def fit_prior(histogram: pd.DataFrame) -> pd.DataFrame:
     For a given strength, alpha + beta, the likelihood has a single peak in the prior's odds. The
     strength is scanned over its whole range first, since its profile can have several.
     """
-    tallies = {
-        name: (rows["value"].to_numpy(), rows["ads"].to_numpy() / rows["ads"].sum())
-        for name, rows in histogram.sort_values("value").groupby("tally")
-    }
-
-    def term(name: str, shift: float) -> float:
-        values, shares = tallies[name]
-        return (shares * _log_gamma(values + shift)).sum() - math.lgamma(shift)
+    bins = histogram.sort_values(["tally", "value"])
+    values, tallies = bins["value"].to_numpy(), bins["tally"].map(TALLIES.index).to_numpy()
+    shares = bins["ads"] / bins.groupby("tally")["ads"].transform("sum")
+    weights = shares.where(bins["tally"] != "trials", -shares).to_numpy()
 
     def likelihood(alpha: float, beta: float) -> float:
-        return term("hits", alpha) + term("misses", beta) - term("trials", alpha + beta)
+        shifts = np.array([alpha, beta, alpha + beta])[tallies]
+        log_beta = math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
+        return (weights * _log_gamma(values + shifts)).sum() - log_beta
 
     def best_split(log_strength: float) -> tuple[float, float]:
         strength = math.exp(log_strength)

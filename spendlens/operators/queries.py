@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import changes, cleaning, reports
+from spendlens.operators import changes, cleaning, glances
 from spendlens.schema import AD_DAY, FLAG
 from spendlens.sources import deliveries
 from spendlens.sources.deliveries import RUN_TIME
@@ -21,24 +21,19 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.step_counts(deliveries.landed(spark, data_dir))
 
 
-def kpi_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def kpi_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable ten-row look at silver's KPI columns."""
-    order = reports.by_ad_day()
-    silver = cleaning.first_silver_rows(deliveries.landed(spark, data_dir), order, count)
-    return reports.kpi_view(reports.preview(silver, order, count))
+    return glances.kpi_preview(deliveries.landed(spark, data_dir))
 
 
-def top_non_performing(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_non_performing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest non-performing ad-days."""
-    landed = deliveries.landed(spark, data_dir)
-    silver = cleaning.first_silver_rows(landed, reports.by_cost(), count, among=FLAG)
-    return reports.top_non_performing(silver, count)
+    return glances.top_non_performing(deliveries.landed(spark, data_dir))
 
 
 def latest_days(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The daily trend for the five latest dates that have data."""
-    silver = deliveries.silver(spark, data_dir)
-    return reports.latest_days(reports.build_report(reports.DAILY_TREND, silver, run_time))
+    return glances.latest_days(deliveries.landed(spark, data_dir), run_time)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

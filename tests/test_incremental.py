@@ -1,3 +1,4 @@
+import os
 import shutil
 
 import pytest
@@ -146,6 +147,12 @@ def test_a_merge_cut_off_in_the_middle_of_its_swap_loses_no_row(stored, pull, mo
     assert_same_rows(silver_rows(stored), MERGED)
 
 
+def test_a_merge_cut_off_while_tidying_up_can_be_rerun(stored, pull):
+    os.makedirs(stored.folder(f"{SILVER}_pending"))
+    incremental.merge_pull(stored, pull, MERGED_AT)
+    assert_same_rows(silver_rows(stored), MERGED)
+
+
 def test_a_rebuild_supersedes_an_unfinished_merge(spark, stored, pull, monkeypatch):
     lose_a_day_while_merging(stored, pull, monkeypatch)
     stages.publish_silver(stored, pull_frame(spark, [record("rebuilt")]), NOON, by_date=True)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.analytics import queries as analytics
+from spendlens.operators import glances, reports
 from spendlens.operators import queries as views
 from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import join_on
@@ -30,6 +31,12 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def whole_plans(monkeypatch):
+    """Show the short views' plans in full, instead of from their checkpoints on."""
+    monkeypatch.setattr(glances, "checkpoint", lambda rows: rows)
+
+
 def operators(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
@@ -51,7 +58,16 @@ def test_compaction_joins_its_counts_without_another_shuffle(spark, typical_data
 
 
 def test_queries_on_figures_do_not_read_the_labels(spark, typical_data, plan):
-    [columns] = re.findall(r"ReadSchema: (.*)", plan(views.latest_days(spark, typical_data)))
+    trend = reports.daily_trend(deliveries.silver(spark, typical_data))
+    [columns] = re.findall(r"ReadSchema: (.*)", plan(trend))
+    assert columns.count(":string") == 1
+
+
+@pytest.mark.usefixtures("whole_plans")
+def test_the_latest_days_are_found_without_reading_older_ones_or_labels(spark, typical_data, plan):
+    text = plan(views.latest_days(spark, typical_data))
+    assert re.search(r"PushedFilters: .*In\(date", text)
+    [columns] = re.findall(r"ReadSchema: (.*)", text)
     assert columns.count(":string") == 1
 
 
@@ -61,6 +77,7 @@ def test_the_change_feed_reads_only_the_days_of_the_pull(spark, typical_data, pl
 
 
 @pytest.mark.parametrize("query", [views.top_non_performing, views.latest_days, views.kpi_preview])
+@pytest.mark.usefixtures("whole_plans")
 def test_short_views_do_not_sort_the_whole_table(spark, typical_data, plan, query):
     text = plan(query(spark, typical_data))
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text

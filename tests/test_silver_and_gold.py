@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import kpis
 from spendlens.functions.kpis import WasteRule
-from spendlens.operators import cleaning, reports, versions
+from spendlens.operators import cleaning, glances, reports, versions
 from spendlens.schema import AD_DAY, FLAG, KPIS, SILVER_COLUMNS
 from spendlens.sources import deliveries
 from tests.support import assert_same_rows, bronze_frame, day, later, record, values, wasteful
@@ -114,6 +114,14 @@ def test_latest_days_end_with_the_undated_rows(silver):
     assert values(reports.latest_days(trend, 1), "date") == [(day(2),)]
 
 
+@pytest.mark.parametrize(("last_spend", "days"), [(5.0, [9, 3, 2]), (0.0, [3, 2, 1])])
+def test_a_refunded_day_is_not_among_the_latest(spark, last_spend, days):
+    rows = [record(date=day(number)) for number in (1, 2, 3, 9)]
+    rows.append(record(date=day(9), spend=last_spend, ingested_at=later(1)))
+    latest = glances.latest_days(bronze_frame(spark, rows), count=3)
+    assert values(latest, "date") == [(day(number),) for number in days]
+
+
 def test_kpi_summary_shows_actual_waste(silver):
     summary = reports.kpi_summary(silver).first()
     assert tuple(summary) == (547.01, 158001, 862, 17, 0.97, 1.87, 8.29, 2, 10, 2, 155.0)
