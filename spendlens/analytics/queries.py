@@ -108,6 +108,11 @@ def pause_rule_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste.pause_rule_savings(silver(spark, data_dir))
 
 
+def pause_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What pausing ads after one to seven non-performing days would save and lose in total."""
+    return waste.pause_rule_sweep(silver(spark, data_dir))
+
+
 def flag_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How flagged ads and waste change under other limits for the non-performing rule."""
     return waste.threshold_sweep(silver(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import kpis
-from spendlens.functions.exact import cents, dollars, exact_sum, money_sum
+from spendlens.functions.exact import cents, dollars, exact_sum, money_sum, or_zero
 from spendlens.functions.kpis import WasteRule, flagged_spend, ratio
 from spendlens.operators.cleaning import dated
 from spendlens.operators.joins import join_on
@@ -120,6 +120,47 @@ def pause_rule_savings(silver: DataFrame, after_days: int = 3) -> DataFrame:
     )
 
 
+def pause_rule_sweep(silver: DataFrame, most_days: int = 7) -> DataFrame:
+    """The totals of `pause_rule_savings` for every patience from one day to `most_days`.
+
+    A row would have been saved by each rule up to the longest streak that its ad had before it.
+    So the rows are summed once, by that record, and only those sums are tried against the rules.
+    """
+    in_order = Window.partitionBy("ad_id").orderBy("date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged_on = F.when(F.col(FLAG), F.col("date"))
+    starts_streak = ~F.lag(flagged_on).over(in_order).eqNullSafe(F.date_sub("date", 1))
+    streak, record, patience = F.col("streak"), F.col("record"), F.col("after_days")
+    by_record = (
+        dated(silver)
+        .withColumn("start", F.when(starts_streak, flagged_on))
+        .withColumn("streak", F.datediff(flagged_on, F.max("start").over(in_order)) + 1)
+        .withColumn("record", F.least(or_zero(F.max(streak).over(earlier)), F.lit(most_days)))
+        .groupBy(record)
+        .agg(
+            F.count_if(streak > record).alias("records_broken"),
+            exact_sum("spend").alias("spend"),
+            flagged_spend().alias("waste"),
+            F.sum("conversions").alias("conversions"),
+        )
+    )
+
+    def total(name: str, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col(name))))
+
+    rules = F.explode(F.sequence(F.lit(1), F.lit(most_days)))
+    return (
+        by_record.withColumn("after_days", rules)
+        .groupBy(patience)
+        .agg(
+            total("records_broken", record == patience - 1).alias("paused_ads"),
+            dollars(total("spend", record >= patience)).alias("saved_spend"),
+            dollars(total("waste", record >= patience)).alias("saved_waste"),
+            total("conversions", record >= patience).alias("lost_conversions"),
+        )
+    )
+
+
 def threshold_sweep(
     silver: DataFrame,
     ctr_limits: Sequence[float] = (0.25, 0.5, 0.75, 1.0),

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.models import conversions, flag_risk, forecast, recommendations, segments, smoothing
+from spendlens.models import (
+    change_points,
+    conversions,
+    flag_risk,
+    forecast,
+    recommendations,
+    segments,
+    smoothing,
+)
 from spendlens.models.creative_lift import creative_lifts
 from spendlens.models.response_curves import spend_elasticity
 from spendlens.models.survival import first_flag_survival
@@ -30,6 +38,11 @@ def time_to_first_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_flag_survival(silver(spark, data_dir, "objective"))
 
 
+def ctr_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads whose click-through rate has clearly shifted, and the day on which it did."""
+    return change_points.ctr_change_points(silver(spark, data_dir))
+
+
 def ad_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of ads with similar spend, click-through rate and waste."""
     return segments.ad_segments(silver(spark, data_dir))

@@ -3,6 +3,7 @@
 import pytest
 
 from spendlens.analytics import ads, budget, campaigns, cohorts, cost_changes, queries, waste
+from spendlens.models.change_points import ctr_change_points
 from spendlens.models.survival import first_flag_survival
 from tests.support import assert_same_rows, day, record, silver_frame, values, wasteful
 
@@ -81,6 +82,26 @@ def test_a_missing_day_ends_a_streak_and_delays_the_pause(spark):
     assert values(waste.pause_rule_savings(silver), "*") == [("a", day(6), 2, 130.0, 100.0, 10)]
 
 
+def test_more_patience_saves_less(spark):
+    rows = [wasteful(date=day(d)) for d in (1, 3, 4, 6)] + [record(date=day(2), spend=30.0)]
+    assert_same_rows(
+        waste.pause_rule_sweep(silver_frame(spark, rows), most_days=3).collect(),
+        [(1, 1, 330.0, 300.0, 10), (2, 1, 100.0, 100.0, 0), (3, 0, 0.0, 0.0, 0)],
+    )
+
+
+def test_a_step_in_the_click_rate_is_dated_but_noise_is_not(spark):
+    clicks = {
+        "step": [200] * 7 + [50] * 5,
+        "noisy": [200, 50] * 6,
+        "constant": [200] * 12,
+        "too young": [200] * 5 + [50] * 4,
+    }
+    rows = [record(ad, date=day(d), clicks=n) for ad in clicks for d, n in enumerate(clicks[ad], 1)]
+    found = ctr_change_points(silver_frame(spark, rows))
+    assert values(found, "*") == [("step", day(8), 2.0, 0.5, 1.0)]
+
+
 def test_exactly_three_times_the_median_is_no_spike(spark):
     last_days = {"on the limit": 2.1, "above it": 2.11}
     rows = [record(ad, date=day(d), spend=0.7) for ad in last_days for d in range(1, 8)]
