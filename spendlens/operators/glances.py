@@ -13,9 +13,9 @@ from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import reports
 from spendlens.operators.cleaning import build_silver, dated, narrow_silver, stamp
 from spendlens.operators.joins import join_on
+from spendlens.operators.partitions import in_partitions, partition_values
 from spendlens.schema import AD_DAY
 from spendlens.session import checkpoint
-from spendlens.sources.partitioned import in_partitions, partition_values
 
 
 def _with_all_columns(chosen: DataFrame, bronze: DataFrame, rule: WasteRule) -> DataFrame:

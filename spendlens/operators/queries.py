@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import changes, cleaning, glances
+from spendlens.operators.partitions import in_partitions, partition_values
 from spendlens.schema import AD_DAY, FLAG
 from spendlens.sources import deliveries
 from spendlens.sources.deliveries import RUN_TIME
-from spendlens.sources.partitioned import in_partitions, partition_values
 
 
 def _landed_for_days_of(pull: DataFrame, data_dir: str) -> DataFrame:

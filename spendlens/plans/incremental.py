@@ -15,6 +15,7 @@ from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.changes import apply_pull, touched_campaign_groups
 from spendlens.operators.cleaning import build_silver, stamp
 from spendlens.operators.joins import join_on
+from spendlens.operators.partitions import clustered, outside_partitions, partition_values
 from spendlens.operators.reports import (
     CAMPAIGN_GROUP,
     CAMPAIGN_SUMMARY,
@@ -25,12 +26,7 @@ from spendlens.operators.reports import (
 )
 from spendlens.plans.stages import SILVER, publish_side_by_side
 from spendlens.session import checkpoint
-from spendlens.sources.partitioned import (
-    PartitionedTable,
-    clustered,
-    outside_partitions,
-    partition_values,
-)
+from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import conform
 from spendlens.sources.warehouse import Warehouse
 

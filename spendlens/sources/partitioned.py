@@ -2,45 +2,16 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendlens.operators.partitions import clustered, in_partitions, partition_values
 from spendlens.sources.warehouse import Warehouse, no_rows, observed, sql_text
 
 
-def partition_values(rows: DataFrame, column: str = "date") -> list[Any]:
-    """The distinct values of a partition column, null included; one per day, not per row."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
-
-
-def _literal(value: Any) -> Column:
-    # `F.lit` fails on dates before the year 1000, such as the placeholder 0001-01-01.
-    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
-
-
-def in_partitions(values: Collection[Any], column: str = "date") -> Column:
-    """A filter on literal values, which Spark uses to skip folders and row groups."""
-    matches = F.col(column).isin([_literal(value) for value in values if value is not None])
-    return matches | F.col(column).isNull() if None in values else matches
-
-
-def outside_partitions(values: Collection[Any], column: str = "date") -> Column:
-    """The rows that `in_partitions` leaves out, null ones included."""
-    return ~in_partitions(values, column).eqNullSafe(True)
-
-
-def clustered(rows: DataFrame, column: str = "date") -> DataFrame:
-    """Bring each partition's rows together so that it is written as few, well-sized files.
-
-    Unlike `repartition`, the hint lets adaptive execution spread a large day over many tasks.
-    """
-    return rows.hint("rebalance", column)
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A warehouse table with one folder per value of `column`, which SQL lists last."""
@@ -91,7 +62,7 @@ class PartitionedTable:
         rows is emptied. Use `rewrite` for rows that are derived from those partitions.
         """
         # As text, because an observed date is converted to another calendar on its way here.
-        written = F.collect_set(F.struct(F.col(self.column).cast("string")))
+        written = F.collect_set(F.struct(self.column)).cast("array<struct<value: string>>")
         counted, observation = observed(self._aligned(rows), {**measures, "written": written})
         counted.write.insertInto(self._sql_name, overwrite=True)
         measured = dict(observation.get)

@@ -2,11 +2,11 @@
 
 A plain Spark overwrite deletes the old files before it computes the new ones, so a failed job
 leaves nothing behind. A dynamic partition overwrite writes to a staging folder and swaps it in
-only when the job has succeeded. Rows are always written in the second way. For that purpose a
-whole table is written as the partition `table=<name>` of the root folder, which leaves everything
-else under the root alone.
+only when the job has succeeded. To replace a whole table in that way, it is written as the
+partition `table=<name>` of the root folder, which leaves everything else under the root alone.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,10 +21,16 @@ from spendlens.session import new_scratch_folder
 
 _TABLE_LEVEL = "table"
 
-# The table property that tells whether a catalog entry still describes what was published.
+# Table properties that tell for which folder and definition a catalog entry was made. They hold
+# digests, because Spark hides any property whose text looks like a URL or a secret.
+_FOLDER = "spendlens.folder"
 _DEFINITION = "spendlens.definition"
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def sql_text(value: object) -> str:
     """A value as a SQL string literal, for the statements that take no parameters."""
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
@@ -86,8 +92,8 @@ class Warehouse:
 
     def owns(self, name: str) -> bool:
         """Whether a registered table's entry was made by `register`, for this root folder."""
-        definition = self._catalog_entry(name).get("table_properties", {}).get(_DEFINITION, "")
-        return definition.endswith(sql_text(self.folder(name)))
+        properties = self._catalog_entry(name).get("table_properties", {})
+        return properties.get(_FOLDER) == _digest(self.folder(name))
 
     def read(self, name: str) -> DataFrame:
         """The table by name, as it is now, even if another session or process wrote it."""
@@ -158,15 +164,17 @@ class Warehouse:
             entry = self._catalog_entry(name)
             if entry["type"] != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table and cannot be replaced")
-            is_unchanged = entry.get("table_properties", {}).get(_DEFINITION) == definition
+            is_unchanged = entry.get("table_properties", {}).get(_DEFINITION) == _digest(definition)
             if schema and not partition_by and is_unchanged:
                 catalog.refreshTable(table)
                 return
             self.spark.sql(f"DROP TABLE {table}")
         else:
             self.ensure_database()
-        properties = f"TBLPROPERTIES ('{_DEFINITION}' = {sql_text(definition)})"
-        self.spark.sql(f"CREATE TABLE {table} {definition} {properties}")
+        self.spark.sql(
+            f"CREATE TABLE {table} {definition} TBLPROPERTIES ("
+            f"'{_FOLDER}' '{_digest(self.folder(name))}', '{_DEFINITION}' '{_digest(definition)}')"
+        )
         is_partitioned = partition_by if schema else self.partition_columns(name)
         if is_partitioned and self.table_format != "delta" and self.exists(name):
             catalog.recoverPartitions(table)

@@ -11,7 +11,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendlens.sources.partitioned import PartitionedTable, partition_values
+from spendlens.operators.partitions import partition_values
+from spendlens.sources.partitioned import PartitionedTable
 
 
 @dataclass(frozen=True)

@@ -17,12 +17,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from spendlens.functions.clock import utc_day, utc_hour
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import clean, is_valid, would_be_flagged
+from spendlens.operators.partitions import clustered, outside_partitions
 from spendlens.operators.reports import daily_totals
 from spendlens.operators.versions import FIGURES, current_versions, version_figures
 from spendlens.plans.ingest import cached_lines
 from spendlens.schema import AD_DAY, BRONZE_SCHEMA
 from spendlens.sources import exports
-from spendlens.sources.partitioned import PartitionedTable, clustered, outside_partitions
+from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import conform
 from spendlens.sources.warehouse import Warehouse
 from spendlens.streaming.state import AdDayState
