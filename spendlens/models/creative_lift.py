@@ -21,7 +21,7 @@ def creative_lifts(silver: DataFrame, iterations: int = 10) -> DataFrame:
 
     Starting from lifts of 1, base rates and lifts are solved for in turn (iterative proportional
     fitting). Only the totals per campaign and creative matter, so silver is read once and the
-    iterations reuse two shuffles of that much smaller table.
+    iterations work on that much smaller table.
     """
     cells = checkpoint(
         silver.dropna(subset=["campaign_id", "ad_name"])
@@ -37,5 +37,5 @@ def creative_lifts(silver: DataFrame, iterations: int = 10) -> DataFrame:
     lifts = creatives.select("ad_name", F.lit(1.0).alias("factor"))
     for _ in range(iterations):
         bases = _best_factors(join_on(cells, lifts, ["ad_name"]), "campaign_id")
-        lifts = _best_factors(join_on(cells, bases, ["campaign_id"]), "ad_name")
+        lifts = checkpoint(_best_factors(join_on(cells, bases, ["campaign_id"]), "ad_name"))
     return join_on(creatives, lifts.withColumnRenamed("factor", "lift"), ["ad_name"])

@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendlens.plans.refresh import refresh
@@ -25,12 +25,15 @@ class _SilverOutage(Warehouse):
         return super().publish(name, rows, **measures)
 
 
-def _table_states(warehouse: Warehouse) -> dict[str, tuple[int, str]]:
-    """Each table's row count and one of its file names, which every rewrite changes."""
-    tables = {name: warehouse.read(name) for name in TABLES}
-    counts = [table.agg(F.lit(name), F.count("*")) for name, table in tables.items()]
-    rows = dict(reduce(DataFrame.union, counts).collect())
-    return {name: (rows[name], min(tables[name].inputFiles(), default="")) for name in TABLES}
+def _table_states(warehouse: Warehouse) -> dict[str, Row]:
+    """Each table's number of `rows` and its `first_file`, whose name every rewrite changes."""
+
+    def state(name: str) -> DataFrame:
+        files = warehouse.spark.read.format("binaryFile").load(warehouse.folder(name))
+        rows = warehouse.read(name).agg(F.lit(name).alias("name"), F.count("*").alias("rows"))
+        return rows.withColumn("first_file", files.agg(F.min("path")).scalar())
+
+    return {row.name: row for row in reduce(DataFrame.union, map(state, TABLES)).collect()}
 
 
 def restart_drill(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> DataFrame:
@@ -50,8 +53,8 @@ def restart_drill(warehouse: Warehouse, records: DataFrame, run_time: datetime)
     findings = [
         F.struct(
             F.lit(name).alias("table_name"),
-            F.lit(failed[name][0]).cast("long").alias("rows_after_failure"),
-            F.lit(restarted[name][0]).cast("long").alias("rows_after_restart"),
+            F.lit(failed[name].rows).cast("long").alias("rows_after_failure"),
+            F.lit(restarted[name].rows).cast("long").alias("rows_after_restart"),
             F.lit(failed[name] != restarted[name]).alias("rebuilt_on_restart"),
         )
         for name in TABLES

@@ -60,7 +60,7 @@ def bronze_writer(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached_lines(parse(batch)) as parsed:
+        with cached_lines(batch) as parsed:
             outputs = {
                 LIVE_BRONZE: exports.accepted_records(parsed, "line_id"),
                 LIVE_QUARANTINE: exports.rejected_lines(parsed),
@@ -70,7 +70,7 @@ def bronze_writer(
                 table = PartitionedTable(warehouse, name, "batch_id").declare(numbered.schema)
                 table.replace([batch_id], numbered)
 
-    return _writer(lines, warehouse, LIVE_BRONZE, apply)
+    return _writer(parse(lines), warehouse, LIVE_BRONZE, apply)
 
 
 def silver_writer(
