@@ -25,15 +25,36 @@ REPORTS = (CAMPAIGN_SUMMARY, NON_PERFORMING_ADS, DAILY_TREND, KPI_SUMMARY)
 CAMPAIGN_GROUP = ("campaign_id", "campaign_name", "objective")
 REPORTED_COUNTERS = ("impressions", "clicks", "conversions")
 
-# The published columns of the non-performing list and of the KPI view.
+# The published columns of the non-performing list.
 _DETAIL_COLUMNS = (
-    "ad_id campaign_name ad_set_name ad_name status spend impressions clicks ctr cpc "
-    "conversions date"
-).split()
+    "ad_id",
+    "campaign_name",
+    "ad_set_name",
+    "ad_name",
+    "status",
+    "spend",
+    "impressions",
+    "clicks",
+    "ctr",
+    "cpc",
+    "conversions",
+    "date",
+)
+
+# The columns of the KPI view.
 _KPI_VIEW_COLUMNS = (
-    "ad_id campaign_name spend impressions clicks ctr cpc cpm conversions conversion_rate "
-    "is_non_performing"
-).split()
+    "ad_id",
+    "campaign_name",
+    "spend",
+    "impressions",
+    "clicks",
+    "ctr",
+    "cpc",
+    "cpm",
+    "conversions",
+    "conversion_rate",
+    "is_non_performing",
+)
 
 
 def _totals(prefix: str) -> list[Column]:

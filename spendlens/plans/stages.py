@@ -95,15 +95,15 @@ def control_totals(
     warehouse: Warehouse, names: Sequence[str], counters: Sequence[str] = REPORTED_COUNTERS
 ) -> DataFrame:
     """Row count, spend and counter sums of registered tables, to reconcile one with another."""
+    totals = [
+        F.count("*").alias("row_count"),
+        money_sum(finite_or_null("spend")).alias("spend"),
+        *(F.sum(counter).alias(counter) for counter in counters),
+    ]
 
     def measure(name: str) -> DataFrame:
         table = warehouse.read(name)
         plain_names = [c.removeprefix("total_").removeprefix("daily_") for c in table.columns]
-        return table.toDF(*plain_names).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            money_sum(finite_or_null("spend")).alias("spend"),
-            *(F.sum(counter).alias(counter) for counter in counters),
-        )
+        return table.toDF(*plain_names).agg(F.lit(name).alias("table_name"), *totals)
 
     return reduce(DataFrame.unionByName, map(measure, names))

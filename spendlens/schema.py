@@ -10,31 +10,38 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-AD_DAY = ("ad_id", "date")
-LABELS = (
-    "ad_set_id",
-    "campaign_id",
-    "campaign_name",
-    "ad_set_name",
-    "ad_name",
-    "objective",
-    "status",
-)
-COUNTERS = ("impressions", "clicks", "conversions", "reach", "video_views")
-KPIS = ("ctr", "cpc", "cpm", "conversion_rate", "cost_per_conversion")
-FLAG = "is_non_performing"
+# The columns of a record, in the order in which deliveries hold them.
+_COLUMN_TYPES = {
+    "ad_id": StringType(),
+    "ad_set_id": StringType(),
+    "campaign_id": StringType(),
+    "campaign_name": StringType(),
+    "ad_set_name": StringType(),  # the audience
+    "ad_name": StringType(),  # the creative
+    "objective": StringType(),
+    "status": StringType(),
+    "spend": DoubleType(),  # in US dollars
+    "impressions": IntegerType(),
+    "clicks": IntegerType(),
+    "conversions": IntegerType(),
+    "reach": IntegerType(),
+    "video_views": IntegerType(),
+    "date": DateType(),  # the reporting day
+}
 
 RECORD_SCHEMA = StructType(
-    [
-        StructField("ad_id", StringType(), nullable=False),
-        *(StructField(label, StringType()) for label in LABELS),
-        StructField("spend", DoubleType()),
-        *(StructField(counter, IntegerType()) for counter in COUNTERS),
-        StructField("date", DateType()),
-    ]
+    [StructField(name, kind, nullable=name != "ad_id") for name, kind in _COLUMN_TYPES.items()]
 )
 BRONZE_SCHEMA = StructType([*RECORD_SCHEMA, StructField("ingested_at", TimestampType())])
 
+AD_DAY = ("ad_id", "date")
+# Every text but the ad's own id, and every whole number.
+LABELS = tuple(f.name for f in RECORD_SCHEMA if f.dataType == StringType() and f.name != "ad_id")
+COUNTERS = tuple(f.name for f in RECORD_SCHEMA if f.dataType == IntegerType())
+
+KPIS = ("ctr", "cpc", "cpm", "conversion_rate", "cost_per_conversion")
+FLAG = "is_non_performing"
+
 RECORD_COLUMNS = tuple(RECORD_SCHEMA.names)
 BRONZE_COLUMNS = tuple(BRONZE_SCHEMA.names)
 CLEAN_COLUMNS = (*RECORD_COLUMNS, *KPIS, FLAG)

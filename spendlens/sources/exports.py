@@ -12,6 +12,9 @@ of these that applies:
 
 Spark's CSV and JSON readers are too forgiving for this. They repair broken quotes, drop control
 characters, ignore text after an object, take numbers for texts, and do not say why a line failed.
+
+Checks and repairs are applied through higher-order functions. That keeps them out of the stage's
+one generated method, which would otherwise grow past the size up to which the JVM compiles it.
 """
 
 from collections.abc import Callable, Mapping
@@ -28,7 +31,7 @@ LINE_SCHEMA = "line_id bigint, file_name string, received_at timestamp, raw_line
 LINE_COLUMNS = ("line_id", "file_name", "received_at", "raw_line")
 EXPORT_FILE = ("source_format", "file_name")
 
-# Per column, a rewriting of its text into the declared form, applied before it is judged.
+# Per number or date column, a rewriting of its text into the declared form.
 Repairs = Mapping[str, Callable[[Column], Column]]
 NO_REPAIRS: Repairs = {}
 
@@ -66,6 +69,10 @@ def _has_form(text: Column, name: str) -> Column:
     return text.rlike(rf"\A{_TEXT_FORMS[_TYPES[name]]}\z")
 
 
+def _repaired(text: Column, name: str, repairs: Repairs) -> Column:
+    return F.transform(F.array(text), repairs[name])[0]
+
+
 def _judge(
     records: DataFrame,
     source_format: str,
@@ -74,8 +81,6 @@ def _judge(
     misfits: list[Column],
 ) -> DataFrame:
     """Add the verdict to typed lines. Each of `misfits` is true if one given value is bad."""
-    # A lambda keeps the checks out of the stage's one generated method, which would otherwise
-    # grow past the size up to which the JVM compiles it.
     has_bad_value = F.exists(F.array(*misfits), lambda misfit: misfit)
     verdict = (
         F.when(F.isnull("raw_line") | is_skipped, SKIPPED)
@@ -110,7 +115,7 @@ def parse_csv(lines: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     records = (
         lines.withColumn("_fields", split)
         .withColumns({f"_{name}": _unquoted(F.get(fields, at)) for at, name in enumerate(texts)})
-        .withColumns({f"_{name}": repair(texts[name]) for name, repair in repairs.items()})
+        .withColumns({f"_{name}": _repaired(texts[name], name, repairs) for name in repairs})
         .withColumns({name: text.try_cast(_TYPES[name]) for name, text in texts.items()})
     )
     # Splitting stops at the first broken quote, so the fields then fall short of the line.
@@ -143,7 +148,7 @@ def _json_value(value: Column, name: str, repairs: Repairs) -> tuple[Column, Col
             is_allowed = kind == "STRING"
     if name not in repairs:
         return typed, is_allowed
-    repaired = repairs[name](text)
+    repaired = _repaired(text, name, repairs)
     return (
         F.when(is_allowed, typed).otherwise(repaired.try_cast(type_name)),
         is_allowed | _has_form(repaired, name),

@@ -157,7 +157,8 @@ def monitor_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the hourly load counts current.
 
     Counts must see every row exactly once, which Spark's own aggregation state ensures. It holds
-    just one row per hour, so it needs no watermark and the table can be replaced whole.
+    just one row per hour, so it needs no watermark, few shuffle partitions are enough for it, and
+    the table can be replaced whole.
     """
 
     def apply(hours: DataFrame, _: int) -> None:

@@ -16,6 +16,7 @@ from spendlens.operators.running_totals import running_totals
 from spendlens.operators.versions import compact, mark_current
 from spendlens.quality import queries as quality
 from spendlens.sources import deliveries, exports
+from spendlens.sources.repairs import STANDARD_REPAIRS
 from spendlens.sources.synthetic import synthetic_ads
 from tests.support import assert_same_rows, day, settings
 
@@ -89,8 +90,10 @@ def test_a_campaigns_top_rows_are_cut_before_the_shuffle(spark, typical_data, pl
 
 
 @pytest.mark.parametrize("parse", exports.PARSERS.values(), ids=exports.PARSERS)
-def test_the_parsers_stay_small_enough_for_the_jvm_to_compile(spark, typical_data, capsys, parse):
-    exports.accepted_records(parse(deliveries.csv_lines(spark, typical_data))).explain("codegen")
+@pytest.mark.parametrize("repairs", [exports.NO_REPAIRS, STANDARD_REPAIRS], ids=["strict", "mild"])
+def test_the_jvm_can_compile_the_parsers(spark, typical_data, capsys, parse, repairs):
+    parsed = parse(deliveries.csv_lines(spark, typical_data), repairs)
+    exports.accepted_records(parsed).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) <= 8000
 
