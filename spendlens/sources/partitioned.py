@@ -83,7 +83,8 @@ class PartitionedTable:
 
     def recover(self) -> "PartitionedTable":
         """Finish a `rewrite` that was cut off. Call this before reading the rows for another."""
-        if self.warehouse.exists(self._pending) and not self._pending_rows().isEmpty():
+        warehouse = self.warehouse
+        if warehouse.exists(self._pending) and not warehouse.read(self._pending).isEmpty():
             self._swap_in_pending(())
         return self
 
@@ -95,13 +96,8 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.name}_pending"
 
-    def _pending_rows(self) -> DataFrame:
-        # The schema is given because a crash can leave the folder without a file to take it from.
-        self.warehouse.register(self._pending, self.read().schema)
-        return self.warehouse.read(self._pending)
-
     def _swap_in_pending(self, values: Collection[Any]) -> None:
-        pending = self._pending_rows()
+        pending = self.warehouse.read(self._pending)
         self.replace(values, pending)
         self.warehouse.truncate(self._pending, pending.schema)
 

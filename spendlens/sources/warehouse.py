@@ -82,9 +82,17 @@ class Warehouse:
         return ".".join(f"`{part.replace('`', '``')}`" for part in (self.database, name))
 
     def exists(self, name: str) -> bool:
-        """Whether the table has been written, by this process or an earlier one."""
+        """Whether the table has been written, by this process or an earlier one.
+
+        The hidden files that a killed job leaves behind do not count.
+        """
         path, file_system = self._locate(self.folder(name))
-        return file_system.exists(path)
+        if file_system.exists(path):
+            entries = file_system.listStatusIterator(path)
+            while entries.hasNext():
+                if not entries.next().getPath().getName().startswith(("_", ".")):
+                    return True
+        return False
 
     def is_registered(self, name: str) -> bool:
         """Whether this session's catalog knows the table."""
