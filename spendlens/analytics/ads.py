@@ -14,7 +14,8 @@ from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
 from spendlens.session import checkpoint
 
-# One day's spend, with room to add and multiply without losing a digit.
+# One day's spend, with room to add and multiply without losing a digit. Spends of 10^15 or more
+# are compared as doubles.
 _DAY_SPEND = DecimalType(33, 18)
 
 
@@ -58,12 +59,13 @@ def spend_spikes(
     )
 
     def middle(shift: int) -> Column:
-        return F.get("baseline", F.shiftright(F.col("baseline_days") - shift, 1)).cast(_DAY_SPEND)
+        return F.get("baseline", F.shiftright(F.col("baseline_days") - shift, 1))
 
-    twice_median = middle(1) + middle(0)
-    twice_spend = F.col("spend").cast(_DAY_SPEND) * 2
-    median = twice_median.cast("double") / 2
-    return days.where(twice_spend > twice_median * factor).select(
+    twice_median = middle(1).try_cast(_DAY_SPEND) + middle(0).try_cast(_DAY_SPEND)
+    twice_spend = F.col("spend").try_cast(_DAY_SPEND) * 2
+    median = F.coalesce(twice_median.cast("double") / 2, middle(1) / 2 + middle(0) / 2)
+    is_spike = F.coalesce(twice_spend > twice_median * factor, F.col("spend") > median * factor)
+    return days.where(is_spike).select(
         "ad_id",
         "date",
         "campaign_id",
@@ -147,11 +149,14 @@ def cost_ranking(silver: DataFrame) -> DataFrame:
     An objective can hold most ads, and most of those can tie, so the ranks are worked out on the
     number of ads at each cost. Ads without conversions tie for the last place.
     """
+    # Adding half the divisor and dropping the remainder rounds a quotient half up, exactly.
+    dividend, divisor = 2 * F.col("spend") + F.col("conversions"), 2 * F.col("conversions")
+    cost_in_cents = ratio(dividend - F.try_mod(dividend, divisor), divisor)
     ads = checkpoint(
         silver.groupBy("objective", "ad_id")
         .agg(cents(exact_sum("spend")).alias("spend"), F.sum("conversions").alias("conversions"))
-        .withColumn("cost_per_conversion", dollars(ratio("spend", "conversions")))
-        .withColumn("spend", dollars("spend"))
+        .withColumn("cost_per_conversion", cost_in_cents / 100)
+        .withColumn("spend", F.col("spend") / 100)
     )
     level = ["objective", "cost_per_conversion"]
     levels = running_totals(

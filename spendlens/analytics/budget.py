@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import cents, dollars, exact_sum
+from spendlens.functions.exact import cents, exact_sum
 from spendlens.functions.kpis import flagged_spend
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
@@ -12,7 +12,7 @@ from spendlens.session import checkpoint
 
 
 def _rates(ads: DataFrame, max_raise: float) -> DataFrame:
-    """The dollars per conversion at which each campaign's capped shares use up its pool.
+    """The cents per conversion at which each campaign's capped shares use up its pool.
 
     Ads reach their cap in the order of cap per conversion. Suppose the ads before one of them
     are capped and the others are not: the rest of the pool over the rest of the conversions is
@@ -21,7 +21,7 @@ def _rates(ads: DataFrame, max_raise: float) -> DataFrame:
     that rate caps every ad.
     """
     converting = ads.where(F.col("conversions") > 0).withColumn(
-        "headroom", dollars("kept") / F.col("conversions")
+        "headroom", F.col("kept") / F.col("conversions")
     )
     ranked = running_totals(
         converting,
@@ -29,8 +29,8 @@ def _rates(ads: DataFrame, max_raise: float) -> DataFrame:
         amounts=["kept", "conversions"],
         group=["campaign_id"],
     )
-    pools = ads.groupBy("campaign_id").agg(dollars(F.sum("freed")).alias("pool"))
-    rest_of_pool = F.col("pool") - dollars("kept_before") * max_raise
+    pools = ads.groupBy("campaign_id").agg(F.sum("freed").alias("pool"))
+    rest_of_pool = F.col("pool") - F.col("kept_before") * max_raise
     rest_of_conversions = F.col("conversions_total") - F.col("conversions_before")
     return (
         join_on(ranked, pools, ["campaign_id"])
@@ -54,12 +54,12 @@ def reallocate(silver: DataFrame, max_raise: float = 0.5) -> DataFrame:
             cents(exact_sum(F.when(~F.col(FLAG), F.col("spend")).otherwise(0.0))).alias("kept"),
         )
     )
-    share = F.least(dollars("kept") * max_raise, F.col("rate") * F.col("conversions"))
+    share = F.least(F.col("kept") * max_raise, F.col("rate") * F.col("conversions")) / 100
     return join_on(ads, _rates(ads, max_raise), ["campaign_id"], "left").select(
         "campaign_id",
         "ad_id",
         "conversions",
-        dollars("freed").alias("freed_spend"),
-        dollars("kept").alias("kept_spend"),
+        (F.col("freed") / 100).alias("freed_spend"),
+        (F.col("kept") / 100).alias("kept_spend"),
         F.when(F.col("conversions") > 0, share).otherwise(0.0).alias("extra_spend"),
     )

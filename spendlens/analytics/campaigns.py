@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import cents, dollars, exact_sum, or_zero
+from spendlens.functions.exact import add_up, cents, dollars, exact_sum, or_zero
 from spendlens.functions.kpis import flagged_spend, ratio
 from spendlens.functions.votes import most_frequent
 from spendlens.operators.cleaning import dated
@@ -60,7 +60,7 @@ def weighted_kpis(silver: DataFrame) -> DataFrame:
     campaigns = ads.groupBy("campaign_id").agg(
         F.count_distinct("ad_id").alias("ads"),
         F.count_distinct("ad_set_id").alias("ad_sets"),
-        dollars(F.sum("spend")).alias("spend"),
+        dollars(add_up("spend")).alias("spend"),
         *_sums("impressions", "clicks", "conversions", "video_views", "reach", "shown_with_reach"),
     )
     return campaigns.select(
@@ -90,9 +90,9 @@ def hierarchy_rollup(silver: DataFrame) -> DataFrame:
     ads = silver.groupBy(*HIERARCHY).agg(*_subtotals())
     levels = ads.rollup(*HIERARCHY).agg(
         F.count_distinct("ad_id").alias("ads"),
-        dollars(F.sum("spend")).alias("spend"),
+        dollars(add_up("spend")).alias("spend"),
         *_sums("impressions", "clicks", "conversions"),
-        dollars(F.sum("waste")).alias("wasted_spend"),
+        dollars(add_up("waste")).alias("wasted_spend"),
         grain.alias("grain"),
     )
     return levels.select("grain", *levels.columns[:-1])
@@ -106,9 +106,9 @@ def segment_cube(silver: DataFrame) -> DataFrame:
     ads = silver.groupBy(*SEGMENTS, "ad_id").agg(*_subtotals())
     cube = ads.cube(*SEGMENTS).agg(
         F.count_distinct("ad_id").alias("ads"),
-        dollars(F.sum("spend")).alias("spend"),
+        dollars(add_up("spend")).alias("spend"),
         *_sums("conversions"),
-        dollars(F.sum("waste")).alias("wasted_spend"),
+        dollars(add_up("waste")).alias("wasted_spend"),
         (F.sum("clicks") / F.sum("impressions") * 100).alias("ctr"),
         F.grouping_id().cast("int").alias("rolled_up"),
     )
@@ -126,9 +126,9 @@ def monthly_spend_change(silver: DataFrame) -> DataFrame:
     follows_directly = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
 
     def previous(name: str) -> Column:
-        return cents(F.when(follows_directly, F.lag(name).over(in_order)))
+        return F.when(follows_directly, F.lag(name).over(in_order))
 
-    change = (cents("spend") - previous("spend")).cast("double")
+    change = (cents("spend") - cents(previous("spend"))) / 100
     return months.select(
         "campaign_id",
         "month_start",
@@ -155,7 +155,7 @@ def rolling_kpis(silver: DataFrame) -> DataFrame:
         .select(
             "campaign_id",
             F.col("day").alias("date"),
-            *(or_zero(F.when(F.col("day") == F.col("date"), F.col(m))).alias(m) for m in measures),
+            *(F.when(F.col("day") == F.col("date"), F.col(m)).alias(m) for m in measures),
         )
     )
 
@@ -164,10 +164,10 @@ def rolling_kpis(silver: DataFrame) -> DataFrame:
     return calendar.select(
         "campaign_id",
         "date",
-        dollars("spend").alias("spend"),
-        dollars(F.sum("spend").over(week)).alias("spend_7d"),
-        F.sum("conversions").over(week).alias("conversions_7d"),
+        or_zero(dollars("spend")).alias("spend"),
+        or_zero(dollars(add_up("spend", week))).alias("spend_7d"),
+        or_zero(F.sum("conversions").over(week)).alias("conversions_7d"),
         (ratio(F.sum("clicks").over(week), F.sum("impressions").over(week)) * 100).alias("ctr_7d"),
-        dollars(F.sum("spend").over(so_far)).alias("cumulative_spend"),
-        dollars(F.sum("waste").over(so_far)).alias("cumulative_wasted_spend"),
+        dollars(add_up("spend", so_far)).alias("cumulative_spend"),
+        dollars(add_up("waste", so_far)).alias("cumulative_wasted_spend"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import dollars, exact_sum
+from spendlens.functions.exact import add_up, dollars, exact_sum
 from spendlens.functions.kpis import flagged_spend, ratio
 from spendlens.operators.cleaning import dated
 
@@ -14,33 +14,39 @@ def launch_cohorts(silver: DataFrame) -> DataFrame:
     An ad is launched on its first date in silver; `launch_week` is that week's Monday, and
     `age_weeks` counts whole weeks from the ad's own launch. Comparing cohorts at the same age
     shows whether newer ads are any better than older ones were.
+
+    Ads that ran on the table's first date may be of any age. They form a cohort of their own,
+    marked `already_running`, which has no launch week and whose ages count from that date.
     """
     counters = [F.sum(name).alias(name) for name in ("impressions", "clicks", "conversions")]
-    ad_weeks = (
+    totals = [add_up("spend").alias("spend"), add_up("waste").alias("waste"), *counters]
+    age = F.floor(F.datediff("date", "launch") / 7).cast("int")
+    launch_days = (
         dated(silver)
         .withColumn("launch", F.min("date").over(Window.partitionBy("ad_id")))
-        .groupBy(
-            "ad_id",
-            F.trunc("launch", "week").alias("launch_week"),
-            F.floor(F.datediff("date", "launch") / 7).cast("int").alias("age_weeks"),
-        )
+        .groupBy("ad_id", "launch", age.alias("age_weeks"))
         .agg(exact_sum("spend").alias("spend"), flagged_spend().alias("waste"), *counters)
+        .groupBy("launch", "age_weeks")
+        .agg(F.count("*").alias("running_ads"), *totals)
     )
-    cohort_weeks = ad_weeks.groupBy("launch_week", "age_weeks").agg(
-        F.count("*").alias("running_ads"),
-        dollars(F.sum("spend")).alias("spend"),
-        dollars(F.sum("waste")).alias("wasted_spend"),
-        *counters,
+    # One row per calendar day and week of age is left, so this window needs no partitions.
+    is_old = F.col("launch") == F.min("launch").over(Window.partitionBy())
+    cohort_weeks = (
+        launch_days.withColumn("already_running", is_old)
+        .withColumn("launch_week", F.when(~F.col("already_running"), F.trunc("launch", "week")))
+        .groupBy("already_running", "launch_week", "age_weeks")
+        .agg(F.sum("running_ads").alias("running_ads"), *totals)
     )
     # Every ad runs at age 0, so that is the largest of a cohort's weeks.
     launched_ads = F.max("running_ads").over(Window.partitionBy("launch_week"))
     return cohort_weeks.select(
+        "already_running",
         "launch_week",
         "age_weeks",
         "running_ads",
         (F.col("running_ads") / launched_ads).alias("running_share"),
-        "spend",
-        "wasted_spend",
+        dollars("spend").alias("spend"),
+        dollars("waste").alias("wasted_spend"),
         "conversions",
         (ratio("clicks", "impressions") * 100).alias("ctr"),
     )

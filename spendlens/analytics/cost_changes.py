@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.exact import money_sum
 from spendlens.operators.cleaning import dated
-from spendlens.operators.reports import REPORTED_COUNTERS
+from spendlens.operators.subtotals import REPORTED_COUNTERS
 
 # Each factor's effect, with the totals whose quotient the factor is.
 EFFECTS = {

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import kpis
-from spendlens.functions.exact import exact_sum, or_zero
+from spendlens.functions.exact import as_double, exact_sum, or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import dated, narrow_silver
 from spendlens.schema import FLAG, KPIS
@@ -77,8 +77,8 @@ def sampled_totals(
         narrow_silver(bronze.where(draw < 1 / one_in), rule=rule)
         .groupBy("ad_id")
         .agg(
-            exact_sum("spend").alias("total_spend"),
-            kpis.flagged_spend().alias("total_wasted_spend"),
+            as_double(exact_sum("spend")).alias("total_spend"),
+            as_double(kpis.flagged_spend()).alias("total_wasted_spend"),
             F.count("*").alias("total_ads"),
             kpis.flagged_count().alias("total_non_performing_ads"),
         )
@@ -86,10 +86,10 @@ def sampled_totals(
 
     def estimate(metric: str) -> Column:
         """The Horvitz-Thompson estimator and its variance under independent draws."""
-        squares = or_zero(F.sum(F.pow(metric, 2).cast("decimal(38,8)"))).cast("double")
+        total, squares = (or_zero(as_double(exact_sum(F.pow(metric, n), 2 * n))) for n in (1, 2))
         return F.struct(
             F.lit(metric).alias("metric"),
-            (or_zero(F.sum(metric)) * one_in).cast("double").alias("estimate"),
+            (total * one_in).alias("estimate"),
             F.sqrt(squares * (one_in * (one_in - 1))).alias("standard_error"),
         )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import utc_day
-from spendlens.functions.exact import EXACT, dollars, exact_sum, or_zero
+from spendlens.functions.exact import add_up, dollars, exact_sum, minus, or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import dated, is_valid, would_be_flagged
 from spendlens.operators.versions import version_figures
@@ -41,11 +41,14 @@ def attribute_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def kpi_history(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
-    """The overall totals as they stood at the end of each UTC day on which records landed.
+def net_changes(
+    bronze: DataFrame, *keys: Column | str, rule: WasteRule = DEFAULT_RULE
+) -> DataFrame:
+    """By how much landings changed silver's totals, grouped by `keys` over `date` and `load_day`.
 
-    Silver is not rebuilt for each day. Whenever an ad-day gets a new version, its figures are
-    added and those of the version it replaces are taken back; the days then accumulate.
+    Whenever an ad-day gets a new version, its figures are added and those of the version it
+    replaces are taken back. The totals are `ads`, `flagged` and `conversions`, and the amounts
+    `spend` and `waste`.
     """
     version = F.col("version")
     is_flagged = would_be_flagged(version, rule)
@@ -70,19 +73,25 @@ def kpi_history(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
         return (added - replaced).alias(name)
 
     def net_money(name: str) -> Column:
-        added, replaced = (or_zero(exact_sum(f"{side}.{name}")) for side in ("added", "replaced"))
-        return (added.cast(EXACT) - replaced.cast(EXACT)).alias(name)
+        return minus(exact_sum(f"added.{name}"), exact_sum(f"replaced.{name}")).alias(name)
 
-    days = landings.groupBy("load_day").agg(
+    return landings.groupBy(*keys).agg(
         *map(net_count, ("ads", "flagged", "conversions")), *map(net_money, ("spend", "waste"))
     )
+
+
+def kpi_history(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
+    """The overall totals as they stood at the end of each UTC day on which records landed.
+
+    Silver is not rebuilt for each day; the days' net changes accumulate instead.
+    """
     # One row per calendar day is left, so this window needs no partitions.
     so_far = Window.orderBy("load_day")
-    return days.select(
+    return net_changes(bronze, "load_day", rule=rule).select(
         "load_day",
         F.sum("ads").over(so_far).alias("total_ads"),
         F.sum("flagged").over(so_far).alias("total_non_performing_ads"),
-        dollars(F.sum("spend").over(so_far)).alias("total_spend"),
+        dollars(add_up("spend", so_far)).alias("total_spend"),
         F.sum("conversions").over(so_far).alias("total_conversions"),
-        dollars(F.sum("waste").over(so_far)).alias("total_wasted_spend"),
+        dollars(add_up("waste", so_far)).alias("total_wasted_spend"),
     )

@@ -1,5 +1,7 @@
 """Ready-made analyses over a folder of deliveries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.analytics import (
@@ -10,11 +12,12 @@ from spendlens.analytics import (
     cost_changes,
     estimates,
     history,
+    pacing,
     waste,
 )
 from spendlens.operators.reports import CAMPAIGN_GROUP
 from spendlens.operators.versions import current_values
-from spendlens.sources.deliveries import landed, silver
+from spendlens.sources.deliveries import REPORT_DATE, budgets, landed, silver
 
 
 def campaign_summary_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,14 @@ def campaign_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.rolling_kpis(silver(spark, data_dir, "campaign_id"))
 
 
+def campaign_budget_pacing(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Whether each campaign is on course to spend its monthly budget, day by day."""
+    rows = silver(spark, data_dir, "campaign_id")
+    return pacing.budget_pacing(rows, budgets(spark, data_dir), report_date)
+
+
 def cost_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly changes in cost per conversion, split into price, click rate and conversion rate."""
     return cost_changes.cost_change_causes(silver(spark, data_dir, "campaign_id"))

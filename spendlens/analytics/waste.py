@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import kpis
-from spendlens.functions.exact import cents, dollars, exact_sum, money_sum, or_zero
+from spendlens.functions.exact import add_up, cents, dollars, exact_sum, money_sum, or_zero
 from spendlens.functions.kpis import WasteRule, flagged_spend, ratio
 from spendlens.operators.cleaning import dated
 from spendlens.operators.joins import join_on
@@ -22,16 +22,16 @@ def estimate_gap(silver: DataFrame) -> DataFrame:
         money_sum("spend").alias("total_spend"),
         kpis.flagged_count().alias("flagged_rows"),
         F.count("*").alias("rows"),
-        cents(flagged_spend()).alias("actual"),
+        flagged_spend().alias("actual"),
     )
     estimate = kpis.wasted_spend_estimate("total_spend", "flagged_rows", "rows")
-    gap = F.col("wasted_spend_estimate").cast("decimal(23,2)") - F.col("actual")
+    gap = F.rint(F.col("wasted_spend_estimate") * 100) - cents("actual")
     return groups.withColumn("wasted_spend_estimate", estimate).select(
         *CAMPAIGN_GROUP,
         "total_spend",
         "wasted_spend_estimate",
         dollars("actual").alias("actual_wasted_spend"),
-        dollars(gap).alias("estimate_gap"),
+        (gap / 100).alias("estimate_gap"),
     )
 
 
@@ -52,9 +52,9 @@ def top_wasters(silver: DataFrame, count: int = 10) -> DataFrame:
         "campaign_id",
         "ad_id",
         "waste_rank",
-        dollars("waste").alias("wasted_spend"),
+        (F.col("waste") / 100).alias("wasted_spend"),
         "flagged_days",
-        ratio(dollars("waste"), dollars("campaign_waste")).alias("campaign_share"),
+        ratio("waste", "campaign_waste").alias("campaign_share"),
     )
 
 
@@ -66,13 +66,13 @@ def pareto(silver: DataFrame) -> DataFrame:
         .agg(cents(exact_sum("spend")).alias("waste"), F.lit(1).alias("ads"))
     )
     ranked = running_totals(ads, order=[F.desc("waste"), "ad_id"], amounts=["ads", "waste"])
-    cumulative = dollars(F.col("waste_before") + F.col("waste"))
+    cumulative = (F.col("waste_before") + F.col("waste")) / 100
     return ranked.select(
         "ad_id",
         (F.col("ads_before") + 1).alias("waste_rank"),
-        dollars("waste").alias("wasted_spend"),
+        (F.col("waste") / 100).alias("wasted_spend"),
         cumulative.alias("cumulative_waste"),
-        ratio(cumulative, dollars("waste_total")).alias("cumulative_share"),
+        ratio(cumulative, F.col("waste_total") / 100).alias("cumulative_share"),
         (F.col("waste_before") * 5 < F.col("waste_total") * 4).alias("in_top_80"),
     )
 
@@ -148,14 +148,17 @@ def pause_rule_sweep(silver: DataFrame, most_days: int = 7) -> DataFrame:
     def total(name: str, condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col(name))))
 
+    def saved(name: str) -> Column:
+        return or_zero(dollars(add_up(F.when(record >= patience, F.col(name)))))
+
     rules = F.explode(F.sequence(F.lit(1), F.lit(most_days)))
     return (
         by_record.withColumn("after_days", rules)
         .groupBy(patience)
         .agg(
             total("records_broken", record == patience - 1).alias("paused_ads"),
-            dollars(total("spend", record >= patience)).alias("saved_spend"),
-            dollars(total("waste", record >= patience)).alias("saved_waste"),
+            saved("spend").alias("saved_spend"),
+            saved("waste").alias("saved_waste"),
             total("conversions", record >= patience).alias("lost_conversions"),
         )
     )

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
-from spendlens.plans import incremental, ingest, stages
+from spendlens.plans import incremental, ingest, retention, stages, star_schema
 from spendlens.plans.refresh import refresh
 from spendlens.queries import ready_made_queries
 from spendlens.schema import BRONZE_SCHEMA
@@ -93,6 +93,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"days_rewritten": len(days)}
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """keep all tables to a rolling window, moving older records to the archive"""
+    warehouse, today = _warehouse(spark, args), args.run_time.astimezone(UTC).date()
+    return retention.apply_retention(warehouse, today, args.run_time, args.window_days)
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """publish stored silver as a fact table and three dimensions"""
+    return star_schema.publish_star_schema(_warehouse(spark, args))
+
+
 def _recover(spark: SparkSession, args: argparse.Namespace) -> dict:
     """read the quarantined lines whose values are merely in another notation"""
     return ingest.recover_quarantined(_warehouse(spark, args))
@@ -174,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_gold, tables)
     command(_merge, source(), tables, rule)
     command(_backfill, source(), tables, rule)
+    command(_expire, tables).add_argument("--window-days", type=int, default=90)
+    command(_star, tables)
     command(_recover, tables)
 
     stream = command(_stream, tables, rule)

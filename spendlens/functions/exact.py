@@ -3,6 +3,9 @@
 A double stands for its shortest decimal form: 1.005 is one and five thousandths, and rounds to
 1.01. Turning a double into a decimal goes through text, which is slow, so each function here
 does the usual case in plain arithmetic and keeps the decimal route for the rest.
+
+A sum is an *amount*: a struct of the `exact` decimal and a `rough` double. Decimals end near 10^19,
+and one absurd record must not stop a job, so from there on `exact` is null and the double stands in.
 """
 
 from decimal import Decimal
@@ -10,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import WindowSpec
 
 ColumnOrName = Column | str
 
@@ -18,6 +22,7 @@ EXACT = DecimalType(37, 18)
 
 # Values of at least this many last-place units take the decimal route.
 _PLAIN_UNITS_BELOW = 1e9
+_EXACT_BELOW = 9e18
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -45,8 +50,12 @@ def round_half_up(value: Column, places: int) -> Column:
     return F.when(is_clear, nearest / scale + 0.0).otherwise(F.round(value, places))
 
 
+def _amount(exact: Column, rough: Column) -> Column:
+    return F.struct(exact.try_cast(EXACT).alias("exact"), rough.alias("rough"))
+
+
 def exact_sum(value: ColumnOrName, places: int = 2) -> Column:
-    """Aggregate: the decimal sum of finite doubles, null if there are none.
+    """Aggregate: the amount that finite doubles add up to, with null parts if there are none.
 
     Values with at most `places` decimals are added up as integers, all others as decimals.
     """
@@ -54,30 +63,61 @@ def exact_sum(value: ColumnOrName, places: int = 2) -> Column:
     scale = 10.0**places
     units = F.rint(value * scale)
     is_plain = (units / scale == value) & (F.abs(units) < _PLAIN_UNITS_BELOW)
-    plain = F.sum(F.when(is_plain, units.cast("long")).when(value.isNotNull(), 0))
-    others = F.sum(F.when(~is_plain, value.cast(EXACT)))
+    plain = F.try_sum(F.when(is_plain, units.cast("long")).when(value.isNotNull(), 0))
+    others = F.try_sum(F.when(~is_plain, value.try_cast(EXACT)))
     unit = F.lit(Decimal(1).scaleb(-places))
-    return (plain * unit).cast(EXACT) + F.coalesce(others, F.lit(0)).cast(EXACT)
+    exact = (plain * unit).cast(EXACT) + or_zero(others).cast(EXACT)
+    return _amount(F.when(F.sum(F.abs(value)) < _EXACT_BELOW, exact), F.sum(value))
 
 
-def cents(amount: ColumnOrName) -> Column:
-    """A decimal amount rounded to cents, still a decimal, for further exact arithmetic."""
-    return F.round(amount, 2)
+def add_up(amount: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if a `window` is given: the total of amounts."""
+    amount = as_column(amount)
+    parts = F.bool_and(is_exact(amount)), F.try_sum(amount["exact"]), F.sum(amount["rough"])
+    all_exact, exact, rough = (part if window is None else part.over(window) for part in parts)
+    return _amount(F.when(all_exact, exact), rough)
+
+
+def minus(amount: Column, other: Column) -> Column:
+    """The difference of two amounts, of which a missing one counts as 0."""
+    exact = or_zero(amount["exact"]) - or_zero(other["exact"])
+    rough = or_zero(amount["rough"]) - or_zero(other["rough"])
+    return _amount(F.when(is_exact(amount) & is_exact(other), exact), rough)
+
+
+def is_exact(amount: ColumnOrName) -> Column:
+    """False for an amount that has outgrown its decimal. Never null."""
+    amount = as_column(amount)
+    return amount["exact"].isNotNull() | amount["rough"].isNull()
+
+
+def as_double(amount: ColumnOrName) -> Column:
+    """An amount as the nearest double."""
+    amount = as_column(amount)
+    return F.coalesce(amount["exact"].cast("double"), amount["rough"])
 
 
 def dollars(amount: ColumnOrName) -> Column:
-    """A decimal amount as reports show it: a double, rounded to cents."""
-    return cents(amount).cast("double")
+    """An amount as reports show it: a double, rounded to cents."""
+    amount = as_column(amount)
+    return F.coalesce(F.round(amount["exact"], 2).cast("double"), amount["rough"])
+
+
+def cents(amount: ColumnOrName) -> Column:
+    """An amount in whole cents, as a double, in which whole numbers below 2^53 add up exactly."""
+    return F.rint(dollars(amount) * 100)
 
 
-def money_sum(amount: ColumnOrName) -> Column:
+def money_sum(value: ColumnOrName) -> Column:
     """Aggregate: the exact total of a money column as reports show it."""
-    return dollars(exact_sum(amount))
+    return dollars(exact_sum(value))
 
 
-def kpi_mean(kpi: ColumnOrName, places: int) -> Column:
-    """Aggregate: the exact unweighted mean of the non-null values, rounded to `places`."""
-    return F.round(F.try_divide(exact_sum(kpi, places), F.count(kpi)), places).cast("double")
+def rounded_mean(amount: ColumnOrName, count: ColumnOrName, places: int) -> Column:
+    """An amount divided by a count and rounded to `places`; null if the count is 0."""
+    amount = as_column(amount)
+    exact = F.round(F.try_divide(amount["exact"], count), places).cast("double")
+    return F.coalesce(exact, F.round(F.try_divide(amount["rough"], count), places))
 
 
 def or_zero(value: ColumnOrName) -> Column:

@@ -86,5 +86,5 @@ def flagged_count() -> Column:
 
 
 def flagged_spend() -> Column:
-    """Aggregate over silver rows: the exact decimal spend of the flagged ones, 0 if none is."""
+    """Aggregate over silver rows: the amount spent on the flagged ones, 0 if none is."""
     return exact_sum(F.when(F.col(FLAG), F.col("spend")).otherwise(0.0))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from spendlens.functions.exact import or_zero
 from spendlens.functions.kpis import ratio
 from spendlens.operators.cleaning import has_plausible_clicks
-from spendlens.operators.joins import join_on
 from spendlens.session import checkpoint
 
+MAX_BROADCAST_CREATIVES = 100_000
+
 
 def _best_factors(cells: DataFrame, key: str) -> DataFrame:
     """The factor per `key` that explains its clicks, given the other side's `factor`."""
@@ -16,12 +17,15 @@ def _best_factors(cells: DataFrame, key: str) -> DataFrame:
     return cells.groupBy(key).agg(or_zero(ratio(F.sum("clicks"), expected)).alias("factor"))
 
 
-def creative_lifts(silver: DataFrame, iterations: int = 10) -> DataFrame:
+def creative_lifts(
+    silver: DataFrame, iterations: int = 10, broadcast_limit: int = MAX_BROADCAST_CREATIVES
+) -> DataFrame:
     """Fit `clicks = impressions * campaign's base rate * creative's lift`.
 
     Starting from lifts of 1, base rates and lifts are solved for in turn (iterative proportional
     fitting). Only the totals per campaign and creative matter, so silver is read once and the
-    iterations work on that much smaller table.
+    iterations work on these cells. With up to `broadcast_limit` creatives, which also bounds a
+    campaign's cells, they are dealt out by campaign once and only the lifts travel.
     """
     cells = checkpoint(
         silver.dropna(subset=["campaign_id", "ad_name"])
@@ -29,13 +33,26 @@ def creative_lifts(silver: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy("campaign_id", "ad_name")
         .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
     )
-    creatives = cells.groupBy("ad_name").agg(
-        F.count("*").alias("campaigns"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
+    creatives = checkpoint(
+        cells.groupBy("ad_name").agg(
+            F.count("*").alias("campaigns"),
+            F.sum("impressions").alias("impressions"),
+            F.sum("clicks").alias("clicks"),
+        )
     )
+    are_few = creatives.count() <= broadcast_limit
+    if are_few:
+        # A cache, unlike a checkpoint, remembers how its rows are partitioned.
+        partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cells = cells.repartition(partitions, "campaign_id").cache()
+        cells.count()
+
     lifts = creatives.select("ad_name", F.lit(1.0).alias("factor"))
-    for _ in range(iterations):
-        bases = _best_factors(join_on(cells, lifts, ["ad_name"]), "campaign_id")
-        lifts = checkpoint(_best_factors(join_on(cells, bases, ["campaign_id"]), "ad_name"))
-    return join_on(creatives, lifts.withColumnRenamed("factor", "lift"), ["ad_name"])
+    try:
+        for _ in range(iterations):
+            lifted = cells.join(F.broadcast(lifts) if are_few else lifts, "ad_name")
+            bases = _best_factors(lifted, "campaign_id").hint("merge")
+            lifts = checkpoint(_best_factors(cells.join(bases, "campaign_id"), "ad_name"))
+    finally:
+        cells.unpersist()
+    return creatives.join(lifts.withColumnRenamed("factor", "lift"), "ad_name")

@@ -9,32 +9,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from spendlens.functions.exact import or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import dated
 from spendlens.schema import AD_DAY, FLAG
 from spendlens.session import checkpoint
 
 FEATURES = ("flagged_share", "conversion_level", "spends_enough", "clicks_few", "clicked_few")
-HISTORY_DAYS = 7
 
-# Features are rounded to this step, so that any number of examples collapses to a small table.
-_STEP = 0.125
 
-
-def _margin(value: Column, limit: Column) -> Column:
-    """A soft version of `value > limit` as a log-probability: 0 far above, -8 far below."""
-    return F.greatest(-F.log1p(F.pow(limit / value, 4)), F.lit(-8.0))
-
-
-def examples(silver: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
+def examples(
+    silver: DataFrame,
+    rule: WasteRule = DEFAULT_RULE,
+    history_days: int = 7,
+    margin_floor: float = -8.0,
+) -> DataFrame:
     """The rows whose ad also ran the day before, with `FEATURES` of its earlier rows only.
 
     The features follow the three conditions of the rule. All must hold for a flag, so their
-    log-probabilities add up, which suits a logistic model.
+    log-probabilities add up, which suits a logistic model. They look at the ad's last
+    `history_days` rows. None falls below `margin_floor`, as a condition that is far from being met
+    makes a flag no less likely by being further still.
     """
     in_order = Window.partitionBy("ad_id").orderBy("date")
-    lately, yesterday = in_order.rowsBetween(-HISTORY_DAYS, -1), in_order.rowsBetween(-1, -1)
+    lately, yesterday = in_order.rowsBetween(-history_days, -1), in_order.rowsBetween(-1, -1)
+
+    def margin(value: Column, limit: Column) -> Column:
+        """A soft version of `value > limit` as a log-probability, which is 0 far above it."""
+        return F.greatest(-F.log1p(F.pow(limit / value, 4)), F.lit(margin_floor))
 
     def click_rate(period: WindowSpec) -> Column:
         clicks = F.sum(F.greatest("clicks", F.lit(0))).over(period)
@@ -43,36 +44,32 @@ def examples(silver: DataFrame, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
     features = (
         F.avg(F.col(FLAG).cast("int")).over(lately),
         F.log1p(F.avg(F.greatest("conversions", F.lit(0))).over(lately)),
-        _margin(F.exp(F.avg(F.ln("spend")).over(lately)), F.lit(rule.spend_above)),
-        _margin(F.lit(rule.ctr_below), click_rate(lately)),
-        _margin(F.lit(rule.ctr_below), click_rate(yesterday)),
+        margin(F.exp(F.avg(F.ln("spend")).over(lately)), F.lit(rule.spend_above)),
+        margin(F.lit(rule.ctr_below), click_rate(lately)),
+        margin(F.lit(rule.ctr_below), click_rate(yesterday)),
     )
     days = dated(silver).select(
         *AD_DAY,
         FLAG,
         F.datediff("date", F.lag("date").over(in_order)).alias("days_since"),
-        *((F.rint(value / _STEP) * _STEP).alias(name) for name, value in zip(FEATURES, features)),
+        *(value.alias(name) for name, value in zip(FEATURES, features)),
     )
     return days.where(F.col("days_since") == 1).drop("days_since")
 
 
 def fit(training: DataFrame) -> Column:
     """Fit a logistic regression to examples; returns its probability as an expression."""
-    cases = checkpoint(training.groupBy(*FEATURES, FLAG).agg(F.count("*").alias("weight")))
-    flagged, total = cases.agg(
-        or_zero(F.sum(F.when(F.col(FLAG), F.col("weight")))), or_zero(F.sum("weight"))
-    ).first()
+    flagged, total = training.agg(F.count_if(FLAG), F.count("*")).first()
     if flagged in (0, total):
         # There is nothing to tell apart; Laplace's rule keeps the answer away from certainty.
         return F.lit((flagged + 1) / (total + 2))
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1 / math.sqrt(total), tol=1e-3
+        family="binomial", regParam=1 / math.sqrt(total), tol=1e-3
     )
     model = regression.fit(
-        cases.select(
+        training.select(
             array_to_vector(F.array(*FEATURES)).alias("features"),
             F.col(FLAG).cast("double").alias("label"),
-            "weight",
         )
     )
     # Rounding removes the last-digit noise that the order of summation leaves in the fit.
@@ -80,8 +77,13 @@ def fit(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))
 
 
-def flag_risk(silver: DataFrame, cutoff: date, rule: WasteRule = DEFAULT_RULE) -> DataFrame:
-    """Learn from the days before `cutoff` and give each later example its `risk`."""
-    days = checkpoint(examples(silver, rule))
+def flag_risk(
+    silver: DataFrame, cutoff: date, rule: WasteRule = DEFAULT_RULE, **options
+) -> DataFrame:
+    """Learn from the days before `cutoff` and give each later example its `risk`.
+
+    The `options` are those of `examples`.
+    """
+    days = checkpoint(examples(silver, rule, **options))
     risk = fit(days.where(F.col("date") < cutoff))
     return days.where(F.col("date") >= cutoff).select(*AD_DAY, FLAG, risk.alias("risk"))

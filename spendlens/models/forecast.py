@@ -12,7 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import exact_sum, money_sum, or_zero, round_half_up
+from spendlens.functions.exact import (
+    add_up,
+    as_double,
+    exact_sum,
+    money_sum,
+    or_zero,
+    round_half_up,
+)
 from spendlens.functions.kpis import ratio
 from spendlens.operators.cleaning import dated
 from spendlens.session import checkpoint
@@ -21,9 +28,6 @@ _WEEK = 7
 _WEEKDAYS = range(_WEEK)
 _AD = ("campaign_id", "ad_id")
 
-# When shares are learned, a day counts with at most this multiple of its ad's level.
-SPIKE_FACTOR = 3
-
 
 def _ad_weeks(silver: DataFrame, last_known: date) -> DataFrame:
     """Per ad and week: spend by day, its median, and the silent days at the week's end.
@@ -52,7 +56,7 @@ def _weeks_later(name: str, weeks: int, *series: str) -> Column:
 
 
 def _without_spike(spend: Column) -> Column:
-    return F.least(or_zero(spend), round_half_up(F.col("level") * SPIKE_FACTOR, 2))
+    return F.least(or_zero(spend), F.col("ceiling"))
 
 
 def _carry_over_shares(history: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def _carry_over_shares(history: DataFrame) -> DataFrame:
         .where(F.col("week") < -1)
         .withColumn("day", F.explode(F.lit(list(_WEEKDAYS))))
         .groupBy("silent_days", "day")
-        .agg(ratio(spent.cast("double"), levels.cast("double")).alias("carry_over_share"))
+        .agg(ratio(as_double(spent), as_double(levels)).alias("carry_over_share"))
     )
 
 
@@ -76,19 +80,25 @@ def _launch_shares(history: DataFrame) -> DataFrame:
         .groupBy("campaign_id", "week", "day")
         .agg(exact_sum("level").alias("levels"), exact_sum(launch_spend).alias("launches"))
     )
-    spent, levels = F.sum("next"), F.sum("levels")
+    spent, levels = add_up("next"), add_up("levels")
     return (
         campaign_days.withColumn("next", _weeks_later("launches", 1, "campaign_id", "day"))
         .where(F.col("week") < -1)
         .groupBy("day")
-        .agg(ratio(spent.cast("double"), levels.cast("double")).alias("launch_share"))
+        .agg(ratio(as_double(spent), as_double(levels)).alias("launch_share"))
     )
 
 
-def spend_forecast(silver: DataFrame, last_known: date) -> DataFrame:
-    """The week after `last_known`, forecast and actual, for campaigns that ran the week before."""
+def spend_forecast(silver: DataFrame, last_known: date, spike_factor: float = 3.0) -> DataFrame:
+    """The week after `last_known`, forecast and actual, for campaigns that ran the week before.
+
+    When the shares are learned, a day counts with at most `spike_factor` times its ad's level, so
+    that one-off spikes do not raise every forecast. Infinity lets them count in full.
+    """
     weeks = checkpoint(_ad_weeks(silver, last_known))
-    history, is_last_known = weeks.where(F.col("week") < 0), F.col("week") == -1
+    ceiling = round_half_up(F.col("level") * spike_factor, 2)
+    history = weeks.where(F.col("week") < 0).withColumn("ceiling", ceiling)
+    is_last_known = F.col("week") == -1
     # Without any history to learn from, ads that are still running simply go on.
     is_running = (F.col("silent_days") == 0).cast("double")
     share = F.coalesce("carry_over_share", is_running) + or_zero("launch_share")

@@ -15,8 +15,9 @@ from spendlens.models import (
 )
 from spendlens.models.creative_lift import creative_lifts
 from spendlens.models.response_curves import spend_elasticity
+from spendlens.models.settling import settled_totals
 from spendlens.models.survival import first_flag_survival
-from spendlens.sources.deliveries import landed, silver
+from spendlens.sources.deliveries import LAST_LOAD_DATE, landed, silver
 
 # Default splits between what the predictive models learn from and what they are tested on.
 FIRST_TEST_DAY = date(2025, 3, 15)
@@ -68,6 +69,13 @@ def campaign_spend_forecast(
     return forecast.spend_forecast(silver(spark, data_dir, "campaign_id"), last_known)
 
 
+def settled_totals_estimate(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_LOAD_DATE
+) -> DataFrame:
+    """Where each day's spend, conversions and waste will settle once late rows have landed."""
+    return settled_totals(landed(spark, data_dir), as_of)
+
+
 def smoothed_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's conversion rate, steadied by the ads with the same objective."""
     return smoothing.smoothed_conversion_rates(silver(spark, data_dir, "objective"))

@@ -8,7 +8,7 @@ and, to fill any places left, the ad sets whose campaigns have the same objectiv
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import exact_sum, or_zero, round_half_up
+from spendlens.functions.exact import as_double, exact_sum, or_zero, round_half_up
 from spendlens.functions.kpis import ratio
 from spendlens.functions.votes import most_frequent
 from spendlens.operators.cleaning import has_plausible_clicks
@@ -68,7 +68,7 @@ def _rankings(trials: DataFrame, ad_sets: DataFrame) -> DataFrame:
         .withColumn("lead", round_half_up(F.ln(lead), _PLACES))
         .where(F.col("lead").isNotNull() & (F.col("ad_name") != ""))
     )
-    evidence = [exact_sum("lead", _PLACES).cast("double").alias("lead"), F.count("*").alias("n")]
+    evidence = [as_double(exact_sum("lead", _PLACES)).alias("lead"), F.count("*").alias("n")]
 
     def mean_lead(prior: Column) -> Column:
         return (F.col("lead") + prior * PRIOR_AD_SETS) / (F.col("n") + PRIOR_AD_SETS)

@@ -11,16 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import exact_sum
+from spendlens.functions.exact import as_double, exact_sum
 from spendlens.schema import FLAG
 from spendlens.session import checkpoint
 
 FEATURES = ("log_spend", "log_ctr", "flagged_share")
 
-# The passes stop once no more than this share of the ads would change segment.
-SETTLED_SHARE = 0.01
-
-_MAX_PASSES = 50
 _HISTOGRAM_STEPS = 24
 _SEEDING_TRIALS = 10
 _SEEDING_STEPS = 30
@@ -32,7 +28,7 @@ def ad_features(silver: DataFrame) -> DataFrame:
     """One row per ad with its `FEATURES`."""
     clicks = F.greatest(F.sum("clicks"), F.lit(0))
     return silver.groupBy("ad_id").agg(
-        F.ln(exact_sum("spend").cast("double") / F.count("*")).alias("log_spend"),
+        F.ln(as_double(exact_sum("spend")) / F.count("*")).alias("log_spend"),
         F.log1p(100 * clicks / F.sum("impressions")).alias("log_ctr"),
         (F.count_if(FLAG) / F.count("*")).alias("flagged_share"),
     )
@@ -71,10 +67,16 @@ def _seed_centres(cells: np.ndarray, ads: np.ndarray, scales: Point, count: int)
     return min(trials, key=lambda centres: ads @ distances(centres).min(axis=1)).tolist()
 
 
-def _settle(ads: DataFrame, centres: list[Point], scales: Point, count: int) -> Column:
-    """Run Lloyd's algorithm over all ads; returns their segment, numbered by mean spend."""
-    point = F.array(*FEATURES)
-    for _ in range(_MAX_PASSES):
+def _settle(
+    ads: DataFrame, centres: list[Point], scales: Point, count: int, tolerance: float
+) -> Column:
+    """Run Lloyd's algorithm over all ads; returns their segment, numbered by mean spend.
+
+    Every pass lowers the squared distances, so only rounding could bring the same centres back.
+    """
+    point, tried = F.array(*FEATURES), []
+    while centres not in tried:
+        tried.append(centres)
         own = _nearest(centres, scales)
         summary = ads.groupBy(own.alias("centre")).agg(
             F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("ads")
@@ -92,15 +94,17 @@ def _settle(ads: DataFrame, centres: list[Point], scales: Point, count: int) ->
                 centres[k : k + 1] = [low, high]
                 continue
         moving = ads.where(_nearest(centres, scales) != segment).count()
-        if moving <= SETTLED_SHARE * sum(group.ads for group in groups):
-            break
-    return segment
+        if moving <= tolerance * sum(group.ads for group in groups):
+            return segment
+    raise RuntimeError("the segments do not settle; allow a larger tolerance")
 
 
-def ad_segments(silver: DataFrame, count: int = 5) -> DataFrame:
+def ad_segments(silver: DataFrame, count: int = 5, tolerance: float = 0.01) -> DataFrame:
     """Each ad's features and segment, 0 being the one that spends least.
 
-    Every feature is measured in its standard deviations; a constant one is ignored.
+    Every feature is measured in its standard deviations; a constant one is ignored. The passes go
+    on until at most the share `tolerance` of the ads is nearer to another segment's mean than to
+    its own; with 0, until none is.
     """
     ads = checkpoint(ad_features(silver))
     spreads = ads.agg(*(F.struct(F.max(f) - F.min(f), F.stddev_pop(f)) for f in FEATURES)).first()
@@ -116,4 +120,4 @@ def ad_segments(silver: DataFrame, count: int = 5) -> DataFrame:
         return ads.withColumn("segment", F.lit(0))
     cells, sizes = (np.array([cell[name] for cell in histogram]) for name in ("mean", "ads"))
     centres = _seed_centres(cells, sizes, scales, count)
-    return ads.withColumn("segment", _settle(ads, centres, scales, count))
+    return ads.withColumn("segment", _settle(ads, centres, scales, count, tolerance))

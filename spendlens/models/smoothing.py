@@ -1,53 +1,113 @@
-"""Conversion rates that stay fair for ads with few clicks (empirical Bayes)."""
+"""Conversion rates that stay fair for ads with few clicks (empirical Bayes).
+
+Each objective's prior is found in two steps. A search of the whole range on a histogram of bounded
+size gives a first guess. That is then improved on the exact counts of all ads, whose likelihoods
+Spark adds up.
+"""
+
+import math
+from itertools import product
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.models import beta_binomial
+from spendlens.models.beta_binomial import HIGHEST, LOWEST
 from spendlens.operators.joins import join_on
 from spendlens.session import checkpoint
 
 # The fitting code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(beta_binomial)
 
-# Counts that agree in this many leading bits share a bin; smaller counts have one each.
+# For the first guess, counts that agree in this many leading bits share a bin.
 _BIN_BITS = 14
 
+# The steps by which the logarithms of alpha and beta are varied, alone and together.
+_STEPS = (0.001, 0.01, 0.1)
+
 
-def _tally_histogram(ads: DataFrame) -> DataFrame:
-    """All that the likelihood needs: how many ads had each number of hits, misses and trials.
+def smoothed_conversion_rates(silver: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+    """Each ad's rate, drawn towards a beta prior learned from all ads with its objective.
 
-    Its size per objective is bounded by the number of bins, not of ads. Binning moves the mean
-    log-likelihood of any prior by less than 0.0001.
+    A prior is final once no step raises the mean log-likelihood of its ads by over `tolerance`.
     """
-    tallies = ads.select(
+    ads = checkpoint(
+        silver.where((F.col("clicks") > 0) & F.col("conversions").between(0, F.col("clicks")))
+        .groupBy("objective", "ad_id")
+        .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"))
+    )
+    tallies = checkpoint(_tallies(ads))
+    priors = checkpoint(_improved(_first_guess(tallies), tallies, tolerance))
+    while not priors.where("has_moved").isEmpty():
+        priors = checkpoint(_improved(priors, tallies, tolerance))
+
+    hits = F.col("conversions") + F.col("prior_alpha")
+    trials = F.col("clicks") + F.col("prior_alpha") + F.col("prior_beta")
+    smoothed = join_on(ads, priors.drop("has_moved"), ["objective"])
+    return smoothed.withColumn("smoothed_rate", 100 * hits / trials)
+
+
+def _tallies(ads: DataFrame) -> DataFrame:
+    """All that the likelihood needs: how many `ads` had each number of hits, misses and trials."""
+    counts = ads.select(
         "objective",
         F.col("conversions").alias("hits"),
         (F.col("clicks") - F.col("conversions")).alias("misses"),
         F.col("clicks").alias("trials"),
     ).unpivot("objective", None, "tally", "value")
-    width = F.pow(2, F.greatest(F.floor(F.log2("value")) + 1 - _BIN_BITS, F.lit(0)))
-    bin_start = F.floor(F.col("value") / width) * width
-    return tallies.groupBy("objective", "tally", bin_start.alias("bin")).agg(
-        (F.sum("value") / F.count("*")).alias("value"), F.count("*").alias("ads")
-    )
+    return counts.groupBy("objective", "tally", "value").agg(F.count("*").alias("ads"))
 
 
-def smoothed_conversion_rates(silver: DataFrame) -> DataFrame:
-    """Each ad's rate, drawn towards a beta prior learned from all ads with its objective."""
-    ads = checkpoint(
-        silver.where((F.col("clicks") > 0) & F.col("conversions").between(0, F.col("clicks")))
-        .groupBy("objective", "ad_id")
-        .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"))
-    )
-    priors = (
-        _tally_histogram(ads)
+def _first_guess(tallies: DataFrame) -> DataFrame:
+    width = F.pow(2, F.greatest(F.floor(F.log2("value")) + 1 - _BIN_BITS, F.lit(0)))
+    middle = F.floor(F.col("value") / width) * width + (width - 1) / 2
+    return (
+        tallies.groupBy("objective", "tally", middle.alias("value"))
+        .agg(F.sum("ads").alias("ads"))
         .groupBy("objective")
         .applyInPandas(
             beta_binomial.fit_prior, "objective string, prior_alpha double, prior_beta double"
         )
     )
-    hits = F.col("conversions") + F.col("prior_alpha")
-    trials = F.col("clicks") + F.col("prior_alpha") + F.col("prior_beta")
-    return join_on(ads, priors, ["objective"]).withColumn("smoothed_rate", 100 * hits / trials)
+
+
+def _improved(priors: DataFrame, tallies: DataFrame, tolerance: float) -> DataFrame:
+    """Each objective's best prior within one step, and whether it `has_moved` there."""
+    moves = sorted({move for step in _STEPS for move in product((-step, 0.0, step), repeat=2)})
+    move = F.col("move")
+
+    def moved(name: str, step: Column) -> Column:
+        value = F.col(name) * F.exp(step)
+        return F.least(F.greatest(value, F.lit(LOWEST)), F.lit(HIGHEST)).alias(name)
+
+    rivals = priors.withColumn("move", F.explode(F.lit(list(map(list, moves))))).select(
+        "objective",
+        ((move[0] == 0) & (move[1] == 0)).alias("stays"),
+        F.struct(moved("prior_alpha", move[0]), moved("prior_beta", move[1])).alias("prior"),
+    )
+
+    alpha, beta, tally = F.col("prior.prior_alpha"), F.col("prior.prior_beta"), F.col("tally")
+    shift = F.when(tally == "hits", alpha).when(tally == "misses", beta).otherwise(alpha + beta)
+    term = _log_gamma(F.col("shifted")) - _log_gamma(F.col("shift"))
+    signed_ads = F.when(tally == "trials", -F.col("ads")).otherwise(F.col("ads"))
+    fits = (
+        join_on(tallies, rivals, ["objective"])
+        .withColumns({"shift": shift, "shifted": shift + F.col("value")})
+        .groupBy("objective", "stays", "prior")
+        .agg((F.sum(signed_ads * term) / F.sum(signed_ads)).alias("fit"))
+    )
+    has_moved = F.max("fit") > F.max_by("fit", "stays") + tolerance
+    best = F.when(has_moved, F.max_by("prior", "fit")).otherwise(F.max_by("prior", "stays"))
+    return (
+        fits.groupBy("objective")
+        .agg(best.alias("prior"), has_moved.alias("has_moved"))
+        .select("objective", "prior.*", "has_moved")
+    )
+
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series, taken six steps up, where it is accurate for every positive `x`."""
+    y = x + 6
+    series = (y - 0.5) * F.ln(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series + math.log(math.tau) / 2 - F.ln(math.prod(x + step for step in range(6)))

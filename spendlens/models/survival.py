@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import dated
 from spendlens.schema import FLAG
+from spendlens.session import checkpoint
 
 
 def first_flag_survival(silver: DataFrame) -> DataFrame:
@@ -14,6 +15,9 @@ def first_flag_survival(silver: DataFrame) -> DataFrame:
     Calling it clean for good would make young ads look better than they are. There is a row for
     each age at which some ad is first flagged or last seen; an ad that changes its objective
     starts anew under the new one.
+
+    Ads that ran on the table's first date may be of any age. They get curves of their own, marked
+    `already_running`, whose ages count from that date.
     """
     ads = (
         dated(silver)
@@ -25,14 +29,23 @@ def first_flag_survival(silver: DataFrame) -> DataFrame:
         )
     )
     exit_age = F.datediff(F.coalesce("first_flag", "last_seen"), "launch")
-    ages = ads.groupBy("objective", exit_age.alias("age_days")).agg(
-        F.count("*").alias("exits"), F.count("first_flag").alias("newly_flagged")
+    launches = checkpoint(
+        ads.groupBy("objective", "launch", exit_age.alias("age_days")).agg(
+            F.count("*").alias("exits"), F.count("first_flag").alias("newly_flagged")
+        )
+    )
+    first_date = launches.agg(F.min("launch")).scalar()
+    curve = ("objective", "already_running")
+    ages = (
+        launches.withColumn("already_running", F.col("launch") == first_date)
+        .groupBy(*curve, "age_days")
+        .agg(*(F.sum(name).alias(name) for name in ("exits", "newly_flagged")))
     )
-    # One row per day of age is left in each objective.
-    by_age = Window.partitionBy("objective").orderBy("age_days")
+    # One row per day of age is left in each curve.
+    by_age = Window.partitionBy(*curve).orderBy("age_days")
     from_here_on = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return ages.withColumn("ads_at_risk", F.sum("exits").over(from_here_on)).select(
-        "objective",
+        *curve,
         "age_days",
         "ads_at_risk",
         "newly_flagged",

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One 8-byte hash is broadcast per wanted key, up to this many.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +21,18 @@ def join_on(
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def prefiltered(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int, limit: int
+) -> DataFrame:
+    """At least those `rows` whose keys are `wanted`, without a shuffle.
+
+    If the `count` of wanted rows is within the `limit`, the hashes of their keys are broadcast and
+    nearly all other rows are dropped while they are scanned. Otherwise none is.
+    """
+    if count > limit:
+        return rows
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import kpis
-from spendlens.functions.exact import dollars, kpi_mean, money_sum
-from spendlens.functions.kpis import COST_PLACES, RATE_PLACES
+from spendlens.functions.exact import dollars, or_zero, rounded_mean
 from spendlens.operators.cleaning import stamp
+from spendlens.operators.subtotals import MEAN_PLACES, REPORTED_COUNTERS, roll_up, subtotals
 from spendlens.schema import FLAG
 
 CAMPAIGN_SUMMARY = "gold_campaign_summary"
@@ -23,7 +23,6 @@ KPI_SUMMARY = "gold_kpi_summary"
 REPORTS = (CAMPAIGN_SUMMARY, NON_PERFORMING_ADS, DAILY_TREND, KPI_SUMMARY)
 
 CAMPAIGN_GROUP = ("campaign_id", "campaign_name", "objective")
-REPORTED_COUNTERS = ("impressions", "clicks", "conversions")
 
 # The published columns of the non-performing list.
 _DETAIL_COLUMNS = (
@@ -59,31 +58,55 @@ _KPI_VIEW_COLUMNS = (
 
 def _totals(prefix: str) -> list[Column]:
     return [
-        money_sum("spend").alias(f"{prefix}_spend"),
-        *(F.sum(counter).alias(f"{prefix}_{counter}") for counter in REPORTED_COUNTERS),
+        dollars("spend").alias(f"{prefix}_spend"),
+        *(F.col(counter).alias(f"{prefix}_{counter}") for counter in REPORTED_COUNTERS),
     ]
 
 
 def _means(prefix: str, *names: str) -> list[Column]:
-    places = {"ctr": RATE_PLACES, "conversion_rate": RATE_PLACES}
-    return [kpi_mean(kpi, places.get(kpi, COST_PLACES)).alias(f"{prefix}_{kpi}") for kpi in names]
+    return [
+        rounded_mean(f"{kpi}_sum", f"{kpi}_rows", MEAN_PLACES[kpi]).alias(f"{prefix}_{kpi}")
+        for kpi in names
+    ]
 
 
-def campaign_summary(silver: DataFrame, group: Sequence[str] = CAMPAIGN_GROUP) -> DataFrame:
-    """Totals, mean KPIs and estimated waste, by default per campaign id, name and objective."""
-    summary = silver.groupBy(*group).agg(
+def campaign_figures() -> list[Column]:
+    """The campaign report's columns, from a group's `subtotals`."""
+    estimate = kpis.wasted_spend_estimate(dollars("spend"), "flagged_rows", "rows")
+    return [
         *_totals("total"),
         *_means("avg", "ctr", "cpc", "cpm", "conversion_rate"),
-        F.count("*").alias("total_ads"),
-        kpis.flagged_count().alias("non_performing_ads"),
+        F.col("rows").alias("total_ads"),
+        F.col("flagged_rows").alias("non_performing_ads"),
+        estimate.alias("wasted_spend_estimate"),
+    ]
+
+
+def daily_figures() -> list[Column]:
+    """The daily trend's columns, from a date's `subtotals`."""
+    return [*_totals("daily"), *_means("avg", "ctr")]
+
+
+def overall_figures(campaign_sums: DataFrame) -> DataFrame:
+    """The overall summary, from `subtotals` whose keys include `campaign_id`."""
+    return roll_up(campaign_sums, total_campaigns=F.count_distinct("campaign_id")).select(
+        *_totals("total"),
+        *_means("overall", "ctr", "cpc", "cpm"),
+        "total_campaigns",
+        or_zero("rows").alias("total_ads"),
+        F.col("flagged_rows").alias("total_non_performing_ads"),
+        dollars("waste").alias("total_wasted_spend"),
     )
-    estimate = kpis.wasted_spend_estimate("total_spend", "non_performing_ads", "total_ads")
-    return summary.withColumn("wasted_spend_estimate", estimate)
+
+
+def campaign_summary(silver: DataFrame, group: Sequence[str] = CAMPAIGN_GROUP) -> DataFrame:
+    """Totals, mean KPIs and estimated waste, by default per campaign id, name and objective."""
+    return subtotals(silver, *group).select(*group, *campaign_figures())
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
     """Spend, counters and mean click-through rate of each date that has rows, unordered."""
-    return silver.groupBy("date").agg(*_totals("daily"), *_means("avg", "ctr"))
+    return subtotals(silver, "date").select("date", *daily_figures())
 
 
 def daily_trend(silver: DataFrame) -> DataFrame:
@@ -93,14 +116,7 @@ def daily_trend(silver: DataFrame) -> DataFrame:
 
 def kpi_summary(silver: DataFrame) -> DataFrame:
     """One row of overall figures. Its waste is the flagged rows' actual spend."""
-    return silver.agg(
-        *_totals("total"),
-        *_means("overall", "ctr", "cpc", "cpm"),
-        F.count_distinct("campaign_id").alias("total_campaigns"),
-        F.count("*").alias("total_ads"),
-        kpis.flagged_count().alias("total_non_performing_ads"),
-        dollars(kpis.flagged_spend()).alias("total_wasted_spend"),
-    )
+    return overall_figures(subtotals(silver, "campaign_id"))
 
 
 def flagged(silver: DataFrame) -> DataFrame:
@@ -110,16 +126,16 @@ def flagged(silver: DataFrame) -> DataFrame:
 
 def non_performing_ads(silver: DataFrame) -> DataFrame:
     """Every ad-day that spent money without results, costliest first."""
-    return costliest_first(flagged(silver).select(*_DETAIL_COLUMNS))
+    return costliest_first(build_report(NON_PERFORMING_ADS, silver))
 
 
 def build_report(name: str, silver: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """One of `REPORTS` as it is published; the three summaries carry `updated_at`."""
+    """One of `REPORTS` as it is stored, in no order; the three summaries carry `updated_at`."""
     if name == NON_PERFORMING_ADS:
-        return non_performing_ads(silver)
+        return flagged(silver).select(*_DETAIL_COLUMNS)
     summarize = {
         CAMPAIGN_SUMMARY: campaign_summary,
-        DAILY_TREND: daily_trend,
+        DAILY_TREND: daily_totals,
         KPI_SUMMARY: kpi_summary,
     }[name]
     return stamp(summarize(silver), "updated_at", run_time)

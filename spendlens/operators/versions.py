@@ -21,13 +21,16 @@ FIGURES = ("spend", "impressions", "clicks", "conversions")
 _NO_DAY = 2**32
 
 
-def _rank(columns: Sequence[str], *also_by: str, day: str = "date") -> Column:
+def _rank(
+    columns: Sequence[str], *also_by: str, day: str = "date", then_by: str | None = None
+) -> Column:
     """Number each ad-day's rows from its current version downwards."""
     order = [
         F.asc_nulls_last(name) if name in LABELS else F.desc_nulls_last(name)
         for name in PRECEDENCE
         if name in columns
     ]
+    order += [then_by] if then_by else []
     # The day leads because ids share long prefixes and so are slow to tell apart in a sort.
     return F.row_number().over(Window.partitionBy(day, "ad_id", *also_by).orderBy(*order))
 
@@ -36,14 +39,15 @@ def _keep_first(records: DataFrame, rank: Column) -> DataFrame:
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_versions(records: DataFrame) -> DataFrame:
+def current_versions(records: DataFrame, then_by: str | None = None) -> DataFrame:
     """One row per ad and day, null dates being equal.
 
     Records without `ingested_at`, such as one pull, count as equally recent. Spark keeps only
     the best row of each ad-day in each input task before it shuffles, so an ad-day that was
-    delivered a billion times costs no more to shuffle than any other.
+    delivered a billion times costs no more to shuffle than any other. Of equal versions, the one
+    that is lowest in the column `then_by` is kept.
     """
-    return _keep_first(records, _rank(records.columns))
+    return _keep_first(records, _rank(records.columns, then_by=then_by))
 
 
 def current_values(bronze: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -7,29 +7,36 @@ from spendlens.sources.warehouse import Warehouse
 
 _DAILY_WASTE_SHARE = """
 WITH waste AS (
-  SELECT date,
-         count(*) AS flagged_ads,
-         sum(CAST(spend AS DECIMAL(37, 18))) AS spend,
-         sum(CAST(spend AS DECIMAL(37, 18))) FILTER (WHERE status = 'PAUSED') AS paused_spend
+  SELECT date, count(*) AS flagged_ads, {spend} AS spend, {paused_spend} AS paused_spend
   FROM IDENTIFIER(:flagged)
   GROUP BY date
 ), days AS (
   SELECT trend.date,
          trend.daily_spend,
          coalesce(waste.flagged_ads, 0) AS flagged_ads,
-         CAST(round(coalesce(waste.spend, 0), 2) AS DOUBLE) AS wasted_spend,
-         CAST(round(coalesce(waste.paused_spend, 0), 2) AS DOUBLE) AS paused_wasted_spend
+         coalesce(waste.spend, 0) AS wasted_spend,
+         coalesce(waste.paused_spend, 0) AS paused_wasted_spend
   FROM IDENTIFIER(:trend) AS trend
   LEFT JOIN waste ON trend.date <=> waste.date
 )
 SELECT *, try_divide(wasted_spend, daily_spend) AS wasted_share FROM days
 """
 
+# The exact total of positive amounts in cents, or their plain sum where decimals end.
+_MONEY_SUM = """
+CASE WHEN sum({0}) < 9e18 THEN CAST(round(try_sum(try_cast({0} AS DECIMAL(37, 18))), 2) AS DOUBLE)
+     ELSE sum({0}) END
+"""
+
 
 def daily_waste_share(warehouse: Warehouse) -> DataFrame:
     """Each day's wasted spend, the part of it on paused ads, and its share of the day's spend."""
+    statement = _DAILY_WASTE_SHARE.format(
+        spend=_MONEY_SUM.format("spend"),
+        paused_spend=_MONEY_SUM.format("if(status = 'PAUSED', spend, 0)"),
+    )
     tables = {
-        "trend": warehouse.sql_name(DAILY_TREND),
-        "flagged": warehouse.sql_name(NON_PERFORMING_ADS),
+        "trend": warehouse.own_sql_name(DAILY_TREND),
+        "flagged": warehouse.own_sql_name(NON_PERFORMING_ADS),
     }
-    return warehouse.spark.sql(_DAILY_WASTE_SHARE, args=tables)
+    return warehouse.spark.sql(statement, args=tables)

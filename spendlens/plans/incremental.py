@@ -1,44 +1,43 @@
 """Keeping stored tables current between full refreshes.
 
-These jobs need silver stored by date (`publish_silver(..., by_date=True)`). They rewrite only the
-days that occur in the pull. A job that was cut off at any point is finished by running it again,
-and running a finished one again changes nothing.
+These jobs need silver stored by date (`publish_silver(..., by_date=True)`). They read and rewrite
+only those of its days that occur in the pull. A job that was cut off at any point is finished by
+running it again, and running a finished one again changes nothing.
+
+If a pull's records have an `ingested_at`, the latest version of each ad-day counts.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
+from spendlens.operators import reports
 from spendlens.operators.changes import apply_pull, touched_campaign_groups
 from spendlens.operators.cleaning import build_silver, stamp
-from spendlens.operators.joins import join_on
+from spendlens.operators.joins import MAX_BROADCAST_KEYS, join_on, prefiltered
 from spendlens.operators.partitions import clustered, outside_partitions, partition_values
 from spendlens.operators.reports import (
     CAMPAIGN_GROUP,
-    CAMPAIGN_SUMMARY,
+    DAILY_TREND,
     KPI_SUMMARY,
+    NON_PERFORMING_ADS,
     REPORTS,
-    build_report,
-    campaign_summary,
 )
-from spendlens.plans.stages import SILVER, publish_side_by_side
-from spendlens.session import checkpoint
-from spendlens.sources.partitioned import PartitionedTable
-from spendlens.sources.records import conform
+from spendlens.operators.subtotals import roll_up
+from spendlens.plans.stages import CAMPAIGN_DAYS, SILVER, campaign_day_sums
+from spendlens.session import side_by_side
+from spendlens.sources.partitioned import PartitionedTable, Staged
+from spendlens.sources.records import build_bronze
 from spendlens.sources.warehouse import Warehouse
 
-# One 8-byte hash is broadcast per touched group, up to this many.
-MAX_BROADCAST_GROUPS = 2_000_000
-
 
 def merge_pull(
     warehouse: Warehouse, pull: DataFrame, merge_time: datetime, rule: WasteRule = DEFAULT_RULE
 ) -> list[date | None]:
     """Apply a pull's inserts, updates and deletes to stored silver; returns the days rewritten."""
-    pull = conform(pull)
+    pull = build_bronze(pull, merge_time)
     silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
     silver.rewrite(days, apply_pull(silver.read(days), pull, merge_time, rule))
     return days
@@ -48,58 +47,88 @@ def backfill_days(
     warehouse: Warehouse, pull: DataFrame, run_time: datetime, rule: WasteRule = DEFAULT_RULE
 ) -> list[date | None]:
     """Rebuild every day that occurs in the pull from the pull alone; returns those days."""
-    pull = conform(pull)
+    pull = build_bronze(pull, run_time)
     silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
     silver.replace(days, clustered(build_silver(pull, run_time, rule)))
     return days
 
 
-def _summarize_groups(silver: DataFrame, groups: DataFrame, broadcast_limit: int) -> DataFrame:
-    """The campaign report's rows for `groups`, without shuffling silver rows by campaign.
-
-    Few groups are picked out while scanning. Beyond the limit, all groups are summed, which
-    happens before the shuffle, and the unwanted sums are dropped afterwards.
-    """
-    if groups.count() <= broadcast_limit:
-        group_hash = F.xxhash64(*CAMPAIGN_GROUP)
-        hashes = F.broadcast(groups.select(group_hash.alias("_touched")))
-        silver = silver.join(hashes, group_hash == F.col("_touched"), "left_semi")
-    return join_on(campaign_summary(silver), groups, CAMPAIGN_GROUP)
-
-
 def merge_pull_and_reports(
     warehouse: Warehouse,
     pull: DataFrame,
     merge_time: datetime,
     rule: WasteRule = DEFAULT_RULE,
     names: Sequence[str] = REPORTS,
-    broadcast_limit: int = MAX_BROADCAST_GROUPS,
+    broadcast_limit: int = MAX_BROADCAST_KEYS,
 ) -> list[date | None]:
     """`merge_pull`, also refreshing the parts of the stored reports that the pull touches.
 
     Those are its campaign groups, its days, and the one overall row. All other report rows are
-    carried over with their old stamp. A report that is missing is built whole.
+    carried over with their old stamp. A report that is missing is built whole. The reports must be
+    current to begin with, so publish them after any job that changes silver alone.
 
-    The reports are written first. Only unmerged silver shows which groups lose a row, so with the
-    other order a rerun after a crash between the writes would leave those groups stale.
+    The merged days are saved first, together with the groups that they touch. Everything else is
+    derived from that copy, so the next merge can finish one that was cut off.
     """
-    pull = conform(pull)
-    silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
-    stored_days = silver.read(days)
-    merged_days = checkpoint(apply_pull(stored_days, pull, merge_time, rule))
-    merged = silver.read().where(outside_partitions(days)).unionByName(merged_days)
-
-    def updated(name: str) -> DataFrame:
-        if name == KPI_SUMMARY or not warehouse.exists(name):
-            return build_report(name, merged, merge_time)
-        if name == CAMPAIGN_SUMMARY:
-            touched = checkpoint(touched_campaign_groups(stored_days, pull))
-            refreshed = _summarize_groups(merged, touched, broadcast_limit)
-            carried_over = join_on(warehouse.read(name), touched, CAMPAIGN_GROUP, "left_anti")
-            return carried_over.unionByName(stamp(refreshed, "updated_at", merge_time))
-        carried_over = warehouse.read(name).where(outside_partitions(days))
-        return carried_over.unionByName(build_report(name, merged_days, merge_time))
-
-    publish_side_by_side(warehouse, names, updated)
-    silver.rewrite(days, merged_days)
+    silver = PartitionedTable(warehouse, SILVER)
+
+    def finish(staged: Staged) -> None:
+        def update_summary(name: str) -> None:
+            warehouse.publish(name, _summary(warehouse, name, staged, merge_time, broadcast_limit))
+
+        by_date = {CAMPAIGN_DAYS} | ({NON_PERFORMING_ADS} & set(names))
+        side_by_side(warehouse.spark, lambda name: _update_days(silver, name, staged), by_date)
+        side_by_side(warehouse.spark, update_summary, set(names) - by_date)
+        silver.swap_in(staged)
+
+    if unfinished := silver.staged():
+        finish(unfinished)
+    pull = build_bronze(pull, merge_time)
+    days = partition_values(pull)
+    stored = silver.read(days)
+    merged = clustered(apply_pull(stored, pull, merge_time, rule))
+    finish(silver.stage(days, merged, notes=touched_campaign_groups(stored, pull)))
     return days
+
+
+def _update_days(silver: PartitionedTable, name: str, staged: Staged) -> None:
+    """Replace the merged days of a table that is derived from silver day by day."""
+
+    def derive(rows: DataFrame) -> DataFrame:
+        if name == CAMPAIGN_DAYS:
+            return campaign_day_sums(rows)
+        return reports.build_report(name, rows)
+
+    table, rows = PartitionedTable(silver.warehouse, name), derive(staged.rows)
+    if table.can_hold(rows):
+        table.replace(staged.values, clustered(rows))
+    else:
+        other_days = silver.read().where(outside_partitions(staged.values))
+        table.publish(rows.unionByName(derive(other_days)))
+
+
+def _summary(
+    warehouse: Warehouse, name: str, staged: Staged, merge_time: datetime, broadcast_limit: int
+) -> DataFrame:
+    """A summary report, with the rows that the merge touches rolled up anew from the subtotals."""
+    day_sums = PartitionedTable(warehouse, CAMPAIGN_DAYS)
+
+    def summarize(sums: DataFrame) -> DataFrame:
+        if name == KPI_SUMMARY:
+            rows = reports.overall_figures(sums)
+        elif name == DAILY_TREND:
+            rows = roll_up(sums, "date").select("date", *reports.daily_figures())
+        else:
+            groups = roll_up(sums, *CAMPAIGN_GROUP)
+            rows = groups.select(*CAMPAIGN_GROUP, *reports.campaign_figures())
+        return stamp(rows, "updated_at", merge_time)
+
+    if name == KPI_SUMMARY or not warehouse.exists(name):
+        return summarize(day_sums.read())
+    if name == DAILY_TREND:
+        carried_over = warehouse.read(name).where(outside_partitions(staged.values))
+        return carried_over.unionByName(summarize(day_sums.read(staged.values)))
+    touched = staged.notes.select(*CAMPAIGN_GROUP)
+    sums = prefiltered(day_sums.read(), touched, CAMPAIGN_GROUP, touched.count(), broadcast_limit)
+    carried_over = join_on(warehouse.read(name), touched, CAMPAIGN_GROUP, "left_anti")
+    return carried_over.unionByName(join_on(summarize(sums), touched, CAMPAIGN_GROUP))

@@ -4,8 +4,7 @@ A job that writes two results from the same lines keeps them cached, to parse on
 block that is lost with its executor is simply parsed again.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -17,24 +16,20 @@ from spendlens.functions.exact import or_zero
 from spendlens.operators.joins import join_on
 from spendlens.plans.refresh import refresh
 from spendlens.plans.stages import BRONZE, Counts, publish_bronze, reported
+from spendlens.session import cached
 from spendlens.sources import exports
 from spendlens.sources.exports import EXPORT_FILE, Repairs
 from spendlens.sources.repairs import STANDARD_REPAIRS
-from spendlens.sources.warehouse import Warehouse
+from spendlens.sources.warehouse import Warehouse, observed
 
 QUARANTINE = "export_quarantine"
 RECOVERED = "recovered_ads"
 FILE_VERDICTS = "export_files"
 
 
-@contextmanager
-def cached_lines(parsed: DataFrame) -> Iterator[DataFrame]:
+def cached_lines(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
     """The parsed lines, cached for the length of the block; only rejected ones keep their text."""
-    lines = parsed.withColumn("raw_line", F.when(exports.is_rejected(), F.col("raw_line"))).cache()
-    try:
-        yield lines
-    finally:
-        lines.unpersist()
+    return cached(parsed.withColumn("raw_line", F.when(exports.is_rejected(), F.col("raw_line"))))
 
 
 def publish_quarantine(warehouse: Warehouse, parsed: DataFrame) -> Counts:
@@ -62,10 +57,13 @@ def recover_quarantined(warehouse: Warehouse, repairs: Repairs = STANDARD_REPAIR
 def ingest_lines(warehouse: Warehouse, parsed: DataFrame, run_time: datetime) -> Counts:
     """Publish the accepted lines as bronze, landed at `run_time`, and quarantine the rejected."""
     with cached_lines(parsed) as lines:
-        counts = publish_quarantine(warehouse, lines)
+        is_skipped = F.col("verdict") == exports.SKIPPED
+        counted, seen = observed(lines, {"skipped": F.count_if(is_skipped)})
+        counts = publish_quarantine(warehouse, counted)
         records = exports.accepted_records(lines).drop("ingested_at")
         counts.update(publish_bronze(warehouse, records, run_time))
-        skipped = lines.where(F.col("verdict") == exports.SKIPPED).count()
+        # Spark drops the observation from a plan whose input turns out to be empty.
+        skipped = seen.get["skipped"] if any(counts.values()) else lines.count()
     return reported("ingest", **counts, skipped_lines=skipped)
 
 

@@ -5,13 +5,14 @@ reader then finds there. To publish into tables of your own, call the jobs thems
 command line.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import money_sum
-from spendlens.operators import cleaning, reports, versions
+from spendlens.operators import changes, cleaning, reports, versions
+from spendlens.operators.partitions import in_partitions
 from spendlens.operators.reports import (
     CAMPAIGN_SUMMARY,
     DAILY_TREND,
@@ -19,14 +20,13 @@ from spendlens.operators.reports import (
     NON_PERFORMING_ADS,
     REPORTS,
 )
-from spendlens.plans import drill, incremental, ingest, stages
+from spendlens.plans import drill, incremental, ingest, retention, stages, star_schema
 from spendlens.plans.catalog_reports import daily_waste_share
 from spendlens.plans.refresh import refresh
 from spendlens.plans.stages import BRONZE, SILVER
 from spendlens.schema import FLAG, SILVER_COLUMNS
 from spendlens.sources import deliveries, exports
-from spendlens.sources.deliveries import MERGE_TIME, RUN_TIME
-from spendlens.sources.partitioned import in_partitions
+from spendlens.sources.deliveries import MERGE_TIME, RETENTION_DATE, RUN_TIME
 from spendlens.sources.records import combine_into_bronze
 from spendlens.sources.warehouse import Warehouse
 
@@ -250,3 +250,37 @@ def date_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
             money_sum("spend").alias("spend"),
         )
     )
+
+
+def window_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RETENTION_DATE,
+    window_days: int = 90,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Keep the six tables to a rolling window, archiving older records; returns control totals."""
+    warehouse = Warehouse.scratch(spark)
+    counts = refresh(warehouse, _history_and_pull(spark, data_dir, run_time), run_time)
+    retention.apply_retention(warehouse, run_date, run_time, window_days)
+
+    names = [retention.ARCHIVE, *stages.TABLES]
+    before = [counts.get(f"{name}_rows", 0) for name in (names[0], "bronze", "silver", *REPORTS)]
+    rows_before = F.map_from_arrays(F.lit(names), F.lit(before))[F.col("table_name")].cast("long")
+    totals = stages.control_totals(warehouse, names, ["impressions"], with_dates=True)
+    return totals.select("table_name", rows_before.alias("rows_before"), *totals.columns[1:])
+
+
+def star_schema_publish(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    merge_time: datetime = MERGE_TIME,
+) -> DataFrame:
+    """Publish silver as facts and dimensions, whose keys stay stable when a pull is merged."""
+    warehouse = _with_silver(spark, data_dir, run_time)
+    star_schema.publish_star_schema(warehouse)
+    pull = deliveries.pull(spark, data_dir)
+    warehouse.publish(SILVER, changes.apply_pull(warehouse.read(SILVER), pull, merge_time))
+    star_schema.publish_star_schema(warehouse)
+    return star_schema.read_star_schema(warehouse)

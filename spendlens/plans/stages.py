@@ -1,26 +1,28 @@
 """The three stages of a refresh. Each can run alone, be repeated, and reports its row counts."""
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import finite_or_null, money_sum
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import build_silver
-from spendlens.operators.reports import REPORTED_COUNTERS, REPORTS, build_report
+from spendlens.operators.reports import CAMPAIGN_GROUP, NON_PERFORMING_ADS, REPORTS, build_report
+from spendlens.operators.subtotals import REPORTED_COUNTERS, subtotals
 from spendlens.schema import FLAG
+from spendlens.session import side_by_side
 from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import build_bronze
-from spendlens.sources.warehouse import Warehouse
+from spendlens.sources.warehouse import Warehouse, observed
 
 BRONZE = "bronze_ads"
 SILVER = "silver_ads"
+CAMPAIGN_DAYS = "campaign_day_sums"
 TABLES = (BRONZE, SILVER, *REPORTS)
 
 Counts = dict[str, int]
@@ -52,57 +54,77 @@ def publish_silver(
     `by_date` stores one folder per reporting day. That costs a second shuffle now, and lets
     merges and backfills rewrite only the days they touch.
     """
-    silver = build_silver(bronze, run_time, rule)
+    counted, read = observed(bronze, {})
+    silver = build_silver(counted, run_time, rule)
     if by_date:
         written = PartitionedTable(warehouse, SILVER).publish(silver, flagged=F.count_if(FLAG))
     else:
         written = warehouse.publish(SILVER, silver, flagged=F.count_if(FLAG))
     return reported(
         "silver",
-        bronze_rows=bronze.count(),
+        # Spark drops the observation from a plan that turns out to give no rows.
+        bronze_rows=read.get["rows"] if written["rows"] else bronze.count(),
         silver_rows=written["rows"],
         flagged_rows=written["flagged"],
     )
 
 
-def publish_side_by_side(
-    warehouse: Warehouse, names: Sequence[str], build: Callable[[str], DataFrame]
-) -> Counts:
-    """Publish independent tables at once, so that one job's last tasks leave no cores idle."""
-
-    def publish(name: str) -> int:
-        return warehouse.publish(name, build(name))["rows"]
-
-    # Each job gets its own copy of the caller's job group and other thread-local properties.
-    with ThreadPoolExecutor() as pool:
-        jobs = {
-            name: pool.submit(inheritable_thread_target(warehouse.spark)(publish), name)
-            for name in names
-        }
-        return {f"{name}_rows": job.result() for name, job in jobs.items()}
+def campaign_day_sums(silver: DataFrame) -> DataFrame:
+    """The subtotals from which a merge brings the three summary reports up to date."""
+    return subtotals(silver, *CAMPAIGN_GROUP, "date")
 
 
 def publish_reports(
-    warehouse: Warehouse, run_time: datetime, names: Sequence[str] = REPORTS
+    warehouse: Warehouse,
+    run_time: datetime,
+    names: Sequence[str] = REPORTS,
+    where: Column | str = "true",
 ) -> Counts:
-    """Publish gold reports, all from the same stored silver snapshot."""
-    silver = warehouse.read(SILVER)
-    counts = publish_side_by_side(warehouse, names, lambda n: build_report(n, silver, run_time))
-    return reported("gold", silver_rows=silver.count(), **counts)
+    """Publish gold reports, all from the same stored silver snapshot or its rows `where` says.
+
+    If silver is stored by date, so is the non-performing list, and `campaign_day_sums` is stored
+    beside the reports. A merge then has to read and write only the days it touches.
+    """
+    silver = warehouse.read(SILVER).where(where)
+    by_date = PartitionedTable(warehouse, SILVER).has_layout()
+
+    def publish(name: str) -> dict[str, Any]:
+        if name == CAMPAIGN_DAYS:
+            return PartitionedTable(warehouse, name).publish(campaign_day_sums(silver))
+        rows = build_report(name, silver, run_time)
+        if by_date and name == NON_PERFORMING_ADS:
+            return PartitionedTable(warehouse, name).publish(rows)
+        counted = {"silver_rows": F.sum("total_ads")} if "total_ads" in rows.columns else {}
+        return warehouse.publish(name, rows, **counted)
+
+    written = side_by_side(warehouse.spark, publish, [*names, *[CAMPAIGN_DAYS] * by_date])
+    totals = [found["silver_rows"] or 0 for found in written.values() if "silver_rows" in found]
+    counts = {f"{name}_rows": written[name]["rows"] for name in names}
+    return reported("gold", silver_rows=totals[0] if totals else silver.count(), **counts)
 
 
 def control_totals(
-    warehouse: Warehouse, names: Sequence[str], counters: Sequence[str] = REPORTED_COUNTERS
+    warehouse: Warehouse,
+    names: Sequence[str],
+    counters: Sequence[str] = REPORTED_COUNTERS,
+    with_dates: bool = False,
 ) -> DataFrame:
-    """Row count, spend and counter sums of registered tables, to reconcile one with another."""
+    """Row count, spend and counter sums of registered tables, to reconcile one with another.
+
+    `with_dates` adds each table's first and last date, which are null if it has none.
+    """
     totals = [
         F.count("*").alias("row_count"),
         money_sum(finite_or_null("spend")).alias("spend"),
         *(F.sum(counter).alias(counter) for counter in counters),
     ]
+    if with_dates:
+        totals += [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
 
     def measure(name: str) -> DataFrame:
         table = warehouse.read(name)
+        if "date" not in table.columns:
+            table = table.withColumn("date", F.lit(None).cast("date"))
         plain_names = [c.removeprefix("total_").removeprefix("daily_") for c in table.columns]
         return table.toDF(*plain_names).agg(F.lit(name).alias("table_name"), *totals)
 

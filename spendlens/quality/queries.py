@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.versions import current_values
 from spendlens.quality import audit, consistency, profile, reconciliation, spellings, timeliness
+from spendlens.quality.drift import schema_drift
 from spendlens.sources import deliveries, exports
 
 
@@ -35,13 +36,18 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.disagreements(exported, deliveries.landed(spark, data_dir))
 
 
+def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types that JSON exports really carry, and since when."""
+    return schema_drift(deliveries.json_lines(spark, data_dir))
+
+
 def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files that were sent again under another name, each with its original."""
     return reconciliation.resent_files(deliveries.export_lines(spark, data_dir))
 
 
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's load against the week before, to show loads that failed or ran twice."""
+    """Every day's load against the last seven, to show loads that failed or ran twice."""
     return timeliness.load_volume(deliveries.landed(spark, data_dir))
 
 

@@ -1,52 +1,51 @@
 """Comparing deliveries with one another."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import or_zero
 from spendlens.operators.joins import join_on
-from spendlens.operators.versions import FIGURES, version_figures
-from spendlens.schema import AD_DAY
+from spendlens.operators.versions import current_versions
+from spendlens.schema import AD_DAY, LABELS, RECORD_COLUMNS
+from spendlens.session import checkpoint
 from spendlens.sources.exports import EXPORT_FILE
 
+_COMPARED = [name for name in RECORD_COLUMNS if name not in AD_DAY]
+
 
 def disagreements(exported: DataFrame, landed: DataFrame) -> DataFrame:
     """The ad-days on which two sets of bronze rows disagree, for the ads that were `exported`.
 
-    Current versions are compared in their main figures, null counting as 0. The `finding` is
-    `not_landed`, `not_exported` or `differs`. In the last case `differing_figures` names them,
-    and `export_is_newer` tells which side would win if both were loaded.
+    Current versions are compared in every column. A null number counts as 0, and a null text as
+    empty, since CSV cannot tell these apart. The `finding` is `not_landed`, `not_exported` or
+    `differs`. In the last case `differing_columns` names them, and `export_is_newer` tells whether
+    the export landed later.
     """
-    versions = exported.select(*AD_DAY, version_figures().alias("exported")).unionByName(
-        landed.select(*AD_DAY, version_figures().alias("landed")), allowMissingColumns=True
-    )
-    export, landing = F.col("exported"), F.col("landed")
-    is_in_both = export.isNotNull() & landing.isNotNull()
-    differing = [F.when(or_zero(export[name]) != or_zero(landing[name]), name) for name in FIGURES]
+    exports = checkpoint(current_versions(exported))
+    landings = current_versions(landed.join(exports.select("ad_id").distinct(), "ad_id", "semi"))
+
+    def differs(name: str) -> Column:
+        blank = F.lit("" if name in LABELS else 0)
+        return F.coalesce(f"export.{name}", blank) != F.coalesce(f"landing.{name}", blank)
+
     finding = (
-        F.when(landing.isNull(), "not_landed")
-        .when(export.isNull(), "not_exported")
-        .when(F.col("differing_figures") != "", "differs")
+        F.when(F.isnull("landing.ad_id"), "not_landed")
+        .when(F.isnull("export.ad_id"), "not_exported")
+        .otherwise("differs")
     )
-    ad_days = (
-        versions.groupBy("date", "ad_id")
-        .agg(F.max(export).alias("exported"), F.max(landing).alias("landed"))
-        .withColumn("differing_figures", F.when(is_in_both, F.concat_ws(",", *differing)))
+    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in _COMPARED))
+    same_ad_day = [F.col(f"export.{key}").eqNullSafe(F.col(f"landing.{key}")) for key in AD_DAY]
+    return (
+        exports.alias("export")
+        .join(landings.alias("landing"), same_ad_day, "full")
         .select(
-            *AD_DAY,
+            *(F.coalesce(f"export.{key}", f"landing.{key}").alias(key) for key in AD_DAY),
             finding.alias("finding"),
-            "differing_figures",
-            export["spend"].alias("exported_spend"),
-            landing["spend"].alias("landed_spend"),
-            (export["ingested_at"] > landing["ingested_at"]).alias("export_is_newer"),
+            F.when(finding == "differs", differing).alias("differing_columns"),
+            F.col("export.spend").alias("exported_spend"),
+            F.col("landing.spend").alias("landed_spend"),
+            (F.col("export.ingested_at") > F.col("landing.ingested_at")).alias("export_is_newer"),
         )
-    )
-    # An ad has one row per day by now, so a window over it is small.
-    has_exports = F.bool_or(~F.col("finding").eqNullSafe("not_exported"))
-    return (
-        ad_days.withColumn("has_exports", has_exports.over(Window.partitionBy("ad_id")))
-        .where(F.col("has_exports") & F.isnotnull("finding"))
-        .drop("has_exports")
+        .where(~F.col("differing_columns").eqNullSafe(""))
     )
 
 
@@ -62,11 +61,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     before the shuffle: no text is moved, and each copy is paired with the first original only.
     """
     content = ["source_format", "line_count", "first_sum", "second_sum"]
-    files = lines.groupBy(*EXPORT_FILE).agg(
-        F.min("received_at").alias("received_at"),
-        F.count("*").alias("line_count"),
-        _line_hash_sum(1).alias("first_sum"),
-        _line_hash_sum(2).alias("second_sum"),
+    files = checkpoint(
+        lines.groupBy(*EXPORT_FILE).agg(
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("line_count"),
+            _line_hash_sum(1).alias("first_sum"),
+            _line_hash_sum(2).alias("second_sum"),
+        )
     )
     originals = files.groupBy(*content).agg(
         F.min(F.struct("received_at", "file_name")).alias("original")

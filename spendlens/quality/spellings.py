@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.votes import most_frequent
+from spendlens.session import checkpoint
 
 FREE_TEXT_LABELS = ("campaign_name", "ad_set_name", "ad_name", "objective", "status")
 
@@ -16,13 +17,12 @@ def stray_spellings(records: DataFrame, labels: Sequence[str] = FREE_TEXT_LABELS
     Spellings belong together if they differ only in case, in outer spaces or in Unicode form.
     That comparison is costly, so it is made on the distinct spellings rather than on the rows.
     """
-    spellings = (
+    spellings = checkpoint(
         records.unpivot([], list(labels), "label", "spelling")
         .dropna()
         .groupBy("label", "spelling")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("meaning", F.collate(F.trim("spelling"), "UNICODE_CI"))
-    )
+    ).withColumn("meaning", F.collate(F.trim("spelling"), "UNICODE_CI"))
     usual = spellings.groupBy("label", "meaning").agg(
         most_frequent("spelling", "row_count").alias("usual_spelling"),
         F.max("row_count").alias("usual_row_count"),

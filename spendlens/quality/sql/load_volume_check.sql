@@ -8,12 +8,18 @@ WITH landings AS (
   FROM calendar
   LEFT JOIN landings ON calendar.load_day = landings.load_day
   GROUP BY calendar.load_day
+), compared AS (
+  SELECT load_day, row_count,
+         (SELECT if(count(*) >= 3, median(row_count), NULL)
+          FROM (FROM days AS earlier
+                WHERE earlier.load_day < days.load_day AND earlier.row_count > 0
+                ORDER BY earlier.load_day DESC LIMIT 7)) AS usual_rows
+  FROM days
 )
-SELECT load_day, row_count,
-       median(row_count) OVER (ORDER BY load_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
-         AS usual_rows,
+SELECT *,
        CASE WHEN row_count = 0 THEN 'missing'
+            WHEN usual_rows IS NULL THEN 'unknown'
             WHEN row_count * 1.5 < usual_rows THEN 'low'
             WHEN row_count > usual_rows * 1.5 THEN 'high'
             ELSE 'normal' END AS verdict
-FROM days
+FROM compared

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.clock import utc_day
-from spendlens.functions.exact import EXACT, dollars, exact_sum, finite_or_null, or_zero
+from spendlens.functions.exact import dollars, exact_sum, finite_or_null, minus, or_zero
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import dated, would_be_flagged
 from spendlens.operators.versions import FIGURES, version_figures
@@ -23,28 +23,33 @@ def reporting_gaps(bronze: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_days") > 0)
 
 
-def load_volume(bronze: DataFrame, look_back_days: int = 7, factor: float = 1.5) -> DataFrame:
-    """The rows landed on every UTC day since the first load, against the median of the days before.
+def load_volume(
+    bronze: DataFrame, look_back_loads: int = 7, min_loads: int = 3, factor: float = 1.5
+) -> DataFrame:
+    """The rows landed on every UTC day since the first load, against the usual number.
 
-    The `verdict` is `missing` without any row, `low` or `high` when the count is off by more than
-    `factor`, and otherwise `normal`.
+    That is the median of the last `look_back_loads` earlier days with a load, so an outage does not
+    lower it. The `verdict` is `missing` without any row, `unknown` until there are `min_loads` such
+    days, `low` or `high` when the count is off by more than `factor`, and otherwise `normal`.
     """
     loads = bronze.groupBy(utc_day("ingested_at").alias("day")).agg(F.count("*").alias("rows"))
     # One row per calendar day is left, so these windows need no partitions.
-    next_load = F.lead("day").over(Window.orderBy("day"))
-    look_back = Window.orderBy("load_day").rowsBetween(-look_back_days, -1)
+    in_order = Window.orderBy("day")
+    look_back = in_order.rowsBetween(-look_back_loads, -1)
+    has_history = F.count("*").over(look_back) >= min_loads
     rows, usual = F.col("row_count"), F.col("usual_rows")
     verdict = (
         F.when(rows == 0, "missing")
+        .when(usual.isNull(), "unknown")
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
         .otherwise("normal")
     )
     return (
-        loads.withColumn("until", F.coalesce(F.date_sub(next_load, 1), "day"))
+        loads.withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day"))
+        .withColumn("usual_rows", F.when(has_history, F.percentile("rows", 0.5).over(look_back)))
         .withColumn("load_day", F.explode(F.sequence("day", "until")))
         .withColumn("row_count", or_zero(F.when(F.col("load_day") == F.col("day"), F.col("rows"))))
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(look_back))
         .select("load_day", "row_count", "usual_rows", verdict.alias("verdict"))
     )
 
@@ -68,7 +73,7 @@ def restatement_by_lag(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> Dat
     )
 
     def spend(version: Column) -> Column:
-        return or_zero(exact_sum(finite_or_null(version["spend"]))).cast(EXACT)
+        return exact_sum(finite_or_null(version["spend"]))
 
     def conversions(version: Column) -> Column:
         return or_zero(F.sum(version["conversions"]))
@@ -76,7 +81,7 @@ def restatement_by_lag(bronze: DataFrame, rule: WasteRule = DEFAULT_RULE) -> Dat
     return judged.groupBy("lag_days").agg(
         F.count("*").alias("ad_day_count"),
         F.count_if("is_restated").alias("restated"),
-        dollars(spend(current) - spend(first)).alias("spend_change"),
+        dollars(minus(spend(current), spend(first))).alias("spend_change"),
         (conversions(current) - conversions(first)).alias("conversions_change"),
         F.count_if(F.col("is_flagged") & ~F.col("was_flagged")).alias("flags_raised"),
         F.count_if(F.col("was_flagged") & ~F.col("is_flagged")).alias("flags_cleared"),

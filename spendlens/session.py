@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,3 +59,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, cached for the length of the block. A lost executor's share is computed again."""
+    try:
+        yield rows.cache()
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[str], Any], names: Iterable[str]
+) -> dict[str, Any]:
+    """Run `job` for all `names` at once, so that one job's last tasks leave no cores idle."""
+    # Each job gets its own copy of the caller's job group and other thread-local properties.
+    with ThreadPoolExecutor() as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        return {name: started.result() for name, started in jobs.items()}

@@ -1,16 +1,17 @@
 """A folder of deliveries, which is what every ready-made query reads.
 
-| Table           | Holds                                                  |
-| --------------- | ------------------------------------------------------ |
-| `ad_days`       | every record landed so far, with `ingested_at`         |
-| `ad_pull`       | the newest daily pull, which restates the last days    |
-| `ad_csv_lines`  | CSV exports, one row per line of text                  |
-| `ad_json_lines` | JSON-lines exports, one row per line of text           |
+| Table              | Holds                                               |
+| ------------------ | --------------------------------------------------- |
+| `ad_days`          | every record landed so far, with `ingested_at`      |
+| `ad_pull`          | the newest daily pull, which restates the last days |
+| `ad_csv_lines`     | CSV exports, one row per line of text               |
+| `ad_json_lines`    | JSON-lines exports, one row per line of text        |
+| `campaign_budgets` | a ledger of monthly allotments, top-ups and cuts    |
 
 Each is a Parquet file or folder named `<table>.parquet`.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from spendlens.sources.records import read_records
 RUN_TIME = datetime(2025, 4, 2, 0, 30, tzinfo=UTC)
 MERGE_TIME = datetime(2025, 4, 2, 6, 30, tzinfo=UTC)
 
+# Their default dates: the last day reported, the last day with landings, and the day of expiry.
+REPORT_DATE = date(2025, 3, 31)
+LAST_LOAD_DATE = date(2025, 4, 1)
+RETENTION_DATE = date(2025, 4, 20)
+
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record landed so far, with all its versions."""
@@ -34,6 +40,11 @@ def pull(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, f"{data_dir}/ad_pull.parquet")
 
 
+def budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the budget ledger."""
+    return spark.read.parquet(f"{data_dir}/campaign_budgets.parquet")
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV exports."""
     return spark.read.parquet(f"{data_dir}/ad_csv_lines.parquet")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from spendlens.sources.json_text import without_nesting
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
@@ -155,6 +156,38 @@ def _json_value(value: Column, name: str, repairs: Repairs) -> tuple[Column, Col
     )
 
 
+def _read_objects(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """The lines with the declared values in `_envelope.record`, and whether each is one object.
+
+    Spark gives up on deep nesting, and on repeated keys inside a value. No column takes a nested
+    value, so a line that it refuses is read once more without these.
+    """
+
+    # Only a single value, with nothing after it, reads both as the member of an object and as
+    # the one element of an array.
+    def as_member(text: str) -> Column:
+        enclosed = F.concat(F.lit('{"record":'), text, F.lit("}"))
+        return F.from_json(enclosed, _JSON_ENVELOPE, _STRICT_JSON)
+
+    as_array = F.concat(F.lit("["), F.coalesce("_flat", "raw_line"), F.lit("]"))
+    is_refused = F.isnotnull("_envelope._corrupt_record")
+    second_try = F.when(F.isnotnull("_flat"), as_member("_flat")).otherwise(F.col("_envelope"))
+    read = (
+        lines.withColumn("_envelope", as_member("raw_line"))
+        .withColumn("_flat", F.when(is_refused, without_nesting(F.col("raw_line"))))
+        .withColumn("_envelope", second_try)
+    )
+    is_object = F.isnotnull("_envelope.record") & ~is_refused
+    return read, is_object & (F.json_array_length(as_array) == 1)
+
+
+def json_objects(lines: DataFrame) -> DataFrame:
+    """The lines that are exactly one JSON object, whatever its values."""
+    read, is_object = _read_objects(lines)
+    # Exploding instead of filtering keeps the parsing from being copied into a filter.
+    return read.select(*lines.columns, F.explode(F.when(is_object, F.lit([True])))).drop("col")
+
+
 def parse_json(lines: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
     """Parse lines of one JSON object each, keyed by the column names.
 
@@ -168,17 +201,12 @@ def parse_json(lines: DataFrame, repairs: Repairs = NO_REPAIRS) -> DataFrame:
         is_given = value.isNotNull() & ~F.is_variant_null(value)
         misfits.append(F.when(F.isnull(name), is_given).otherwise(~is_allowed))
 
-    # Only a single value, with nothing after it, reads both as the member of an object and as
-    # the one element of an array.
-    as_member = F.concat(F.lit('{"record":'), line, F.lit("}"))
-    as_array = F.concat(F.lit("["), line, F.lit("]"))
-    envelope = F.from_json(as_member, _JSON_ENVELOPE, _STRICT_JSON)
-    is_object = record.isNotNull() & F.isnull("_envelope._corrupt_record")
+    read, is_object = _read_objects(lines)
     return _judge(
-        lines.withColumn("_envelope", envelope).withColumns(typed),
+        read.withColumns(typed),
         "json",
         is_skipped=line == "",
-        is_well_formed=is_object & (F.json_array_length(as_array) == 1),
+        is_well_formed=is_object,
         misfits=misfits,
     )
 

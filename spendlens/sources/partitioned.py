@@ -2,15 +2,26 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from spendlens.operators.partitions import clustered, in_partitions, partition_values
 from spendlens.sources.warehouse import Warehouse, no_rows, observed, sql_text
 
+# The pending table holds the new rows, one marker for each partition named, and the caller's notes.
+_ROLE, _ROW, _MARKER, _NOTE = "pending_as", "row", "marker", "note"
+
+
+class Staged(NamedTuple):
+    """A change that is saved but not yet swapped in."""
+
+    values: list[Any]
+    rows: DataFrame
+    notes: DataFrame
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -37,7 +48,7 @@ class PartitionedTable:
         Only a change of columns or layout clears the folder before the new rows are computed.
         """
         rows = clustered(rows, self.column)
-        if self._can_hold(rows):
+        if self.can_hold(rows):
             measured = self.replace(partition_values(self.read(), self.column), rows, **measures)
         else:
             counted, observation = observed(rows, measures)
@@ -46,12 +57,13 @@ class PartitionedTable:
             self.warehouse.register(self.name, rows.schema, [self.column])
             measured = observation.get
         if self.warehouse.exists(self._pending):
-            self.warehouse.truncate(self._pending, rows.schema)
+            self._clear_pending()
         return measured
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to their partitions as new files."""
-        self._aligned(clustered(rows, self.column)).write.insertInto(self._sql_name)
+    def append(self, rows: DataFrame, *order: str) -> None:
+        """Add `rows` to their partitions as new files, which are sorted by `order`."""
+        arranged = clustered(rows, self.column).sortWithinPartitions(self.column, *order)
+        self._aligned(arranged).write.insertInto(self._sql_name)
 
     def replace(
         self, values: Collection[Any], rows: DataFrame, **measures: Column
@@ -78,16 +90,59 @@ class PartitionedTable:
         Spark swaps a partition by deleting its folder and then renaming the new one. The rows are
         therefore saved in a table of their own first, from which `recover` can finish the work.
         """
-        self.warehouse.publish(self._pending, self._aligned(clustered(rows, self.column)))
-        self._swap_in_pending(values)
+        self.swap_in(self.stage(values, clustered(rows, self.column)))
 
     def recover(self) -> "PartitionedTable":
         """Finish a `rewrite` that was cut off. Call this before reading the rows for another."""
-        warehouse = self.warehouse
-        if warehouse.exists(self._pending) and not warehouse.read(self._pending).isEmpty():
-            self._swap_in_pending(())
+        if staged := self.staged():
+            self.swap_in(staged)
         return self
 
+    def stage(
+        self, values: Collection[Any], rows: DataFrame, notes: DataFrame | None = None
+    ) -> Staged:
+        """The first half of `rewrite`: save the change, and leave the table as it is.
+
+        `notes` are rows with some of the table's columns. They are saved in the same write, for
+        whoever finishes the change.
+        """
+        texts = F.lit([None if value is None else str(value) for value in values])
+        named = texts.cast(ArrayType(rows.schema[self.column].dataType))
+        markers = self.warehouse.spark.tvf.explode(named).toDF(self.column)
+        pending = self._aligned(rows).withColumn(_ROLE, F.lit(_ROW))
+        for role, more in ((_MARKER, markers), (_NOTE, notes)):
+            if more is not None:
+                pending = pending.unionByName(more.withColumn(_ROLE, F.lit(role)), True)
+        self.warehouse.publish(self._pending, pending)
+        return self._read_staged(list(values))
+
+    def staged(self) -> Staged | None:
+        """The change that an interrupted job has left unfinished, if there is one."""
+        if not self.warehouse.exists(self._pending):
+            return None
+        markers = self.warehouse.read(self._pending).where(F.col(_ROLE) == _MARKER)
+        values = partition_values(markers, self.column)
+        return self._read_staged(values) if values else None
+
+    def swap_in(self, staged: Staged) -> None:
+        """The second half of `rewrite`."""
+        self.replace(staged.values, staged.rows)
+        self._clear_pending()
+
+    def has_layout(self) -> bool:
+        """Whether the registered table is partitioned by `column`, and is this warehouse's."""
+        # Under an entry made by someone else, an insert could overwrite all partitions.
+        is_partitioned = self.warehouse.partition_columns(self.name) == [self.column]
+        return is_partitioned and self.warehouse.owns(self.name)
+
+    def can_hold(self, rows: DataFrame) -> bool:
+        """Whether the table exists, with this layout and the columns of `rows`."""
+        return (
+            self.warehouse.exists(self.name)
+            and dict(self.read().dtypes) == dict(rows.dtypes)
+            and self.has_layout()
+        )
+
     @property
     def _sql_name(self) -> str:
         return self.warehouse.sql_name(self.name)
@@ -96,27 +151,19 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.name}_pending"
 
-    def _swap_in_pending(self, values: Collection[Any]) -> None:
+    def _read_staged(self, values: list[Any]) -> Staged:
         pending = self.warehouse.read(self._pending)
-        self.replace(values, pending)
-        self.warehouse.truncate(self._pending, pending.schema)
+        rows, notes = (pending.where(F.col(_ROLE) == role).drop(_ROLE) for role in (_ROW, _NOTE))
+        return Staged(values, rows, notes)
 
-    def _has_layout(self) -> bool:
-        # Under an entry made by someone else, an insert could overwrite all partitions.
-        is_partitioned = self.warehouse.partition_columns(self.name) == [self.column]
-        return is_partitioned and self.warehouse.owns(self.name)
-
-    def _can_hold(self, rows: DataFrame) -> bool:
-        return (
-            self.warehouse.exists(self.name)
-            and dict(self.read().dtypes) == dict(rows.dtypes)
-            and self._has_layout()
-        )
+    def _clear_pending(self) -> None:
+        columns = StructType().add(self.column, "string").add(_ROLE, "string")
+        self.warehouse.truncate(self._pending, columns)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, by which an insert matches them."""
-        columns = self.read().columns
-        if not self._has_layout():
+        columns = self.warehouse.spark.table(self.warehouse.own_sql_name(self.name)).columns
+        if self.warehouse.partition_columns(self.name) != [self.column]:
             raise ValueError(f"{self.name} is not partitioned by {self.column} in this warehouse")
         return rows.select(*columns)
 

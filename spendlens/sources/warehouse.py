@@ -31,6 +31,10 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def _spare(name: str) -> str:
+    return f"{name}_spare"
+
+
 def sql_text(value: object) -> str:
     """A value as a SQL string literal, for the statements that take no parameters."""
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
@@ -103,12 +107,25 @@ class Warehouse:
         properties = self._catalog_entry(name).get("table_properties", {})
         return properties.get(_FOLDER) == _digest(self.folder(name))
 
+    def own_sql_name(self, name: str) -> str:
+        """`sql_name`, after making sure that in the catalog it means this warehouse's table."""
+        if not self.is_registered(name):
+            self.register(name)
+        elif not self.owns(name):
+            raise ValueError(f"{self.sql_name(name)} names a table that is not in this warehouse")
+        return self.sql_name(name)
+
     def read(self, name: str) -> DataFrame:
-        """The table by name, as it is now, even if another session or process wrote it."""
-        if self.is_registered(name):
+        """The table as it is now, even if another session or process wrote it.
+
+        If the catalog has given its name to a table elsewhere, it is read from its folder.
+        """
+        if not self.is_registered(name):
+            self.register(name)
+        elif self.owns(name):
             self.spark.catalog.refreshTable(self.sql_name(name))
         else:
-            self.register(name)
+            return self.read_folder(name)
         return self.spark.table(self.sql_name(name))
 
     def read_folder(self, name: str) -> DataFrame:
@@ -133,6 +150,25 @@ class Warehouse:
         self.register(name, rows.schema)
         return observation.get
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """`publish`, for rows that could not be computed again if the table were lost.
+
+        The swap deletes the old folder before it renames the new one. The rows are therefore saved
+        in a table of their own first, from which `restore` can bring them back.
+        """
+        self.publish(_spare(name), rows)
+        self._publish_spare(name)
+
+    def restore(self, name: str) -> None:
+        """Bring back a table if it was lost in the middle of a `rewrite`."""
+        if not self.exists(name) and self.exists(_spare(name)):
+            self._publish_spare(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to an unpartitioned table as new files, creating it if it is missing."""
+        rows.write.format(self.table_format).mode("append").save(self.folder(name))
+        self.register(name, rows.schema)
+
     def truncate(self, name: str, schema: StructType) -> None:
         """Replace a table by an empty one with the given columns."""
         self.overwriter(no_rows(self.spark, schema)).save(self.folder(name))
@@ -187,10 +223,22 @@ class Warehouse:
         if is_partitioned and self.table_format != "delta" and self.exists(name):
             catalog.recoverPartitions(table)
 
+    def register_view(self, name: str, query: str) -> None:
+        """Name a SQL query over this warehouse's tables, so that it is read like one of them."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.sql_name(name)} "
+            f"TBLPROPERTIES ('{_FOLDER}' '{_digest(self.folder(name))}') AS {query}"
+        )
+
     def partition_columns(self, name: str) -> list[str]:
         """The columns by which a registered table is partitioned."""
         return self._catalog_entry(name).get("partition_columns", [])
 
+    def _publish_spare(self, name: str) -> None:
+        saved = self.read(_spare(name))
+        self.publish(name, saved)
+        self.truncate(_spare(name), saved.schema)
+
     def _locate(self, folder: str) -> tuple[JavaObject, JavaObject]:
         """A folder as a Hadoop path, and the file system that holds it."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(folder)

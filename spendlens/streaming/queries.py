@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.versions import FIGURES
-from spendlens.schema import AD_DAY, BRONZE_COLUMNS, CLEAN_COLUMNS
+from spendlens.schema import AD_DAY, BRONZE_COLUMNS
 from spendlens.sources import deliveries
 from spendlens.sources.warehouse import Warehouse
 from spendlens.streaming import writers
 from spendlens.streaming.replay import StreamJob, replay
+from spendlens.streaming.trend import BOOKKEEPING
 
 _UNLABELLED_COLUMNS = (*AD_DAY, "ingested_at", *FIGURES)
 
@@ -36,18 +37,18 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current through restatements, refunds and late arrivals."""
     warehouse = _replay_landed(spark, data_dir, writers.silver_writer, BRONZE_COLUMNS)
-    return warehouse.read(writers.LIVE_SILVER).select(*CLEAN_COLUMNS)
+    return warehouse.read(writers.LIVE_SILVER)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trend current, taking back figures that are later restated."""
-    return _replay_landed(spark, data_dir, writers.trend_writer).read(writers.LIVE_TREND)
+    warehouse = _replay_landed(spark, data_dir, writers.trend_writer)
+    return warehouse.read(writers.LIVE_TREND).drop(*BOOKKEEPING)
 
 
 def stream_waste_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when an ad-day turns out non-performing, and withdraw it if that changes."""
-    alerts = _replay_landed(spark, data_dir, writers.alerts_writer).read(writers.WASTE_ALERTS)
-    return alerts.select(*AD_DAY, *alerts.drop(*AD_DAY).columns)
+    return _replay_landed(spark, data_dir, writers.alerts_writer).read(writers.WASTE_ALERTS)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,43 +2,90 @@
 
 An ad-day can be restated weeks later, so no watermark may drop a row and no key may be forgotten.
 That much state does not belong on the executors. It is kept in a table partitioned by reporting
-day, of which a batch needs only the days that it has rows for.
+day. A batch looks up its own ad-days there and appends a row for each that it changes, so what it
+shuffles and writes is in proportion to its own size. An ad-day's row with the highest `batch_id` is
+the one that counts.
 """
 
-from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendlens.operators.partitions import partition_values
+from spendlens.operators.joins import MAX_BROADCAST_KEYS, prefiltered
+from spendlens.operators.partitions import clustered, partition_values
+from spendlens.schema import AD_DAY
 from spendlens.sources.partitioned import PartitionedTable
 
+BATCH_ID = "batch_id"
+
+_RECENCY = f"row_number() OVER (PARTITION BY date, ad_id ORDER BY {BATCH_ID} DESC)"
+_COMPACTED = -1
+_MAX_BATCHES_PER_DAY = 200
+
+
+def latest(rows: DataFrame) -> DataFrame:
+    """Each ad-day's row from the latest batch; a batch that was applied twice counts once."""
+    return rows.withColumn("recency", F.expr(_RECENCY)).where("recency = 1").drop("recency")
+
 
 @dataclass(frozen=True)
 class AdDayState:
-    """A table of rows that `combine` reduces to one per ad-day.
-
-    `combine` must not care about order or repeats, so that a batch may be added twice.
-    """
+    """A declared table with `ad_id`, `date` and `batch_id`, and whatever else its stream needs."""
 
     table: PartitionedTable
-    combine: Callable[[DataFrame], DataFrame]
     compact_every: int = 24
+    broadcast_limit: int = MAX_BROADCAST_KEYS
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches, which stay the same however often this one is applied."""
+        return self.table.read().where(F.col(BATCH_ID) < batch_id)
+
+    def with_history(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows under its id, together with the earlier rows of their ad-days.
+
+        Other ad-days of the same days may be among them. Every `compact_every`-th batch first
+        tidies the table up.
+        """
+        self.table.recover()
+        if batch_id and batch_id % self.compact_every == 0:
+            self._compact(batch_id)
+
+        numbered = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        spans = batch.groupBy("date").agg(F.count("*"), F.min("ad_id"), F.max("ad_id")).collect()
+        if not spans:
+            return numbered
+        days, counts, lowest, highest = zip(*spans)
+        # Files are sorted by ad, so the range lets a small batch skip most of their pages.
+        stored = self.table.read(days).where(
+            (F.col(BATCH_ID) < batch_id) & F.col("ad_id").between(min(lowest), max(highest))
+        )
+        earlier = prefiltered(stored, batch, AD_DAY, sum(counts), self.broadcast_limit)
+        return numbered.unionByName(earlier.select(*numbered.columns))
+
+    def add(self, changes: DataFrame) -> None:
+        """Append the new rows of the ad-days that a batch has changed."""
+        self.table.append(changes, "ad_id")
+
+    def show_as(self, view: str, columns: list[str], condition: str) -> None:
+        """Register a view of the latest rows that meet `condition`; `columns` are SQL too."""
+        warehouse = self.table.warehouse
+        ranked = f"SELECT *, {_RECENCY} AS recency FROM {warehouse.own_sql_name(self.table.name)}"
+        warehouse.register_view(
+            view, f"SELECT {', '.join(columns)} FROM ({ranked}) WHERE recency = 1 AND {condition}"
+        )
 
-    def add(self, batch: DataFrame, batch_id: int) -> list[date | None]:
-        """Take in a batch and return the days it has rows for.
+    def _compact(self, batch_id: int) -> None:
+        """Drop the superseded rows of days that have grown by a third, or into many files.
 
-        Most batches are just appended. Every `compact_every`-th is merged with what its days hold
-        already, which keeps down the number of files and of superseded rows.
+        A large day is thus not rewritten for the sake of a few late rows.
         """
-        table, days = self.table.declare(batch.schema).recover(), partition_values(batch)
-        if (batch_id + 1) % self.compact_every:
-            table.append(self.combine(batch))
-        else:
-            table.rewrite(days, self.combine(table.read(days).unionByName(batch)))
-        return days
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """One row for each ad-day of the given days, or of all days."""
-        return self.combine(self.table.read(days))
+        batches, added = F.count_distinct(BATCH_ID), F.count_if(F.col(BATCH_ID) != _COMPACTED)
+        is_due = (batches > 1) & (4 * added >= F.count("*")) | (batches > _MAX_BATCHES_PER_DAY)
+        due = self.before(batch_id).groupBy("date").agg(is_due.alias("is_due")).where("is_due")
+        if days := partition_values(due):
+            rows = latest(self.table.read(days).where(F.col(BATCH_ID) < batch_id))
+            rows = clustered(rows.withColumn(BATCH_ID, F.lit(_COMPACTED).cast("long")))
+            staged = self.table.stage(days, rows)
+            by_ad = staged.rows.sortWithinPartitions("date", "ad_id")
+            self.table.swap_in(staged._replace(rows=by_ad))

@@ -4,29 +4,31 @@ Each function returns a `DataStreamWriter` that saves its progress in the wareho
 trigger and call `start()`. Applying a batch twice changes nothing, so a stream can be stopped or
 lost at any point and started again.
 
-Silver, the trend and the alerts work alike: a batch is added to the stream's `AdDayState`, and
-the results for the days it touches are worked out anew from there.
+Silver, the trend and the alerts work alike: a batch is compared with the stream's `AdDayState`, and
+the ad-days that it changes are appended there. Silver and the alerts are views of their states'
+latest rows, and the trend is a table that takes each change as a difference.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendlens.functions.clock import utc_day, utc_hour
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
-from spendlens.operators.cleaning import clean, is_valid, would_be_flagged
-from spendlens.operators.partitions import clustered, outside_partitions
-from spendlens.operators.reports import daily_totals
-from spendlens.operators.versions import FIGURES, current_versions, version_figures
+from spendlens.operators import cleaning
+from spendlens.operators.cleaning import is_valid, would_be_flagged
+from spendlens.operators.versions import current_versions, version_figures
 from spendlens.plans.ingest import cached_lines
-from spendlens.schema import AD_DAY, BRONZE_SCHEMA
+from spendlens.schema import AD_DAY, BRONZE_SCHEMA, CLEAN_COLUMNS
+from spendlens.session import cached
 from spendlens.sources import exports
 from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import conform
-from spendlens.sources.warehouse import Warehouse
-from spendlens.streaming.state import AdDayState
+from spendlens.sources.warehouse import Warehouse, no_rows
+from spendlens.streaming.state import BATCH_ID, AdDayState
+from spendlens.streaming.trend import changed_versions, update_trend
 
 LIVE_BRONZE = "live_bronze_ads"
 LIVE_QUARANTINE = "live_export_quarantine"
@@ -44,9 +46,15 @@ def _writer(
 
 
 def _state(
-    warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    changes: Callable[[DataFrame, int], DataFrame],
 ) -> AdDayState:
-    return AdDayState(PartitionedTable(warehouse, f"{name}_state"), combine)
+    """The stream's state, declared with the columns that `changes` makes of its rows."""
+    nothing = no_rows(warehouse.spark, stream.schema).withColumn(BATCH_ID, F.lit(0).cast("long"))
+    table = PartitionedTable(warehouse, f"{name}_state")
+    return AdDayState(table.declare(changes(nothing, 0).schema))
 
 
 def bronze_writer(
@@ -78,68 +86,87 @@ def silver_writer(
 ) -> DataStreamWriter:
     """Keep a silver table equal to what a full build would give, in whatever order rows arrive.
 
-    The state also remembers invalid current versions, so that an older valid version arriving
+    An invalid current version is stored as a deleted row, so that an older valid version arriving
     after a refund does not bring its ad-day back.
     """
-    state = _state(warehouse, LIVE_SILVER, current_versions)
+    # Versions are ranked by their counters as delivered, so the state keeps both forms.
+    filled = {name: f"filled_{name}" for name in cleaning.OPTIONAL_COUNTERS}
+
+    def changes(rows: DataFrame, batch_id: int) -> DataFrame:
+        return (
+            current_versions(rows, then_by=BATCH_ID)
+            .where(F.col(BATCH_ID) == batch_id)
+            .withColumns({"delivered": F.struct(*filled), "is_deleted": ~is_valid()})
+            .transform(cleaning.fill_counters)
+            .transform(cleaning.add_kpis)
+            .transform(cleaning.add_flag, rule)
+            .withColumnsRenamed(filled)
+            .select("*", "delivered.*")
+            .drop("delivered")
+        )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = state.add(batch, batch_id)
-        rows = clean(clustered(state.read(days)), rule)
-        PartitionedTable(warehouse, LIVE_SILVER).declare(rows.schema).replace(days, rows)
+        state.add(changes(state.with_history(batch, batch_id), batch_id))
 
-    return _writer(conform(bronze, BRONZE_SCHEMA), warehouse, LIVE_SILVER, apply)
+    bronze = conform(bronze, BRONZE_SCHEMA)
+    state = _state(bronze, warehouse, LIVE_SILVER, changes)
+    columns = [f"{filled.get(name, name)} AS {name}" for name in CLEAN_COLUMNS]
+    state.show_as(LIVE_SILVER, columns, "NOT is_deleted")
+    return _writer(bronze, warehouse, LIVE_SILVER, apply)
 
 
 def trend_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the daily trend current; a touched day is summed anew, so old figures leave no trace."""
-    state = _state(warehouse, LIVE_TREND, current_versions)
+    """Keep the daily trend current. Its sums are exact, so replaced figures leave no trace."""
+
+    def remembered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return changed_versions(rows, batch_id).drop("replaced")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = state.add(batch, batch_id)
-        if warehouse.exists(LIVE_TREND):
-            other_days = warehouse.read(LIVE_TREND).where(outside_partitions(days))
-            trend = daily_totals(clean(state.read(days))).unionByName(other_days)
-        else:
-            trend = daily_totals(clean(state.read()))
-        warehouse.publish(LIVE_TREND, trend)
-
-    return _writer(bronze.select(*AD_DAY, "ingested_at", *FIGURES), warehouse, LIVE_TREND, apply)
-
-
-def _combine_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("date", "ad_id").agg(
-        F.min("raised_at").alias("raised_at"),
-        F.max("peak_spend").alias("peak_spend"),
-        F.max("current").alias("current"),
-    )
+        with cached(changed_versions(state.with_history(batch, batch_id), batch_id)) as changes:
+            update_trend(LIVE_TREND, state, changes, batch_id)
+            state.add(changes)
+
+    versions = bronze.select(*AD_DAY, version_figures().alias("version"))
+    state = _state(versions, warehouse, LIVE_TREND, remembered)
+    return _writer(versions, warehouse, LIVE_TREND, apply)
 
 
 def alerts_writer(
     bronze: DataFrame, warehouse: Warehouse, rule: WasteRule = DEFAULT_RULE
 ) -> DataStreamWriter:
     """Keep one alert per ad-day ever reported as non-performing; a clean version withdraws it."""
-    current = F.col("current")
-    is_flagged = would_be_flagged(current, rule)
-    sightings = bronze.select(*AD_DAY, version_figures().alias("current")).withColumns(
+    version = F.col("version")
+    is_flagged = would_be_flagged(version, rule)
+    sightings = bronze.select(*AD_DAY, version_figures().alias("version")).withColumns(
         {
-            "raised_at": F.when(is_flagged, current["ingested_at"]),
-            "peak_spend": F.when(is_flagged, current["spend"]),
+            "raised_at": F.when(is_flagged, version["ingested_at"]),
+            "peak_spend": F.when(is_flagged, version["spend"]),
         }
     )
-    state = _state(warehouse, WASTE_ALERTS, _combine_sightings)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = state.add(batch, batch_id)
-        alerts = clustered(state.read(days).where(F.isnotnull("raised_at"))).select(
-            *AD_DAY,
-            "raised_at",
-            current["ingested_at"].alias("last_seen_at"),
-            "peak_spend",
-            F.when(is_flagged, "open").otherwise("withdrawn").alias("alert_state"),
+    def knowledge(counts: Column) -> Column:
+        extremes = {"raised_at": F.min, "peak_spend": F.max, "version": F.max}
+        return F.struct(*(of(F.when(counts, F.col(n))).alias(n) for n, of in extremes.items()))
+
+    def changes(rows: DataFrame, batch_id: int) -> DataFrame:
+        return (
+            rows.groupBy("date", "ad_id")
+            .agg(
+                knowledge(F.lit(True)).alias("known"),
+                knowledge(F.col(BATCH_ID) < batch_id).alias("known_before"),
+                F.max(BATCH_ID).alias(BATCH_ID),
+            )
+            .where("known IS DISTINCT FROM known_before")
+            .select(*AD_DAY, BATCH_ID, "known.*")
+            .withColumn("alert_state", F.when(is_flagged, "open").otherwise("withdrawn"))
         )
-        PartitionedTable(warehouse, WASTE_ALERTS).declare(alerts.schema).replace(days, alerts)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state.add(changes(state.with_history(batch, batch_id), batch_id))
+
+    state = _state(sightings, warehouse, WASTE_ALERTS, changes)
+    shown = ["raised_at", "version.ingested_at AS last_seen_at", "peak_spend", "alert_state"]
+    state.show_as(WASTE_ALERTS, [*AD_DAY, *shown], "raised_at IS NOT NULL")
     return _writer(sightings, warehouse, WASTE_ALERTS, apply)
 
 

@@ -93,6 +93,15 @@ def _export(rows, write_line, draw):
     return lines
 
 
+def _budget_entry(number, draw):
+    return {
+        "entry_id": number,
+        "campaign_id": draw.choice([None, "", "c0", "c1", "c2", "C0", "never ran"]),
+        "month": draw.choice([None, day(-40), day(1), day(31), day(45), day(60), day(90), day(91)]),
+        "amount": draw.choice([None, *NOT_FINITE, 0.0, 0.005, -900.0, *[1500.0, 4000.25] * 4]),
+    }
+
+
 def awkward_tables(seed):
     draw = random.Random(seed)
     ad_days = [row for number in range(30) for row in _ad_history(number, draw)]
@@ -110,4 +119,5 @@ def awkward_tables(seed):
         "ad_pull": pull,
         "ad_csv_lines": _export(landed[:120], _csv_line, draw),
         "ad_json_lines": _export(landed[:120], _json_line, draw),
+        "campaign_budgets": [_budget_entry(number, draw) for number in range(90)],
     }

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -24,11 +25,20 @@ LINES = pa.schema(
         "raw_line": pa.string(),
     }
 )
+BUDGETS = pa.schema(
+    {
+        "entry_id": pa.int64(),
+        "campaign_id": pa.string(),
+        "month": pa.date32(),
+        "amount": pa.float64(),
+    }
+)
 TABLES = {
     "ad_days": to_arrow_schema(BRONZE_SCHEMA.toNullable()),
     "ad_pull": to_arrow_schema(RECORD_SCHEMA.toNullable()),
     "ad_csv_lines": LINES,
     "ad_json_lines": LINES,
+    "campaign_budgets": BUDGETS,
 }
 
 
@@ -91,6 +101,12 @@ def pull_frame(spark, records):
     return _frame(spark, records, "ad_pull")
 
 
+def budgets_frame(spark, entries):
+    """A ledger from entries of campaign, month and amount."""
+    rows = [dict(zip(BUDGETS.names, (n, *entry))) for n, entry in enumerate(entries)]
+    return _frame(spark, rows, "campaign_budgets")
+
+
 def lines_frame(spark, lines):
     return _frame(spark, lines, "ad_csv_lines")
 
@@ -164,3 +180,42 @@ def settings(spark, overrides):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def data_movements(spark):
+    """A list that, after the block, holds every scan, shuffle and write that ran within it.
+
+    Each has a `name`, a `text` and its `metrics`.
+    """
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    def nodes(execution_id):
+        entries = as_list(store.executionMetrics(execution_id)).entrySet()
+        read = {entry.getKey(): entry.getValue() for entry in entries}
+        return [
+            SimpleNamespace(
+                name=node.name(),
+                text=node.desc(),
+                metrics={m.name(): read.get(m.accumulatorId()) for m in as_list(node.metrics())},
+            )
+            for node in as_list(store.planGraph(execution_id).allNodes())
+            if node.name().startswith(("Scan", "Exchange", "Execute Insert"))
+        ]
+
+    spark.range(1).count()
+    found, before = [], last_id()
+    yield found
+    ran = [n for n in range(before + 1, last_id() + 1) if store.execution(n).isDefined()]
+    found += [node for execution_id in ran for node in nodes(execution_id)]
+
+
+def total(nodes, name, metric):
+    """The sum of a counting metric over the nodes whose name starts with `name`."""
+    readings = (node.metrics[metric] or "0" for node in nodes if node.name.startswith(name))
+    return sum(int(reading.replace(",", "")) for reading in readings)

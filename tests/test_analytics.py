@@ -39,23 +39,27 @@ def test_the_effects_add_up_to_the_change_in_cost(spark, typical_data):
         assert sum(week[name] for name in cost_changes.EFFECTS) == pytest.approx(change, abs=1e-8)
 
 
-def test_an_ads_age_counts_from_its_own_launch(spark):
-    days = {"early": [MONDAY, MONDAY + 7], "late": [MONDAY + 6, MONDAY + 12]}
+def test_an_ads_age_counts_from_its_own_launch_and_older_ads_stand_apart(spark):
+    days = {"early": [MONDAY, MONDAY + 7], "late": [MONDAY + 6, MONDAY + 12], "old": [1]}
     rows = [record(ad, date=day(d)) for ad, numbers in days.items() for d in numbers]
     found = cohorts.launch_cohorts(silver_frame(spark, [*rows, record("undated", date=None)]))
+    launched = [(day(MONDAY), 0, 2, 1.0, 300.0), (day(MONDAY), 1, 1, 0.5, 100.0)]
     assert_same_rows(
         values(found, "launch_week", "age_weeks", "running_ads", "running_share", "spend"),
-        [(day(MONDAY), 0, 2, 1.0, 300.0), (day(MONDAY), 1, 1, 0.5, 100.0)],
+        [*launched, (None, 0, 1, 1.0, 100.0)],
     )
+    assert values(found.where("already_running"), "launch_week") == [(None,)]
 
 
 def test_ads_that_stop_unflagged_leave_the_risk_set(spark):
     rows = [record(ad) for ad in ("stopped", "flagged later", "clean")]
     rows += [wasteful("flagged at once"), record("clean", date=day(9))]
     rows += [wasteful("flagged later", date=day(d)) for d in (4, 5)]
+    rows += [wasteful("of unknown age", date=day(0))]
+    launched = [(False, 0, 4, 1, 0.75), (False, 3, 2, 1, 0.375), (False, 8, 1, 0, 0.375)]
     assert_same_rows(
         first_flag_survival(silver_frame(spark, rows)).drop("objective").collect(),
-        [(0, 4, 1, 0.75), (3, 2, 1, 0.375), (8, 1, 0, 0.375)],
+        [*launched, (True, 0, 1, 1, 0.0)],
     )
 
 

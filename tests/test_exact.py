@@ -6,7 +6,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendlens.functions.exact import exact_sum, is_finite, kpi_mean, money_sum, round_half_up
+from spendlens.functions.exact import (
+    add_up,
+    as_double,
+    dollars,
+    exact_sum,
+    is_finite,
+    minus,
+    money_sum,
+    round_half_up,
+    rounded_mean,
+)
 from tests.support import values
 
 FEW_RUNS = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -23,6 +33,10 @@ def numbers(spark, amounts):
     return spark.createDataFrame(pa.table({"x": pa.array(amounts, pa.float64())}))
 
 
+def kpi_mean(name, places):
+    return rounded_mean(exact_sum(name, places), F.count(name), places)
+
+
 def half_up(number, places):
     return float(number.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP))
 
@@ -59,7 +73,19 @@ def test_fractions_of_a_cent_add_up_before_rounding(spark):
 
 
 def test_sums_and_means_of_nothing_are_null(spark):
-    assert values(numbers(spark, [None]), exact_sum("x"), kpi_mean("x", 2)) == [(None, None)]
+    measures = as_double(exact_sum("x")), kpi_mean("x", 2)
+    assert values(numbers(spark, [None]), *measures) == [(None, None)]
+
+
+def test_sums_beyond_the_decimals_go_on_in_doubles(spark):
+    groups = {"small": [0.1, 0.2], "one huge": [1e19, 5.0], "many large": [8e18] * 20}
+    rows = [(name, x) for name, amounts in groups.items() for x in amounts]
+    frame = spark.createDataFrame(rows, "name string, x double")
+    sums = frame.groupBy("name").agg(exact_sum("x").alias("sum"), kpi_mean("x", 2).alias("mean"))
+    expected = [(0.3, 0.15), (1e19, 5e18), (1.6e20, 8e18)]
+    assert sorted(values(sums, dollars("sum"), "mean")) == expected
+    total, largest = add_up("sum"), F.max_by("sum", "mean")
+    assert tuple(sums.agg(dollars(total), dollars(minus(total, largest))).first()) == (1.7e20, 1e19)
 
 
 def test_only_real_numbers_are_finite(spark):

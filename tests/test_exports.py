@@ -68,6 +68,8 @@ CSV_VERDICTS = {
     "missing_id": [csv_line(ad_id=""), csv_line(ad_id='""')],
 }
 
+DEEP = '{"x":[' * 600 + "1" + "]}" * 600
+
 JSON_VERDICTS = {
     "skipped": [None, ""],
     "accepted": [
@@ -77,6 +79,8 @@ JSON_VERDICTS = {
         '{"ad_id":"a","spend":3,"Clicks":"many","more":{"clicks":"many","x":[1,{"x":1,"x":2}]}}',
         '{"ad_id":5,"ad_id":"a","clicks":1.5,"clicks":2}',
         '{"ad_id":"a","_corrupt_record":"x","record":1}',
+        '{"ad_id":{"x":1,"x":2},"ad_id":"a"}',
+        f' {{"ad_name":"[1] {{}} \\"[]","more":{DEEP},"ad_id":"a"}}',
     ],
     "malformed": [
         " ",
@@ -99,10 +103,17 @@ JSON_VERDICTS = {
         '{"ad_id":"a","spend":NaN}',
         '{"ad_id":"a","clicks":01}',
         '{"ad_id":"a","other":tru}',
+        '{"ad_id":"a","other":[1,]}',
+        '{"ad_id":"a","other":[[] []]}',
+        '{"ad_id":"a","other":{"x":1]}',
+        '{"ad_id":"a",{}:1}',
+        f'{{"ad_id":"a","more":{DEEP.replace("1", "01")}}}',
+        f'{{"ad_id":"a","more":{DEEP[:-1]}}}',
         '{"ad_id":"a","other":"\\x"}',
     ],
     "bad_value": [
-        *(f'{{"ad_id":{value}}}' for value in ("5", "true", "{}", '["a"]')),
+        '{"ad_id":"a","spend":{"x":1,"x":2}}',
+        *(f'{{"ad_id":{value}}}' for value in ("5", "true", "{}", '["a"]', DEEP)),
         *(f'{{"spend":{value}}}' for value in ('"1.5"', '"NaN"', '""', "true")),
         *(f'{{"clicks":{value}}}' for value in ("1.0", "1e2", '"1"', "2147483648", "1" + "0" * 40)),
         *(f'{{"reach":{value}}}' for value in ("true", "[1]", '{"a":1}')),
@@ -133,6 +144,12 @@ def test_repairs_leave_good_lines_as_they_are(spark, parse, verdicts):
     assert_same_rows(parse(lines, STANDARD_REPAIRS).collect(), parse(lines).collect())
 
 
+def test_brackets_in_texts_survive_beside_deep_nesting(spark):
+    [line] = [line for line in JSON_VERDICTS["accepted"] if DEEP in line]
+    parsed = exports.parse_json(lines_frame(spark, export_lines([line])))
+    assert values(parsed, "ad_id", "ad_name") == [("a", '[1] {} "[]')]
+
+
 def assert_round_trip(spark, parse, texts, records):
     parsed = parse(lines_frame(spark, export_lines(texts)))
     expected = [tuple(record[name] for name in RECORD_COLUMNS) for record in records]

@@ -5,18 +5,27 @@ import pytest
 
 from spendlens.operators.changes import change_feed, omissions
 from spendlens.operators.cleaning import build_silver
-from spendlens.operators.reports import CAMPAIGN_SUMMARY, DAILY_TREND, REPORTS, build_report
+from spendlens.operators.reports import (
+    CAMPAIGN_SUMMARY,
+    DAILY_TREND,
+    NON_PERFORMING_ADS,
+    REPORTS,
+    build_report,
+)
 from spendlens.plans import incremental, stages
 from spendlens.plans.stages import SILVER
 from spendlens.sources.partitioned import PartitionedTable
 from tests.support import (
     NOON,
     assert_same_rows,
+    bronze_frame,
     data_files,
+    data_movements,
     day,
     later,
     pull_frame,
     record,
+    total,
     values,
     wasteful,
 )
@@ -70,6 +79,12 @@ def report_rows(warehouse):
     return values(warehouse.read(CAMPAIGN_SUMMARY), "campaign_id", "total_spend", "updated_at")
 
 
+def assert_reports_match_silver(warehouse):
+    for name in REPORTS:
+        merged, rebuilt = warehouse.read(name), build_report(name, warehouse.read(SILVER))
+        assert_same_rows(merged.drop("updated_at").collect(), rebuilt.drop("updated_at").collect())
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -100,15 +115,54 @@ def test_only_touched_campaigns_are_refreshed(stored, pull, broadcast_limit):
 def test_merged_reports_equal_rebuilt_ones_but_keep_the_stamps_of_other_days(stored, pull):
     stages.publish_reports(stored, NOON)
     incremental.merge_pull_and_reports(stored, pull, MERGED_AT)
-    for name in REPORTS:
-        merged, rebuilt = stored.read(name), build_report(name, stored.read(SILVER))
-        assert_same_rows(merged.drop("updated_at").collect(), rebuilt.drop("updated_at").collect())
+    assert_reports_match_silver(stored)
     assert_same_rows(
         values(stored.read(DAILY_TREND), "date", "updated_at"),
         [(day(1), NOON), (day(2), MERGED_AT), (day(4), MERGED_AT), (None, MERGED_AT)],
     )
 
 
+def test_a_merge_neither_reads_nor_rewrites_the_rows_of_other_days(spark, warehouse, pull):
+    old_day = [wasteful(f"old {n}", date=day(1)) for n in range(2_000)]
+    stages.publish_silver(warehouse, pull_frame(spark, STORED + old_day), NOON, by_date=True)
+    stages.publish_reports(warehouse, NOON)
+    listed = data_files(f"{warehouse.folder(NON_PERFORMING_ADS)}/date={day(1)}")
+    with data_movements(spark) as moved:
+        incremental.merge_pull_and_reports(warehouse, pull, MERGED_AT)
+    assert 0 < total(moved, "Scan parquet", "number of output rows") < 500
+    assert listed and listed <= data_files(warehouse.folder(NON_PERFORMING_ADS))
+    assert_reports_match_silver(warehouse)
+
+
+@pytest.mark.parametrize(
+    "job", [incremental.merge_pull, incremental.backfill_days, incremental.merge_pull_and_reports]
+)
+def test_a_refund_that_landed_later_overrules_the_pulls_other_version(spark, stored, job):
+    versions = [record("old day", spend=80.0), record("old day", spend=0.0, ingested_at=later(1))]
+    job(stored, bronze_frame(spark, versions), MERGED_AT)
+    assert {row[0] for row in silver_rows(stored)} == {row["ad_id"] for row in STORED[1:]}
+
+
+@pytest.mark.parametrize("job", [incremental.merge_pull, incremental.merge_pull_and_reports])
+def test_another_pull_finishes_a_cut_off_merge_with_its_emptied_day(
+    spark, stored, pull, monkeypatch, job
+):
+    stage = PartitionedTable.stage
+
+    def stage_and_crash(*args, **kwargs):
+        stage(*args, **kwargs)
+        raise OSError("storage is gone")
+
+    stages.publish_reports(stored, NOON)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "stage", stage_and_crash)
+        job(stored, pull, MERGED_AT)
+    job(stored, pull_frame(spark, [record("next", date=day(9))]), MERGED_AT)
+    assert_same_rows(silver_rows(stored), [*MERGED, ("next", 100.0, MERGED_AT)])
+    if job is incremental.merge_pull_and_reports:
+        assert_reports_match_silver(stored)
+
+
 def test_a_pull_with_a_null_id_changes_nothing(spark, stored):
     before = data_files(stored.folder(SILVER))
     with pytest.raises(Exception, match="a record has no ad_id"):

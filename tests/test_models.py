@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.models import beta_binomial, queries
+from spendlens.models import beta_binomial, queries, smoothing
 from spendlens.models.conversions import expected_conversions
 from spendlens.models.flag_risk import flag_risk
 from spendlens.models.forecast import spend_forecast
@@ -57,7 +57,7 @@ def test_no_rows_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
-def assert_good_segments(segments):
+def assert_good_segments(segments, settled_share=0.97):
     points = segments[list(FEATURES)]
     points = (points / points.std(ddof=0)).loc[:, points.nunique() > 1]
     means = points.groupby(segments.segment).mean()
@@ -65,7 +65,7 @@ def assert_good_segments(segments):
     own = distances[np.arange(len(points)), segments.segment]
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert segments.groupby("segment").log_spend.mean().round(9).is_monotonic_increasing
-    assert (own <= distances.min(axis=1)).mean() >= 0.97
+    assert (own <= distances.min(axis=1)).mean() >= settled_share
     return own.sum() / ((points - points.mean()) ** 2).to_numpy().sum()
 
 
@@ -91,6 +91,11 @@ def test_all_segments_are_used_even_if_an_outlier_dwarfs_the_other_differences(s
     assert [row.segment for row in segments.orderBy("ad_id").collect()] == [0, 0, 1, 2, 3, 4]
 
 
+def test_without_tolerance_every_ad_ends_in_its_nearest_segment(spark, typical_data):
+    segments = ad_segments(deliveries.silver(spark, typical_data), tolerance=0)
+    assert_good_segments(segments.toPandas(), settled_share=1)
+
+
 def test_identical_ads_share_one_segment(spark):
     assert values(ad_segments(silver_frame(spark, map(record, "abc"))), "segment") == [(0,)] * 3
 
@@ -256,6 +261,15 @@ def test_priors_for_extreme_and_for_very_large_ads(spark):
     assert found.prior_beta.max() == pytest.approx(beta_binomial.HIGHEST, rel=1e-3)
 
 
+def test_the_exact_counts_correct_a_poor_first_guess(spark, monkeypatch):
+    monkeypatch.setattr(smoothing, "_BIN_BITS", 2)
+    draw = np.random.default_rng(4)
+    conversions = draw.binomial(600, draw.beta(6, 40, 80))
+    rows = [record(str(n), clicks=600, conversions=k) for n, k in enumerate(conversions)]
+    ads = smoothed_conversion_rates(silver_frame(spark, rows)).toPandas()
+    assert_best_prior(ads, ads.prior_alpha.iloc[0], ads.prior_beta.iloc[0])
+
+
 def creative(ad_set, audience, name, clicks):
     labels = {"ad_set_id": ad_set, "ad_set_name": audience, "ad_name": name}
     return record(f"{ad_set} {name}", clicks=clicks, **labels)

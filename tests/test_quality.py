@@ -1,11 +1,19 @@
 """The data checks on rows whose findings were worked out by hand."""
 
+import json
+from collections import Counter
+from contextlib import suppress
+
 from pyspark.sql import functions as F
 
+from spendlens.quality.drift import schema_drift
 from spendlens.quality.reconciliation import disagreements, resent_files
 from spendlens.quality.spellings import stray_spellings
 from spendlens.quality.timeliness import load_volume, reporting_gaps
+from spendlens.schema import COUNTERS, LABELS
+from spendlens.sources import deliveries
 from tests.support import (
+    NOON,
     assert_same_rows,
     bronze_frame,
     day,
@@ -40,6 +48,16 @@ def test_only_exported_ads_are_reconciled_and_only_in_their_current_versions(spa
     )
 
 
+def test_a_difference_in_any_one_column_is_found(spark):
+    changes = dict.fromkeys(LABELS, "other") | dict.fromkeys(COUNTERS, 7) | {"spend": 7.0}
+    exported = [record(name, **{name: value}) for name, value in changes.items()]
+    exported.append(record("blank", ad_name=None))
+    landed = [*map(record, changes), record("blank", ad_name="")]
+    found = disagreements(bronze_frame(spark, exported), bronze_frame(spark, landed))
+    assert len(changes) == 13
+    assert_same_rows(values(found, "ad_id", "differing_columns"), zip(changes, changes))
+
+
 def test_a_file_is_resent_only_if_it_has_every_line_equally_often(spark):
     files = {
         "original": ["a", "a", "b", None],
@@ -68,13 +86,60 @@ def test_case_spaces_and_unicode_form_are_spellings_but_accents_are_not(spark):
     assert_same_rows(found.collect(), [("ad_name", name, 1, composed, 2) for name in names[2:4]])
 
 
-def test_loads_that_are_missing_small_or_doubled_stand_out(spark):
-    rows_per_day = [10, 10, 10, 0, 20, 6, 14]
+def judged_loads(spark, rows_per_day):
     rows = [record(ingested_at=later(24 * d)) for d, n in enumerate(rows_per_day) for _ in range(n)]
     days = load_volume(bronze_frame(spark, rows)).orderBy("load_day").collect()
     assert [d.row_count for d in days] == rows_per_day
-    assert [d.usual_rows for d in days] == [None] + [10.0] * 6
-    assert [d.verdict for d in days] == ["normal"] * 3 + ["missing", "high", "low", "normal"]
+    return days
+
+
+def test_loads_that_are_missing_small_or_doubled_stand_out(spark):
+    days = judged_loads(spark, [10, 10, 10, 0, 20, 6, 14])
+    assert [d.usual_rows for d in days if d.row_count] == [None] * 3 + [10.0] * 3
+    assert [d.verdict for d in days] == ["unknown"] * 3 + ["missing", "high", "low", "normal"]
+
+
+def test_neither_a_small_first_load_nor_an_outage_sets_the_standard(spark):
+    days = judged_loads(spark, [2, 20, 20, 20, 0, 0, 0, 0, 20, 2])
+    expected = ["unknown"] * 3 + ["normal"] + ["missing"] * 4 + ["normal", "low"]
+    assert [d.verdict for d in days] == expected
+
+
+def keys_and_types(value, path=""):
+    names = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    for key, inner in value.items() if isinstance(value, dict) else ():
+        pointer = f"{path}/{key.replace('~', '~0').replace('/', '~1')}"
+        yield pointer, names.get(type(inner), "number")
+        yield from keys_and_types(inner, pointer)
+
+
+def test_the_key_inventory_equals_that_of_pythons_parser(spark, typical_data):
+    # Made up for the test, and the last three are broken on purpose.
+    texts = [
+        '{"a":{"gone":1,"b":{"gone":2}},"ab":1,"a":{"b":"{x:1}","b":null}, "" : {"":false}}',
+        '{"a/b":[{"hidden":{"x":1}},"y",[]],"\\u0061~":-1e3,"A \\"":true,"e":{},"f":"\\\\"}',
+        "{}",
+        '[{"a":1}]',
+        '{"a":1} more',
+        None,
+    ]
+    made_up = lines_frame(spark, export_lines(texts))
+    lines = deliveries.json_lines(spark, typical_data).union(made_up)
+    expected = Counter()
+    for (line,) in values(lines, "raw_line"):
+        with suppress(ValueError):
+            expected.update(keys_and_types(json.loads(line or "")))
+    found = values(schema_drift(lines), "key_path", "value_type", "line_count")
+    assert_same_rows(found, [(*key, count) for key, count in expected.items()])
+
+
+def test_the_key_inventory_tells_where_and_when_and_reaches_any_depth(spark):
+    lines = export_lines(['{"spend":"n/a"}'] * 2, "one", later(1), first_id=5)
+    lines += export_lines(['{"spend":"1"}', '{"spend":' * 1_100 + "1" + "}" * 1_100], first_id=8)
+    found = {row[:2]: row[2:] for row in schema_drift(lines_frame(spark, lines)).collect()}
+    assert len(found) == 1_101
+    assert_same_rows([found["/spend", "string"]], [(True, 3, 2, NOON, later(1), 5)])
+    assert_same_rows([found["/spend" * 1_100, "number"]], [(False, 1, 1, NOON, NOON, 9)])
 
 
 def test_gaps_lie_between_reported_days_whatever_their_figures(spark):

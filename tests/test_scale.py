@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.analytics import queries as analytics
+from spendlens.models.creative_lift import creative_lifts
 from spendlens.operators import glances, reports
 from spendlens.operators import queries as views
 from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import join_on
 from spendlens.operators.running_totals import running_totals
 from spendlens.operators.versions import compact, mark_current
+from spendlens.plans import stages
 from spendlens.quality import queries as quality
 from spendlens.sources import deliveries, exports
 from spendlens.sources.repairs import STANDARD_REPAIRS
 from spendlens.sources.synthetic import synthetic_ads
-from tests.support import assert_same_rows, day, settings
+from tests.support import NOON, assert_same_rows, data_movements, day, settings, total
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -98,6 +100,40 @@ def test_the_jvm_can_compile_the_parsers(spark, typical_data, capsys, parse, rep
     assert sizes and max(map(int, sizes)) <= 8000
 
 
+def test_reports_are_written_without_a_sort_or_an_extra_count(spark, awkward_data, warehouse):
+    stages.publish_silver(warehouse, deliveries.landed(spark, awkward_data), NOON)
+    with data_movements(spark) as moved:
+        stages.publish_reports(warehouse, NOON)
+    assert not any("rangepartitioning" in node.text for node in moved)
+    assert sum(node.name.startswith("Scan parquet") for node in moved) == len(reports.REPORTS)
+
+
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [
+        (quality.resent_export_files, deliveries.export_lines),
+        (quality.label_spellings, deliveries.landed),
+    ],
+)
+def test_self_joined_checks_read_their_input_once(spark, typical_data, query, source):
+    with data_movements(spark) as moved:
+        query(spark, typical_data).collect()
+    rows = source(spark, typical_data).count()
+    assert total(moved, "Scan parquet", "number of output rows") == rows
+
+
+def test_the_lift_model_deals_out_its_cells_once_and_agrees_without_broadcast(spark, typical_data):
+    silver = deliveries.silver(spark, typical_data, "campaign_id", "ad_name").checkpoint()
+    with data_movements(spark) as moved:
+        lifts = creative_lifts(silver, iterations=3).collect()
+    by_campaign = [node for node in moved if re.search(r"ing\(campaign_id#\d+, \d", node.text)]
+    assert total(by_campaign, "Exchange", "shuffle records written") == sum(
+        row.campaigns for row in lifts
+    )
+    joined = creative_lifts(silver, iterations=3, broadcast_limit=0)
+    assert_same_rows(joined.collect(), lifts, tolerance=1e-12)
+
+
 def test_the_copies_of_a_hot_ad_day_stay_spread_out(spark):
     is_hot = F.col("impressions") % 2 == 0
     bronze = synthetic_ads(spark, 6000).repartition(32).withColumns(
