@@ -1,12 +1,9 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from spendlens.session import build_session
 from spendlens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_deliveries
+from tests.support import data_folder, write_deliveries
 
 
 @pytest.fixture(scope="session")
@@ -33,12 +30,12 @@ def warehouse(spark):
 
 @pytest.fixture(scope="session")
 def typical_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendlens.equivalent_sql import equivalent_sql
@@ -42,6 +44,14 @@ TABLES = {
 }
 
 
+def data_folder(name):
+    """One of the folders of tables under `TEST_DATA_DIR`."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def day(number):
     """The given day of 2025, counted from 1."""
     return date(2024, 12, 31) + timedelta(days=number)
