@@ -39,12 +39,15 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has seen.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in small_batches(batches, _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition)
             ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             bounds = (offsets + np.arange(len(offsets))) * ID_BYTES
@@ -76,7 +79,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._uses = np.zeros(0, np.int32)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = self._encode(texts)
@@ -89,19 +93,25 @@ class _Encoder:
         return ids.values.to_numpy(), word_offsets[offsets_of(words.counts)]
 
     def _recall(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of each word, of which only those not remembered are encoded."""
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            kept = np.argsort(-self._uses, kind="stable")[: _REMEMBERED_WORDS * 3 // 4]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
+
         vocabulary = vocabulary.cast(pa.string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new_words = vocabulary.filter(is_new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        asked_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(vocabulary), -1)
+        places[asked_as[known]] = known
+        self._uses[known] += 1
+
+        new_words = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        return ids.take(places)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
