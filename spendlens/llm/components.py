@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.rows import stored
+from spendlens.operators.joins import join_on
 
 _EDGES = "node long, root long"
 _NODES_PER_FOREST = 500_000
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _are_stars(edges):
             return edges
         parents = edges.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        edges = edges.join(parents, "root", "left").select(
+        edges = join_on(edges, parents, ["root"], "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
 

@@ -25,6 +25,7 @@ from spendlens.llm.expressions import text_or_empty
 from spendlens.llm.rows import broadcast_if_small, repeat_rows, row_key, stored
 from spendlens.llm.superminhash import Sets, band_keys, shingle_sets, signatures
 from spendlens.llm.verification import cross_links, verified
+from spendlens.operators.joins import join_on
 
 _BATCH_BYTES = 2_000_000
 
@@ -55,7 +56,9 @@ def near_duplicate_groups(
 
     originals = with_words.groupBy("digest").agg(F.min("node").alias("original"))
     copies = stored(
-        with_words.join(originals, "digest").where("node != original").select("node", "original")
+        join_on(with_words, originals, ["digest"])
+        .where("node != original")
+        .select("node", "original")
     )
     members = stored(_shared_buckets(with_words.join(broadcast_if_small(copies), "node", "anti")))
     # A text near the middle of a group of copies falls into the group's fullest buckets.
@@ -107,7 +110,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     """`bucket`, `node` and the number of `members`, for buckets with more than one."""
     entries = signed.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return entries.join(shared, "bucket")
+    return entries.join(broadcast_if_small(stored(shared)), "bucket")
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
@@ -134,7 +137,7 @@ def _spokes(members: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(F.max_by("node", F.struct("centrality", "node")).alias("other"))
     )
     return (
-        members.join(pivots, "bucket")
+        join_on(members, pivots, ["bucket"])
         .where("node != other")
         .groupBy("node", "other")
         .count()
@@ -167,19 +170,24 @@ def _undecided(members: DataFrame, spokes: DataFrame, stars: DataFrame) -> DataF
         .where("is_mixed")
         .join(broadcast_if_small(checked), checked.columns, "anti")
     )
-    return grouped.join(mixed, "bucket", "semi").select("node", "group").distinct()
+    return join_on(grouped, mixed, ["bucket"], "semi").select("node", "group").distinct()
 
 
 def _labelled(signed: DataFrame, components: DataFrame) -> DataFrame:
-    rows = signed.join(components, "node", "left").select(
-        "doc_id", "row_key", "n_shingles", F.coalesce("root", "node").alias("group")
+    precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
+    rows = signed.join(broadcast_if_small(components), "node", "left").select(
+        precedence.alias("own"), "n_shingles", F.coalesce("root", "node").alias("group")
     )
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
-    keepers = rows.groupBy("group").agg(F.min(precedence).alias("keeper"))
-    return rows.join(keepers, "group").select(
-        "doc_id",
-        "row_key",
+    keepers = stored(
+        rows.groupBy("group")
+        .agg(F.min("own").alias("keeper"), F.count("*").alias("rows"))
+        .where("rows > 1")
+    )
+    keeper = F.coalesce("keeper", "own")
+    return rows.join(broadcast_if_small(keepers), "group", "left").select(
+        "own.doc_id",
+        "own.row_key",
         "n_shingles",
-        F.col("keeper.doc_id").alias("component_id"),
-        (F.col("row_key") == F.col("keeper.row_key")).alias("kept"),
+        keeper["doc_id"].alias("component_id"),
+        (F.col("own.row_key") == keeper["row_key"]).alias("kept"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.rows import broadcast_if_small, stored
+from spendlens.operators.joins import join_on
 
 _TILE_ROWS = 1_000
 
@@ -58,8 +59,7 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
     ordered = (
-        entries.drop("group")
-        .join(contested, "shingle")
+        join_on(entries.drop("group"), contested, ["shingle"])
         .groupBy("node")
         .agg(rarest_first["shingle"].alias("shared"))
         .join(sets.select("node", "group", F.size("shingles").alias("size")), "node")
@@ -92,9 +92,8 @@ def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
         )
         .where("lines > 0")
     )
-    hopeful = entries.join(shingles, "shingle").where(
-        _suffices(F.col("remaining"), F.col("size"), F.col("least_size"), min_percent)
-    )
+    can_suffice = _suffices(F.col("remaining"), F.col("size"), F.col("least_size"), min_percent)
+    hopeful = stored(join_on(entries, shingles, ["shingle"]).where(can_suffice))
 
     def tiled(rows: DataFrame, name: str, own: str, every: str) -> DataFrame:
         return rows.select(
