@@ -5,7 +5,7 @@
 3. The most central text of a bucket is its pivot. Each text is verified, on full sets, against
    the pivot that it meets most often. That joins a group of n copies with n comparisons.
 4. Buckets that still hold several groups, such as those of a widely shared passage, may hide more
-   links. `cross_links` finds all of them without comparing every pair.
+   links. `cross_links` settles these exactly, without comparing every pair.
 5. Union-find turns the links into groups.
 
 Shingles are compared by their 64-bit hashes.

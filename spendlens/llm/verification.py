@@ -10,6 +10,7 @@ from spendlens.llm.rows import broadcast_if_small, stored
 from spendlens.operators.joins import join_on
 
 _TILE_ROWS = 1_000
+_BITMAP_WORDS = 16
 
 
 def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -20,23 +21,41 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         pairs.join(sets.select("node", "shingles"), "node")
         .join(others, "other")
         .where(_suffices(overlap, F.size("shingles"), F.size("other_shingles"), min_percent))
-        .select("node", "other")
+        .select(*pairs.columns)
     )
 
 
 def cross_links(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Every link between `sets` that differ in their `group`, as `node` and `other`.
+    """Links of `node` and `other` that join every two `group`s of `sets` which any link joins.
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With each set ordered from its rarest
     shingle to its commonest, two sets overlap in no more than what remains of either from their
     first common shingle on. So they meet only at a shingle early in both, and a passage that many
     texts share brings together just those that consist of little else.
+
+    A set is first verified against its likeliest partner in each other group. Only if that fails
+    are its other candidates in that group listed, and then all of them are verified.
     """
-    entries = stored(_prefixes(sets, min_percent))
-    pairs = stored(_meetings(entries, min_percent))
-    involved = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-    needed = sets.join(broadcast_if_small(involved), "node", "semi")
-    return verified(pairs, needed, min_percent)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        needed = sets.join(broadcast_if_small(involved), "node", "semi")
+        return stored(verified(pairs, needed, min_percent))
+
+    attempt = ["node", "other_group"]
+    meetings = _meetings(stored(_prefixes(sets, min_percent)), sets, min_percent)
+    likeliest = stored(
+        meetings.groupBy(*attempt).agg(
+            F.min_by("other", "distance").alias("other"),
+            (F.min("other") != F.max("other")).alias("has_more"),
+        )
+    )
+    links = confirmed(likeliest)
+    failed = stored(likeliest.where("has_more").join(broadcast_if_small(links), attempt, "anti"))
+    if not failed.isEmpty():
+        others = meetings.join(broadcast_if_small(failed), attempt, "semi").select("node", "other")
+        return links.select("node", "other").union(confirmed(stored(others.distinct())))
+    return links.select("node", "other")
 
 
 def _suffices(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
@@ -74,8 +93,22 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of different groups that share a shingle with enough remaining on both sides.
+def _bitmap(shingles: Column) -> Column:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+
+    def word(number: Column) -> Column:
+        def flip(bits: Column, shingle: Column) -> Column:
+            place = F.shiftrightunsigned(shingle, 58).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+        own = F.filter(shingles, lambda shingle: F.pmod(shingle, _BITMAP_WORDS) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), flip)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1)), word)
+
+
+def _meetings(entries: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of different groups that neither their prefixes nor their bitmaps rule out.
 
     Only sets outside a shingle's largest group look for partners, so that group is never compared
     with itself. Frequent shingles are cut into tiles, which spreads them over many tasks.
@@ -94,21 +127,32 @@ def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
     )
     can_suffice = _suffices(F.col("remaining"), F.col("size"), F.col("least_size"), min_percent)
     hopeful = stored(join_on(entries, shingles, ["shingle"]).where(can_suffice))
+    bitmaps = sets.join(broadcast_if_small(hopeful.select("node")), "node", "semi").select(
+        "node", _bitmap(F.col("shingles")).alias("bitmap")
+    )
+    hopeful = hopeful.join(broadcast_if_small(stored(bitmaps)), "node")
 
     def tiled(rows: DataFrame, name: str, own: str, every: str) -> DataFrame:
         return rows.select(
             "shingle",
-            F.struct("node", "group", "size", "remaining").alias(name),
+            F.struct("node", "group", "size", "remaining", "bitmap").alias(name),
             F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
         )
 
     seekers = tiled(hopeful.where("group != largest"), "a", "line", "column")
-    overlap = F.least("a.remaining", "b.remaining")
+    words = range(_BITMAP_WORDS)
+    distance = sum(F.expr(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])") for word in words)
+    sizes = F.col("a.size"), F.col("b.size")
     return (
         seekers.join(tiled(hopeful, "b", "column", "line"), ["shingle", "line", "column"])
         .where(F.col("a.group") != F.col("b.group"))
-        .where(_suffices(overlap, F.col("a.size"), F.col("b.size"), min_percent))
-        .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other")
-        .distinct()
+        .where(_suffices(F.least("a.remaining", "b.remaining"), *sizes, min_percent))
+        .where(_suffices((sum(sizes) - distance) / 2, *sizes, min_percent))
+        .select(
+            "a.node",
+            F.col("b.node").alias("other"),
+            F.col("b.group").alias("other_group"),
+            distance.alias("distance"),
+        )
     )

@@ -120,6 +120,21 @@ def test_components_of_long_paths_and_a_hub_spread_over_many_tasks(spark):
     assert_same_rows(found.collect(), [pair for pair in lowest.items() if pair[0] != pair[1]])
 
 
+def test_a_link_is_found_behind_a_likelier_partner_that_fails(spark):
+    # Small multiples of 16 all flip the same bit, which makes set 2 look the same as set 1.
+    def multiples(*spans):
+        return [16 * n for span in spans for n in span]
+
+    given = [
+        (1, 1, multiples(range(100))),
+        (2, 2, multiples(range(30), range(100, 170))),
+        (3, 2, multiples(range(99))),
+        *((n, 3, multiples(range(30, 400))) for n in range(4, 10)),
+    ]
+    sets = spark.createDataFrame(given, "node long, group long, shingles array<long>")
+    assert_same_rows(verification.cross_links(sets, 75).collect(), [(1, 3)])
+
+
 def test_stopping_early_changes_no_signature(monkeypatch):
     monkeypatch.setattr(superminhash, "_ELEMENTS_AT_ONCE", 50)
     sets = shingle_sets(pa.array([prose(1, 200), "", "one", prose(2, 9), prose(3, 40)]), 5)
