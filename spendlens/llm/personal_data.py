@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.expressions import array_sum, let, text_or_empty, words_of
-from spendlens.llm.rows import broadcast_if_small, row_key, stored
+from spendlens.llm.rows import BROADCAST_ROWS, broadcast_if_small, row_key, stored
 from spendlens.llm.spans import Detector, add_uncovered, detect, matches, no_spans, redact, span
+from spendlens.operators.joins import join_on, prefiltered
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
@@ -164,13 +165,7 @@ def _disclosures(
     texts: DataFrame, mentions: DataFrame, min_support: int, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """The share of each entity's information that a term reveals."""
-    with_term = (
-        _at_both_levels(texts.select(_terms(text_or_empty()).alias("terms")), generalise)
-        .groupBy("term", "is_broader")
-        .agg(F.count("*").alias("with_term"))
-    )
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    with_both = (
+    with_both = stored(
         _at_both_levels(mentions.drop("row_key"), generalise)
         .groupBy("entity", "term", "is_broader", "text_hash")
         .agg(F.count_distinct("row").alias("rows"))
@@ -178,14 +173,19 @@ def _disclosures(
         .agg(F.sum("rows").alias("with_both"), F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
+    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    # All documents count, but only for the terms of those pairs is the count ever needed.
+    terms = _at_both_levels(texts.select(_terms(text_or_empty()).alias("terms")), generalise)
+    with_term = (
+        prefiltered(terms, with_both, ["term"], with_both.count(), BROADCAST_ROWS)
+        .groupBy("term", "is_broader")
+        .agg(F.count("*").alias("with_term"))
+    )
     # One document is added so that an entity found in all of them still carries some information.
     information = -F.log(F.col("with_entity") / (texts.count() + 1))
     revealed = F.log(F.col("with_both") / F.col("with_term")) + information
-    return (
-        with_both.join(with_entity, "entity")
-        .join(with_term, ["term", "is_broader"])
-        .withColumn("disclosure", revealed / information)
-    )
+    counts = join_on(join_on(with_both, with_entity, ["entity"]), with_term, ["term", "is_broader"])
+    return counts.withColumn("disclosure", revealed / information)
 
 
 def _replacements(
