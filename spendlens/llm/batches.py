@@ -1,11 +1,14 @@
-"""Splitting Arrow batches of texts into words without a Python object per word."""
+"""Working on Arrow batches of texts, in bounded memory and without a Python object per word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+_TRANSFER_SETTING, _TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 class Words(NamedTuple):
@@ -29,10 +32,29 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, blanks), counts)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `text_bytes` of `text`, to bound the memory for each."""
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, text_bytes: int
+) -> DataFrame:
+    """The columns that `work` makes of each batch of about `text_bytes` of `text`, never null.
+
+    Spark sends batches of up to 64 MB and holds several copies of each outside its heap. Unless the
+    session has a limit of its own, a lower one is set.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_SIZE)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches, text_bytes):
+            yield pa.record_batch(work(batch))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // text_bytes
+        part = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // text_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

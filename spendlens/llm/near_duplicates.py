@@ -11,15 +11,13 @@
 Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import small_batches
+from spendlens.llm.batches import map_texts
 from spendlens.llm.components import connected_components
 from spendlens.llm.expressions import text_or_empty
 from spendlens.llm.rows import broadcast_if_small, repeat_rows, row_key, stored
@@ -27,7 +25,7 @@ from spendlens.llm.superminhash import Sets, band_keys, shingle_sets, signatures
 from spendlens.llm.verification import cross_links, verified
 from spendlens.operators.joins import join_on
 
-_BATCH_BYTES = 2_000_000
+_BATCH_BYTES = 2 << 20
 
 
 def near_duplicate_groups(
@@ -88,22 +86,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def _signed(texts: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:
     """Each row's number (`node`), the size and `digest` of its shingle set, and its `buckets`."""
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            sets = shingle_sets(batch["text"], shingle_words)
-            buckets = band_keys(signatures(sets, bands * band_slots), bands)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "row_key": batch["row_key"],
-                    "n_shingles": sets.sizes,
-                    "digest": pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
-                    "buckets": Sets(buckets.ravel(), np.full(len(batch), bands)).to_arrow(),
-                }
-            )
+    def sign(batch: pa.RecordBatch) -> dict:
+        sets = shingle_sets(batch["text"], shingle_words)
+        buckets = band_keys(signatures(sets, bands * band_slots), bands)
+        return {
+            "doc_id": batch["doc_id"],
+            "row_key": batch["row_key"],
+            "n_shingles": sets.sizes,
+            "digest": pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
+            "buckets": Sets(buckets.ravel(), np.full(len(batch), bands)).to_arrow(),
+        }
 
     schema = "doc_id long, row_key string, n_shingles long, digest binary, buckets array<long>"
-    return texts.mapInArrow(sign, schema).withColumn("node", F.monotonically_increasing_id())
+    signed = map_texts(texts, sign, schema, _BATCH_BYTES)
+    return signed.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -116,17 +112,16 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The candidates' `shingles`. Making them again costs less than storing those of all texts."""
 
-    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            sets = shingle_sets(batch["text"], shingle_words)
-            yield pa.record_batch({"node": batch["node"], "shingles": sets.to_arrow()})
+    def shingle(batch: pa.RecordBatch) -> dict:
+        sets = shingle_sets(batch["text"], shingle_words)
+        return {"node": batch["node"], "shingles": sets.to_arrow()}
 
-    return (
+    wanted = (
         texts.join(broadcast_if_small(candidates.select("row_key", "node")), "row_key")
         .select("node", "text")
         .dropDuplicates(["node"])
-        .mapInArrow(shingle, "node long, shingles array<long>")
     )
+    return map_texts(wanted, shingle, "node long, shingles array<long>", _BATCH_BYTES)
 
 
 def _spokes(members: DataFrame, candidates: DataFrame) -> DataFrame:

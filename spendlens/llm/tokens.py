@@ -1,7 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.batches import offsets_of, small_batches, split_words
+from spendlens.llm.batches import map_texts, offsets_of, split_words
 from spendlens.llm.expressions import text_or_empty
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
-_BATCH_BYTES = 4_000_000
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 256
 
@@ -43,17 +42,16 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batch: pa.RecordBatch) -> dict:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for batch in small_batches(batches, _BATCH_BYTES):
-            ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
-            ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-            bounds = (offsets + np.arange(len(offsets))) * ID_BYTES
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ended)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed.cast(pa.binary())})
+        ids, offsets = (encoder.by_word if by_word else encoder.by_text)(batch["text"])
+        ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+        bounds = (offsets + np.arange(len(offsets))) * ID_BYTES
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ended)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
+        return {"doc_id": batch["doc_id"], "ids": packed.cast(pa.binary())}
 
     def cut(start: Column) -> Column:
         ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), max_tokens * ID_BYTES)
@@ -61,9 +59,9 @@ def token_pieces(
 
     n_ids = (F.length("ids") / ID_BYTES).cast("long")
     starts = F.sequence(F.lit(0), n_ids - 1, F.lit(max_tokens))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return (
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .mapInArrow(encode, "doc_id long, ids binary")
+        map_texts(texts, encode, "doc_id long, ids binary", _BATCH_BYTES)
         .select("doc_id", F.posexplode(F.transform(starts, cut)).alias("piece", "cut"))
         .select("doc_id", "piece", "cut.*")
         .select("doc_id", "piece", "start", n_ids.alias("length"), "ids")
