@@ -1,6 +1,6 @@
 """Finding credentials by their form and by their randomness, with built-in functions only.
 
-Three patterns find the well-known forms. Every other long token is a secret unless the tests in
+Three patterns find the well-known forms. Any long token is a secret too, unless the tests in
 `randomness` show that it is not random. With billions of tokens, some random ones fail by chance,
 so the Benjamini-Hochberg rule sets the bar: of the tokens dismissed, at most a given share is
 expected to be random after all. The tests' power grows with length, so each class of lengths has a
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.expressions import let, text_or_empty
 from spendlens.llm.randomness import battery
 from spendlens.llm.rows import broadcast_if_small, row_key, stored, with_text
-from spendlens.llm.spans import Detector, add_uncovered, detect, matches, redact, span
+from spendlens.llm.spans import Detector, detect, matches, redact, span
 
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,9 +34,9 @@ def find_secrets(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `row_key` and the `spans` of its secrets.
 
-    The kinds are `assign`, `access` and `hex` for the patterns, and `random` for other tokens of
-    `min_length` characters or more that pass as random. `false_discovery_rate` holds for the
-    shortest of them.
+    The kinds are `assign`, `access` and `hex` for the patterns, and `random` for the tokens of
+    `min_length` characters or more that pass as random. Kinds may overlap, which tells a likely
+    key from a placeholder of the same form. `false_discovery_rate` holds for the shortest tokens.
 
     Null and empty texts have no spans, and long ones are scanned to the end. Null ids are passed
     on. Repeated rows each count and get the same spans, as do tokens with tied p-values. An empty
@@ -55,11 +55,9 @@ def find_secrets(
     )
     bars = F.lit(dismissal_bars(scanned.select(F.inline("tokens")), false_discovery_rate))
     random = F.filter("tokens", lambda token: token["p_value"] > bars[token["length_class"]])
-    rank = len(DETECTORS)
-    added = F.transform(random, lambda token: span(token, rank, "random"))
-    return scanned.select(
-        "doc_id", "row_key", add_uncovered(F.col("known"), added, rank).alias("spans")
-    )
+    added = F.transform(random, lambda token: span(token, len(DETECTORS), "random"))
+    spans = F.sort_array(F.concat("known", added))
+    return scanned.select("doc_id", "row_key", spans.alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, **options) -> DataFrame:
