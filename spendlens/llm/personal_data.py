@@ -66,7 +66,7 @@ def sanitise(
     *,
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
-    min_support: int = 2,
+    min_support: int = 1,
     context_chars: int = 80,
     generalise: Callable[[Column], Column] = truncated,
 ) -> DataFrame:
@@ -78,8 +78,9 @@ def sanitise(
     A term and an entity co-occur where at most `context_chars` characters hold both the term and
     the gap between them. The term reveals the entity if they do so in `min_support` different
     texts and PMI / IC is at least `max_disclosure`. It is then masked throughout these texts, so
-    texts without an entity never change. `generalise` maps a lower-case term to a broader one, or
-    to null if there is none.
+    texts without an entity never change. A support of 1 also protects people who occur only once,
+    at the price of some harmless rare words. `generalise` maps a lower-case term to a broader one,
+    or to null if there is none.
 
     Null and empty texts have no spans and stay as they are; long ones are scanned to the end. Null
     ids are passed on. Repeated rows get the same result; they count in the probabilities, but not

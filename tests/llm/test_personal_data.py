@@ -70,15 +70,21 @@ def test_revealing_terms_are_generalised_or_else_removed(spark):
         f"Zquill of Marsden reads {MAIL} once",
     ]
     background = [f"Write to the market in town at noon today, day {n} of May" for n in range(40)]
-    found = by_id(sanitise(frame(spark, telling + background)))
+    found = by_id(sanitise(frame(spark, telling + background), min_support=2))
     assert found[0].sanitised.startswith("Write to [REMOVED] in mar* at [EMAIL] today.")
     assert found[0].sanitised.endswith("Far away. Ask [REMOVED].")
     assert found[1].sanitised == "[REMOVED] of mar* reads [EMAIL] once"
     assert [found[n + 2].sanitised for n in range(40)] == background
 
 
+def test_a_name_that_occurs_only_beside_one_address_goes_with_it(spark):
+    texts = [f"Write to Zquill at {MAIL}", "Write to Yarrow", *["Write to us at home"] * 9]
+    found = by_id(sanitise(frame(spark, texts)))
+    assert [found[n].sanitised for n in (0, 1)] == ["Write to [REMOVED] at [EMAIL]", texts[1]]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
-    texts = [f"insulin for Diabetes {n}" for n in "ab"] + ["insulin"] * 2 + ["for you"] * 27
+    texts = [f"insulin for Diabetes {n}" for n in "ab"] + ["insulin"] * 2 + ["for a b"] * 27
     share = math.log((2 / 4) / (2 / 32)) / -math.log(2 / 32)
     options = {"protected": ["diabetes"], "generalise": lambda term: F.lit("something")}
     for margin, expected in ((-0.01, "something"), (0.01, "insulin")):
@@ -89,7 +95,7 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
 def test_odd_rows_and_repeats_which_are_no_support(spark):
     text = f"Zquill {MAIL}"
     given = [(1, text), (1, text), (None, text), (1, "10.0.0.1"), (3, None), (4, "")]
-    found = sanitise(with_clashing_columns(frame(spark, given)))
+    found = sanitise(with_clashing_columns(frame(spark, given)), min_support=2)
     expected = [(1, "Zquill [EMAIL]")] * 2 + [(None, "Zquill [EMAIL]"), (1, "[IP]")]
     assert_same_rows(values(found, "doc_id", "sanitised"), [*expected, (3, None), (4, "")])
     assert found.where("spans IS NULL").count() == 0
