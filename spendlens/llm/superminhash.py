@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
 
 def signatures(sets: Sets, length: int) -> np.ndarray:
     """One row of `length` values per set. Two rows agree in a slot as often as the sets overlap."""
-    # Small sets take the most rounds, so they are worked on together.
+    # Small sets take the most steps, so they are worked on together.
     by_size = np.argsort(sets.sizes, kind="stable")
     elements = sets.elements[ranges(offsets_of(sets.sizes)[by_size], sets.sizes[by_size])]
     owners = np.repeat(np.arange(len(by_size)), sets.sizes[by_size])
@@ -86,7 +86,7 @@ def draw(elements: np.ndarray, rank: int, length: int) -> tuple[np.ndarray, np.n
 
 
 def _offer(elements: np.ndarray, owners: np.ndarray, values: np.ndarray) -> None:
-    """Lower the rows of `values`, by one Fisher-Yates step of every element per round."""
+    """Lower the rows of `values`, taking each Fisher-Yates step for all elements at once."""
     length = values.shape[1]
     permutations = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(elements))
     origins = np.arange(len(elements)) * length

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendlens.llm.batches import map_texts, offsets_of, split_words
-from spendlens.llm.expressions import text_or_empty
+from spendlens.llm.expressions import let, text_or_empty
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
@@ -53,18 +53,22 @@ def token_pieces(
         packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
         return {"doc_id": batch["doc_id"], "ids": packed.cast(pa.binary())}
 
-    def cut(start: Column) -> Column:
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), max_tokens * ID_BYTES)
-        return F.struct(start.alias("start"), ids.alias("ids"))
+    def count(ids: Column) -> Column:
+        return (F.length(ids) / ID_BYTES).cast("long")
+
+    def cut(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            part = F.substring(ids, (start * ID_BYTES + 1).cast("int"), max_tokens * ID_BYTES)
+            return F.struct(start.alias("start"), part.alias("ids"))
+
+        return F.transform(F.sequence(F.lit(0), count(ids) - 1, F.lit(max_tokens)), piece)
 
-    n_ids = (F.length("ids") / ID_BYTES).cast("long")
-    starts = F.sequence(F.lit(0), n_ids - 1, F.lit(max_tokens))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return (
         map_texts(texts, encode, "doc_id long, ids binary", _BATCH_BYTES)
-        .select("doc_id", F.posexplode(F.transform(starts, cut)).alias("piece", "cut"))
+        .select("doc_id", F.posexplode(let(F.col("ids"), cut)).alias("piece", "cut"))
         .select("doc_id", "piece", "cut.*")
-        .select("doc_id", "piece", "start", n_ids.alias("length"), "ids")
+        .select("doc_id", "piece", "start", count(F.col("ids")).alias("length"), "ids")
     )
 
 
