@@ -4,7 +4,8 @@ A job that writes two results from the same lines keeps them cached, to parse on
 block that is lost with its executor is simply parsed again.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -16,7 +17,6 @@ from spendlens.functions.exact import or_zero
 from spendlens.operators.joins import join_on
 from spendlens.plans.refresh import refresh
 from spendlens.plans.stages import BRONZE, Counts, publish_bronze, reported
-from spendlens.session import cached
 from spendlens.sources import exports
 from spendlens.sources.exports import EXPORT_FILE, Repairs
 from spendlens.sources.repairs import STANDARD_REPAIRS
@@ -27,9 +27,14 @@ RECOVERED = "recovered_ads"
 FILE_VERDICTS = "export_files"
 
 
-def cached_lines(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def cached_lines(parsed: DataFrame) -> Iterator[DataFrame]:
     """The parsed lines, cached for the length of the block; only rejected ones keep their text."""
-    return cached(parsed.withColumn("raw_line", F.when(exports.is_rejected(), F.col("raw_line"))))
+    lines = parsed.withColumn("raw_line", F.when(exports.is_rejected(), F.col("raw_line"))).cache()
+    try:
+        yield lines
+    finally:
+        lines.unpersist()
 
 
 def publish_quarantine(warehouse: Warehouse, parsed: DataFrame) -> Counts:

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -61,15 +60,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, cached for the length of the block. A lost executor's share is computed again."""
-    try:
-        yield rows.cache()
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(
     spark: SparkSession, job: Callable[[str], Any], names: Iterable[str]
 ) -> dict[str, Any]:

@@ -39,8 +39,11 @@ def update_trend(name: str, state: AdDayState, changes: DataFrame, batch_id: int
     Days are summed anew from the state only if the table is missing or out of step, or if one of
     their sums has outgrown its decimal, from which nothing could be taken back exactly.
     """
+
+    def current() -> DataFrame:
+        return latest(state.before(batch_id).unionByName(changes.drop("replaced")))
+
     warehouse = state.table.warehouse
-    current = latest(state.before(batch_id).unionByName(changes.drop("replaced")))
     stored = warehouse.read(name) if warehouse.exists(name) else None
     is_sound = is_exact("sums.spend") & is_exact("sums.ctr_sum")
     days = [] if stored is None else stored.select("date", BATCH_ID, is_sound).collect()
@@ -52,11 +55,11 @@ def update_trend(name: str, state: AdDayState, changes: DataFrame, batch_id: int
         unsound = [day for day, _, sound in days if not sound]
         parts = stored.select("date", "sums.*").union(_sums(changes, version=1, replaced=-1))
         if unsound:
-            anew = _sums(current.where(in_partitions(unsound)), version=1)
+            anew = _sums(current().where(in_partitions(unsound)), version=1)
             parts = parts.where(outside_partitions(unsound)).union(anew)
         sums = parts.groupBy("date").agg(*_totals())
     else:
-        sums = _sums(current if batch_id else changes, version=1)
+        sums = _sums(current() if batch_id else changes, version=1)
     trend = sums.where("ctr_rows > 0").select(
         "date",
         *daily_figures(),

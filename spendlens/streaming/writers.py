@@ -22,7 +22,7 @@ from spendlens.operators.cleaning import is_valid, would_be_flagged
 from spendlens.operators.versions import current_versions, version_figures
 from spendlens.plans.ingest import cached_lines
 from spendlens.schema import AD_DAY, BRONZE_SCHEMA, CLEAN_COLUMNS
-from spendlens.session import cached
+from spendlens.session import checkpoint, side_by_side
 from spendlens.sources import exports
 from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import conform
@@ -37,6 +37,26 @@ LIVE_TREND = "live_daily_trend"
 WASTE_ALERTS = "waste_alerts"
 LOAD_MONITOR = "load_monitor"
 
+# Versions are ranked by their counters as delivered, so silver's state keeps the filled ones apart.
+_FILLED = {name: f"filled_{name}" for name in cleaning.OPTIONAL_COUNTERS}
+
+# Each view's columns, and the condition on its state's latest rows.
+_VIEWS = {
+    LIVE_SILVER: ([f"{_FILLED.get(c, c)} AS {c}" for c in CLEAN_COLUMNS], "NOT is_deleted"),
+    WASTE_ALERTS: (
+        [*AD_DAY, "raised_at", "version.ingested_at AS last_seen_at", "peak_spend", "alert_state"],
+        "raised_at IS NOT NULL",
+    ),
+}
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the live silver and the alerts readable in a catalog that has not seen their streams."""
+    for name, definition in _VIEWS.items():
+        state = AdDayState(PartitionedTable(warehouse, f"{name}_state"))
+        if warehouse.exists(state.table.name):
+            state.show_as(name, *definition)
+
 
 def _writer(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
@@ -89,18 +109,16 @@ def silver_writer(
     An invalid current version is stored as a deleted row, so that an older valid version arriving
     after a refund does not bring its ad-day back.
     """
-    # Versions are ranked by their counters as delivered, so the state keeps both forms.
-    filled = {name: f"filled_{name}" for name in cleaning.OPTIONAL_COUNTERS}
 
     def changes(rows: DataFrame, batch_id: int) -> DataFrame:
         return (
             current_versions(rows, then_by=BATCH_ID)
             .where(F.col(BATCH_ID) == batch_id)
-            .withColumns({"delivered": F.struct(*filled), "is_deleted": ~is_valid()})
+            .withColumns({"delivered": F.struct(*_FILLED), "is_deleted": ~is_valid()})
             .transform(cleaning.fill_counters)
             .transform(cleaning.add_kpis)
             .transform(cleaning.add_flag, rule)
-            .withColumnsRenamed(filled)
+            .withColumnsRenamed(_FILLED)
             .select("*", "delivered.*")
             .drop("delivered")
         )
@@ -110,8 +128,7 @@ def silver_writer(
 
     bronze = conform(bronze, BRONZE_SCHEMA)
     state = _state(bronze, warehouse, LIVE_SILVER, changes)
-    columns = [f"{filled.get(name, name)} AS {name}" for name in CLEAN_COLUMNS]
-    state.show_as(LIVE_SILVER, columns, "NOT is_deleted")
+    state.show_as(LIVE_SILVER, *_VIEWS[LIVE_SILVER])
     return _writer(bronze, warehouse, LIVE_SILVER, apply)
 
 
@@ -122,9 +139,12 @@ def trend_writer(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         return changed_versions(rows, batch_id).drop("replaced")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(changed_versions(state.with_history(batch, batch_id), batch_id)) as changes:
-            update_trend(LIVE_TREND, state, changes, batch_id)
-            state.add(changes)
+        changes = checkpoint(changed_versions(state.with_history(batch, batch_id), batch_id))
+        writes = {
+            "trend": lambda: update_trend(LIVE_TREND, state, changes, batch_id),
+            "state": lambda: state.add(changes),
+        }
+        side_by_side(batch.sparkSession, lambda name: writes[name](), writes)
 
     versions = bronze.select(*AD_DAY, version_figures().alias("version"))
     state = _state(versions, warehouse, LIVE_TREND, remembered)
@@ -165,8 +185,7 @@ def alerts_writer(
         state.add(changes(state.with_history(batch, batch_id), batch_id))
 
     state = _state(sightings, warehouse, WASTE_ALERTS, changes)
-    shown = ["raised_at", "version.ingested_at AS last_seen_at", "peak_spend", "alert_state"]
-    state.show_as(WASTE_ALERTS, [*AD_DAY, *shown], "raised_at IS NOT NULL")
+    state.show_as(WASTE_ALERTS, *_VIEWS[WASTE_ALERTS])
     return _writer(sightings, warehouse, WASTE_ALERTS, apply)
 
 
