@@ -24,7 +24,7 @@ ENCODINGS = (
     ("base64", "[+/0-9A-Za-z]+", "+/" + _DIGITS + _UPPER + _LOWER),
     ("base64url", "[-_0-9A-Za-z]+", "-_" + _DIGITS + _UPPER + _LOWER),
 )
-_CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
+_CHARACTER_CLASSES = ("[aeiou]", "[a-z&&[^aeiou]]", "[A-Z]", "[^a-zA-Z]")
 TESTS = ("symbols", "classes", "runs", "serial")
 
 
@@ -34,7 +34,7 @@ def battery(token: Column) -> Column:
     | Test      | Fails if                                                              |
     | --------- | --------------------------------------------------------------------- |
     | `symbols` | some symbols of the alphabet are too frequent (chi-squared)           |
-    | `classes` | small letters, capitals or others are too frequent (chi-squared)      |
+    | `classes` | vowels, consonants, capitals or others are too frequent (chi-squared) |
     | `runs`    | it changes between the alphabet's halves too seldom or too often      |
     | `serial`  | each symbol's place in the alphabet is correlated with the next one's |
 
@@ -81,14 +81,11 @@ def _symbol_uniformity(symbols: Column, base: Column) -> Column:
         F.lit(0.0),
         lambda total, one: total + F.pow(F.size(F.filter(symbols, lambda s: s == one)), 2),
     )
-    statistic, freedom = F.greatest(squares * base / length - length, F.lit(0.0)), base - 1
-    # Wilson and Hilferty: the cube root of a chi-squared variable is nearly normal.
-    variance = 2 / (9 * freedom)
-    return _upper_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+    return _chi_squared_tail(F.greatest(squares * base / length - length, F.lit(0.0)), base - 1)
 
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:
-    """Chi-squared with two degrees of freedom, which is cautious for alphabets of fewer classes."""
+    """The degrees of freedom are those of all classes, which is cautious if some are absent."""
 
     def deviation(members: str) -> Column:
         share = F.regexp_count(alphabet, F.lit(members)) / F.length(alphabet)
@@ -96,7 +93,8 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
         excess = F.regexp_count(token, F.lit(members)) - expected
         return F.coalesce(F.try_divide(F.pow(excess, 2), expected), F.lit(0.0))
 
-    return F.exp(-reduce(add, map(deviation, _CHARACTER_CLASSES)) / 2)
+    statistic = reduce(add, map(deviation, _CHARACTER_CLASSES))
+    return _chi_squared_tail(statistic, F.lit(len(_CHARACTER_CLASSES) - 1))
 
 
 def _runs(symbols: Column, base: Column) -> Column:
@@ -120,6 +118,12 @@ def _serial_correlation(symbols: Column, base: Column) -> Column:
     return 2 * _upper_tail(F.abs(array_sum(products)) / variance / F.sqrt(steps))
 
 
+def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
+    """The cube root of a chi-squared variable is nearly normal (Wilson and Hilferty)."""
+    variance = 2 / (9 * freedom)
+    return _upper_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+
+
 def _upper_tail(score: Column) -> Column:
     """The chance that a standard normal variable exceeds `score` (Börjesson and Sundberg)."""
 
