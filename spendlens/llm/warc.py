@@ -233,6 +233,8 @@ def _register(spark: SparkSession) -> None:
     # Spark refuses a reader that takes filters unless this is on.
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # The name is looked up in the thread's active session, which a new thread does not have.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def _schema(columns: Iterable[str]) -> str:
