@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.expressions import array_sum, let, text_or_empty, words_of
+from spendlens.llm.expressions import array_sum, let, running, text_or_empty, words_of
 from spendlens.llm.rows import BROADCAST_ROWS, broadcast_if_small, row_key, stored
 from spendlens.llm.spans import Detector, add_uncovered, detect, matches, no_spans, redact, span
 from spendlens.operators.joins import join_on, prefiltered
@@ -97,7 +97,7 @@ def sanitise(
     )
     replacements = stored(_replacements(mentions, revealing, generalise))
     per_text = replacements.groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
+        F.collect_list(F.struct("term", "replacement")).alias("replacements")
     )
 
     rank = len(DETECTORS) + 1
@@ -209,9 +209,29 @@ def _replacements(
 
 
 def _term_spans(text: Column, replacements: Column, rank: int) -> Column:
-    def replaced(term: Column) -> Column:
-        return span(term, rank, "term", F.try_element_at(replacements, F.lower(term["value"])))
+    """The spans of the terms that have `replacements`.
 
-    terms = F.transform(matches(text, _TERM), replaced)
-    revealing = F.filter(terms, lambda term: term["replacement"].isNotNull())
-    return F.when(replacements.isNotNull(), revealing).otherwise(no_spans())
+    Spark searches a map from end to end, which is too slow for long texts. Replacements and
+    occurrences are sorted together instead, so that each replacement leads its term's occurrences.
+    """
+
+    def entry(term: Column, start: Column | int, end: Column | int, by: Column | None) -> Column:
+        fields = {"term": term, "start": start, "end": end, "by": by}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def spans_in(entries: Column) -> Column:
+        def replaced(one: Column, leader: Column) -> Column:
+            rule = entries[leader]
+            applies = (one["start"] >= 0) & (rule["start"] < 0) & (rule["term"] == one["term"])
+            return F.when(applies, span(one, rank, "term", rule["by"]))
+
+        leads = F.transform(entries, lambda one, at: F.when(one["start"] < 0, at).otherwise(0))
+        spans = F.zip_with(entries, running(leads, F.greatest), replaced)
+        return F.filter(spans, lambda one: one.isNotNull())
+
+    rules = F.transform(replacements, lambda r: entry(r["term"], -1, -1, r["replacement"]))
+    occurrences = F.transform(
+        matches(text, _TERM), lambda m: entry(F.lower(m["value"]), m["start"], m["end"], None)
+    )
+    spans = let(F.sort_array(F.concat(rules, occurrences)), spans_in)
+    return F.when(replacements.isNotNull(), spans).otherwise(no_spans())

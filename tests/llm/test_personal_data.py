@@ -110,5 +110,11 @@ def test_very_long_runs_take_neither_the_stack_nor_the_day(spark):
     assert found[4].sanitised == "[EMAIL]"
 
 
+def test_a_long_directory_loses_every_name(spark):
+    directory = " ".join(f"name{n} at n{n}@example.org" for n in range(3_000))
+    found = by_id(sanitise(frame(spark, [directory, "at", "at"]), context_chars=15))
+    assert found[0].sanitised == " ".join(["[REMOVED] at [EMAIL]"] * 3_000)
+
+
 def test_an_empty_table_has_no_personal_data(spark):
     assert sanitise(frame(spark, [])).collect() == []
