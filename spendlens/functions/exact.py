@@ -5,7 +5,7 @@ A double stands for its shortest decimal form: 1.005 is one and five thousandths
 does the usual case in plain arithmetic and keeps the decimal route for the rest.
 
 A sum is an *amount*: a struct of the `exact` decimal and a `rough` double. Decimals end near 10^19,
-and one absurd record must not stop a job, so from there on `exact` is null and the double stands in.
+and one absurd record must not stop a job, so from there `exact` is null and the double stands in.
 """
 
 from decimal import Decimal
