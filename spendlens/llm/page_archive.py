@@ -9,7 +9,6 @@ from spendlens.llm.expressions import let, text_or_empty
 from spendlens.llm.rows import broadcast_if_small, stored
 from spendlens.llm.warc import read_warc, write_warc
 
-_PAGE_ID, _ORIGINAL_ID = "Page-ID", "Refers-To-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -53,8 +52,8 @@ def archive_pages(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC)
     more_headers = {
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        _PAGE_ID: F.col("page_id").cast("string"),
-        _ORIGINAL_ID: F.when(is_revisit, F.col("original_id").cast("string")),
+        "Page-ID": F.col("page_id").cast("string"),
+        "Refers-To-Page-ID": F.when(is_revisit, F.col("original_id").cast("string")),
     }
     records = payloads.join(broadcast_if_small(originals), "sha256", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -77,17 +76,17 @@ def read_pages(spark: SparkSession, path: str, **options) -> DataFrame:
     response's page id; null for responses), and `payload_bytes` and `payload_digest`. These two
     describe the full payload: as read for a response, and as recorded for a revisit.
     """
-    columns = ["record_type", "target_uri", "payload_digest", "headers", "http_headers", "payload"]
+    headers = ["page_id", "refers_to_page_id", "record_type", "target_uri", "payload_digest"]
     is_page = F.col("record_type").isin("response", "revisit")
     payload = F.when(F.col("record_type") == "response", F.col("payload"))
     recorded_bytes = F.col("http_headers")["content-length"].try_cast("long")
     recorded_digest = F.substring_index("payload_digest", ":", -1)
-    return read_warc(spark, path, columns, is_page, **options).select(
-        F.col("headers")[_PAGE_ID.lower()].try_cast("long").alias("page_id"),
+    return read_warc(spark, path, [*headers, "http_headers", "payload"], is_page, **options).select(
+        F.col("page_id").try_cast("long"),
         F.col("target_uri").alias("url"),
         "record_type",
         payload.alias("payload"),
-        F.col("headers")[_ORIGINAL_ID.lower()].try_cast("long").alias("refers_to"),
+        F.col("refers_to_page_id").try_cast("long").alias("refers_to"),
         F.coalesce(F.length(payload), recorded_bytes).alias("payload_bytes"),
         F.coalesce(base32_sha1(payload), recorded_digest).alias("payload_digest"),
     )

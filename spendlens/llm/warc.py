@@ -5,6 +5,7 @@
 | `record_type`, `record_id`, ...  | the standard headers listed in `HEADER_COLUMNS`         |
 | `content_length`                 | the length of the record's block                        |
 | `headers`                        | all of the record's headers, by lower-case name         |
+| any other, such as `x_crawl_id`  | the header of that name, here X-Crawl-ID                |
 | `file`                           | the archive's path                                      |
 | `http_status`, `http_headers`    | those of the HTTP message, if the block is one          |
 | `payload`                        | that message's body as stored, or else the whole block  |
@@ -177,11 +178,16 @@ class WarcReader(api.DataSourceReader):
         system, _ = _locate(self._uri)
         needs_block = not _BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
         needs_payload = "payload" in self._schema.names
+        header_names = {
+            column: HEADER_COLUMNS.get(column, column.replace("_", "-")).lower()
+            for column in ("content_type", *self._schema.names)
+            if column in HEADER_COLUMNS or column not in COLUMNS
+        }
         with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
             stream = open_archive(file)
             try:
                 while headers := read_record_headers(stream):
-                    row = {column: headers.get(n.lower()) for column, n in HEADER_COLUMNS.items()}
+                    row = {column: headers.get(name) for column, name in header_names.items()}
                     length = int(headers["content-length"])
                     row.update(content_length=length, headers=headers, file=path)
                     end = stream.tell() + length
@@ -238,7 +244,7 @@ def _register(spark: SparkSession) -> None:
 
 
 def _schema(columns: Iterable[str]) -> str:
-    return ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+    return ", ".join(f"{name} {COLUMNS.get(name, 'string')}" for name in columns)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -269,8 +275,8 @@ def _condition(pushed: api.Filter) -> Callable[[dict], bool] | None:
     """The filter as a test of a record's header columns, or None if Spark has to apply it."""
     is_negated = isinstance(pushed, api.Not)
     test = pushed.child if is_negated else pushed
-    column = ".".join(getattr(test, "attribute", ()))
-    if column not in (*HEADER_COLUMNS, "content_length", "file"):
+    column, *nested = getattr(test, "attribute", [None])
+    if nested or column in (None, *_BLOCK_COLUMNS):
         return None
     if isinstance(test, (api.IsNull, api.IsNotNull)):
         wants_null = isinstance(test, api.IsNull) != is_negated
