@@ -15,8 +15,8 @@ from spendlens.llm.expressions import let, text_or_empty
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
+_BATCH_BYTES = 2 << 20
+_REMEMBERED_WORDS = 500_000
 _TEXTS_PER_CALL = 256
 
 
