@@ -86,17 +86,26 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def shared_positions(one: Column, other: Column) -> Column:
-    """For each hash in both fingerprints, its first `position` and its first `other_position`."""
+    """For each hash in both fingerprints, its first `position` and its first `other_position`.
 
-    def first(fingerprint: Column, shared: Column) -> Column:
-        return fingerprint[(F.array_position(fingerprint["hash"], shared) - 1).cast("int")]
+    The result is in order of `position`. Both fingerprints are sorted together, with the positions
+    of `one` mirrored below zero, so that a hash's two first positions end up side by side.
+    """
 
-    return F.transform(
-        F.array_intersect(one["hash"], other["hash"]),
-        lambda shared: first(one, shared).withField(
-            "other_position", first(other, shared)["position"]
-        ),
-    )
+    def mirrored(mark: Column) -> Column:
+        return mark.withField("position", -1 - mark["position"])
+
+    def meetings(marks: Column) -> Column:
+        def paired(mark: Column, at: Column) -> Column:
+            after = F.get(marks, at + 1)
+            crosses = (mark["position"] < 0) & (after["position"] >= 0)
+            pair = mirrored(mark).withField("other_position", after["position"])
+            return F.when(crosses & (mark["hash"] == after["hash"]), pair)
+
+        return F.filter(F.transform(marks, paired), lambda pair: pair.isNotNull())
+
+    shared = let(F.sort_array(F.concat(F.transform(one, mirrored), other)), meetings)
+    return F.array_sort(shared, lambda a, b: a["position"] - b["position"])
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -65,6 +65,20 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     assert [{m.other_position - m.position for m in marks} for (marks,) in found] == shifts
 
 
+def test_shared_positions_equal_brute_force_on_long_and_repetitive_texts(spark):
+    def firsts(text):
+        return dict(reversed(winnowed(WORD.findall(text or ""))))
+
+    long = prose(1, 150_000)
+    pairs = [(long, f"{prose(2)} {long}"), (f"{prose(3)} " * 3, f"{prose(4)} {prose(3)} " * 2)]
+    pairs += [("a b " * 20, "b a " * 20), ("one", "one"), (prose(5), prose(6)), (None, long)]
+    found = compared(spark, pairs).select(shared_positions(F.col("a"), F.col("b"))).collect()
+    for (marks,), texts in zip(found, pairs, strict=True):
+        here, there = map(firsts, texts)
+        shared = sorted(here.keys() & there.keys(), key=here.get)
+        assert list(map(tuple, marks)) == [(one, here[one], there[one]) for one in shared]
+
+
 def test_likeness_falls_with_the_share_of_text_replaced(spark):
     text, other = prose(1, 900), prose(2, 900)
     pairs = [(text, text[:cut] + other[cut:]) for cut in (10**6, 3_600, 1_800, 0)]
