@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.expressions import let, text_or_empty
+from spendlens.llm.expressions import let, running, text_or_empty
 from spendlens.llm.license_templates import TEMPLATES, Template
 from spendlens.llm.patience import align
 from spendlens.llm.spans import matches
@@ -70,7 +70,7 @@ def scan_licenses(
         docs.select("doc_id", _passages(text_or_empty(), wordings, marks).alias("passages"))
         # So marked, the call is not copied into every filter on the result.
         .withColumn("aligned", align_passages.asNondeterministic()("passages"))
-        .select("doc_id", _without_overlaps(F.sort_array(found)).alias("matches"))
+        .select("doc_id", _without_overlaps(found).alias("matches"))
         .withColumns({name: F.get("matches", 0)[name] for name in ("license", "coverage")})
     )
 
@@ -122,13 +122,42 @@ def _passages(text: Column, wordings: list[list[str]], marks: list[list[str]]) -
     return F.when(text.rlike(f"(?i)(?<![a-z0-9])(?:{any_mark})"), passages).otherwise(F.array())
 
 
-def _without_overlaps(ranked: Column) -> Column:
+def _without_overlaps(found: Column) -> Column:
+    """The matches by rank, without those that overlap a better one that stays."""
+
     def admit(chosen: Column, match: Column) -> Column:
         overlaps = F.exists(
             chosen, lambda one: (one["start"] < match["end"]) & (match["start"] < one["end"])
         )
-        fields = (match[name].alias(name) for name in ("license", "coverage", "start", "end"))
-        return F.when(overlaps, chosen).otherwise(F.concat(chosen, F.array(F.struct(*fields))))
+        return F.when(overlaps, chosen).otherwise(F.concat(chosen, F.array(match)))
+
+    def winners(rivals: Column) -> Column:
+        return F.aggregate(F.sort_array(rivals), F.slice(rivals, 1, 0), admit)
+
+    def reported(match: Column) -> Column:
+        return F.struct(*(match[n].alias(n) for n in ("license", "coverage", "start", "end")))
+
+    chains = let(F.array_sort(found, lambda a, b: a["start"] - b["start"]), _chains)
+    return F.transform(F.sort_array(F.flatten(F.transform(chains, winners))), reported)
+
+
+def _chains(placed: Column) -> Column:
+    """Matches in order of `start`, cut into lists wherever none reaches the next.
+
+    Only matches of one list are compared, so the work grows in step with the number of notices.
+    """
+
+    def openings(reach: Column) -> Column:
+        return F.filter(
+            F.transform(placed, lambda _, at: at),
+            lambda at: (at == 0) | (placed[at]["start"] >= F.get(reach, at - 1)),
+        )
+
+    def cut(firsts: Column) -> Column:
+        def chain(first: Column, number: Column) -> Column:
+            stop = F.coalesce(F.get(firsts, number + 1), F.size(placed))
+            return F.slice(placed, first + 1, stop - first)
+
+        return F.transform(firsts, chain)
 
-    nothing = F.array().cast("array<struct<license:string,coverage:double,start:int,end:int>>")
-    return F.aggregate(ranked, nothing, admit)
+    return let(let(running(placed["end"], F.greatest), openings), cut)

@@ -78,6 +78,18 @@ def test_several_repeated_and_distant_notices(spark):
     assert notices == ["under the MIT License", *["All rights reserved"] * 3]
 
 
+def test_a_text_of_nothing_but_notices(spark):
+    (row,) = scan_licenses(frame(spark, ["All rights reserved. " * 30_000])).collect()
+    assert [match.start for match in row.matches] == list(range(0, 21 * 30_000, 21))
+
+
+def test_a_dropped_match_does_not_push_out_its_other_neighbour(spark):
+    wordings = {"Long": "a b c d e", "Middle": "e f g h", "Short": "h i j"}
+    own = [Template(name, wording, (wording,)) for name, wording in wordings.items()]
+    (row,) = scan_licenses(frame(spark, ["a b c d e f g h i j"]), own).collect()
+    assert [match.license for match in row.matches] == ["Long", "Short"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     given = [(None, "Licensed under CC0 1.0")] * 2 + [(1, None), (2, ""), (3, "Apache helicopters")]
     found = scan_licenses(with_clashing_columns(frame(spark, given)))
