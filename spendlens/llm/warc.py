@@ -21,9 +21,9 @@ import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import PurePosixPath
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,7 +34,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendlens.llm.warc_format import (
-    RECORD_END,
     MalformedArchive,
     encode_record,
     gzip_member,
@@ -42,6 +41,7 @@ from spendlens.llm.warc_format import (
     read_exactly,
     read_fields,
     read_record_headers,
+    skip_record,
 )
 
 HEADER_COLUMNS = {
@@ -88,9 +88,12 @@ def read_warc(
 
     Name the `columns` needed: Spark does not tell a Python source which of them a query uses.
     `where` is a condition on them, whose parts about header columns are pushed down to the reader.
-    Files are spread over partitions of about `partition_bytes` (32 MB) and are not split. Missing
-    headers are null, and a folder without archives gives no rows. A damaged file fails the read,
-    unless `skip_damaged` is set; its records before the damage are then returned.
+    Small files share partitions of about `partition_bytes` (32 MB). Larger ones are split, if they
+    are gzipped record by record as crawlers write them. Files and folders below `path` whose names
+    start with a dot or an underscore are unfinished, and left out.
+
+    Missing headers are null, and a folder without archives gives no rows. A damaged file fails the
+    read. With `skip_damaged`, only the rest of that file's share of the partition is lost.
     """
     _register(spark)
     reader = spark.read.format(WarcSource.name()).schema(_schema(columns)).options(**options)
@@ -132,8 +135,23 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class _Split(NamedTuple):
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 @dataclass
-class _Files(api.InputPartition, api.WriterCommitMessage):
+class _Splits(api.InputPartition):
+    splits: list[_Split]
+
+
+@dataclass
+class _Files(api.WriterCommitMessage):
     paths: list[str]
 
 
@@ -153,19 +171,20 @@ class WarcReader(api.DataSourceReader):
         self._conditions = list(filter(None, conditions))
         return [pushed for pushed, condition in zip(filters, conditions) if condition is None]
 
-    def partitions(self) -> list[_Files]:
-        planned, filled = [_Files([])], 0
-        for file in sorted(_archives(self._uri), key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > self._partition_bytes:
-                planned.append(_Files([]))
+    def partitions(self) -> list[_Splits]:
+        splits = (s for file in _archives(self._uri) for s in _split(file, self._partition_bytes))
+        planned, filled = [_Splits([])], 0
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if filled and filled + split.size > self._partition_bytes:
+                planned.append(_Splits([]))
                 filled = 0
-            planned[-1].paths.append(file.path)
-            filled += file.size
+            planned[-1].splits.append(split)
+            filled += split.size
         return planned
 
-    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Splits) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._read_file, partition.paths)):
+        for row in chain.from_iterable(self._read_split(*split) for split in partition.splits):
             rows.append(row)
             size += len(row.get("payload", b""))
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -174,7 +193,7 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _read_file(self, path: str) -> Iterator[dict]:
+    def _read_split(self, path: str, start: int, stop: int) -> Iterator[dict]:
         system, _ = _locate(self._uri)
         needs_block = not _BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
         needs_payload = "payload" in self._schema.names
@@ -184,7 +203,7 @@ class WarcReader(api.DataSourceReader):
             if column in HEADER_COLUMNS or column not in COLUMNS
         }
         with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
-            stream = open_archive(file)
+            stream = open_archive(file, start, stop)
             try:
                 while headers := read_record_headers(stream):
                     row = {column: headers.get(name) for column, name in header_names.items()}
@@ -194,7 +213,7 @@ class WarcReader(api.DataSourceReader):
                     is_wanted = all(holds(row) for holds in self._conditions)
                     if is_wanted and needs_block:
                         row |= _read_block(stream, end, row["content_type"], needs_payload)
-                    stream.seek(end + len(RECORD_END))
+                    skip_record(stream, end)
                     if is_wanted:
                         yield row
             except MalformedArchive as error:
@@ -263,10 +282,17 @@ def _archives(uri: str) -> list[fs.FileInfo]:
         for file in system.get_file_info(fs.FileSelector(path, recursive=True))
         if file.is_file
         and file.base_name.endswith((".warc", ".warc.gz"))
-        and not file.base_name.startswith((".", "_"))
+        and not any(name[0] in "._" for name in PurePosixPath(file.path).relative_to(path).parts)
     ]
 
 
+def _split(file: fs.FileInfo, most_bytes: int) -> list[_Split]:
+    """The file in equal ranges. Only gzip members show for sure where a record begins."""
+    count = file.size // most_bytes + 1 if file.base_name.endswith(".gz") else 1
+    cuts = (file.size * number // count for number in range(count + 1))
+    return [_Split(file.path, start, stop) for start, stop in pairwise(cuts) if start < stop]
+
+
 def _written_paths(messages: list[_Files | None]) -> list[str]:
     return [path for message in messages if message for path in message.paths]
 

@@ -19,6 +19,9 @@ _NO_TIME_OR_SYSTEM = b"\x00\x00\x00\x00\x00\xff"
 _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _READ_BYTES = 4_096
 _HEADER_BYTES = 1_024
+_GZIP = _GZIP_WITH_EXTRA[:3]
+# Deflate copies data that it cannot shrink, in blocks that are shorter than this.
+_COPIED_BLOCK_BYTES = 1 << 16
 
 
 class MalformedArchive(ValueError):
@@ -42,11 +45,21 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return b"".join((struct.pack(_MEMBER_HEADER, *fields), deflated, trailer))
 
 
-def open_archive(file: BinaryIO) -> BinaryIO:
-    """The inflated bytes of a plain or gzipped file, as a stream that can seek forward."""
-    is_gzip = file.read(2) == _GZIP_WITH_EXTRA[:2]
-    file.seek(0)
-    return io.BufferedReader(_Inflater(file), _HEADER_BYTES) if is_gzip else file
+def open_archive(file: BinaryIO, start: int, stop: int) -> io.BufferedReader:
+    """The inflated records that a range of the file's bytes owns, as a stream that seeks forward.
+
+    Ranges that tile a file own each of its records once. A gzipped file is cut where a member
+    begins with a record. All of a plain file, or of one gzipped whole, goes to the first range.
+    """
+    is_gzip = file.read(len(_GZIP)) == _GZIP
+    size = file.seek(0, io.SEEK_END)
+    if not is_gzip:
+        file.seek(size if start else 0)
+        return file
+    first = _next_cut(file, start, stop) if start else 0
+    last = _next_cut(file, stop, size) if first < stop else first
+    file.seek(first)
+    return io.BufferedReader(_Inflater(file, last), _HEADER_BYTES)
 
 
 def read_record_headers(stream: BinaryIO) -> dict[str, str] | None:
@@ -85,11 +98,45 @@ def read_exactly(stream: BinaryIO, length: int) -> bytes:
     return data
 
 
+def skip_record(stream: io.BufferedReader, end: int) -> None:
+    """Move past the record whose block reaches to the position `end`, which has to be there."""
+    if not isinstance(stream.raw, _Inflater):
+        # A plain file would let us seek beyond its end.
+        stream.seek(end - 1)
+        read_exactly(stream, 1)
+    stream.seek(end + len(RECORD_END))
+
+
+def _next_cut(file: BinaryIO, start: int, stop: int) -> int:
+    """The first offset in the range at which reading can begin, or else `stop`."""
+    for base in range(start, stop, _COPIED_BLOCK_BYTES):
+        file.seek(base)
+        searched = file.read(min(_COPIED_BLOCK_BYTES, stop - base) + len(_GZIP) - 1)
+        for found in re.finditer(_GZIP, searched):
+            if _begins_records(file, base + found.start()):
+                return base + found.start()
+    return stop
+
+
+def _begins_records(file: BinaryIO, offset: int) -> bool:
+    """A payload may itself be an archive. Its members break off where their copied block ends."""
+    file.seek(offset)
+    members = _Inflater(file, offset + _COPIED_BLOCK_BYTES)
+    try:
+        is_record = members.read(len(b"WARC/")) == b"WARC/"
+        while is_record and members.read(_COPIED_BLOCK_BYTES):
+            pass
+    except MalformedArchive:
+        return False
+    return is_record
+
+
 class _Inflater(io.RawIOBase):
-    """Inflates one gzip member after another, and no further than it is read."""
+    """Inflates the gzip members that begin before `stop`, and no further than they are read."""
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, stop: int):
         self._file = file
+        self._stop = stop
         self._member = None
         self._position = 0
         # Where the current member ends, in the inflated bytes and in the file, if it says so.
@@ -136,7 +183,7 @@ class _Inflater(io.RawIOBase):
     def _start_member(self) -> bool:
         start = self._file.tell()
         header = self._file.read(_MEMBER_HEADER_BYTES)
-        if not header:
+        if not header or start >= self._stop:
             return False
         self._file.seek(start)
         self._member, self._ends = zlib.decompressobj(16 + zlib.MAX_WBITS), (None, None)
