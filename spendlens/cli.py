@@ -87,9 +87,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """rebuild the days of silver that occur in a pull from that pull alone"""
+    """rebuild a pull's days of silver and of the reports from that pull alone"""
     warehouse, pull = _warehouse(spark, args), _records(spark, args)
-    days = incremental.backfill_days(warehouse, pull, args.run_time, _rule(args))
+    days = incremental.backfill_days_and_reports(warehouse, pull, args.run_time, _rule(args))
     return {"days_rewritten": len(days)}
 
 

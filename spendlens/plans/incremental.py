@@ -70,27 +70,64 @@ def merge_pull_and_reports(
     The merged days are saved first, together with the groups that they touch. Everything else is
     derived from that copy, so the next merge can finish one that was cut off.
     """
-    silver = PartitionedTable(warehouse, SILVER)
-
-    def finish(staged: Staged) -> None:
-        def update_summary(name: str) -> None:
-            warehouse.publish(name, _summary(warehouse, name, staged, merge_time, broadcast_limit))
-
-        by_date = {CAMPAIGN_DAYS} | ({NON_PERFORMING_ADS} & set(names))
-        side_by_side(warehouse.spark, lambda name: _update_days(silver, name, staged), by_date)
-        side_by_side(warehouse.spark, update_summary, set(names) - by_date)
-        silver.swap_in(staged)
-
-    if unfinished := silver.staged():
-        finish(unfinished)
+    finish_interrupted(warehouse, merge_time, names, broadcast_limit)
     pull = build_bronze(pull, merge_time)
-    days = partition_values(pull)
+    silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
     stored = silver.read(days)
     merged = clustered(apply_pull(stored, pull, merge_time, rule))
-    finish(silver.stage(days, merged, notes=touched_campaign_groups(stored, pull)))
+    staged = silver.stage(days, merged, notes=touched_campaign_groups(stored, pull))
+    _finish(silver, staged, merge_time, names, broadcast_limit)
+    return days
+
+
+def backfill_days_and_reports(
+    warehouse: Warehouse, pull: DataFrame, run_time: datetime, rule: WasteRule = DEFAULT_RULE
+) -> list[date | None]:
+    """`backfill_days`, also refreshing the reports in the way of `merge_pull_and_reports`.
+
+    The groups touched are all that have a row on one of those days, before or afterwards.
+    """
+    finish_interrupted(warehouse, run_time)
+    pull = build_bronze(pull, run_time)
+    silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
+    rebuilt = build_silver(pull, run_time, rule)
+    before, after = (rows.select(*CAMPAIGN_GROUP) for rows in (silver.read(days), rebuilt))
+    staged = silver.stage(days, clustered(rebuilt), notes=before.union(after).distinct())
+    _finish(silver, staged, run_time, REPORTS, MAX_BROADCAST_KEYS)
     return days
 
 
+def finish_interrupted(
+    warehouse: Warehouse,
+    run_time: datetime,
+    names: Sequence[str] = REPORTS,
+    broadcast_limit: int = MAX_BROADCAST_KEYS,
+) -> None:
+    """If a job was cut off after saving its change, apply that to silver and the reports."""
+    silver = PartitionedTable(warehouse, SILVER)
+    if unfinished := silver.staged():
+        _finish(silver, unfinished, run_time, names, broadcast_limit)
+
+
+def _finish(
+    silver: PartitionedTable,
+    staged: Staged,
+    run_time: datetime,
+    names: Sequence[str],
+    broadcast_limit: int,
+) -> None:
+    """Silver comes last, because its swap discards the saved change."""
+    warehouse = silver.warehouse
+
+    def update_summary(name: str) -> None:
+        warehouse.publish(name, _summary(warehouse, name, staged, run_time, broadcast_limit))
+
+    by_date = {CAMPAIGN_DAYS} | ({NON_PERFORMING_ADS} & set(names))
+    side_by_side(warehouse.spark, lambda name: _update_days(silver, name, staged), by_date)
+    side_by_side(warehouse.spark, update_summary, set(names) - by_date)
+    silver.swap_in(staged)
+
+
 def _update_days(silver: PartitionedTable, name: str, staged: Staged) -> None:
     """Replace the merged days of a table that is derived from silver day by day."""
 

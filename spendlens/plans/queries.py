@@ -252,6 +252,20 @@ def date_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     )
 
 
+def reports_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    backfill_time: datetime = MERGE_TIME,
+) -> DataFrame:
+    """Reload the pull's days of silver and of all four reports; returns their control totals."""
+    warehouse = _with_silver(spark, data_dir, run_time, by_date=True)
+    stages.publish_reports(warehouse, run_time)
+    pull = deliveries.pull(spark, data_dir)
+    incremental.backfill_days_and_reports(warehouse, pull, backfill_time)
+    return stages.control_totals(warehouse, REPORTS)
+
+
 def window_retention(
     spark: SparkSession,
     data_dir: str,

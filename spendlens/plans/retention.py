@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from spendlens.operators.partitions import partition_values
+from spendlens.plans.incremental import finish_interrupted
 from spendlens.plans.stages import BRONZE, SILVER, Counts, publish_reports, reported
 from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.warehouse import Warehouse, no_rows
@@ -20,12 +21,13 @@ def apply_retention(
     Bronze's expired rows move unchanged to `bronze_archive`, which is stored by date. Silver's are
     dropped, and the reports are published without them. Bronze and silver change last, so whatever
     is unfinished after an interruption still shows there and is done by the next run. A run that
-    finds nothing to expire writes nothing.
+    finds nothing to expire writes nothing, unless it first has to finish a merge that was cut off.
     """
     is_expired = F.coalesce(F.col("date") < run_date - timedelta(window_days), F.lit(False))
     for name in (BRONZE, SILVER):
         warehouse.restore(name)
-    bronze, silver_table = warehouse.read(BRONZE), PartitionedTable(warehouse, SILVER).recover()
+    finish_interrupted(warehouse, run_time)
+    bronze, silver_table = warehouse.read(BRONZE), PartitionedTable(warehouse, SILVER)
     silver = silver_table.read()
     bronze_days, silver_days = (partition_values(t.where(is_expired)) for t in (bronze, silver))
 

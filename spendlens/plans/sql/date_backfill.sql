@@ -1,11 +1,4 @@
-WITH backfilled AS (
-  SELECT *, false AS replaced
-  FROM ${landed_silver} AS stored
-  WHERE NOT EXISTS (FROM ad_pull WHERE ad_pull.date IS NOT DISTINCT FROM stored.date)
-  UNION ALL
-  SELECT *, true FROM ${pulled_silver}
-)
 SELECT date, replaced, count(*) AS row_count, count(*) FILTER (is_non_performing) AS flagged_rows,
        round(sum(exact_spend), 2)::DOUBLE AS spend
-FROM backfilled
+FROM ${backfilled_silver}
 GROUP BY date, replaced

@@ -12,7 +12,7 @@ from spendlens.operators.reports import (
     REPORTS,
     build_report,
 )
-from spendlens.plans import incremental, stages
+from spendlens.plans import incremental, retention, stages
 from spendlens.plans.stages import SILVER
 from spendlens.sources.partitioned import PartitionedTable
 from tests.support import (
@@ -143,26 +143,64 @@ def test_a_refund_that_landed_later_overrules_the_pulls_other_version(spark, sto
     assert {row[0] for row in silver_rows(stored)} == {row["ad_id"] for row in STORED[1:]}
 
 
-@pytest.mark.parametrize("job", [incremental.merge_pull, incremental.merge_pull_and_reports])
-def test_another_pull_finishes_a_cut_off_merge_with_its_emptied_day(
-    spark, stored, pull, monkeypatch, job
-):
+def cut_off_once_staged(job, warehouse, pull, monkeypatch):
+    """Stop a job after it has saved its change and before any published table has it."""
     stage = PartitionedTable.stage
 
     def stage_and_crash(*args, **kwargs):
         stage(*args, **kwargs)
         raise OSError("storage is gone")
 
-    stages.publish_reports(stored, NOON)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(PartitionedTable, "stage", stage_and_crash)
-        job(stored, pull, MERGED_AT)
+        job(warehouse, pull, MERGED_AT)
+
+
+def test_expiry_finishes_the_reports_of_a_cut_off_merge(spark, stored, pull, monkeypatch):
+    stages.publish_bronze(stored, pull_frame(spark, STORED), NOON)
+    stages.publish_reports(stored, NOON)
+    cut_off_once_staged(incremental.merge_pull_and_reports, stored, pull, monkeypatch)
+    assert retention.apply_retention(stored, day(5), MERGED_AT) == {"expired_days": 0}
+    assert_same_rows(silver_rows(stored), MERGED)
+    assert_reports_match_silver(stored)
+
+
+@pytest.mark.parametrize("job", [incremental.merge_pull, incremental.merge_pull_and_reports])
+def test_another_pull_finishes_a_cut_off_merge_with_its_emptied_day(
+    spark, stored, pull, monkeypatch, job
+):
+    stages.publish_reports(stored, NOON)
+    cut_off_once_staged(job, stored, pull, monkeypatch)
     job(stored, pull_frame(spark, [record("next", date=day(9))]), MERGED_AT)
     assert_same_rows(silver_rows(stored), [*MERGED, ("next", 100.0, MERGED_AT)])
     if job is incremental.merge_pull_and_reports:
         assert_reports_match_silver(stored)
 
 
+def test_a_backfill_updates_the_reports_without_reading_other_days(spark, warehouse, pull):
+    old_day = [wasteful(f"old {n}", date=day(1), campaign_id="quiet") for n in range(2_000)]
+    omitted = wasteful("omitted", date=day(2), campaign_id="not in the pull")
+    records = pull_frame(spark, [*STORED, *old_day, omitted])
+    stages.publish_silver(warehouse, records, NOON, by_date=True)
+    stages.publish_reports(warehouse, NOON)
+    with data_movements(spark) as moved:
+        incremental.backfill_days_and_reports(warehouse, pull, MERGED_AT)
+    assert 0 < total(moved, "Scan parquet", "number of output rows") < 500
+    assert_reports_match_silver(warehouse)
+    expected = [("quiet", 200_100.0, NOON), ("c1", 270.0, MERGED_AT), ("new", 100.0, MERGED_AT)]
+    assert_same_rows(report_rows(warehouse), expected)
+
+
+def test_a_merge_finishes_a_cut_off_backfill(spark, stored, pull, monkeypatch):
+    stages.publish_reports(stored, NOON)
+    cut_off_once_staged(incremental.backfill_days_and_reports, stored, pull, monkeypatch)
+    next_pull = pull_frame(spark, [record("next", date=day(9))])
+    incremental.merge_pull_and_reports(stored, next_pull, MERGED_AT)
+    expected = [row for row in MERGED if row[0] != "not pulled"]
+    assert_same_rows(silver_rows(stored), [*expected, ("next", 100.0, MERGED_AT)])
+    assert_reports_match_silver(stored)
+
+
 def test_a_pull_with_a_null_id_changes_nothing(spark, stored):
     before = data_files(stored.folder(SILVER))
     with pytest.raises(Exception, match="a record has no ad_id"):
