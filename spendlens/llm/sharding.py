@@ -34,7 +34,7 @@ def assign_shards(docs: DataFrame, n_shards: int, *, block_groups: int = 4_096)
     """
     rows = stored(docs.select("doc_id", _group(), _size(), F.crc32(_bytes()).alias("text_crc32")))
     placed = rows.join(broadcast_if_small(_shards(rows, n_shards, block_groups)), "item")
-    queued = placed.withColumns({"turn": F.xxhash64("doc_id", "item"), "rows": F.lit(1)})
+    queued = placed.withColumns({"turn": _turn(F.col("item")), "rows": F.lit(1)})
     return running_totals(queued, ["turn", "doc_id", "item"], ["rows"], ["shard"]).select(
         "doc_id", "size", "text_crc32", "shard", F.col("rows_before").alias("slot")
     )
@@ -43,7 +43,8 @@ def assign_shards(docs: DataFrame, n_shards: int, *, block_groups: int = 4_096)
 def write_shards(docs: DataFrame, folder: str, n_shards: int, *, block_groups: int = 4_096) -> None:
     """Write all columns of `docs` as Parquet into `shard=0`, `shard=1`, ... of a new `folder`.
 
-    The shards are those of `assign_shards`. A column named `shard` is replaced.
+    The shards are those of `assign_shards`, and every file lists its rows in order of their slots,
+    so that a reader does not get one source after another. A column named `shard` is replaced.
     """
     shards = _shards(docs.select(_group(), _size()), n_shards, block_groups)
     rows = (
@@ -52,7 +53,8 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, *, block_groups: i
         .select(F.col("row").withField("shard", F.col("shard")).alias("row"))
         .select("row.*")
     )
-    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    shuffled = rows.hint("rebalance", "shard").sortWithinPartitions("shard", _turn(_group()))
+    shuffled.write.partitionBy("shard").parquet(folder)
 
 
 def difference(sizes: Sequence[int], n_parts: int) -> list[int]:
@@ -93,6 +95,11 @@ def _group() -> Column:
     return F.xxhash64(text_or_empty()).alias("item")
 
 
+def _turn(group: Column) -> Column:
+    """Where a row comes in its shard's shuffled order."""
+    return F.xxhash64("doc_id", group)
+
+
 def _shards(rows: DataFrame, n_shards: int, block_groups: int) -> DataFrame:
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlens.llm import queries
@@ -63,5 +64,15 @@ def test_written_shards_hold_all_rows_however_odd(spark, tmp_path):
     assert len(set(values(assigned, "shard", "slot"))) == len(given)
 
 
+def test_written_files_follow_the_slots(spark, tmp_path):
+    docs = frame(spark, [f"text {n % 150}" for n in range(400)])
+    write_shards(docs, str(tmp_path / "shards"), 4)
+    assigned, files = by_id(assign_shards(docs, 4)), list(tmp_path.glob("shards/*/*.parquet"))
+    assert len(files) == 4
+    for file in files:
+        slots = [assigned[doc_id].slot for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+        assert slots == list(range(len(slots)))
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(frame(spark, []), 8).collect() == []
