@@ -1,7 +1,7 @@
 """Masking personal data and the terms that give it away, with built-in functions only.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking them
-is not enough if a term beside one, such as a surname, hardly occurs anywhere else. An entity c
+is not enough if a term in their text, such as a surname, hardly occurs anywhere else. An entity c
 carries the information IC(c) = -log p(c), and a term t reveals PMI(c; t) = log(p(c | t) / p(c)) of
 it (Sánchez and Batet, "C-sanitized", 2016). A term that reveals too large a share is replaced by a
 broader one, or removed if that still reveals too much. All probabilities are shares of the
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.expressions import array_sum, let, running, text_or_empty, words_of
-from spendlens.llm.rows import broadcast_if_small, row_key, stored
+from spendlens.llm.rows import broadcast_if_small, stored
 from spendlens.llm.spans import Detector, add_uncovered, detect, matches, no_spans, redact, span
-from spendlens.operators.joins import join_on
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
@@ -67,7 +66,6 @@ def sanitise(
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
     min_support: int = 1,
-    context_chars: int = 80,
     generalise: Callable[[Column], Column] = truncated,
 ) -> DataFrame:
     """One row per input row: `doc_id`, the `spans` to be masked, and the `sanitised` text.
@@ -75,38 +73,51 @@ def sanitise(
     The kinds are `email`, `ip`, `card` and `phone`; `protected` for the words and phrases given,
     in any case; and `term` for what reveals any of these.
 
-    A term and an entity co-occur where at most `context_chars` characters hold both the term and
-    the gap between them. The term reveals the entity if they do so in `min_support` different
-    texts and PMI / IC is at least `max_disclosure`. It is then masked throughout these texts, so
-    texts without an entity never change. A support of 1 also protects people who occur only once,
-    at the price of some harmless rare words. `generalise` maps a lower-case term to a broader one,
-    or to null if there is none.
+    A term and an entity co-occur in every document that holds both, however far apart. The term
+    reveals the entity if they do so in `min_support` different texts and PMI / IC is at least
+    `max_disclosure`. It is then masked throughout these texts, so texts without an entity never
+    change. A support of 1 also protects people who occur only once, at the price of the harmless
+    rare words of their text. `generalise` maps a lower-case term to a broader one, or to null if
+    there is none.
 
     Null and empty texts have no spans and stay as they are; long ones are scanned to the end. Null
     ids are passed on. Repeated rows get the same result; they count in the probabilities, but not
     as support. An empty table gives an empty result, and other columns are ignored.
     """
-    texts = docs.select("doc_id", row_key(), F.col("text").cast("string"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
     found = texts.withColumn("entities", _entity_spans(text_or_empty(), protected))
-
-    mentions = stored(_mentions(found, context_chars))
+    has_entities = F.size("entities") > 0
+    sensitive = stored(found.where(has_entities).withColumn("text_hash", F.xxhash64("text")))
+    n_documents = texts.count()
+
+    def reveals(with_both: Column) -> Column:
+        return _disclosure(with_both, n_documents) >= max_disclosure
+
+    # A pair occurs no more often than its rarer member, which rules most pairs out uncounted.
+    pairs = stored(
+        _mentions(sensitive)
+        .join(_counted_terms(sensitive, texts, generalise), "text_hash")
+        .where(reveals(F.least("with_entity", "with_term")))
+    )
     revealing = stored(
-        _disclosures(texts, mentions, min_support, generalise)
-        .where(F.col("disclosure") >= max_disclosure)
+        pairs.groupBy("entity", "term", "is_broader", "with_entity", "with_term")
+        .agg(F.sum("rows").alias("with_both"), F.count("*").alias("support"))
+        .where((F.col("support") >= min_support) & reveals(F.col("with_both")))
         .select("entity", "term", "is_broader")
     )
-    replacements = stored(_replacements(mentions, revealing, generalise))
-    per_text = replacements.groupBy("row_key").agg(
+    replacements = stored(_replacements(pairs, revealing, generalise))
+    per_text = replacements.groupBy("text_hash").agg(
         F.collect_list(F.struct("term", "replacement")).alias("replacements")
     )
 
     rank = len(DETECTORS) + 1
     terms = _term_spans(F.col("text"), F.col("replacements"), rank)
-    return (
-        found.join(broadcast_if_small(per_text, replacements.count()), "row_key", "left")
+    masked = (
+        sensitive.join(broadcast_if_small(per_text, replacements.count()), "text_hash", "left")
         .withColumn("spans", add_uncovered(F.col("entities"), terms, rank))
         .select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("sanitised"))
     )
+    return masked.union(found.where(~has_entities).select("doc_id", no_spans(), "text"))
 
 
 def _entity_spans(text: Column, protected: Sequence[str]) -> Column:
@@ -121,34 +132,33 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words_of(text, _TERM), lambda term: F.lower(term)))
 
 
-def _mentions(found: DataFrame, context_chars: int) -> DataFrame:
-    """One row per entity found, named by a hash, with the terms around it."""
-    margin = context_chars + 1
+def _mentions(sensitive: DataFrame) -> DataFrame:
+    """One row per entity and text: the text's `rows`, and all the rows `with_entity`.
 
-    def describe(characters: Column, entity: Column) -> Column:
-        def cut(start: Column, length: Column | int) -> Column:
-            return F.array_join(F.slice(characters, start + margin + 1, length), "")
+    Entities are named by a hash. Those found in the very same texts are revealed by the same terms,
+    so one stands for them all, and a directory is not paired with its terms once per address.
+    """
 
-        before = F.regexp_replace(cut(entity["start"] - margin, margin), f"^{_TERM}", "")
-        after = F.regexp_replace(cut(entity["end"], margin), rf"{_TERM}\z", "")
-        value = cut(entity["start"], entity["end"] - entity["start"])
+    def named(characters: Column, entity: Column) -> Column:
+        length = entity["end"] - entity["start"]
+        value = F.array_join(F.slice(characters, entity["start"] + 1, length), "")
         name = F.when(entity["kind"].isin("card", "phone"), _digits(value)).otherwise(value)
-        return F.struct(
-            F.xxhash64(entity["kind"], F.lower(name)).alias("entity"),
-            _terms(F.concat_ws(" ", before, after)).alias("terms"),
-        )
-
-    def describe_all(entities: Column) -> Column:
-        padded = F.split(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)), "")
-        described = let(padded, lambda text: F.transform(entities, lambda e: describe(text, e)))
-        return F.when(F.size(entities) > 0, described)
+        return F.xxhash64(entity["kind"], F.lower(name))
 
-    return found.select(
-        "row_key",
-        F.monotonically_increasing_id().alias("row"),
-        F.xxhash64("text").alias("text_hash"),
-        let(F.col("entities"), describe_all).alias("mentions"),
-    ).select("row_key", "row", "text_hash", F.inline("mentions"))
+    names = let(F.split("text", ""), lambda text: F.transform("entities", lambda e: named(text, e)))
+    mentions = stored(
+        sensitive.select("text_hash", F.explode(F.array_distinct(names)).alias("entity"))
+        .groupBy("entity", "text_hash")
+        .agg(F.count("*").alias("rows"))
+    )
+    stand_ins = stored(
+        mentions.groupBy("entity")
+        .agg(F.sum("rows").alias("with_entity"), F.bit_xor("text_hash").alias("texts_hash"))
+        .groupBy("with_entity", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts_hash")
+    )
+    return mentions.join(stand_ins, "entity")
 
 
 def _at_both_levels(rows: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
@@ -162,33 +172,29 @@ def _at_both_levels(rows: DataFrame, generalise: Callable[[Column], Column]) ->
     )
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, min_support: int, generalise: Callable[[Column], Column]
+def _counted_terms(
+    sensitive: DataFrame, texts: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """The share of each entity's information that a term reveals."""
-    with_both = (
-        _at_both_levels(mentions.drop("row_key"), generalise)
-        .groupBy("entity", "term", "is_broader", "text_hash")
-        .agg(F.count_distinct("row").alias("rows"))
-        .groupBy("entity", "term", "is_broader")
-        .agg(F.sum("rows").alias("with_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    with_term = (
+    """One row per sensitive text and term, with the number of all `texts` that hold the term."""
+    with_term = stored(
         _at_both_levels(texts.select(_terms(text_or_empty()).alias("terms")), generalise)
         .groupBy("term", "is_broader")
         .agg(F.count("*").alias("with_term"))
     )
+    different = sensitive.select("text_hash", "text").distinct()
+    terms = different.select("text_hash", _terms(F.col("text")).alias("terms"))
+    return _at_both_levels(terms, generalise).join(with_term, ["term", "is_broader"])
+
+
+def _disclosure(with_both: Column, n_documents: int) -> Column:
+    """The share of an entity's information that a term reveals."""
     # One document is added so that an entity found in all of them still carries some information.
-    information = -F.log(F.col("with_entity") / (texts.count() + 1))
-    revealed = F.log(F.col("with_both") / F.col("with_term")) + information
-    counts = join_on(join_on(with_both, with_entity, ["entity"]), with_term, ["term", "is_broader"])
-    return counts.withColumn("disclosure", revealed / information)
+    information = -F.log(F.col("with_entity") / (n_documents + 1))
+    return (F.log(with_both / F.col("with_term")) + information) / information
 
 
 def _replacements(
-    mentions: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
+    pairs: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """For each text and term that reveals one of its entities, what takes the term's place."""
     too_narrow = revealing.where("is_broader").select(
@@ -196,11 +202,11 @@ def _replacements(
     )
     is_unsafe = F.bool_or(F.col("still_reveals").isNotNull() | F.col("broader").isNull())
     return (
-        mentions.select("row_key", "entity", F.explode("terms").alias("term"))
+        pairs.where(~F.col("is_broader"))
         .join(revealing.where(~F.col("is_broader")), ["entity", "term"], "left_semi")
         .withColumn("broader", generalise(F.col("term")))
         .join(too_narrow, ["entity", "broader"], "left")
-        .groupBy("row_key", "term", "broader")
+        .groupBy("text_hash", "term", "broader")
         .agg(F.when(is_unsafe, REMOVED).otherwise(F.col("broader")).alias("replacement"))
         .drop("broader")
     )

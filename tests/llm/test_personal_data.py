@@ -83,6 +83,40 @@ def test_a_name_that_occurs_only_beside_one_address_goes_with_it(spark):
     assert [found[n].sanitised for n in (0, 1)] == ["Write to [REMOVED] at [EMAIL]", texts[1]]
 
 
+def test_a_name_goes_however_far_it_stands_from_its_address(spark):
+    filler = "and so on " * 30
+    letters = [f"Zquill {filler}{n} {MAIL}" for n in range(10)]
+    letters += [f"Yarrow {filler * (n >= 4)}{n} 10.0.0.1" for n in range(10)]
+    letters += [f"Xanthe {filler * (n >= 9)}{n} 10.0.0.2" for n in range(10)]
+    letters.append(f"Wimble {filler} 10.0.0.3")
+    background = [f"{filler}{n % 10}" for n in range(200)]
+    found = by_id(sanitise(frame(spark, letters + background)))
+    assert [found[n].sanitised.split()[0] for n in range(31)] == ["[REMOVED]"] * 31
+    assert [len(found[n].spans) for n in range(231)] == [2] * 31 + [0] * 200
+
+
+def test_masked_terms_equal_brute_force_over_whole_documents(spark):
+    chance = random.Random(2)
+    texts = []
+    for _ in range(150):
+        words = [f"w{int(chance.paretovariate(0.4))}" for _ in range(60)]
+        mails = [f"m{chance.randrange(60)}@example.org" for _ in range(chance.randrange(3))]
+        texts += [" ".join(words + mails)] * chance.choice((1, 1, 2))
+    held = [set(text.split()) for text in texts]
+    holders = {w: {n for n, words in enumerate(held) if w in words} for w in set.union(*held)}
+
+    def reveals(term, mail):
+        information = -math.log(len(holders[mail]) / (len(texts) + 1))
+        share = len(holders[term] & holders[mail]) / len(holders[term])
+        return 1 + math.log(share) / information >= 0.7
+
+    found = by_id(sanitise(frame(spark, texts), max_disclosure=0.7))
+    for n, text in enumerate(texts):
+        mails = {word for word in held[n] if "@" in word}
+        expected = [w for w in text.split() if "@" not in w and any(reveals(w, m) for m in mails)]
+        assert [text[s.start : s.end] for s in found[n].spans if s.kind == "term"] == expected
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     texts = [f"insulin for Diabetes {n}" for n in "ab"] + ["insulin"] * 2 + ["for a b"] * 27
     share = math.log((2 / 4) / (2 / 32)) / -math.log(2 / 32)
@@ -112,7 +146,7 @@ def test_very_long_runs_take_neither_the_stack_nor_the_day(spark):
 
 def test_a_long_directory_loses_every_name(spark):
     directory = " ".join(f"name{n} at n{n}@example.org" for n in range(3_000))
-    found = by_id(sanitise(frame(spark, [directory, "at", "at"]), context_chars=15))
+    found = by_id(sanitise(frame(spark, [directory, "at", "at"])))
     assert found[0].sanitised == " ".join(["[REMOVED] at [EMAIL]"] * 3_000)
 
 
