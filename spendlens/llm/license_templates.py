@@ -6,12 +6,14 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A license's `wording`, and the phrases of it that set this license apart from similar ones.
 
-    A match must hold every one of the `marks` without a word in between.
+    Coverage decides on a match. `marks` are only for what it cannot tell: which license a one-line
+    notice names, and which of several siblings a text is. A match must hold every mark without a
+    word in between; of phrases parted by `|`, any one will do.
     """
 
     license: str
     wording: str
-    marks: tuple[str, ...]
+    marks: tuple[str, ...] = ()
 
 
 def _gnu_notices() -> list[Template]:
@@ -20,7 +22,7 @@ def _gnu_notices() -> list[Template]:
     templates = []
     for family, qualifier, version in editions:
         license_id, name = f"{family}-{float(version)}", f"GNU {qualifier} General Public License"
-        marks = (name, f"version {version}")
+        marks = (qualifier or "GNU General|GNU Public|the General", version)
         header = (
             "is free software: you can redistribute it and/or modify it under the terms of the "
             f"{name} as published by the Free Software Foundation, either version {version}"
@@ -36,9 +38,10 @@ def _creative_commons_notices() -> list[Template]:
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         spelt_out = "-".join(names[term] for term in terms.split("-"))
         for version in ("3.0", "4.0"):
-            for name in (f"CC {terms} {version}", f"Creative Commons {spelt_out} {version}"):
+            short, long = f"CC {terms} {version}", f"{spelt_out} {version}"
+            for name, mark in ((short, short), (f"Creative Commons {long}", long)):
                 notice = f"Licensed under {name}"
-                templates.append(Template(f"CC-{terms}-{version}", notice, (name,)))
+                templates.append(Template(f"CC-{terms}-{version}", notice, (mark,)))
     return templates
 
 
@@ -50,36 +53,36 @@ disclaimer in the documentation and/or other materials provided with the distrib
 
 # The customary one-line notices and the operative sentences of short licenses, under SPDX ids.
 TEMPLATES = (
-    Template("LicenseRef-Proprietary", "All rights reserved", ("rights reserved",)),
-    Template("MIT", "Licensed under the MIT License", ("MIT License",)),
+    Template("LicenseRef-Proprietary", "All rights reserved", ("rights", "reserved")),
+    Template("MIT", "Licensed under the MIT License", ("MIT",)),
     Template(
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software""",
-        ("sublicense", "free of charge"),
     ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache", "2.0")),
     Template(
         "MPL-2.0",
         "is subject to the terms of the Mozilla Public License, v. 2.0",
-        ("Mozilla Public License", "2.0"),
+        ("Mozilla", "2.0"),
     ),
-    Template("BSD-2-Clause", _BSD_TERMS, ("source and binary forms",)),
+    Template("BSD-2-Clause", _BSD_TERMS),
     Template(
         "BSD-3-Clause",
         f"""{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors
         may be used to endorse or promote products derived from this software without specific prior
         written permission.""",
-        ("endorse or promote",),
+        ("endorse|promote",),
     ),
     Template(
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
-        ("with or without fee", "provided that"),
+        # Without its condition, this is the Zero-Clause BSD license.
+        ("notice|appear|copies",),
     ),
     Template(
         "Unlicense",

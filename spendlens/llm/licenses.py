@@ -1,11 +1,12 @@
 """Recognising licenses by aligning their wording with the text.
 
-Built-in functions pick the templates whose marks a text holds and cut out the words around each
-occurrence. Only these passages go to Python for patience alignment. Coverage, the choice among
-overlapping matches and the result are expressions again, so the scan needs no shuffle.
+Built-in functions find the places where a template could reach the wanted coverage and cut out the
+words around each. Only these passages go to Python for patience alignment. Coverage, the choice
+among overlapping matches and the result are expressions again, so the scan needs no shuffle.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ from spendlens.llm.patience import align
 from spendlens.llm.spans import matches
 
 # License wording is English. A version such as 2.0 is two words.
-_WORD, _GAP = "[A-Za-z0-9]+", "[^A-Za-z0-9]++"
+_WORD = "[A-Za-z0-9]+"
+_COMMON = frozenset("all and by following including is of the this to under without".split())
 _ALIGNED = pa.list_(pa.struct({"words": pa.int32(), "first": pa.int32(), "last": pa.int32()}))
 
 
@@ -37,7 +39,7 @@ def scan_licenses(
     are ignored.
     """
     wordings = [_words(template.wording) for template in templates]
-    marks = [[" ".join(_words(mark)) for mark in template.marks] for template in templates]
+    marks = [_marks(template) for template in templates]
 
     def aligned(number: int, passage: list[str]) -> tuple[int, int, int] | None:
         pairs = align(passage, wordings[number])
@@ -45,7 +47,7 @@ def scan_licenses(
             return None
         first, last = pairs[0][0], pairs[-1][0]
         stretch = f" {' '.join(passage[first : last + 1])} "
-        has_marks = all(f" {mark} " in stretch for mark in marks[number])
+        has_marks = all(any(phrase in stretch for phrase in mark) for mark in marks[number])
         return (len(pairs), first, last) if has_marks else None
 
     @F.arrow_udf("array<struct<words:int,first:int,last:int>>")
@@ -67,7 +69,7 @@ def scan_licenses(
     candidates = F.zip_with("passages", "aligned", scored)
     found = F.filter(candidates, lambda match: match["coverage"] >= min_coverage)
     return (
-        docs.select("doc_id", _passages(text_or_empty(), wordings, marks).alias("passages"))
+        docs.select("doc_id", _passages(text_or_empty(), wordings, min_coverage).alias("passages"))
         # So marked, the call is not copied into every filter on the result.
         .withColumn("aligned", align_passages.asNondeterministic()("passages"))
         .select("doc_id", _without_overlaps(found).alias("matches"))
@@ -79,47 +81,95 @@ def _words(wording: str) -> list[str]:
     return [word.lower() for word in re.findall(_WORD, wording)]
 
 
-def _passages(text: Column, wordings: list[list[str]], marks: list[list[str]]) -> Column:
-    """The words around every occurrence of a template's first mark.
+def _marks(template: Template) -> list[list[str]]:
+    """The phrases of each mark, as lower-case words between spaces."""
 
-    A passage reaches half as far again as the template does on either side of that mark. This
+    def spaced(phrase: str) -> str:
+        return f" {' '.join(_words(phrase))} "
+
+    marks = [list(map(spaced, mark.split("|"))) for mark in template.marks]
+    for mark, phrases in zip(template.marks, marks):
+        if not any(phrase in spaced(template.wording) for phrase in phrases):
+            raise ValueError(f"the mark {mark!r} is not part of its template")
+    return marks
+
+
+def _spare_words(wording: list[str], min_coverage: float) -> int:
+    """How many of a template's words a match can do without."""
+    return sum(kept / len(wording) >= min_coverage for kept in range(1, len(wording)))
+
+
+def _seeds(wording: list[str], spare: int) -> set[str]:
+    """Words that fill more places of a template than are `spare`, so every match holds one.
+
+    Any choice has that property. Long words are taken for rare ones, which give fewer passages.
+    """
+    return set(sorted(wording, key=lambda word: (word in _COMMON, -len(word), word))[: spare + 1])
+
+
+def _passages(text: Column, wordings: list[list[str]], min_coverage: float) -> Column:
+    """The words around every occurrence of a template's seeds, if they hold enough of its words.
+
+    A passage reaches half as far again as the template does on either side of that seed. This
     keeps far-off words from counting, and lets a notice be found each time that it is repeated.
     """
-    seeds = []
-    for number, (wording, (mark, *_)) in enumerate(zip(wordings, marks)):
-        before = f" {' '.join(wording)} ".partition(f" {mark} ")
-        if not before[1]:
-            raise ValueError(f"the mark {mark!r} is not part of its template")
-        lead, slack = len(before[0].split()), len(wording) // 2
-        seeds.append((number, mark, lead + slack, len(wording) - lead + slack))
-    numbers, phrases, leads, tails = (F.lit(list(values)) for values in zip(*seeds))
-    first_words = sorted({mark.split()[0] for _, mark, _, _ in seeds})
-    longest_mark = max(len(mark.split()) for _, mark, _, _ in seeds)
+    spare = [_spare_words(wording, min_coverage) for wording in wordings]
+    # A placing is a template's number plus `count` times the word at which it would begin. Seeds
+    # that agree on both share one passage.
+    count, shifts = len(wordings), defaultdict(list)
+    for number, wording in enumerate(wordings):
+        seeds = _seeds(wording, spare[number])
+        for place, word in enumerate(wording):
+            if word in seeds:
+                shifts[word].append(number - count * place)
+    shifts_of = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))
+    vocabularies = F.array(*(F.split(F.lit(" ".join(wording)), " ") for wording in wordings))
+    lengths = F.lit(list(map(len, wordings)))
 
     def cut_all(located: Column, words: Column) -> Column:
-        def cut(at: Column, number: Column) -> Column:
-            start = F.greatest(at - leads[number], F.lit(0))
-            bounds = (start + 1, at + tails[number] - start)
+        def placings(word: Column, at: Column) -> Column:
+            placed = F.transform(shifts_of[word], lambda shift: at.cast("long") * count + shift)
+            return F.when(word.isin(list(shifts)), placed)
+
+        def window(placing: Column) -> Column:
+            number, begin = F.pmod(placing, count).cast("int"), F.floor(placing / count).cast("int")
+            slack = F.shiftright(lengths[number], 1)
+            start = F.greatest(begin - slack, F.lit(0))
+            size = begin + lengths[number] + slack - start
+            return F.struct(number.alias("template"), (start + 1).alias("from"), size.alias("size"))
+
+        def could_match(one: Column) -> Column:
+            passage = F.slice(words, one["from"], one["size"])
+            missing = F.array_except(vocabularies[one["template"]], passage)
+            return F.size(missing) <= F.lit(spare)[one["template"]]
+
+        def cut(one: Column) -> Column:
+            bounds = (one["from"], one["size"])
             return F.struct(
-                number.alias("template"),
+                one["template"].alias("template"),
                 F.slice(words, *bounds).alias("words"),
                 F.slice(located, *bounds)["start"].alias("starts"),
                 F.slice(located, *bounds)["end"].alias("ends"),
             )
 
-        def starting(word: Column, at: Column) -> Column:
-            ahead = F.concat(F.array_join(F.slice(words, at + 1, longest_mark), " "), F.lit(" "))
-            marked = F.filter(numbers, lambda n: ahead.startswith(F.concat(phrases[n], F.lit(" "))))
-            return F.when(word.isin(first_words), F.transform(marked, lambda n: cut(at, n)))
-
-        return F.flatten(F.filter(F.transform(words, starting), lambda cuts: cuts.isNotNull()))
+        seeded = F.flatten(F.filter(F.transform(words, placings), lambda some: some.isNotNull()))
+        windows = F.transform(F.array_distinct(seeded), window)
+        return F.transform(F.filter(windows, could_match), cut)
 
     def lowered(located: Column) -> Column:
         return F.transform(located["value"], lambda word: F.lower(word))
 
-    any_mark = "|".join(sorted({mark.replace(" ", _GAP) for _, mark, _, _ in seeds}))
     passages = let(matches(text, _WORD), lambda at: let(lowered(at), lambda ws: cut_all(at, ws)))
-    return F.when(text.rlike(f"(?i)(?<![a-z0-9])(?:{any_mark})"), passages).otherwise(F.array())
+    return F.when(text.rlike(_any_word(list(shifts))), passages).otherwise(F.array())
+
+
+def _any_word(words: list[str]) -> str:
+    """A pattern for these words in any case, grouped by initial so that few are tried at once."""
+    endings = defaultdict(list)
+    for word in words:
+        endings[word[0]].append(word[1:])
+    choices = "|".join(f"{initial}(?:{'|'.join(rest)})" for initial, rest in endings.items())
+    return f"(?i)(?<![a-z0-9])(?:{choices})(?![a-z0-9])"
 
 
 def _without_overlaps(found: Column) -> Column:

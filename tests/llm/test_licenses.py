@@ -71,6 +71,34 @@ def test_coverage_counts_the_words_that_survive_editing(spark):
     assert [found[n].coverage for n in range(5)] == [0.75, None, None, None, None]
 
 
+def test_no_choice_of_lost_words_hides_a_match(spark):
+    words = "one two three four five six seven eight".split()
+    for kept in (4, 6):
+        docs = frame(spark, [" ".join(some) for some in combinations(words, kept)])
+        found = scan_licenses(docs, [Template("Own", " ".join(words))], min_coverage=kept / 8)
+        assert {row.coverage for row in found.collect()} == {kept / 8}
+
+
+def test_edited_copies_keep_their_license_and_other_licenses_get_none(spark):
+    # The edits are made up for the test.
+    wording = {template.license: template.wording for template in TEMPLATES}
+    edits = [("MIT", "sublicense", new) for new in ("sub license", "sub-license", "sublicence")]
+    edits += [
+        ("MIT", "free of charge", "without charge"),
+        ("BSD-2-Clause", "source and binary", "source or binary"),
+        ("BSD-3-Clause", "endorse or promote", "endorse and/or promote"),
+        ("ISC", "with or without fee", "without fee"),
+        ("GPL-2.0", "License", "Licence"),
+        ("LGPL-3.0", "Lesser General", "Lesser"),
+        ("MPL-2.0", "License", "Licence"),
+    ]
+    texts = [wording[name].replace(old, new) for name, old, new in edits]
+    texts += ["Licensed under the Zlib License", "Licensed under the Artistic License, Version 2.0"]
+    texts.append(wording["GPL-2.0"].replace("GNU", "GNU Library"))
+    found = by_id(scan_licenses(frame(spark, [f"{prose(1)} {text} {prose(2)}" for text in texts])))
+    assert [found[n].license for n in range(len(texts))] == [e[0] for e in edits] + [None] * 3
+
+
 def test_several_repeated_and_distant_notices(spark):
     text = f"{'All rights reserved. ' * 3}{prose(1, 50_000)} Released under the MIT License."
     (row,) = scan_licenses(frame(spark, [text])).collect()
