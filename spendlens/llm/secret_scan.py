@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.expressions import let, text_or_empty
 from spendlens.llm.randomness import battery
 from spendlens.llm.rows import broadcast_if_small, row_key, stored, with_text
-from spendlens.llm.spans import Detector, detect, matches, redact, span
+from spendlens.llm.spans import Detector, add_uncovered, detect, matches, no_spans, redact, span
 
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -37,6 +37,7 @@ def find_secrets(
     The kinds are `assign`, `access` and `hex` for the patterns, and `random` for the tokens of
     `min_length` characters or more that pass as random. Kinds may overlap, which tells a likely
     key from a placeholder of the same form. `false_discovery_rate` holds for the shortest tokens.
+    A token that does not pass as a whole, such as a URL's path, is tested in its parts.
 
     Null and empty texts have no spans, and long ones are scanned to the end. Null ids are passed
     on. Repeated rows each count and get the same spans, as do tokens with tied p-values. An empty
@@ -50,13 +51,13 @@ def find_secrets(
             "doc_id",
             row_key(),
             detect(text, DETECTORS).alias("known"),
-            _tested_tokens(text, min_length).alias("tokens"),
+            _tested_tokens(text, min_length, false_discovery_rate).alias("tokens"),
         )
     )
     bars = F.lit(dismissal_bars(scanned.select(F.inline("tokens")), false_discovery_rate))
     random = F.filter("tokens", lambda token: token["p_value"] > bars[token["length_class"]])
     added = F.transform(random, lambda token: span(token, len(DETECTORS), "random"))
-    spans = F.sort_array(F.concat("known", added))
+    spans = F.sort_array(F.concat("known", _outermost(added)))
     return scanned.select("doc_id", "row_key", spans.alias("spans"))
 
 
@@ -96,7 +97,9 @@ def dismissal_bars(tokens: DataFrame, rate: float) -> list[float]:
     return [bars.get(length_class, 0.0) for length_class in range(32)]
 
 
-def _tested_tokens(text: Column, min_length: int) -> Column:
+def _tested_tokens(text: Column, min_length: int, highest_bar: float) -> Column:
+    """The long runs of symbols, and the parts of those that fit no encoding or may be dismissed."""
+
     def tested(token: Column) -> Column:
         payload = F.rtrim(token["value"], F.lit("="))
         return F.struct(
@@ -106,6 +109,48 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
             let(payload, battery)["p_value"].alias("p_value"),
         )
 
-    symbol = "[A-Za-z0-9+/_-]"
-    tokens = matches(text, f"(?<!{symbol}){symbol}{{{min_length},}}+={{0,6}}")
-    return F.filter(F.transform(tokens, tested), lambda token: token["p_value"].isNotNull())
+    def with_parts(run: Column, whole: Column) -> Column:
+        both = F.array_prepend(F.transform(_parts(run, min_length), tested), whole)
+        return F.when(whole["p_value"] > highest_bar, F.array(whole)).otherwise(both)
+
+    tokens = let(
+        _runs(text, "+/_-", min_length),
+        lambda runs: F.flatten(F.zip_with(runs, F.transform(runs, tested), with_parts)),
+    )
+    return F.filter(tokens, lambda token: token["p_value"].isNotNull())
+
+
+def _runs(text: Column, separators: str, min_length: int) -> Column:
+    symbol = f"[A-Za-z0-9{separators}]"
+    return matches(text, f"(?<!{symbol}){symbol}{{{min_length},}}+={{0,6}}")
+
+
+def _parts(run: Column, min_length: int) -> Column:
+    """The long stretches between a run's separators.
+
+    A key may hold the two separators of its own encoding, so stretches across either pair count
+    too, unless all that they join is plain words and stretches that are tested by themselves.
+    """
+
+    def is_fragment(piece: Column) -> Column:
+        return F.length(piece).between(1, min_length - 1) & ~piece.rlike("^[a-z]{3,}$")
+
+    def has_fragment(part: Column) -> Column:
+        return F.exists(F.split(part["value"], "[+/_=-]"), is_fragment)
+
+    def placed(part: Column) -> Column:
+        bounds = ((run["start"] + part[name]).alias(name) for name in ("start", "end"))
+        return F.struct(*bounds, part["value"].alias("value"))
+
+    plain, *joined = (_runs(run["value"], kept, min_length) for kept in ("", "+/", "_-"))
+    parts = F.concat(plain, F.filter(F.concat(*joined), has_fragment))
+    return F.transform(F.filter(parts, lambda part: part["value"] != run["value"]), placed)
+
+
+def _outermost(random: Column) -> Column:
+    """The spans of random tokens, without those that lie within another."""
+
+    def longest_per_start(spans: Column) -> Column:
+        return F.filter(spans, lambda s, at: ~s["start"].eqNullSafe(F.get(spans, at + 1)["start"]))
+
+    return add_uncovered(no_spans(), let(F.sort_array(random), longest_per_start), len(DETECTORS))
