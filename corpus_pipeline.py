@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.llm.mixing import mix_sources
 from spendlens.llm.near_duplicates import drop_near_duplicates
 from spendlens.llm.quality import drop_low_quality
-from spendlens.llm.queries import SOURCE_WEIGHTS, documents, packing_plan
+from spendlens.llm.queries import SOURCE_WEIGHTS, documents, packed_pieces
 from spendlens.llm.rows import stored
 from spendlens.llm.secret_scan import redact_secrets
 
@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeated ones too, and return one row per piece with its place."""
-    return packing_plan(docs)
+    """Tokenise every row, repeated ones too, and return each piece's token ids and place."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,35 +29,29 @@ def pack(pieces: DataFrame, capacity: int, *, block_rows: int = 20_000) -> DataF
 
     `pieces` has `doc_id`, `piece` and `length`, as `token_pieces` gives them. A sequence's pieces
     lie end to end from 0 and hold at most `capacity` tokens. A task packs about `block_rows` pieces
-    at a time.
+    at a time, and sees only these three columns; the token ids are joined to their places after.
 
     A piece whose length is null, negative or above `capacity` fits nowhere and gets nulls. Null ids
     are passed on, repeated rows are each packed, and equal lengths go in order of id. An empty
     table gives an empty result. Other columns stay, unless they have one of the two new names.
     """
-    rows = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    rows = stored(whole.withColumn("number", F.monotonically_increasing_id()))
     n_blocks = rows.count() // block_rows + 1
+    piece = [f"row.{name}" for name in _PIECE]
     # The row's place in its file parts even a mass of repeated rows.
-    identity = [*(f"row.{name}" for name in _PIECE), F.floor(F.col("_metadata.row_index") / 64)]
-    dealt = rows.select("row", F.pmod(F.xxhash64(*identity), F.lit(n_blocks)).alias("block"))
-
-    def pack_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        columns = block.flatten().select([f"row.{name}" for name in _PIECE])
-        order = pc.sort_indices(columns, [(name, "ascending") for name in columns.schema.names])
-        lengths = columns["row.length"].take(order).fill_null(-1).to_pylist()
-        numbers, offsets = _places(lengths, capacity)
-        first_id = key[0].as_py() << _SEQUENCE_BITS
-        return pa.table(
-            {
-                "row": block["row"].take(order),
-                "sequence_id": pa.array(first_id + numbers, mask=numbers < 0),
-                "offset": pa.array(offsets, mask=numbers < 0),
-            }
-        )
+    identity = F.xxhash64(*piece, F.floor(F.col("_metadata.row_index") / 64))
+    dealt = rows.select(*piece, "number", F.pmod(identity, F.lit(n_blocks)).alias("block"))
+
+    def pack_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in (*_PIECE, "number")])
+        numbers, offsets = _places(block["length"].fill_null(-1).to_pylist(), capacity)
+        first_id = block["block"][0].as_py() << _SEQUENCE_BITS
+        return _placed(block, first_id + numbers, offsets)
 
-    schema = StructType([*rows.schema]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.groupBy("block").applyInArrow(pack_block, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    schema = StructType([*dealt.schema]).add("sequence_id", "long").add("offset", "long")
+    places = dealt.groupBy("block").applyInArrow(pack_block, schema)
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -157,3 +150,10 @@ def _places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
             numbers[row], offsets[row] = number, offset
             offset += length
     return numbers, offsets
+
+
+def _placed(block: pa.Table, ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    """The pieces with `sequence_id` and `offset`, which are null where the offset is -1."""
+    for name, column in (("sequence_id", ids), ("offset", offsets)):
+        block = block.append_column(name, pa.array(column, mask=offsets < 0))
+    return block

@@ -100,11 +100,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`packed_sequences` for any documents; `tokenizer_dir` defaults to `$TOKENIZER_DIR`."""
+    pieces = _pieces(docs, tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """As `packing_plan`, but with each piece's token `ids` in place of their checksum."""
+    return pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(
+    return token_pieces(
         docs, tokenizer, end_id=END_OF_DOCUMENT, max_tokens=SEQUENCE_TOKENS, by_word=True
     )
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def _span_report(found: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
