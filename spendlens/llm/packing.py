@@ -5,12 +5,15 @@ every other way to fill the sequence of their longest piece: some best packing c
 is left is packed by best-fit decreasing.
 
 Pieces are dealt into blocks at random, so every block has the corpus's mix of lengths and is packed
-on its own. That costs about one part-filled sequence per block, of several thousand.
+on its own. The least-filled sequences of several blocks are then pooled and packed again, and so are
+those of several pools, until one pool is left.
 """
 
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,9 @@ from pyspark.sql.types import StructType
 from spendlens.llm.rows import stored
 
 _PIECE = ("doc_id", "piece", "length")
+_ORDER = [(name, "ascending") for name in (*_PIECE, "number")]
 _SEQUENCE_BITS = 32
+_BLOCKS_PER_POOL = 16
 
 
 def pack(pieces: DataFrame, capacity: int, *, block_rows: int = 20_000) -> DataFrame:
@@ -44,13 +49,28 @@ def pack(pieces: DataFrame, capacity: int, *, block_rows: int = 20_000) -> DataF
     dealt = rows.select(*piece, "number", F.pmod(identity, F.lit(n_blocks)).alias("block"))
 
     def pack_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in (*_PIECE, "number")])
+        block = block.sort_by(_ORDER)
         numbers, offsets = _places(block["length"].fill_null(-1).to_pylist(), capacity)
         first_id = block["block"][0].as_py() << _SEQUENCE_BITS
-        return _placed(block, first_id + numbers, offsets)
+        return _with_loose(_placed(block, first_id + numbers, offsets), capacity, block_rows)
+
+    def repack_pool(pool: pa.Table) -> pa.Table:
+        pool = pool.drop_columns("is_loose").sort_by(_ORDER)
+        ids = np.unique(pool["sequence_id"].to_numpy())
+        numbers, offsets = _places(pool["length"].to_pylist(), capacity)
+        if numbers.max() < len(ids):
+            pool = _placed(pool.drop_columns(["sequence_id", "offset"]), ids[numbers], offsets)
+        return _with_loose(pool, capacity, block_rows)
 
     schema = StructType([*dealt.schema]).add("sequence_id", "long").add("offset", "long")
-    places = dealt.groupBy("block").applyInArrow(pack_block, schema)
+    schema.add("is_loose", "boolean")
+    settled, latest = [], dealt.groupBy("block").applyInArrow(pack_block, schema)
+    while n_blocks > 1:
+        latest, n_blocks = stored(latest), ceil(n_blocks / _BLOCKS_PER_POOL)
+        settled.append(latest.where("NOT is_loose"))
+        pools = latest.where("is_loose").withColumn("block", F.col("block") % n_blocks)
+        latest = pools.groupBy("block").applyInArrow(repack_pool, schema)
+    places = reduce(DataFrame.union, settled, latest)
     return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
@@ -157,3 +177,18 @@ def _placed(block: pa.Table, ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
     for name, column in (("sequence_id", ids), ("offset", offsets)):
         block = block.append_column(name, pa.array(column, mask=offsets < 0))
     return block
+
+
+def _with_loose(block: pa.Table, capacity: int, block_rows: int) -> pa.Table:
+    """The placed pieces with `is_loose`, which marks the sequences to be packed again.
+
+    These are the part-filled ones, emptiest first, until they make up the block's share of a pool.
+    """
+    ids = block["sequence_id"].fill_null(-1).to_numpy()
+    known, sequence, n_pieces = np.unique(ids, return_inverse=True, return_counts=True)
+    loads = np.bincount(sequence, block["length"].fill_null(0).to_numpy())
+    loads[known < 0] = capacity
+    order = np.argsort(loads, kind="stable")
+    before = np.cumsum(n_pieces[order]) - n_pieces[order]
+    loose = order[(loads[order] < capacity) & (before * _BLOCKS_PER_POOL < block_rows)]
+    return block.append_column("is_loose", pa.array(np.isin(sequence, loose)))

@@ -115,6 +115,15 @@ def test_blocks_part_repeated_rows_and_set_aside_what_cannot_fit(spark):
     assert len({row.sequence_id >> 32 for row in placed}) >= 4
 
 
+def test_many_blocks_do_not_each_leave_a_part_filled_sequence(spark):
+    chance = random.Random(0)
+    given = [(n, 0, chance.randint(1, 20)) for n in range(4_000)]
+    pieces = spark.createDataFrame(given, "doc_id long, piece int, length long").coalesce(1)
+    rows = pack(pieces, 100, block_rows=100).collect()
+    assert_same_rows([(row.doc_id, row.piece, row.length) for row in rows], given)
+    assert count_sequences(rows, 100) == math.ceil(sum(row.length for row in rows) / 100)
+
+
 def test_sequences_hold_their_pieces_end_to_end(spark):
     docs = frame(spark, [prose(n, 3 + n) for n in range(30)])
     packed = pack(token_pieces(docs, tokenizer_file(), end_id=1, max_tokens=32), 32)
