@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import cleaning
 from spendlens.operators.joins import join_on
+from spendlens.operators.partitions import in_partitions, outside_partitions, partition_values
 from spendlens.operators.reports import CAMPAIGN_GROUP
 from spendlens.operators.versions import current_versions
 from spendlens.schema import AD_DAY, FLAG, RECORD_COLUMNS
@@ -31,6 +32,15 @@ def apply_pull(
     return untouched.unionByName(cleaning.build_silver(pull, merge_time, rule))
 
 
+def apply_pull_to_its_days(
+    silver: DataFrame, pull: DataFrame, merge_time: datetime, rule: WasteRule = DEFAULT_RULE
+) -> DataFrame:
+    """`apply_pull` for a whole snapshot: days that the pull lacks pass through unshuffled."""
+    days = partition_values(pull)
+    merged = apply_pull(silver.where(in_partitions(days)), pull, merge_time, rule)
+    return silver.where(outside_partitions(days)).unionByName(merged)
+
+
 def touched_campaign_groups(silver: DataFrame, pull: DataFrame) -> DataFrame:
     """The campaign report's groups that hold one of the pull's ad-days before or after it."""
     before = join_on(silver, _ad_days(pull), AD_DAY, "left_semi")

@@ -31,8 +31,8 @@ def _rank(
         if name in columns
     ]
     order += [then_by] if then_by else []
-    # The day leads because ids share long prefixes and so are slow to tell apart in a sort.
-    return F.row_number().over(Window.partitionBy(day, "ad_id", *also_by).orderBy(*order))
+    # The ad leads, so that rows with the same labels follow each other and compress well.
+    return F.row_number().over(Window.partitionBy("ad_id", day, *also_by).orderBy(*order))
 
 
 def _keep_first(records: DataFrame, rank: Column) -> DataFrame:
@@ -86,6 +86,6 @@ def compact(bronze: DataFrame) -> DataFrame:
     both sides partitioned as it needs them, so the wide rows are shuffled only once.
     """
     numbered = bronze.withColumn("_day", F.coalesce(F.unix_date("date"), F.lit(_NO_DAY)))
-    counts = numbered.groupBy("_day", "ad_id").agg(F.count("*").alias("versions"))
+    counts = numbered.groupBy("ad_id", "_day").agg(F.count("*").alias("versions"))
     current = _keep_first(numbered, _rank(bronze.columns, day="_day"))
-    return current.join(counts.hint("merge"), ["_day", "ad_id"]).select(*bronze.columns, "versions")
+    return current.join(counts.hint("merge"), ["ad_id", "_day"]).select(*bronze.columns, "versions")

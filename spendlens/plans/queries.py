@@ -294,7 +294,7 @@ def star_schema_publish(
     """Publish silver as facts and dimensions, whose keys stay stable when a pull is merged."""
     warehouse = _with_silver(spark, data_dir, run_time)
     star_schema.publish_star_schema(warehouse)
-    pull = deliveries.pull(spark, data_dir)
-    warehouse.publish(SILVER, changes.apply_pull(warehouse.read(SILVER), pull, merge_time))
+    silver, pull = warehouse.read(SILVER), deliveries.pull(spark, data_dir)
+    warehouse.publish(SILVER, changes.apply_pull_to_its_days(silver, pull, merge_time))
     star_schema.publish_star_schema(warehouse)
     return star_schema.read_star_schema(warehouse)

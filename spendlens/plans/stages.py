@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from spendlens.functions.exact import finite_or_null, money_sum
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators.cleaning import build_silver
+from spendlens.operators.layout import arrange
 from spendlens.operators.reports import CAMPAIGN_GROUP, NON_PERFORMING_ADS, REPORTS, build_report
 from spendlens.operators.subtotals import REPORTED_COUNTERS, subtotals
 from spendlens.schema import FLAG
 from spendlens.session import side_by_side
 from spendlens.sources.partitioned import PartitionedTable
 from spendlens.sources.records import build_bronze
-from spendlens.sources.warehouse import Warehouse, observed
+from spendlens.sources.warehouse import Warehouse
 
 BRONZE = "bronze_ads"
 SILVER = "silver_ads"
@@ -54,16 +55,15 @@ def publish_silver(
     `by_date` stores one folder per reporting day. That costs a second shuffle now, and lets
     merges and backfills rewrite only the days they touch.
     """
-    counted, read = observed(bronze, {})
-    silver = build_silver(counted, run_time, rule)
+    arranged = arrange(bronze)
+    silver = build_silver(arranged.records, run_time, rule)
     if by_date:
         written = PartitionedTable(warehouse, SILVER).publish(silver, flagged=F.count_if(FLAG))
     else:
         written = warehouse.publish(SILVER, silver, flagged=F.count_if(FLAG))
     return reported(
         "silver",
-        # Spark drops the observation from a plan that turns out to give no rows.
-        bronze_rows=read.get["rows"] if written["rows"] else bronze.count(),
+        bronze_rows=arranged.rows_read,
         silver_rows=written["rows"],
         flagged_rows=written["flagged"],
     )

@@ -50,11 +50,15 @@ def publish_star_schema(warehouse: Warehouse) -> Counts:
 
 
 def read_star_schema(warehouse: Warehouse) -> DataFrame:
-    """The stored facts with their keys and their members' texts."""
-    rows = warehouse.read(FACTS)
+    """The stored facts with their keys and their members' texts.
+
+    The texts are looked up for each combination of keys, so the facts go through only one join.
+    """
+    facts = warehouse.read(FACTS)
+    labels = facts.select(*_KEYS).distinct()
     for name, (key, *_) in DIMENSIONS.items():
-        rows = rows.join(warehouse.read(name), key)
-    return rows.select(*_KEYS, *RECORD_COLUMNS, FLAG)
+        labels = labels.join(warehouse.read(name), key)
+    return facts.join(labels, _KEYS).select(*_KEYS, *RECORD_COLUMNS, FLAG)
 
 
 def _extend(warehouse: Warehouse, name: str, labels: DataFrame) -> int:

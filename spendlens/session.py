@@ -1,5 +1,6 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -11,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stored records take about twenty times their size in memory, so this is about a million of them.
+SCAN_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+MAX_SCAN_BYTES = 16 * 1024**2
+
 DEFAULT_SETTINGS = {
+    SCAN_SIZE_SETTING: str(MAX_SCAN_BYTES),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +39,18 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_scan_size(spark: SparkSession) -> None:
+    """Lower the session's bytes per input task to `MAX_SCAN_BYTES`; a lower setting stays.
+
+    Choosing versions sorts all the records of an input task, and Spark's default of 128 MB holds
+    gigabytes of them. Spark splits the files only when a query runs, so the setting has to last.
+    """
+    size = spark.conf.get(SCAN_SIZE_SETTING).strip().lower()
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > MAX_SCAN_BYTES:
+        spark.conf.set(SCAN_SIZE_SETTING, str(MAX_SCAN_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

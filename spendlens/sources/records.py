@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from spendlens.operators.cleaning import stamp
 from spendlens.schema import BRONZE_SCHEMA, RECORD_SCHEMA
+from spendlens.session import limit_scan_size
 
 
 class SchemaMismatch(ValueError):
@@ -54,5 +55,9 @@ def combine_into_bronze(deliveries: Iterable[DataFrame], run_time: datetime) ->
 
 
 def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Records from files that carry their own types. `spendlens.sources.exports` reads text."""
+    """Records from files that carry their own types. `spendlens.sources.exports` reads text.
+
+    The session's input tasks are kept small enough to be sorted in memory; see `limit_scan_size`.
+    """
+    limit_scan_size(spark)
     return spark.read.format(file_format).load(path)

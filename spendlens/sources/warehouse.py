@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.session import new_scratch_folder
+from spendlens.session import limit_scan_size, new_scratch_folder
+
+COMPRESSION = "zstd"
 
 _TABLE_LEVEL = "table"
 
@@ -70,6 +72,7 @@ class Warehouse:
         path, file_system = self._locate(self.root)
         absolute = path if path.isAbsolute() else file_system.makeQualified(path)
         self.root = absolute.toString().rstrip("/")
+        limit_scan_size(self.spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -166,7 +169,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to an unpartitioned table as new files, creating it if it is missing."""
-        rows.write.format(self.table_format).mode("append").save(self.folder(name))
+        self._writer(rows).mode("append").save(self.folder(name))
         self.register(name, rows.schema)
 
     def truncate(self, name: str, schema: StructType) -> None:
@@ -176,8 +179,7 @@ class Warehouse:
 
     def overwriter(self, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
         """A writer in this warehouse's format, with the given partition overwrite `mode`."""
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        return writer.option("partitionOverwriteMode", mode)
+        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
 
     def ensure_database(self) -> None:
         """Create the database unless it exists."""
@@ -201,7 +203,8 @@ class Warehouse:
         columns = f"({schema.toNullable().toDDL()})" if schema else ""
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         definition = (
-            f"{columns} USING {self.table_format} OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{columns} USING {self.table_format} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}') "
             f"{partitions} LOCATION {sql_text(self.folder(name))}"
         )
         if self.is_registered(name):
@@ -234,6 +237,9 @@ class Warehouse:
         """The columns by which a registered table is partitioned."""
         return self._catalog_entry(name).get("partition_columns", [])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.table_format).option("compression", COMPRESSION)
+
     def _publish_spare(self, name: str) -> None:
         saved = self.read(_spare(name))
         self.publish(name, saved)
