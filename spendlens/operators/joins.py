@@ -1,13 +1,19 @@
 """Joins on keys that may be null."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One 8-byte hash is broadcast per wanted key, up to this many.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Where in a key's hash the six bits lie that choose each of its marks in a 64-bit mask.
+_MARK_OFFSETS = (40, 46, 52, 58)
+# With more keys than this, a mask is nearly full and would let almost every row through.
+_MAX_KEYS_PER_MASK = 48
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,16 +29,28 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def _marks(key_hash: Column) -> Column:
+    places = (F.shiftright(key_hash, at).bitwiseAND(63).cast("int") for at in _MARK_OFFSETS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
 def prefiltered(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int, limit: int
 ) -> DataFrame:
-    """At least those `rows` whose keys are `wanted`, without a shuffle.
+    """At least those `rows` whose keys are `wanted`, without shuffling any of them.
 
     If the `count` of wanted rows is within the `limit`, the hashes of their keys are broadcast and
-    nearly all other rows are dropped while they are scanned. Otherwise none is.
+    nearly all other rows are dropped while they are scanned. More keys share `limit` bit masks, as
+    in a Bloom filter: the broadcast stops growing, and gradually more other rows get through.
     """
-    if count > limit:
-        return rows
     key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    if count <= limit:
+        hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+        return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    if count > limit * _MAX_KEYS_PER_MASK:
+        return rows
+    slot, marks = F.pmod(key_hash, F.lit(limit)), _marks(key_hash)
+    masks = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(marks).alias("_mask"))
+    is_marked = (slot == F.col("_slot")) & (F.col("_mask").bitwiseAND(marks) == marks)
+    return rows.join(F.broadcast(masks), is_marked, "left_semi")

@@ -60,9 +60,13 @@ class PartitionedTable:
             self._clear_pending()
         return measured
 
-    def append(self, rows: DataFrame, *order: str) -> None:
-        """Add `rows` to their partitions as new files, which are sorted by `order`."""
-        arranged = clustered(rows, self.column).sortWithinPartitions(self.column, *order)
+    def append(self, rows: DataFrame, *order: str, is_clustered: bool = False) -> None:
+        """Add `rows` to their partitions as new files, which are sorted by `order`.
+
+        `is_clustered` says that each partition's rows lie together already and need no shuffle.
+        """
+        rows = rows if is_clustered else clustered(rows, self.column)
+        arranged = rows.sortWithinPartitions(self.column, *order)
         self._aligned(arranged).write.insertInto(self._sql_name)
 
     def replace(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendlens.sources.warehouse import Warehouse
+from spendlens.sources.warehouse import COMPRESSION, Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -23,7 +23,7 @@ def split_by_time(rows: DataFrame, time_column: str, parts: int) -> list[DataFra
 
 def deliver(job: StreamJob, warehouse: Warehouse, rows: DataFrame, landing_folder: str) -> None:
     """Land `rows` as new files, then resume the stream and let it catch up."""
-    rows.write.mode("append").parquet(landing_folder)
+    rows.write.mode("append").parquet(landing_folder, compression=COMPRESSION)
     stream = warehouse.spark.readStream.schema(rows.schema).parquet(landing_folder)
     job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
 

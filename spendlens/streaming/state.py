@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import MAX_BROADCAST_KEYS, prefiltered
-from spendlens.operators.partitions import clustered, partition_values
+from spendlens.operators.partitions import clustered, in_partitions, partition_values
 from spendlens.schema import AD_DAY
 from spendlens.sources.partitioned import PartitionedTable
 
 BATCH_ID = "batch_id"
 
-_RECENCY = f"row_number() OVER (PARTITION BY date, ad_id ORDER BY {BATCH_ID} DESC)"
+_RECENCY = f"row_number() OVER (PARTITION BY ad_id, date ORDER BY {BATCH_ID} DESC)"
+# Ranges keep a file's neighbouring rows together, which compress better than scattered ones.
+_IN_RANGES = "/*+ REPARTITION_BY_RANGE(date, ad_id) */"
 _COMPACTED = -1
 _MAX_BATCHES_PER_DAY = 200
 
@@ -60,17 +62,23 @@ class AdDayState:
         stored = self.table.read(days).where(
             (F.col(BATCH_ID) < batch_id) & F.col("ad_id").between(min(lowest), max(highest))
         )
+        if sum(counts) > self.broadcast_limit:
+            # Most of a large batch is for new days, where there is nothing to look up.
+            known = partition_values(stored)
+            batch = batch.where(in_partitions(known))
+            counts = [count for day, count in zip(days, counts) if day in known]
         earlier = prefiltered(stored, batch, AD_DAY, sum(counts), self.broadcast_limit)
         return numbered.unionByName(earlier.select(*numbered.columns))
 
-    def add(self, changes: DataFrame) -> None:
+    def add(self, changes: DataFrame, is_clustered: bool = False) -> None:
         """Append the new rows of the ad-days that a batch has changed."""
-        self.table.append(changes, "ad_id")
+        self.table.append(changes, "ad_id", is_clustered=is_clustered)
 
     def show_as(self, view: str, columns: list[str], condition: str) -> None:
         """Register a view of the latest rows that meet `condition`; `columns` are SQL too."""
         warehouse = self.table.warehouse
-        ranked = f"SELECT *, {_RECENCY} AS recency FROM {warehouse.own_sql_name(self.table.name)}"
+        stored = f"SELECT {_IN_RANGES} * FROM {warehouse.own_sql_name(self.table.name)}"
+        ranked = f"SELECT *, {_RECENCY} AS recency FROM ({stored})"
         warehouse.register_view(
             view, f"SELECT {', '.join(columns)} FROM ({ranked}) WHERE recency = 1 AND {condition}"
         )

@@ -19,6 +19,7 @@ from spendlens.functions.clock import utc_day, utc_hour
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import cleaning
 from spendlens.operators.cleaning import is_valid, would_be_flagged
+from spendlens.operators.layout import arrange
 from spendlens.operators.versions import current_versions, version_figures
 from spendlens.plans.ingest import cached_lines
 from spendlens.schema import AD_DAY, BRONZE_SCHEMA, CLEAN_COLUMNS
@@ -124,7 +125,8 @@ def silver_writer(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.add(changes(state.with_history(batch, batch_id), batch_id))
+        arranged = arrange(state.with_history(batch, batch_id), by_date=True, then_by=BATCH_ID)
+        state.add(changes(arranged.records, batch_id), is_clustered=True)
 
     bronze = conform(bronze, BRONZE_SCHEMA)
     state = _state(bronze, warehouse, LIVE_SILVER, changes)

@@ -5,12 +5,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import changes, layout
+from spendlens.operators.joins import prefiltered
 from spendlens.operators.versions import current_versions
 from spendlens.plans import stages, star_schema
 from spendlens.session import MAX_SCAN_BYTES, SCAN_SIZE_SETTING, limit_scan_size
 from spendlens.sources import deliveries
+from spendlens.sources.partitioned import PartitionedTable
+from spendlens.streaming import writers
+from spendlens.streaming.replay import deliver
+from spendlens.streaming.state import BATCH_ID, AdDayState
 from tests.support import (
     NOON,
     TABLES,
@@ -104,3 +110,30 @@ def test_the_facts_get_their_texts_in_one_shuffle(spark, warehouse, daily_files)
         with data_movements(spark) as moved:
             assert len(star_schema.read_star_schema(warehouse).collect()) == ROWS
     assert ROWS <= rows_shuffled(moved) < 1.5 * ROWS
+
+
+def test_more_keys_than_can_be_broadcast_still_drop_most_other_rows(spark):
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key < 1000")
+    kept = set(values(prefiltered(rows, wanted, ["key"], count=1000, limit=250), "key"))
+    assert set(values(wanted, "key")) <= kept and len(kept) < 1500
+
+
+def test_a_large_batch_looks_up_only_its_rows_of_stored_days(spark, warehouse):
+    stored = [record(f"ad {n}", date=date) for n in range(50) for date in (day(1), None)]
+    stored = bronze_frame(spark, stored).withColumn(BATCH_ID, F.lit(0).cast("long"))
+    table = PartitionedTable(warehouse, "state").declare(stored.schema)
+    state = AdDayState(table, broadcast_limit=2)
+    state.add(stored)
+    new_day = [record(f"ad {n}", date=day(2)) for n in range(200)]
+    batch = bronze_frame(spark, [*new_day, record("ad 3"), record("ad 4", date=None)])
+    earlier = state.with_history(batch, 1).where(F.col(BATCH_ID) == 0)
+    assert_same_rows(values(earlier, "ad_id", "date"), [("ad 3", day(1)), ("ad 4", None)])
+
+
+def test_the_silver_stream_shuffles_a_batch_once(spark, warehouse, daily_files):
+    landed = deliveries.landed(spark, daily_files)
+    with data_movements(spark) as moved:
+        deliver(writers.silver_writer, warehouse, landed.coalesce(1), f"{warehouse.root}/_landing")
+    assert ROWS <= rows_shuffled(moved) < 1.5 * ROWS
+    assert warehouse.read(writers.LIVE_SILVER).count() == ROWS
