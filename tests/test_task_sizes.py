@@ -1,5 +1,6 @@
 """How much a task has to hold and how often rows are moved, whatever the session's settings."""
 
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from spendlens.operators import changes, layout
 from spendlens.operators.joins import prefiltered
 from spendlens.operators.versions import current_versions
 from spendlens.plans import stages, star_schema
+from spendlens.queries import ready_made_queries
 from spendlens.session import MAX_SCAN_BYTES, SCAN_SIZE_SETTING, limit_scan_size
 from spendlens.sources import deliveries
 from spendlens.sources.partitioned import PartitionedTable
@@ -36,6 +38,18 @@ from tests.support import (
 ADS, DAYS = 25, 40
 ROWS = ADS * DAYS
 
+# A session in which Spark would put 32 of the daily files in one task.
+LARGE_TASKS = {
+    SCAN_SIZE_SETTING: "128m",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
+SORTING_QUERIES = [
+    "refresh_restart",
+]
+
 
 @pytest.fixture(scope="module")
 def daily_files(tmp_path_factory):
@@ -137,3 +151,20 @@ def test_the_silver_stream_shuffles_a_batch_once(spark, warehouse, daily_files):
         deliver(writers.silver_writer, warehouse, landed.coalesce(1), f"{warehouse.root}/_landing")
     assert ROWS <= rows_shuffled(moved) < 1.5 * ROWS
     assert warehouse.read(writers.LIVE_SILVER).count() == ROWS
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+def test_the_history_is_read_in_small_tasks(spark, daily_files, name):
+    session, context, group = spark.newSession(), spark.sparkContext, uuid.uuid4().hex
+    for setting, value in LARGE_TASKS.items():
+        session.conf.set(setting, value)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        ready_made_queries()[name](session, daily_files).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    # Spark counts 4 MB for opening a file, so four files fill a task.
+    assert max(stage.numTasks for stage in ran) >= DAYS // 4
