@@ -48,6 +48,7 @@ LARGE_TASKS = {
 
 SORTING_QUERIES = [
     "refresh_restart",
+    "window_retention",
 ]
 
 
