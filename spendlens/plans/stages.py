@@ -52,13 +52,14 @@ def publish_silver(
 ) -> Counts:
     """Clean a whole bronze snapshot into the silver table.
 
-    `by_date` stores one folder per reporting day. That costs a second shuffle now, and lets
-    merges and backfills rewrite only the days they touch.
+    `by_date` stores one folder per reporting day. That lets merges and backfills rewrite only the
+    days they touch. Either way the records are shuffled once, unless `arrange` finds a huge ad.
     """
-    arranged = arrange(bronze)
+    arranged = arrange(bronze, by_date)
     silver = build_silver(arranged.records, run_time, rule)
     if by_date:
-        written = PartitionedTable(warehouse, SILVER).publish(silver, flagged=F.count_if(FLAG))
+        table = PartitionedTable(warehouse, SILVER)
+        written = table.publish(silver, is_clustered=True, flagged=F.count_if(FLAG))
     else:
         written = warehouse.publish(SILVER, silver, flagged=F.count_if(FLAG))
     return reported(

@@ -42,12 +42,15 @@ class PartitionedTable:
         rows = self.warehouse.read(self.name)
         return rows if values is None else rows.where(in_partitions(values, self.column))
 
-    def publish(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    def publish(
+        self, rows: DataFrame, *, is_clustered: bool = False, **measures: Column
+    ) -> dict[str, Any]:
         """Replace the whole table, like `Warehouse.publish`.
 
         Only a change of columns or layout clears the folder before the new rows are computed.
+        `is_clustered` says that each partition's rows lie together already and need no shuffle.
         """
-        rows = clustered(rows, self.column)
+        rows = rows if is_clustered else clustered(rows, self.column)
         if self.can_hold(rows):
             measured = self.replace(partition_values(self.read(), self.column), rows, **measures)
         else:

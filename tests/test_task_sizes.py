@@ -154,6 +154,13 @@ def test_the_silver_stream_shuffles_a_batch_once(spark, warehouse, daily_files):
     assert warehouse.read(writers.LIVE_SILVER).count() == ROWS
 
 
+def test_silver_by_date_takes_one_shuffle_and_one_file_a_day(spark, warehouse, daily_files):
+    with data_movements(spark) as moved:
+        stages.publish_silver(warehouse, deliveries.landed(spark, daily_files), NOON, by_date=True)
+    assert ROWS <= rows_shuffled(moved) < 1.5 * ROWS
+    assert len(data_files(warehouse.folder(stages.SILVER))) == DAYS
+
+
 @pytest.mark.parametrize("name", SORTING_QUERIES)
 def test_the_history_is_read_in_small_tasks(spark, daily_files, name):
     session, context, group = spark.newSession(), spark.sparkContext, uuid.uuid4().hex
