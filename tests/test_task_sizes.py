@@ -49,6 +49,7 @@ LARGE_TASKS = {
 SORTING_QUERIES = [
     "refresh_restart",
     "window_retention",
+    "reports_backfill",
 ]
 
 
