@@ -50,6 +50,7 @@ SORTING_QUERIES = [
     "refresh_restart",
     "window_retention",
     "reports_backfill",
+    "campaign_summary_incremental",
 ]
 
 
