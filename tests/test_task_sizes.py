@@ -51,6 +51,7 @@ SORTING_QUERIES = [
     "window_retention",
     "reports_backfill",
     "campaign_summary_incremental",
+    "silver_upsert",
 ]
 
 
