@@ -17,7 +17,7 @@ from spendlens.analytics import (
 )
 from spendlens.operators.reports import CAMPAIGN_GROUP
 from spendlens.operators.versions import current_values
-from spendlens.sources.deliveries import REPORT_DATE, budgets, landed, silver
+from spendlens.sources.deliveries import REPORT_DATE, budgets, landed, landed_by_ad, silver
 
 
 def campaign_summary_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's campaign, ad set, creative name and status as periods of validity."""
-    versions = current_values(landed(spark, data_dir), history.TRACKED_ATTRIBUTES)
+    versions = current_values(landed_by_ad(spark, data_dir), history.TRACKED_ATTRIBUTES)
     return history.attribute_history(versions)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import narrow_silver
+from spendlens.operators.layout import arrange
 from spendlens.sources import exports
 from spendlens.sources.records import read_records
 
@@ -35,6 +36,11 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, f"{data_dir}/ad_days.parquet")
 
 
+def landed_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records from which to choose versions, with each ad's in one task."""
+    return arrange(landed(spark, data_dir)).records
+
+
 def pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest pull, which has no landing time yet."""
     return read_records(spark, f"{data_dir}/ad_pull.parquet")

@@ -52,6 +52,7 @@ SORTING_QUERIES = [
     "reports_backfill",
     "campaign_summary_incremental",
     "silver_upsert",
+    "ad_attribute_history",
 ]
 
 
