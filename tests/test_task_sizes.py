@@ -53,6 +53,7 @@ SORTING_QUERIES = [
     "campaign_summary_incremental",
     "silver_upsert",
     "ad_attribute_history",
+    "full_refresh",
 ]
 
 
