@@ -55,6 +55,7 @@ SORTING_QUERIES = [
     "ad_attribute_history",
     "full_refresh",
     "gold_campaign_summary",
+    "gold_kpi_summary",
 ]
 
 
