@@ -57,6 +57,7 @@ SORTING_QUERIES = [
     "gold_campaign_summary",
     "gold_kpi_summary",
     "gold_non_performing_ads",
+    "snapshot_overwrite",
 ]
 
 
