@@ -17,7 +17,14 @@ from spendlens.analytics import (
 )
 from spendlens.operators.reports import CAMPAIGN_GROUP
 from spendlens.operators.versions import current_values
-from spendlens.sources.deliveries import REPORT_DATE, budgets, landed, landed_by_ad, silver
+from spendlens.sources.deliveries import (
+    REPORT_DATE,
+    budgets,
+    landed,
+    landed_by_ad,
+    silver,
+    silver_by_ad,
+)
 
 
 def campaign_summary_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +154,7 @@ def kpi_history_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different ads, and of flagged ones, over the last weeks."""
-    return estimates.active_ads(silver(spark, data_dir, "objective"))
+    return estimates.active_ads(silver_by_ad(spark, data_dir, "objective"))
 
 
 def approx_kpi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,11 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The landed records as silver rows: key, main figures, KPIs, flag and the `columns` named."""
     return narrow_silver(landed(spark, data_dir), *columns)
+
+
+def silver_by_ad(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """`silver` with each ad's rows in one task, so that grouping by ad needs no other shuffle.
+
+    It costs a count of the ids, which pays off when labels are among the `columns`.
+    """
+    return narrow_silver(landed_by_ad(spark, data_dir), *columns)

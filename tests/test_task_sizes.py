@@ -58,6 +58,7 @@ SORTING_QUERIES = [
     "gold_kpi_summary",
     "gold_non_performing_ads",
     "snapshot_overwrite",
+    "approx_active_ads",
 ]
 
 
