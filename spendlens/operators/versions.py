@@ -22,7 +22,7 @@ _NO_DAY = 2**32
 
 
 def _rank(
-    columns: Sequence[str], *also_by: str, day: str = "date", then_by: str | None = None
+    columns: Sequence[str], *also_by: str, key: Sequence[str] = AD_DAY, then_by: str | None = None
 ) -> Column:
     """Number each ad-day's rows from its current version downwards."""
     order = [
@@ -31,23 +31,28 @@ def _rank(
         if name in columns
     ]
     order += [then_by] if then_by else []
-    # The ad leads, so that rows with the same labels follow each other and compress well.
-    return F.row_number().over(Window.partitionBy("ad_id", day, *also_by).orderBy(*order))
+    return F.row_number().over(Window.partitionBy(*key, *also_by).orderBy(*order))
 
 
 def _keep_first(records: DataFrame, rank: Column) -> DataFrame:
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_versions(records: DataFrame, then_by: str | None = None) -> DataFrame:
+def current_versions(
+    records: DataFrame, then_by: str | None = None, day_first: bool = False
+) -> DataFrame:
     """One row per ad and day, null dates being equal.
 
     Records without `ingested_at`, such as one pull, count as equally recent. Spark keeps only
     the best row of each ad-day in each input task before it shuffles, so an ad-day that was
     delivered a billion times costs no more to shuffle than any other. Of equal versions, the one
     that is lowest in the column `then_by` is kept.
+
+    Tasks sort by ad, so that rows with the same labels follow each other and are stored compactly.
+    Sorting `day_first` suits rows that are not stored, as ids share long prefixes.
     """
-    return _keep_first(records, _rank(records.columns, then_by=then_by))
+    key = ("date", "ad_id") if day_first else AD_DAY
+    return _keep_first(records, _rank(records.columns, key=key, then_by=then_by))
 
 
 def current_values(bronze: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -58,7 +63,8 @@ def current_values(bronze: DataFrame, columns: Iterable[str]) -> DataFrame:
     """
     wanted = list(columns)
     deciding = PRECEDENCE[: max(PRECEDENCE.index(name) for name in wanted) + 1]
-    return current_versions(bronze.select(*AD_DAY, *deciding)).select(*AD_DAY, *wanted)
+    current = current_versions(bronze.select(*AD_DAY, *deciding), day_first=True)
+    return current.select(*AD_DAY, *wanted)
 
 
 def version_figures() -> Column:
@@ -87,5 +93,5 @@ def compact(bronze: DataFrame) -> DataFrame:
     """
     numbered = bronze.withColumn("_day", F.coalesce(F.unix_date("date"), F.lit(_NO_DAY)))
     counts = numbered.groupBy("ad_id", "_day").agg(F.count("*").alias("versions"))
-    current = _keep_first(numbered, _rank(bronze.columns, day="_day"))
+    current = _keep_first(numbered, _rank(bronze.columns, key=("ad_id", "_day")))
     return current.join(counts.hint("merge"), ["ad_id", "_day"]).select(*bronze.columns, "versions")

@@ -59,6 +59,7 @@ SORTING_QUERIES = [
     "gold_non_performing_ads",
     "snapshot_overwrite",
     "approx_active_ads",
+    "approx_kpi_quantiles",
 ]
 
 
