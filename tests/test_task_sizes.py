@@ -60,6 +60,7 @@ SORTING_QUERIES = [
     "snapshot_overwrite",
     "approx_active_ads",
     "approx_kpi_quantiles",
+    "date_backfill",
 ]
 
 
