@@ -45,7 +45,7 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objectives, audiences and creatives compared alone and in every combination."""
-    return campaigns.segment_cube(silver(spark, data_dir, *campaigns.SEGMENTS))
+    return campaigns.segment_cube(silver_by_ad(spark, data_dir, *campaigns.SEGMENTS))
 
 
 def monthly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:

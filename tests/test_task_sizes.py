@@ -61,6 +61,7 @@ SORTING_QUERIES = [
     "approx_active_ads",
     "approx_kpi_quantiles",
     "date_backfill",
+    "segment_cube",
 ]
 
 
