@@ -62,6 +62,7 @@ SORTING_QUERIES = [
     "approx_kpi_quantiles",
     "date_backfill",
     "segment_cube",
+    "bronze_compaction",
 ]
 
 
