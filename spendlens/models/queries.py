@@ -17,7 +17,7 @@ from spendlens.models.creative_lift import creative_lifts
 from spendlens.models.response_curves import spend_elasticity
 from spendlens.models.settling import settled_totals
 from spendlens.models.survival import first_flag_survival
-from spendlens.sources.deliveries import LAST_LOAD_DATE, landed, silver
+from spendlens.sources.deliveries import LAST_LOAD_DATE, landed, silver, silver_by_ad
 
 # Default splits between what the predictive models learn from and what they are tested on.
 FIRST_TEST_DAY = date(2025, 3, 15)
@@ -83,5 +83,5 @@ def smoothed_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ad set, untried creatives that did well with its audience or its objective."""
-    rows = silver(spark, data_dir, "ad_set_id", "ad_set_name", "ad_name", "objective")
+    rows = silver_by_ad(spark, data_dir, "ad_set_id", "ad_set_name", "ad_name", "objective")
     return recommendations.recommend_creatives(rows, tried=landed(spark, data_dir))

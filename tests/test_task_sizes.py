@@ -63,6 +63,7 @@ SORTING_QUERIES = [
     "date_backfill",
     "segment_cube",
     "bronze_compaction",
+    "creative_recommendations",
 ]
 
 
