@@ -13,6 +13,9 @@ from spendlens.schema import AD_DAY
 MAX_TASK_ROWS = 500_000
 MIN_TASK_ROWS = 20_000
 
+# Ads are counted in this many buckets, however many they are. A huge ad's bucket stands out.
+AD_BUCKETS = 1024
+
 
 class Arranged(NamedTuple):
     """Records that have the same current versions as the `rows_read` they were made from."""
@@ -21,22 +24,33 @@ class Arranged(NamedTuple):
     rows_read: int
 
 
+def _measure(records: DataFrame) -> tuple[int, bool]:
+    """The number of records, and whether one ad alone would overfill a task."""
+    buckets = records.groupBy(F.pmod(F.hash("ad_id"), F.lit(AD_BUCKETS))).count()
+    rows, fullest = (size or 0 for size in buckets.agg(F.sum("count"), F.max("count")).first())
+    return rows, fullest - rows // AD_BUCKETS > MAX_TASK_ROWS
+
+
+def _deal_out(records: DataFrame, rows: int, by_date: bool = False) -> DataFrame:
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(cores, rows // MIN_TASK_ROWS), 1)
+    if by_date:
+        return records.repartitionByRange(tasks, "date", "ad_id")
+    # Hashing would scatter similar rows, which then compress worse as the tasks grow in number.
+    return records.sortWithinPartitions(*AD_DAY).repartitionByRange(tasks, "ad_id")
+
+
 def arrange(records: DataFrame, by_date: bool = False, then_by: str | None = None) -> Arranged:
     """Bring each ad-day's versions together, in as many tasks as the number of records asks for.
 
-    A task gets whole ads, whose labels repeat from day to day and so take hardly any room in a
-    shuffle or a file. With `by_date` it gets a range of days and ads instead, and so writes few,
+    A task gets a range of whole ads, whose labels repeat from row to row and so take little room in
+    a shuffle or a file. With `by_date` it gets a range of days and ads instead, and so writes few,
     well-sized files to a table that is stored by date.
 
     The ids are counted first. If one ad alone would overfill a task, superseded versions are
     dropped beforehand, in a shuffle of their own; `then_by` is that of `current_versions`.
     """
-    sizes = records.groupBy("ad_id").count().agg(F.sum("count"), F.max("count")).first()
-    rows, largest_ad = (size or 0 for size in sizes)
-    if largest_ad > MAX_TASK_ROWS:
+    rows, has_huge_ad = _measure(records)
+    if has_huge_ad:
         records = current_versions(records, then_by)
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(cores, rows // MIN_TASK_ROWS), 1)
-    if by_date:
-        return Arranged(records.repartitionByRange(tasks, "date", "ad_id"), rows)
-    return Arranged(records.sortWithinPartitions(*AD_DAY).repartition(tasks, "ad_id"), rows)
+    return Arranged(_deal_out(records, rows, by_date), rows)

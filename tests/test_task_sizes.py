@@ -191,3 +191,17 @@ def test_the_history_is_read_in_small_tasks(spark, daily_files, name):
     ran = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     # Spark counts 4 MB for opening a file, so four files fill a task.
     assert max(stage.numTasks for stage in ran) >= DAYS // 4
+
+
+def test_neighbouring_ads_stay_together(spark, daily_files, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", ROWS // 4)
+    records = layout.arrange(deliveries.landed(spark, daily_files)).records
+    tasks = [task for _, task in sorted(values(records, "ad_id", F.spark_partition_id()))]
+    assert tasks == sorted(tasks) and len(set(tasks)) == 4
+
+
+def test_counting_records_does_not_shuffle_a_row_for_every_ad(spark):
+    ads = spark.range(20_000, numPartitions=2).select(F.col("id").cast("string").alias("ad_id"))
+    with data_movements(spark) as moved:
+        assert layout.arrange(ads.withColumn("date", F.lit(day(1)))).rows_read == 20_000
+    assert 0 < rows_shuffled(moved) < 2_100
