@@ -33,11 +33,13 @@ def apply_retention(
 
     archive = PartitionedTable(warehouse, ARCHIVE).declare(bronze.schema)
     if bronze_days:
-        # Rows are subtracted one for one, so true repeats are archived and a rerun adds none.
         expired, archived = bronze.where(is_expired), archive.read(bronze_days)
-        if not archived.isEmpty():
-            expired = expired.exceptAll(archived.select(*bronze.columns))
-        archive.append(expired)
+        if archived.isEmpty():
+            # Each input task files its own rows: fewer files are not worth a shuffle in an archive.
+            archive.append(expired, "ad_id", is_clustered=True)
+        else:
+            # Rows are subtracted one for one, so true repeats are archived and a rerun adds none.
+            archive.append(expired.exceptAll(archived.select(*bronze.columns)), "ad_id")
     if silver_days:
         publish_reports(warehouse, run_time, where=~is_expired)
         if silver_table.has_layout():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import changes, layout
 from spendlens.operators.joins import prefiltered
 from spendlens.operators.versions import current_versions
-from spendlens.plans import stages, star_schema
+from spendlens.plans import retention, stages, star_schema
 from spendlens.queries import ready_made_queries
 from spendlens.session import MAX_SCAN_BYTES, SCAN_SIZE_SETTING, limit_scan_size
 from spendlens.sources import deliveries
@@ -205,3 +205,12 @@ def test_counting_records_does_not_shuffle_a_row_for_every_ad(spark):
     with data_movements(spark) as moved:
         assert layout.arrange(ads.withColumn("date", F.lit(day(1)))).rows_read == 20_000
     assert 0 < rows_shuffled(moved) < 2_100
+
+
+def test_expired_records_are_archived_without_a_shuffle(spark, warehouse, daily_files):
+    stages.publish_bronze(warehouse, deliveries.landed(spark, daily_files), NOON)
+    stages.publish_silver(warehouse, warehouse.read(stages.BRONZE), NOON)
+    with data_movements(spark) as moved:
+        retention.apply_retention(warehouse, day(DAYS), NOON, window_days=0)
+    assert 0 < rows_shuffled(moved) < ROWS / 2
+    assert warehouse.read(retention.ARCHIVE).count() == ROWS - ADS
