@@ -17,6 +17,7 @@ from spendlens.operators import reports
 from spendlens.operators.changes import apply_pull, touched_campaign_groups
 from spendlens.operators.cleaning import build_silver, stamp
 from spendlens.operators.joins import MAX_BROADCAST_KEYS, join_on, prefiltered
+from spendlens.operators.layout import arrange
 from spendlens.operators.partitions import clustered, outside_partitions, partition_values
 from spendlens.operators.reports import (
     CAMPAIGN_GROUP,
@@ -90,9 +91,9 @@ def backfill_days_and_reports(
     finish_interrupted(warehouse, run_time)
     pull = build_bronze(pull, run_time)
     silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
-    rebuilt = build_silver(pull, run_time, rule)
+    rebuilt = build_silver(arrange(pull, by_date=True).records, run_time, rule)
     before, after = (rows.select(*CAMPAIGN_GROUP) for rows in (silver.read(days), rebuilt))
-    staged = silver.stage(days, clustered(rebuilt), notes=before.union(after).distinct())
+    staged = silver.stage(days, rebuilt, notes=before.union(after).distinct())
     _finish(silver, staged, run_time, REPORTS, MAX_BROADCAST_KEYS)
     return days
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import changes, layout
 from spendlens.operators.joins import prefiltered
 from spendlens.operators.versions import current_versions
-from spendlens.plans import retention, stages, star_schema
+from spendlens.plans import incremental, retention, stages, star_schema
 from spendlens.queries import ready_made_queries
 from spendlens.session import MAX_SCAN_BYTES, SCAN_SIZE_SETTING, limit_scan_size
 from spendlens.sources import deliveries
@@ -214,3 +214,19 @@ def test_expired_records_are_archived_without_a_shuffle(spark, warehouse, daily_
         retention.apply_retention(warehouse, day(DAYS), NOON, window_days=0)
     assert 0 < rows_shuffled(moved) < ROWS / 2
     assert warehouse.read(retention.ARCHIVE).count() == ROWS - ADS
+
+
+def rows_shuffled_by_restating(job, spark, warehouse):
+    """The rows that `job` shuffles for a pull that restates all `ROWS` stored ad-days."""
+    stored = pull_frame(spark, [record(f"ad {n // 10}", date=day(n % 10)) for n in range(ROWS)])
+    stages.publish_silver(warehouse, stored, NOON, by_date=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with data_movements(spark) as moved:
+            job(warehouse, stored.withColumn("spend", F.lit(7.0)), later(1))
+    assert values(warehouse.read(stages.SILVER), "spend") == [(7.0,)] * ROWS
+    return rows_shuffled(moved)
+
+
+def test_a_backfill_of_the_reports_shuffles_the_pull_once(spark, warehouse):
+    job = incremental.backfill_days_and_reports
+    assert ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 1.5 * ROWS
