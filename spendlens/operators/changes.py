@@ -5,6 +5,7 @@ invalid one, such as a refund, deletes it. Ad-days that the pull leaves out stay
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,21 @@ from pyspark.sql import functions as F
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import cleaning
 from spendlens.operators.joins import join_on
+from spendlens.operators.layout import arrange
 from spendlens.operators.partitions import in_partitions, outside_partitions, partition_values
 from spendlens.operators.reports import CAMPAIGN_GROUP
-from spendlens.operators.versions import current_versions
-from spendlens.schema import AD_DAY, FLAG, RECORD_COLUMNS
+from spendlens.operators.versions import current_versions, is_current_version
+from spendlens.schema import AD_DAY, FLAG, RECORD_COLUMNS, SILVER_COLUMNS
 
 _COMPARED = [name for name in RECORD_COLUMNS if name not in AD_DAY]
+_DERIVED = [name for name in SILVER_COLUMNS if name not in RECORD_COLUMNS]
+
+
+class Merged(NamedTuple):
+    """Silver after a pull, and the campaign groups that hold one of its ad-days before or after."""
+
+    rows: DataFrame
+    touched_groups: DataFrame
 
 
 def _ad_days(pull: DataFrame) -> DataFrame:
@@ -41,11 +51,27 @@ def apply_pull_to_its_days(
     return silver.where(outside_partitions(days)).unionByName(merged)
 
 
-def touched_campaign_groups(silver: DataFrame, pull: DataFrame) -> DataFrame:
-    """The campaign report's groups that hold one of the pull's ad-days before or after it."""
-    before = join_on(silver, _ad_days(pull), AD_DAY, "left_semi")
-    after = cleaning.drop_invalid(current_versions(pull))
-    return before.select(*CAMPAIGN_GROUP).union(after.select(*CAMPAIGN_GROUP)).distinct()
+def merge_by_date(
+    silver: DataFrame, pull: DataFrame, merge_time: datetime, rule: WasteRule = DEFAULT_RULE
+) -> Merged:
+    """`apply_pull` in a single shuffle, which also leaves each day's rows together.
+
+    The `pull` has bronze's columns. A stored row takes part as the oldest version of its ad-day,
+    and keeps its KPIs, flag and stamp if it is the only one.
+    """
+    stored = silver.select(*RECORD_COLUMNS, F.struct(*_DERIVED).alias("_stored"))
+    # As a struct, even a null landing time ranks above that of a stored row, which has none.
+    pulled = pull.withColumn("ingested_at", F.struct("ingested_at"))
+    versions = arrange(pulled, by_date=True, beside=stored).records
+    versions = versions.withColumn("_is_current", is_current_version(versions.columns))
+    is_stored, is_current = F.col("_stored").isNotNull(), F.col("_is_current")
+
+    kept = {n: F.when(is_stored, F.col("_stored")[n]).otherwise(F.col(n)) for n in _DERIVED}
+    rows = cleaning.clean(versions.where(is_current), rule)
+    rows = cleaning.stamp(rows, "transformed_at", merge_time).withColumns(kept)
+    is_touched = F.when(is_stored, ~is_current).otherwise(is_current & cleaning.is_valid())
+    touched = versions.where(is_touched).select(*CAMPAIGN_GROUP).distinct()
+    return Merged(rows.select(*SILVER_COLUMNS), touched)
 
 
 def omissions(silver: DataFrame, pull: DataFrame) -> DataFrame:

@@ -40,7 +40,12 @@ def _deal_out(records: DataFrame, rows: int, by_date: bool = False) -> DataFrame
     return records.sortWithinPartitions(*AD_DAY).repartitionByRange(tasks, "ad_id")
 
 
-def arrange(records: DataFrame, by_date: bool = False, then_by: str | None = None) -> Arranged:
+def arrange(
+    records: DataFrame,
+    by_date: bool = False,
+    then_by: str | None = None,
+    beside: DataFrame | None = None,
+) -> Arranged:
     """Bring each ad-day's versions together, in as many tasks as the number of records asks for.
 
     A task gets a range of whole ads, whose labels repeat from row to row and so take little room in
@@ -48,9 +53,12 @@ def arrange(records: DataFrame, by_date: bool = False, then_by: str | None = Non
     well-sized files to a table that is stored by date.
 
     The ids are counted first. If one ad alone would overfill a task, superseded versions are
-    dropped beforehand, in a shuffle of their own; `then_by` is that of `current_versions`.
+    dropped beforehand, in a shuffle of their own; `then_by` is that of `current_versions`. Rows
+    `beside` the records, at most one an ad-day, are dealt out with them and never dropped.
     """
     rows, has_huge_ad = _measure(records)
     if has_huge_ad:
         records = current_versions(records, then_by)
+    if beside is not None:
+        records, rows = records.unionByName(beside, allowMissingColumns=True), rows + beside.count()
     return Arranged(_deal_out(records, rows, by_date), rows)

@@ -55,6 +55,11 @@ def current_versions(
     return _keep_first(records, _rank(records.columns, key=key, then_by=then_by))
 
 
+def is_current_version(columns: Sequence[str]) -> Column:
+    """True on the rows that `current_versions` keeps. All of an ad-day's rows meet in one task."""
+    return _rank(columns) == 1
+
+
 def current_values(bronze: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The key and the given columns of each current version, reading as little as possible.
 

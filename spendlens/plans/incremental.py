@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import reports
-from spendlens.operators.changes import apply_pull, touched_campaign_groups
+from spendlens.operators.changes import apply_pull, merge_by_date
 from spendlens.operators.cleaning import build_silver, stamp
 from spendlens.operators.joins import MAX_BROADCAST_KEYS, join_on, prefiltered
 from spendlens.operators.layout import arrange
@@ -74,9 +74,8 @@ def merge_pull_and_reports(
     finish_interrupted(warehouse, merge_time, names, broadcast_limit)
     pull = build_bronze(pull, merge_time)
     silver, days = PartitionedTable(warehouse, SILVER), partition_values(pull)
-    stored = silver.read(days)
-    merged = clustered(apply_pull(stored, pull, merge_time, rule))
-    staged = silver.stage(days, merged, notes=touched_campaign_groups(stored, pull))
+    merged = merge_by_date(silver.read(days), pull, merge_time, rule)
+    staged = silver.stage(days, merged.rows, notes=merged.touched_groups)
     _finish(silver, staged, merge_time, names, broadcast_limit)
     return days
 

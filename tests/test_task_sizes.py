@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import changes, layout
+from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import prefiltered
 from spendlens.operators.versions import current_versions
 from spendlens.plans import incremental, retention, stages, star_schema
@@ -230,3 +231,30 @@ def rows_shuffled_by_restating(job, spark, warehouse):
 def test_a_backfill_of_the_reports_shuffles_the_pull_once(spark, warehouse):
     job = incremental.backfill_days_and_reports
     assert ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 1.5 * ROWS
+
+
+def test_a_merge_into_the_reports_shuffles_stored_and_pulled_rows_once(spark, warehouse):
+    job = incremental.merge_pull_and_reports
+    assert 2 * ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 2.5 * ROWS
+
+
+@pytest.mark.parametrize("task_rows", [2, layout.MAX_TASK_ROWS], ids=["huge ad", "ordinary"])
+def test_merging_by_date_keeps_stored_verdicts_and_lets_any_pulled_version_win(
+    spark, monkeypatch, task_rows
+):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", task_rows)
+    stored = [record(ad, campaign_id=ad, date=None) for ad in ("kept", "lowered", "refunded")]
+    silver = build_silver(bronze_frame(spark, stored), NOON).withColumns(
+        {"is_non_performing": F.lit(True), "cpc": F.lit(None).cast("double")}
+    )
+    pulled = [
+        record("lowered", date=None, spend=7.0, ingested_at=None, campaign_id=None),
+        record("lowered", date=None, spend=5.0, ingested_at=None, campaign_id="superseded"),
+        record("refunded", date=None, spend=0.0, campaign_id="invalid"),
+        record("refunded", date=None, ingested_at=None, campaign_id="superseded"),
+    ]
+    pull = bronze_frame(spark, pulled)
+    merged = changes.merge_by_date(silver, pull, later(1))
+    assert_same_rows(merged.rows.collect(), changes.apply_pull(silver, pull, later(1)).collect())
+    touched = values(merged.touched_groups, "campaign_id")
+    assert_same_rows(touched, [("lowered",), ("refunded",), (None,)])
