@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from spendlens.functions.kpis import DEFAULT_RULE, WasteRule
 from spendlens.operators import reports
-from spendlens.operators.changes import apply_pull, merge_by_date
+from spendlens.operators.changes import merge_by_date
 from spendlens.operators.cleaning import build_silver, stamp
 from spendlens.operators.joins import MAX_BROADCAST_KEYS, join_on, prefiltered
 from spendlens.operators.layout import arrange
@@ -40,7 +40,8 @@ def merge_pull(
     """Apply a pull's inserts, updates and deletes to stored silver; returns the days rewritten."""
     pull = build_bronze(pull, merge_time)
     silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
-    silver.rewrite(days, apply_pull(silver.read(days), pull, merge_time, rule))
+    merged = merge_by_date(silver.read(days), pull, merge_time, rule)
+    silver.rewrite(days, merged.rows, is_clustered=True)
     return days
 
 

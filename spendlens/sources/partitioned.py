@@ -91,13 +91,16 @@ class PartitionedTable:
         self.warehouse.spark.catalog.refreshTable(self._sql_name)
         return measured
 
-    def rewrite(self, values: Collection[Any], rows: DataFrame) -> None:
+    def rewrite(
+        self, values: Collection[Any], rows: DataFrame, *, is_clustered: bool = False
+    ) -> None:
         """`replace`, for rows that could not be computed again if those partitions were lost.
 
         Spark swaps a partition by deleting its folder and then renaming the new one. The rows are
         therefore saved in a table of their own first, from which `recover` can finish the work.
+        `is_clustered` says that each partition's rows lie together already and need no shuffle.
         """
-        self.swap_in(self.stage(values, clustered(rows, self.column)))
+        self.swap_in(self.stage(values, rows if is_clustered else clustered(rows, self.column)))
 
     def recover(self) -> "PartitionedTable":
         """Finish a `rewrite` that was cut off. Call this before reading the rows for another."""

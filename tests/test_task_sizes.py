@@ -258,3 +258,8 @@ def test_merging_by_date_keeps_stored_verdicts_and_lets_any_pulled_version_win(
     assert_same_rows(merged.rows.collect(), changes.apply_pull(silver, pull, later(1)).collect())
     touched = values(merged.touched_groups, "campaign_id")
     assert_same_rows(touched, [("lowered",), ("refunded",), (None,)])
+
+
+def test_a_merge_shuffles_stored_and_pulled_rows_once(spark, warehouse):
+    job = incremental.merge_pull
+    assert 2 * ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 2.5 * ROWS
