@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import money_sum
-from spendlens.operators import changes, cleaning, reports, versions
+from spendlens.operators import changes, cleaning, layout, reports, versions
 from spendlens.operators.partitions import in_partitions
 from spendlens.operators.reports import (
     CAMPAIGN_SUMMARY,
@@ -192,7 +192,8 @@ def snapshot_overwrite(
     """Replace published silver, data and schema, by the narrow KPI view of the newest pull."""
     warehouse = _with_silver(spark, data_dir, run_time)
     replaced_rows = warehouse.read(SILVER).count()
-    view = reports.kpi_view(cleaning.build_silver(deliveries.pull(spark, data_dir), run_time))
+    pull = layout.arrange(deliveries.pull(spark, data_dir)).records
+    view = reports.kpi_view(cleaning.build_silver(pull, run_time))
     stages.reported("overwrite", replaced_rows=replaced_rows, **warehouse.publish(SILVER, view))
     return warehouse.read(SILVER)
 

@@ -34,6 +34,7 @@ from tests.support import (
     settings,
     total,
     values,
+    write_deliveries,
 )
 
 ADS, DAYS = 25, 40
@@ -263,3 +264,11 @@ def test_merging_by_date_keeps_stored_verdicts_and_lets_any_pulled_version_win(
 def test_a_merge_shuffles_stored_and_pulled_rows_once(spark, warehouse):
     job = incremental.merge_pull
     assert 2 * ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 2.5 * ROWS
+
+
+def test_a_larger_pull_replaces_a_snapshot_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 25)
+    pull = [record(f"ad {n}") for n in range(100)]
+    folder = write_deliveries(tmp_path, ad_days=[record()], ad_pull=pull)
+    snapshot = ready_made_queries()["snapshot_overwrite"](spark, folder)
+    assert snapshot.count() == 100 and len(snapshot.inputFiles()) == 4
