@@ -51,7 +51,7 @@ def backfill_days(
     """Rebuild every day that occurs in the pull from the pull alone; returns those days."""
     pull = build_bronze(pull, run_time)
     silver, days = PartitionedTable(warehouse, SILVER).recover(), partition_values(pull)
-    silver.replace(days, clustered(build_silver(pull, run_time, rule)))
+    silver.replace(days, build_silver(arrange(pull, by_date=True).records, run_time, rule))
     return days
 
 

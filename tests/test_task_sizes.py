@@ -272,3 +272,8 @@ def test_a_larger_pull_replaces_a_snapshot_in_more_tasks(spark, tmp_path, monkey
     folder = write_deliveries(tmp_path, ad_days=[record()], ad_pull=pull)
     snapshot = ready_made_queries()["snapshot_overwrite"](spark, folder)
     assert snapshot.count() == 100 and len(snapshot.inputFiles()) == 4
+
+
+def test_a_backfill_shuffles_the_pull_once(spark, warehouse):
+    job = incremental.backfill_days
+    assert ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 1.5 * ROWS
