@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.versions import current_versions
+from spendlens.operators.versions import compact, current_versions
 from spendlens.schema import AD_DAY
 
 # A task sorts about this many records at most, and is not worth starting for fewer than that many.
@@ -62,3 +62,9 @@ def arrange(
     if beside is not None:
         records, rows = records.unionByName(beside, allowMissingColumns=True), rows + beside.count()
     return Arranged(_deal_out(records, rows, by_date), rows)
+
+
+def compact_by_ad(bronze: DataFrame) -> DataFrame:
+    """`compact` in the tasks of `arrange`, unless a huge ad must be thinned before the shuffle."""
+    rows, has_huge_ad = _measure(bronze)
+    return compact(bronze) if has_huge_ad else compact(_deal_out(bronze, rows), is_clustered=True)

@@ -90,12 +90,17 @@ def mark_current(bronze: DataFrame) -> DataFrame:
     return heats.select(*columns, is_current.alias("is_current"))
 
 
-def compact(bronze: DataFrame) -> DataFrame:
+def compact(bronze: DataFrame, is_clustered: bool = False) -> DataFrame:
     """The current version of each ad-day, uncleaned, with the number of rows it stands for.
 
     Ranking, counting and joining all use a day number that is never null. The join then finds
     both sides partitioned as it needs them, so the wide rows are shuffled only once.
+
+    `is_clustered` says that each ad-day's rows lie in one task already, where they are counted.
     """
+    if is_clustered:
+        counted = bronze.withColumn("versions", F.count("*").over(Window.partitionBy(*AD_DAY)))
+        return current_versions(counted)
     numbered = bronze.withColumn("_day", F.coalesce(F.unix_date("date"), F.lit(_NO_DAY)))
     counts = numbered.groupBy("ad_id", "_day").agg(F.count("*").alias("versions"))
     current = _keep_first(numbered, _rank(bronze.columns, key=("ad_id", "_day")))

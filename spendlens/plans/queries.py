@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.exact import money_sum
-from spendlens.operators import changes, cleaning, layout, reports, versions
+from spendlens.operators import changes, cleaning, layout, reports
 from spendlens.operators.partitions import in_partitions
 from spendlens.operators.reports import (
     CAMPAIGN_SUMMARY,
@@ -106,7 +106,7 @@ def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed history with only the current version of each ad-day."""
-    return _published("bronze_compacted", versions.compact(deliveries.landed(spark, data_dir)))
+    return _published("bronze_compacted", layout.compact_by_ad(deliveries.landed(spark, data_dir)))
 
 
 def silver_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import changes, layout
 from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import prefiltered
-from spendlens.operators.versions import current_versions
+from spendlens.operators.versions import compact, current_versions
 from spendlens.plans import incremental, retention, stages, star_schema
 from spendlens.queries import ready_made_queries
 from spendlens.session import MAX_SCAN_BYTES, SCAN_SIZE_SETTING, limit_scan_size
@@ -277,3 +277,19 @@ def test_a_larger_pull_replaces_a_snapshot_in_more_tasks(spark, tmp_path, monkey
 def test_a_backfill_shuffles_the_pull_once(spark, warehouse):
     job = incremental.backfill_days
     assert ROWS <= rows_shuffled_by_restating(job, spark, warehouse) < 1.5 * ROWS
+
+
+def test_compaction_counts_versions_in_the_shuffle_that_chooses_them(spark, daily_files):
+    with data_movements(spark) as moved:
+        compacted = ready_made_queries()["bronze_compaction"](spark, daily_files)
+    assert ROWS <= rows_shuffled(moved) < 1.5 * ROWS
+    assert_same_rows(compacted.collect(), compact(deliveries.landed(spark, daily_files)).collect())
+
+
+@pytest.mark.parametrize("task_rows", [50, layout.MAX_TASK_ROWS], ids=["huge ad", "ordinary"])
+def test_compaction_counts_every_version_of_a_large_ad(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", task_rows)
+    rows = [record("hot", spend=float(n), date=None) for n in range(300)] + [record("calm")]
+    compacted = layout.compact_by_ad(bronze_frame(spark, rows))
+    expected = [("hot", 299.0, 300), ("calm", 100.0, 1)]
+    assert_same_rows(values(compacted, "ad_id", "spend", "versions"), expected)
