@@ -16,6 +16,9 @@ MIN_TASK_ROWS = 20_000
 # Ads are counted in this many buckets, however many they are. A huge ad's bucket stands out.
 AD_BUCKETS = 1024
 
+# Input tasks are sorted before the shuffle only up to this many times `MAX_TASK_ROWS`.
+MAX_PRESORT_FACTOR = 3
+
 
 class Arranged(NamedTuple):
     """Records that have the same current versions as the `rows_read` they were made from."""
@@ -24,20 +27,40 @@ class Arranged(NamedTuple):
     rows_read: int
 
 
-def _measure(records: DataFrame) -> tuple[int, bool]:
-    """The number of records, and whether one ad alone would overfill a task."""
-    buckets = records.groupBy(F.pmod(F.hash("ad_id"), F.lit(AD_BUCKETS))).count()
-    rows, fullest = (size or 0 for size in buckets.agg(F.sum("count"), F.max("count")).first())
-    return rows, fullest - rows // AD_BUCKETS > MAX_TASK_ROWS
+class _Sizes(NamedTuple):
+    rows: int
+    has_huge_ad: bool
+    has_huge_input_task: bool
+
+
+def _measure(records: DataFrame) -> _Sizes:
+    """The number of records, and whether one ad or one input task has too many to sort."""
+    bucket, task = F.col("bucket"), F.col("task")
+    places = records.select(
+        F.pmod(F.hash("ad_id"), F.lit(AD_BUCKETS)).alias("bucket"),
+        F.spark_partition_id().alias("task"),
+    )
+    counts = places.groupingSets([[bucket], [task]], bucket, task).count()
+    in_bucket, in_task = (F.when(place.isNotNull(), F.col("count")) for place in (bucket, task))
+    sizes = counts.agg(F.sum(in_task), F.max(in_bucket), F.max(in_task)).first()
+    rows, fullest_bucket, fullest_task = (size or 0 for size in sizes)
+    return _Sizes(
+        rows,
+        has_huge_ad=fullest_bucket - rows // AD_BUCKETS > MAX_TASK_ROWS,
+        has_huge_input_task=fullest_task > MAX_PRESORT_FACTOR * MAX_TASK_ROWS,
+    )
 
 
-def _deal_out(records: DataFrame, rows: int, by_date: bool = False) -> DataFrame:
+def _deal_out(records: DataFrame, sizes: _Sizes, by_date: bool = False) -> DataFrame:
     cores = records.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / MAX_TASK_ROWS), min(cores, rows // MIN_TASK_ROWS), 1)
+    tasks = max(math.ceil(sizes.rows / MAX_TASK_ROWS), min(cores, sizes.rows // MIN_TASK_ROWS), 1)
     if by_date:
         return records.repartitionByRange(tasks, "date", "ad_id")
+    # This sort only shrinks the shuffle, which is not worth holding a whole large row group.
+    if not sizes.has_huge_input_task:
+        records = records.sortWithinPartitions(*AD_DAY)
     # Hashing would scatter similar rows, which then compress worse as the tasks grow in number.
-    return records.sortWithinPartitions(*AD_DAY).repartitionByRange(tasks, "ad_id")
+    return records.repartitionByRange(tasks, "ad_id")
 
 
 def arrange(
@@ -56,15 +79,18 @@ def arrange(
     dropped beforehand, in a shuffle of their own; `then_by` is that of `current_versions`. Rows
     `beside` the records, at most one an ad-day, are dealt out with them and never dropped.
     """
-    rows, has_huge_ad = _measure(records)
-    if has_huge_ad:
+    sizes = _measure(records)
+    if sizes.has_huge_ad:
         records = current_versions(records, then_by)
     if beside is not None:
-        records, rows = records.unionByName(beside, allowMissingColumns=True), rows + beside.count()
-    return Arranged(_deal_out(records, rows, by_date), rows)
+        records = records.unionByName(beside, allowMissingColumns=True)
+        sizes = sizes._replace(rows=sizes.rows + beside.count())
+    return Arranged(_deal_out(records, sizes, by_date), sizes.rows)
 
 
 def compact_by_ad(bronze: DataFrame) -> DataFrame:
     """`compact` in the tasks of `arrange`, unless a huge ad must be thinned before the shuffle."""
-    rows, has_huge_ad = _measure(bronze)
-    return compact(bronze) if has_huge_ad else compact(_deal_out(bronze, rows), is_clustered=True)
+    sizes = _measure(bronze)
+    if sizes.has_huge_ad:
+        return compact(bronze)
+    return compact(_deal_out(bronze, sizes), is_clustered=True)

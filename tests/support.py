@@ -193,10 +193,10 @@ def settings(spark, overrides):
 
 
 @contextmanager
-def data_movements(spark):
+def data_movements(spark, kinds=("Scan", "Exchange", "Execute Insert")):
     """A list that, after the block, holds every scan, shuffle and write that ran within it.
 
-    Each has a `name`, a `text` and its `metrics`.
+    Each has a `name`, a `text` and its `metrics`. Other `kinds` of steps can be asked for by name.
     """
     store = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -215,7 +215,7 @@ def data_movements(spark):
                 metrics={m.name(): read.get(m.accumulatorId()) for m in as_list(node.metrics())},
             )
             for node in as_list(store.planGraph(execution_id).allNodes())
-            if node.name().startswith(("Scan", "Exchange", "Execute Insert"))
+            if node.name().startswith(kinds)
         ]
 
     spark.range(1).count()

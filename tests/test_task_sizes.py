@@ -293,3 +293,29 @@ def test_compaction_counts_every_version_of_a_large_ad(spark, monkeypatch, task_
     compacted = layout.compact_by_ad(bronze_frame(spark, rows))
     expected = [("hot", 299.0, 300), ("calm", 100.0, 1)]
     assert_same_rows(values(compacted, "ad_id", "spend", "versions"), expected)
+
+
+def assert_a_large_row_group_is_not_sorted_whole(name, spark, folder, monkeypatch):
+    """The query sorts an input task only while that is small, and gives the same rows each way."""
+    history = [
+        record(f"ad {n % 40}", date=day(n % 3), spend=float(n), clicks=n % 2, conversions=0)
+        for n in range(200)
+    ]
+    folder = write_deliveries(folder, ad_days=history, ad_pull=[record("ad 0", spend=7.0)])
+
+    def run(task_rows):
+        monkeypatch.setattr(layout, "MAX_TASK_ROWS", task_rows)
+        with data_movements(spark, kinds="Sort") as sorts:
+            result = ready_made_queries()[name](spark, folder)
+        # Only the sort behind the shuffle looks at landing times.
+        is_presorted = any("ad_id" in s.text and "ingested_at" not in s.text for s in sorts)
+        return result.collect(), is_presorted
+
+    (expected, small_is_presorted), (found, large_is_presorted) = run(200), run(25)
+    assert small_is_presorted and not large_is_presorted
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_a_refresh_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
+    assert_a_large_row_group_is_not_sorted_whole("full_refresh", spark, tmp_path, monkeypatch)
