@@ -324,3 +324,7 @@ def test_a_refresh_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkey
 def test_the_campaign_report_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
     name = "gold_campaign_summary"
     assert_a_large_row_group_is_not_sorted_whole(name, spark, tmp_path, monkeypatch)
+
+
+def test_the_overall_summary_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
+    assert_a_large_row_group_is_not_sorted_whole("gold_kpi_summary", spark, tmp_path, monkeypatch)
