@@ -328,3 +328,8 @@ def test_the_campaign_report_does_not_sort_a_large_row_group_whole(spark, tmp_pa
 
 def test_the_overall_summary_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
     assert_a_large_row_group_is_not_sorted_whole("gold_kpi_summary", spark, tmp_path, monkeypatch)
+
+
+def test_the_flagged_list_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
+    name = "gold_non_performing_ads"
+    assert_a_large_row_group_is_not_sorted_whole(name, spark, tmp_path, monkeypatch)
