@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.versions import compact, current_versions
@@ -31,29 +31,54 @@ class _Sizes(NamedTuple):
     rows: int
     has_huge_ad: bool
     has_huge_input_task: bool
+    full_buckets: list[int]
+
+
+def _ad_bucket() -> Column:
+    return F.pmod(F.hash("ad_id"), F.lit(AD_BUCKETS))
 
 
 def _measure(records: DataFrame) -> _Sizes:
     """The number of records, and whether one ad or one input task has too many to sort."""
     bucket, task = F.col("bucket"), F.col("task")
-    places = records.select(
-        F.pmod(F.hash("ad_id"), F.lit(AD_BUCKETS)).alias("bucket"),
-        F.spark_partition_id().alias("task"),
-    )
+    places = records.select(_ad_bucket().alias("bucket"), F.spark_partition_id().alias("task"))
     counts = places.groupingSets([[bucket], [task]], bucket, task).count()
     in_bucket, in_task = (F.when(place.isNotNull(), F.col("count")) for place in (bucket, task))
-    sizes = counts.agg(F.sum(in_task), F.max(in_bucket), F.max(in_task)).first()
+    full = F.collect_list(F.when(in_bucket > MAX_TASK_ROWS, bucket))
+    totals = counts.agg(F.sum(in_task), F.max(in_bucket), F.max(in_task), full)
+    *sizes, full_buckets = totals.first()
     rows, fullest_bucket, fullest_task = (size or 0 for size in sizes)
     return _Sizes(
         rows,
         has_huge_ad=fullest_bucket - rows // AD_BUCKETS > MAX_TASK_ROWS,
         has_huge_input_task=fullest_task > MAX_PRESORT_FACTOR * MAX_TASK_ROWS,
+        full_buckets=full_buckets,
     )
 
 
-def _deal_out(records: DataFrame, sizes: _Sizes, by_date: bool = False) -> DataFrame:
+def _task_count(records: DataFrame, sizes: _Sizes) -> int:
     cores = records.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(sizes.rows / MAX_TASK_ROWS), min(cores, sizes.rows // MIN_TASK_ROWS), 1)
+    return max(math.ceil(sizes.rows / MAX_TASK_ROWS), min(cores, sizes.rows // MIN_TASK_ROWS), 1)
+
+
+def _spread(records: DataFrame, tasks: int) -> DataFrame:
+    """The different records of each input task, shared out evenly however many an ad-day has."""
+    # Without keys, Spark would sort every input task so that a retry deals the same way.
+    marked = records.withColumn("_task", F.spark_partition_id())
+    return marked.repartition(tasks, *marked.columns).distinct().drop("_task")
+
+
+def _thin_huge_ads(records: DataFrame, sizes: _Sizes, then_by: str | None) -> DataFrame:
+    """Drop the superseded versions in the buckets that would overfill a task."""
+    is_crowded = _ad_bucket().isin(sizes.full_buckets)
+    crowded = records.where(is_crowded)
+    if sizes.has_huge_input_task:
+        crowded = _spread(crowded, _task_count(records, sizes))
+    return records.where(~is_crowded).unionByName(current_versions(crowded, then_by))
+
+
+def _deal_out(records: DataFrame, sizes: _Sizes, by_date: bool = False) -> DataFrame:
+    tasks = _task_count(records, sizes)
     if by_date:
         return records.repartitionByRange(tasks, "date", "ad_id")
     # This sort only shrinks the shuffle, which is not worth holding a whole large row group.
@@ -75,13 +100,13 @@ def arrange(
     a shuffle or a file. With `by_date` it gets a range of days and ads instead, and so writes few,
     well-sized files to a table that is stored by date.
 
-    The ids are counted first. If one ad alone would overfill a task, superseded versions are
-    dropped beforehand, in a shuffle of their own; `then_by` is that of `current_versions`. Rows
+    The ids are counted first. If one ad alone would overfill a task, its superseded versions are
+    dropped beforehand, apart from the other records; `then_by` is that of `current_versions`. Rows
     `beside` the records, at most one an ad-day, are dealt out with them and never dropped.
     """
     sizes = _measure(records)
     if sizes.has_huge_ad:
-        records = current_versions(records, then_by)
+        records = _thin_huge_ads(records, sizes, then_by)
     if beside is not None:
         records = records.unionByName(beside, allowMissingColumns=True)
         sizes = sizes._replace(rows=sizes.rows + beside.count())

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -229,3 +230,11 @@ def total(nodes, name, metric):
     """The sum of a counting metric over the nodes whose name starts with `name`."""
     readings = (node.metrics[metric] or "0" for node in nodes if node.name.startswith(name))
     return sum(int(reading.replace(",", "")) for reading in readings)
+
+
+def largest_task_bytes(nodes):
+    """The most memory that any of the nodes took in one task."""
+    # A reading lists the total first and the largest task last.
+    readings = (node.metrics["peak memory"] or "0 B" for node in nodes)
+    largest = (re.findall(r"([\d.]+) ([BKMG])", reading)[-1] for reading in readings)
+    return max(float(number) * 1024 ** "BKMG".index(unit) for number, unit in largest)

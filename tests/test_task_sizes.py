@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.equivalent_sql import equivalent_sql
 from spendlens.operators import changes, layout
 from spendlens.operators.cleaning import build_silver
 from spendlens.operators.joins import prefiltered
@@ -28,12 +29,15 @@ from tests.support import (
     data_files,
     data_movements,
     day,
+    duckdb_over,
+    largest_task_bytes,
     later,
     pull_frame,
     record,
     settings,
     total,
     values,
+    wasteful,
     write_deliveries,
 )
 
@@ -333,3 +337,35 @@ def test_the_overall_summary_does_not_sort_a_large_row_group_whole(spark, tmp_pa
 def test_the_flagged_list_does_not_sort_a_large_row_group_whole(spark, tmp_path, monkeypatch):
     name = "gold_non_performing_ads"
     assert_a_large_row_group_is_not_sorted_whole(name, spark, tmp_path, monkeypatch)
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_a_huge_ad_in_a_large_input_task_keeps_its_current_versions(spark, monkeypatch, by_date):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 50)
+    spends = {None: [1.0, float("nan")], day(1): [None, -3.0], day(2): [None]}
+    rows = [record("hot", date=d, spend=spend, status=None) for d in spends for spend in spends[d]]
+    batches = spark.range(3, 63).toDF(BATCH_ID)
+    bronze = bronze_frame(spark, rows).crossJoin(batches).coalesce(1)
+    arranged = layout.arrange(bronze, by_date, then_by=BATCH_ID)
+    expected = [(date, versions[-1], 3) for date, versions in spends.items()]
+    assert arranged.rows_read == 300
+    assert_same_rows(values(arranged.records, "date", "spend", BATCH_ID), expected)
+
+
+def assert_a_huge_ad_is_not_sorted_whole(name, spark, folder, monkeypatch):
+    """No task sorts all restatements or all repeats of an ad-day, though one row group has both."""
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 250)
+    versions, label = 2_000, "x" * 40_000
+    restated = [wasteful("hot", spend=float(n), ad_name=label) for n in range(versions)]
+    repeated = [wasteful("hot", date=None, ad_name=label)] * versions
+    others = [wasteful(f"ad {n % 40}", spend=float(n)) for n in range(80)]
+    folder = write_deliveries(folder, ad_days=restated + repeated + others)
+    with data_movements(spark, kinds="Sort") as sorts:
+        found = ready_made_queries()[name](spark, folder).collect()
+    assert 0 < largest_task_bytes(sorts) < versions * len(label)
+    with duckdb_over(folder) as connection:
+        assert_same_rows(found, connection.sql(equivalent_sql(name)).fetchall())
+
+
+def test_the_campaign_report_does_not_sort_a_huge_ad_whole(spark, tmp_path, monkeypatch):
+    assert_a_huge_ad_is_not_sorted_whole("gold_campaign_summary", spark, tmp_path, monkeypatch)
