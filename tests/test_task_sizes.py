@@ -369,3 +369,7 @@ def assert_a_huge_ad_is_not_sorted_whole(name, spark, folder, monkeypatch):
 
 def test_the_campaign_report_does_not_sort_a_huge_ad_whole(spark, tmp_path, monkeypatch):
     assert_a_huge_ad_is_not_sorted_whole("gold_campaign_summary", spark, tmp_path, monkeypatch)
+
+
+def test_the_overall_summary_does_not_sort_a_huge_ad_whole(spark, tmp_path, monkeypatch):
+    assert_a_huge_ad_is_not_sorted_whole("gold_kpi_summary", spark, tmp_path, monkeypatch)
