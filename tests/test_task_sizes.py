@@ -373,3 +373,7 @@ def test_the_campaign_report_does_not_sort_a_huge_ad_whole(spark, tmp_path, monk
 
 def test_the_overall_summary_does_not_sort_a_huge_ad_whole(spark, tmp_path, monkeypatch):
     assert_a_huge_ad_is_not_sorted_whole("gold_kpi_summary", spark, tmp_path, monkeypatch)
+
+
+def test_the_flagged_list_does_not_sort_a_huge_ad_whole(spark, tmp_path, monkeypatch):
+    assert_a_huge_ad_is_not_sorted_whole("gold_non_performing_ads", spark, tmp_path, monkeypatch)
